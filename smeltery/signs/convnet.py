@@ -1,0 +1,303 @@
+"""Data-parallel training of the convolutional network by periodic model averaging.
+
+In one step every task takes the current model, trains it with Adam on its own shard of augmented
+pictures, and Spark averages the results, weighted by shard size (local SGD: Stich, 2019). A step
+covers a bounded number of pictures per task, so a larger training set means more steps per epoch,
+each reading only its own slice. Only the model, whose size does not depend on the number of
+pictures, is broadcast and collected. Tasks are pure functions of it and their shard, so a lost one
+is simply run again.
+"""
+
+import logging
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from smeltery.operators.reshape import explode_numbered
+from smeltery.shipping import ship_library
+from smeltery.signs import augment, network, pixels
+from smeltery.signs.images import SEED, VALIDATION, letter, stratified_split
+from smeltery.signs.network import Tensors
+from smeltery.signs.templates import TOP_LABELS
+from smeltery.sources.tables import Layout, Table, output_table
+
+# The output layer, and with it the broadcast model, grows with the number of labels.
+MAX_CLASSES = 10_000
+
+HISTORY_SCHEMA = (
+    "epoch int, learning_rate double, loss double, accuracy double, "
+    "val_loss double, val_accuracy double, is_best boolean"
+)
+
+_ADAM_DECAYS, _ADAM_EPSILON = (0.9, 0.999), 1e-7
+_STATISTICS_MOMENTUM = 0.7
+_LEAST_PROBABILITY = 1e-7
+# Tensors are averaged in pieces, so a task holds one piece per worker rather than whole models.
+_PIECE_VALUES = 16_384
+_PIECES_SCHEMA = "name string, piece int, images bigint, values binary"
+_VALIDATION_SLICE = -1
+
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How long and how fast to train.
+
+    ``batch_size`` is shared between the workers, down to ``least_worker_batch`` each. Training
+    stops after ``stop_patience`` epochs without a better validation loss, and the learning rate is
+    cut after every ``cut_patience`` epochs without one that is better by ``cut_margin``.
+    """
+
+    epochs: int = 10
+    batch_size: int = 128
+    least_worker_batch: int = 16
+    batches_per_step: int = 32
+    learning_rate: float = 1e-3
+    least_learning_rate: float = 1e-7
+    stop_patience: int = 5
+    cut_patience: int = 3
+    cut_factor: float = 0.5
+    cut_margin: float = 1e-4
+    seed: int = SEED
+
+    def rate_after(self, losses: list[float]) -> float:
+        """The learning rate for the epoch that follows the given validation losses."""
+        rate, best, waited = self.learning_rate, math.inf, 0
+        for loss in losses:
+            best, waited = (loss, 0) if loss < best - self.cut_margin else (best, waited + 1)
+            if waited == self.cut_patience:
+                rate, waited = max(rate * self.cut_factor, self.least_learning_rate), 0
+        return rate
+
+    def stops_after(self, losses: list[float]) -> bool:
+        """Whether the best of the validation losses lies too far back to go on."""
+        return len(losses) - 1 - losses.index(min(losses)) >= self.stop_patience
+
+
+@dataclass(frozen=True)
+class Model:
+    """Trained weights, and the label that each output stands for."""
+
+    weights: Tensors
+    labels: list[int]
+
+    def save(self, table: Table) -> None:
+        """Store the model as one row per tensor."""
+        tensors = {**self.weights, "labels": np.array(self.labels)}
+        columns = {
+            "name": list(tensors),
+            "shape": [tensor.shape for tensor in tensors.values()],
+            "values": [tensor.ravel().astype(np.float64) for tensor in tensors.values()],
+        }
+        table.replace(table.spark.createDataFrame(pa.table(columns)))
+
+    @classmethod
+    def load(cls, table: Table) -> "Model":
+        """Read a model that ``save`` stored."""
+        tensors = {name: np.reshape(values, shape) for name, shape, values in table.read().collect()}
+        labels = tensors.pop("labels").astype(int).tolist()
+        return cls({name: tensor.astype(np.float32) for name, tensor in tensors.items()}, labels)
+
+    def rank(self, images: DataFrame, top: int = TOP_LABELS) -> DataFrame:
+        """One row per usable picture and each of its likeliest labels, with a percentage."""
+        spark = images.sparkSession
+        candidates = F.zip_with(
+            _probabilities(spark, spark.sparkContext.broadcast(self.weights)),
+            F.lit(self.labels),
+            lambda chance, label: F.struct((-chance).alias("rank"), label.alias("label")),
+        )
+        scored = images.withColumn("best", F.slice(F.sort_array(candidates), 1, top))
+        return explode_numbered(scored, "best", "score_rank", "choice").select(
+            *images.drop("pixels").columns,
+            "score_rank",
+            F.col("choice.label").alias("predicted_label"),
+            letter(F.col("choice.label")).alias("letter"),
+            (F.col("choice.rank") * -100).alias("confidence"),
+        )
+
+
+def train(labelled: DataFrame, schedule: Schedule = Schedule()) -> tuple[Model, DataFrame]:
+    """Train on 80 % of each label; return the best epoch's model and one row per epoch run."""
+    spark = labelled.sparkSession
+    ship_library(spark)
+    sizes = labelled.groupBy("label").count().orderBy("label").take(MAX_CLASSES + 1)
+    if not 0 < len(sizes) <= MAX_CLASSES:
+        raise ValueError(f"training needs usable pictures of 1 to {MAX_CLASSES} labels")
+    trainer = _Trainer(labelled, sum(count for _, count in sizes), schedule)
+    state = network.initial_weights(len(sizes), schedule.seed)
+    best = state
+
+    history, losses = [], []
+    for epoch in range(1, schedule.epochs + 1):
+        rate = schedule.rate_after(losses)
+        state, loss, accuracy = trainer.run_epoch(state, epoch, rate)
+        weights = {name: state[name] for name in best}
+        val_loss, val_accuracy = trainer.validate(weights)
+        history.append((epoch, rate, loss, accuracy, val_loss, val_accuracy))
+        _log.info("epoch %d at rate %g: loss %s, accuracy %s; validation %s, %s", *history[-1])
+        # Labels with fewer than three pictures leave nothing to validate on.
+        losses.append(loss if val_loss is None else val_loss)
+        if losses.index(min(losses)) == epoch - 1:
+            best = weights
+        if schedule.stops_after(losses):
+            break
+    best_epoch = losses.index(min(losses)) + 1
+    rows = [(*row, row[0] == best_epoch) for row in history]
+    return Model(best, [label for label, _ in sizes]), spark.createDataFrame(rows, HISTORY_SCHEMA)
+
+
+class _Trainer:
+    """The pictures, stored in one slice per step, and the Spark jobs that run over them."""
+
+    def __init__(self, labelled: DataFrame, images: int, schedule: Schedule):
+        self._spark, self._schedule = labelled.sparkSession, schedule
+        cores = self._spark.sparkContext.defaultParallelism
+        self._workers = max(1, min(cores, images // schedule.batch_size))
+        self._batch = max(schedule.least_worker_batch, schedule.batch_size // self._workers)
+        self._slices = math.ceil(images / (self._workers * self._batch * schedule.batches_per_step))
+
+        drawn = F.pmod(F.hash("image_id"), self._slices)
+        held_out = F.col("subset") == VALIDATION
+        table = output_table(self._spark, None, "pictures", Layout("slice"))
+        table.replace(
+            stratified_split(labelled, seed=schedule.seed).select(
+                "image_id",
+                "class_index",
+                "pixels",
+                F.when(held_out, _VALIDATION_SLICE).otherwise(drawn).alias("slice"),
+            )
+        )
+        self._pictures = table.read()
+
+    def run_epoch(self, state: Tensors, epoch: int, rate: float) -> tuple[Tensors, float, float]:
+        """Visit every training picture once; return the new state, mean loss and accuracy."""
+        seed = self._schedule.seed * 1000 + epoch
+        scores, seen = np.zeros(2), 0
+        for number in np.random.default_rng(seed).permutation(self._slices).tolist():
+            shards = (
+                augment.with_draws(self._pictures.where(F.col("slice") == number), seed)
+                .withColumn("turn", F.xxhash64(F.lit(seed), "image_id"))
+                .repartition(self._workers, "turn")
+                .sortWithinPartitions("turn")
+            )
+            shared = self._spark.sparkContext.broadcast(state)
+            work = partial(_train_shard, shared, self._batch, rate, (seed, number))
+            averaged, images = _average(shards.mapInArrow(work, _PIECES_SCHEMA))
+            shared.destroy()
+            if images:
+                scores, seen = scores + averaged.pop("scores") * images, seen + images
+                state = {name: _shaped(name, flat, state) for name, flat in averaged.items()}
+        return state, *(scores / seen).tolist()
+
+    def validate(self, weights: Tensors) -> tuple[float | None, float | None]:
+        """The mean loss and the accuracy on the held-out pictures."""
+        shared = self._spark.sparkContext.broadcast(weights)
+        chance = F.get("probabilities", F.col("class_index"))
+        likeliest = F.array_position("probabilities", F.array_max("probabilities")) - 1
+        scores = (
+            self._pictures.where(F.col("slice") == _VALIDATION_SLICE)
+            .withColumn("probabilities", _probabilities(self._spark, shared))
+            .agg(
+                F.avg(-F.log(F.greatest(chance, F.lit(_LEAST_PROBABILITY)))),
+                F.avg((likeliest == F.col("class_index")).cast("int")),
+            )
+            .first()
+        )
+        shared.destroy()
+        return tuple(scores)
+
+
+def _train_shard(
+    shared: Broadcast,
+    batch_size: int,
+    rate: float,
+    seed: tuple[int, int],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Train the shared state on one shard of about ``batches_per_step`` mini-batches."""
+    batches = list(batches)
+    if not batches:
+        return
+    shard = pa.concat_batches(batches)
+    pictures, classes = pixels.to_pictures(shard["pixels"]), shard["class_index"].to_numpy()
+    draws = np.column_stack([shard[name] for name in augment.RANGES])
+    random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
+    state, scores = dict(shared.value), np.zeros(2)
+    for rows in np.array_split(np.arange(len(shard)), math.ceil(len(shard) / batch_size)):
+        trip = network.Pass(state, augment.warp(pictures[rows], draws[rows]), random)
+        _descend(state, trip.gradients(classes[rows]), trip.statistics, rate)
+        chances = trip.probabilities[np.arange(len(rows)), classes[rows]]
+        loss = -np.log(np.maximum(chances, _LEAST_PROBABILITY)).sum()
+        scores += loss, (trip.probabilities.argmax(axis=1) == classes[rows]).sum()
+    state["scores"] = scores / len(shard)
+    pieces = [
+        {"name": name, "piece": np.int32(start), "images": len(shard), "values": values.tobytes()}
+        for name, tensor in state.items()
+        for start in range(0, tensor.size, _PIECE_VALUES)
+        for values in [tensor.ravel()[start : start + _PIECE_VALUES].astype(np.float32)]
+    ]
+    yield pa.RecordBatch.from_pylist(pieces)
+
+
+def _descend(state: Tensors, gradients: Tensors, statistics: Tensors, rate: float) -> None:
+    """One Adam step (Kingma and Ba, 2015); its moments are part of the state and averaged too."""
+    state["steps"] = state.get("steps", np.zeros(1, np.float32)) + 1
+    steps = state["steps"].item()
+    first, second = _ADAM_DECAYS
+    stride = rate * math.sqrt(1 - second**steps) / (1 - first**steps)
+    for name, gradient in gradients.items():
+        mean = first * state.get(f"{name}/mean", 0) + (1 - first) * gradient
+        square = second * state.get(f"{name}/square", 0) + (1 - second) * gradient**2
+        moved = state[name] - stride * mean / (np.sqrt(square) + _ADAM_EPSILON)
+        state.update({name: moved, f"{name}/mean": mean, f"{name}/square": square})
+    # Correcting for the start makes the first batch replace the neutral statistics outright.
+    share = (1 - _STATISTICS_MOMENTUM) / (1 - _STATISTICS_MOMENTUM**steps)
+    for name, observed in statistics.items():
+        state[name] = state[name] + share * (observed - state[name])
+
+
+def _average(pieces: DataFrame) -> tuple[Tensors, int]:
+    """The workers' states averaged into flat tensors, and the pictures they were trained on."""
+
+    def weighted_mean(copies: pa.Table) -> pa.Table:
+        images = copies["images"].to_numpy()
+        stacked = [np.frombuffer(values, np.float32) for values in copies["values"].to_pylist()]
+        mean = np.average(stacked, axis=0, weights=images).astype(np.float32)
+        (piece,) = copies.select(["name", "piece"]).slice(0, 1).to_pylist()
+        row = {**piece, "images": images.sum(), "values": mean.tobytes()}
+        return pa.Table.from_pylist([row], copies.schema)
+
+    rows = pieces.groupBy("name", "piece").applyInArrow(weighted_mean, _PIECES_SCHEMA).collect()
+    tensors = {
+        name: np.frombuffer(b"".join(row.values for row in parts), np.float32)
+        for name, parts in groupby(sorted(rows), key=lambda row: row.name)
+    }
+    return tensors, rows[0].images if rows else 0
+
+
+def _shaped(name: str, flat: np.ndarray, earlier: Tensors) -> np.ndarray:
+    """Give an averaged tensor, or one of its moments, the shape that the tensor had before."""
+    return flat.reshape(earlier.get(name.partition("/")[0], flat).shape)
+
+
+def _probabilities(spark: SparkSession, shared: Broadcast) -> Column:
+    ship_library(spark)
+
+    @F.arrow_udf("array<double>")
+    def probabilities(lists: pa.Array) -> pa.Array:
+        def forward(pictures: np.ndarray) -> np.ndarray:
+            return network.Pass(shared.value, pictures / pixels.WHITE).probabilities
+
+        chances = pixels.in_slices(forward, pixels.to_pictures(lists))
+        return pixels.to_lists(chances.astype(np.float64))
+
+    return probabilities("pixels")

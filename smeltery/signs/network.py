@@ -1,0 +1,175 @@
+"""The arithmetic of the convolutional network for one mini-batch, as run inside a task.
+
+Every layer returns its output and a function that carries a gradient back through it.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from smeltery.signs.pixels import SIDE
+
+# The filters of each block's 3 x 3 convolutions, the units of the dense layers, and their dropout.
+BLOCKS = ((32, 32), (64, 64), (128,))
+DENSE_UNITS = (256, 128)
+BLOCK_DROPOUT, DENSE_DROPOUT = 0.25, 0.5
+
+_NORM_EPSILON = 1e-3
+
+Tensors = dict[str, np.ndarray]
+_Layer = tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]
+
+
+def initial_weights(classes: int, seed: int) -> Tensors:
+    """Glorot-uniform kernels, zero biases and neutral batch normalisation."""
+    random, weights = np.random.default_rng(seed), {}
+
+    def add(name: str, inputs: int, outputs: int, taps: int = 1, normalised: bool = True) -> int:
+        limit = np.sqrt(6 / (taps * (inputs + outputs)))
+        weights[f"{name}.kernel"] = random.uniform(-limit, limit, (taps * inputs, outputs))
+        starts = {"bias": 0} | ({"scale": 1, "shift": 0, "mean": 0, "var": 1} if normalised else {})
+        weights.update({f"{name}.{part}": np.full(outputs, at) for part, at in starts.items()})
+        return outputs
+
+    width = 1
+    for block, filters in enumerate(BLOCKS):
+        for place, count in enumerate(filters):
+            width = add(f"conv{block}{place}", width, count, taps=9)
+    width *= (SIDE >> len(BLOCKS)) ** 2
+    for place, units in enumerate(DENSE_UNITS):
+        width = add(f"dense{place}", width, units)
+    add("output", width, classes, normalised=False)
+    return {name: tensor.astype(np.float32) for name, tensor in weights.items()}
+
+
+class Pass:
+    """One trip of a mini-batch through the network: for training if ``random`` is given."""
+
+    def __init__(
+        self, weights: Tensors, pictures: np.ndarray, random: np.random.Generator | None = None
+    ):
+        self._weights, self._random = weights, random
+        self._gradients: Tensors = {}
+        self._backwards = []
+        self.statistics: Tensors = {}
+
+        values = pictures[..., None].astype(weights["output.kernel"].dtype)
+        for block, filters in enumerate(BLOCKS):
+            for place in range(len(filters)):
+                values = self._unit(self._convolve, values, f"conv{block}{place}")
+            values = self._run(self._drop(self._run(_pool(values)), BLOCK_DROPOUT))
+        values = self._run(_flatten(values))
+        for place in range(len(DENSE_UNITS)):
+            values = self._unit(self._connect, values, f"dense{place}")
+            values = self._run(self._drop(values, DENSE_DROPOUT))
+        logits = self._run(self._connect(values, "output"))
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+        self.probabilities = odds / odds.sum(axis=1, keepdims=True)
+
+    def gradients(self, classes: np.ndarray) -> Tensors:
+        """The gradient of the mean cross-entropy against the true classes, per trained tensor."""
+        gradient = self.probabilities.copy()
+        gradient[np.arange(len(classes)), classes] -= 1
+        gradient /= len(classes)
+        for backward in reversed(self._backwards):
+            gradient = backward(gradient)
+        return self._gradients
+
+    def _run(self, layer: _Layer) -> np.ndarray:
+        output, backward = layer
+        if self._random:
+            self._backwards.append(backward)
+        return output
+
+    def _unit(self, linear: Callable[..., _Layer], values: np.ndarray, name: str) -> np.ndarray:
+        values = self._run(linear(values, name))
+        return self._run(self._normalise(self._run(_masked(values, values > 0)), name))
+
+    def _connect(self, values: np.ndarray, name: str) -> _Layer:
+        kernel = self._weights[f"{name}.kernel"]
+
+        def backward(gradient: np.ndarray) -> np.ndarray:
+            self._learn(name, kernel=values.T @ gradient, bias=_column_sums(gradient))
+            return gradient @ kernel.T
+
+        return values @ kernel + self._weights[f"{name}.bias"], backward
+
+    def _convolve(self, values: np.ndarray, name: str) -> _Layer:
+        kernel, patches = self._weights[f"{name}.kernel"], _patches(values)
+        channels, filters = values.shape[-1], kernel.shape[-1]
+
+        def backward(gradient: np.ndarray) -> np.ndarray:
+            flat = gradient.reshape(-1, filters)
+            self._learn(name, kernel=patches.T @ flat, bias=_column_sums(flat))
+            turned = kernel.reshape(9, channels, filters)[::-1].transpose(0, 2, 1)
+            return (_patches(gradient) @ turned.reshape(-1, channels)).reshape(values.shape)
+
+        output = patches @ kernel + self._weights[f"{name}.bias"]
+        return output.reshape(*values.shape[:-1], filters), backward
+
+    def _normalise(self, values: np.ndarray, name: str) -> _Layer:
+        scale, shift, mean, var = (
+            self._weights[f"{name}.{part}"] for part in ("scale", "shift", "mean", "var")
+        )
+        flat = values.reshape(-1, len(scale))
+        if self._random:
+            mean = _column_sums(flat) / len(flat)
+            var = _column_sums(np.square(flat - mean)) / len(flat)
+            self.statistics.update({f"{name}.mean": mean, f"{name}.var": var})
+        precision = 1 / np.sqrt(var + _NORM_EPSILON)
+        standard = (flat - mean) * precision
+
+        def backward(gradient: np.ndarray) -> np.ndarray:
+            gradient = gradient.reshape(flat.shape)
+            along, total = _column_sums(gradient * standard), _column_sums(gradient)
+            self._learn(name, scale=along, shift=total)
+            centred = gradient - standard * (along / len(flat)) - total / len(flat)
+            return (centred * (scale * precision)).reshape(values.shape)
+
+        return (standard * scale + shift).reshape(values.shape), backward
+
+    def _drop(self, values: np.ndarray, rate: float) -> _Layer:
+        if not self._random:
+            return values, lambda gradient: gradient
+        kept = self._random.random(values.shape, np.float32) >= rate
+        return _masked(values, kept.astype(values.dtype) / (1 - rate))
+
+    def _learn(self, name: str, **gradients: np.ndarray) -> None:
+        self._gradients.update({f"{name}.{part}": value for part, value in gradients.items()})
+
+
+def _masked(values: np.ndarray, mask: np.ndarray) -> _Layer:
+    return values * mask, lambda gradient: gradient * mask
+
+
+def _flatten(values: np.ndarray) -> _Layer:
+    return values.reshape(len(values), -1), lambda gradient: gradient.reshape(values.shape)
+
+
+def _pool(values: np.ndarray) -> _Layer:
+    """The maximum of each 2 x 2 square; an odd last row and column are left out."""
+    end = values.shape[1] // 2 * 2
+    corners = [np.s_[:, row:end:2, column:end:2] for row in (0, 1) for column in (0, 1)]
+    highest = np.maximum.reduce([values[corner] for corner in corners])
+
+    def backward(gradient: np.ndarray) -> np.ndarray:
+        spread = np.zeros_like(values)
+        for corner in corners:
+            spread[corner] = taken = gradient * (values[corner] == highest)
+            gradient = gradient - taken
+        return spread
+
+    return highest, backward
+
+
+def _patches(values: np.ndarray) -> np.ndarray:
+    """One row per pixel with its zero-padded 3 x 3 neighbourhood in all channels."""
+    padded = np.pad(values, ((0, 0), (1, 1), (1, 1), (0, 0)))
+    windows = sliding_window_view(padded, (3, 3), axis=(1, 2))
+    return windows.transpose(0, 1, 2, 4, 5, 3).reshape(-1, 9 * values.shape[-1])
+
+
+def _column_sums(matrix: np.ndarray) -> np.ndarray:
+    # For tall, narrow matrices a product is several times faster than ``sum``.
+    return np.ones(len(matrix), matrix.dtype) @ matrix
