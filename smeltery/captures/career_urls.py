@@ -31,7 +31,7 @@ def collect_urls(captures: DataFrame, saved: Table, size: int = LIST_SIZE) -> No
         if listed >= size:
             return
     saved.append(
-        first_rows(links, ["met"], size, "place").select(
+        first_rows(links, ["met"], size - listed, "place").select(
             "profile_url", (F.col("place") + listed).alias("list_position"), "met.capture_id"
         )
     )

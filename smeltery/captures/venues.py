@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from smeltery.captures.pages import fetched
 from smeltery.functions import html
+from smeltery.functions.dates import WEEKDAYS
 from smeltery.functions.text import NOT_AVAILABLE
 from smeltery.operators.joins import lookup
 from smeltery.operators.reshape import explode_numbered, longest_lists, numbered_cells
 
 SITE = "https://venues.example"
-WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 # The badges that restrict a venue's guests.
 GENDER_BADGES = ("Men only", "Women only")

@@ -1,11 +1,13 @@
 """Strict time parsing and calendar arithmetic, in the session's zone (UTC for all jobs)."""
 
 import calendar
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
 _SECONDS_PER_DAY = 86_400
 
 
@@ -21,6 +23,11 @@ def parse_month_first(text: Column) -> Column:
     return F.when(well_formed, F.try_to_timestamp(text, F.lit("M/d/yyyy H:mm")))
 
 
+def today() -> date:
+    """The current day in UTC."""
+    return datetime.now(UTC).date()
+
+
 def first_second(day: date) -> int:
     """The epoch second at which a UTC day starts."""
     return calendar.timegm(day.timetuple())
@@ -42,6 +49,11 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def weekday_name(day: Column) -> Column:
+    """The English name of the day, picked from a list, which is faster than formatting it."""
+    return F.get(F.lit(list(WEEKDAYS)), F.weekday(day))
+
+
 def is_weekend(day: Column | str) -> Column:
     """Whether the day is a Saturday or a Sunday."""
     return F.weekday(day) >= 5

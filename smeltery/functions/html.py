@@ -2,6 +2,10 @@
 
 A selector is a tag name (``'h1'``) or a class (``'.price'``). Elements come back as their inner
 HTML, in page order and nested ones included, so a selection can be narrowed step by step.
+
+A regular expression finds the end of an element that holds only a few levels of its own tag name,
+which is nearly every one. For any other it takes the rest of the text, and counting tags finds the
+end in that.
 """
 
 import re
@@ -13,10 +17,28 @@ from pyspark.sql import functions as F
 _ATTRIBUTES = r'(?:[^>"]|"[^"]*+")'
 _TAG = rf"<[/!a-zA-Z]{_ATTRIBUTES}*+>"
 _NOT_CONTENT = r"(?is)<!--.*?-->|<(script|style)[\s>].*?</\1\s*>"
-
-# How deep an element may nest others of its own tag name and still be matched with its end.
-# One that nests deeper, like one that is never closed, extends to the end of the text.
-_SAME_TAG_DEPTH = 48
+# The names of the elements that have neither content nor a closing tag.
+_VOID = r"(?i:area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr)[\s/>]"
+
+_PATTERN_DEPTH = 8
+
+# Cuts a match of ``_element_pattern`` down to the element's content.
+_CONTENT_OF_MATCH = f"""
+    found -> if(
+        endswith(found, '</'),
+        substring(found, 1, length(found) - 2),
+        aggregate(
+            split(found, '(?=</?[a-zA-Z])'),
+            struct(0 AS depth, 0 AS size),
+            (inside, piece) -> CASE
+                WHEN inside.depth < int(piece LIKE '</%') THEN struct(-1 AS depth, inside.size AS size)
+                ELSE struct(
+                    inside.depth + int(piece RLIKE r'^<(?!{_VOID})[a-zA-Z]') - int(piece LIKE '</%')
+                        AS depth,
+                    inside.size + length(piece) AS size)
+            END,
+            inside -> substring(found, 1, inside.size)))
+"""
 
 
 def content(page: Column | str) -> Column:
@@ -25,8 +47,9 @@ def content(page: Column | str) -> Column:
 
 
 def elements(html: Column | str, selector: str) -> Column:
-    """The inner HTML of every matching element."""
-    return F.regexp_extract_all(html, F.lit(_element_pattern(selector)), 2)
+    """The inner HTML of every matching element; one that is never closed runs to the end."""
+    matches = F.regexp_extract_all(html, F.lit(_element_pattern(selector)), 3)
+    return F.call_function("transform", matches, F.expr(_CONTENT_OF_MATCH))
 
 
 def element(html: Column | str, selector: str) -> Column:
@@ -57,7 +80,7 @@ def records(fragments: Column, selectors: Mapping[str, str], missing: str | None
 def attributes(html: Column | str, selector: str, name: str) -> Column:
     """An attribute of every matching element, entities decoded; null where it is absent."""
     value = F.lit(rf'\A{_up_to_attribute(name)}([^"]*+)"')
-    tags = F.regexp_extract_all(html, F.lit(_opening_tag(selector)), 0)
+    tags = F.regexp_extract_all(html, F.lit(f"<{_opening_tag(selector)}"), 0)
     values = F.transform(tags, lambda tag: F.get(F.regexp_extract_all(tag, value), 0))
     return F.transform(values, _decode_entities)
 
@@ -90,17 +113,22 @@ def _up_to_attribute(name: str) -> str:
 
 
 def _opening_tag(selector: str) -> str:
-    """A pattern for the opening tag, with the tag's name as group 1."""
+    """A pattern for an opening tag after its bracket, with the tag's name as the group ``name``."""
     if selector.startswith("."):
-        has_class = rf'[^"]*?(?<=[\s"]){re.escape(selector[1:])}[\s"]'
-        return rf"<([a-zA-Z][\w-]*+)(?={_up_to_attribute('class')}{has_class}){_ATTRIBUTES}*+>"
-    return rf"<((?i:{re.escape(selector)}))(?=[\s/>]){_ATTRIBUTES}*+>"
+        in_classes = rf'{_up_to_attribute("class")}[^"]*?(?<=[\s"]){re.escape(selector[1:])}[\s"]'
+        return rf"(?<name>[a-zA-Z][\w-]*+)(?={in_classes}){_ATTRIBUTES}*+>"
+    return rf"(?<name>(?i:{re.escape(selector)}))(?=[\s/>]){_ATTRIBUTES}*+>"
 
 
 def _element_pattern(selector: str) -> str:
-    """A pattern whose group 2 looks ahead at the element's content, so inner matches are found."""
-    other_markup = r"[^<]++|<(?!/?\1[\s>])"
+    """A pattern whose group 3 is the content followed by ``</``, or else the rest of the text.
+
+    It only looks ahead at the content, so that matches inside it are found too.
+    """
+    other_markup = r"[^<]++|<(?!/?\k<name>[\s>])"
     balanced = rf"(?:{other_markup})*+"
-    for _ in range(_SAME_TAG_DEPTH):
-        balanced = rf"(?:{other_markup}|<\1{balanced}</\1\s*>)*+"
-    return rf"{_opening_tag(selector)}(?=(?is)({balanced}(?=</\1)|.*+))"
+    for _ in range(_PATTERN_DEPTH):
+        balanced = rf"(?:{other_markup}|<\k<name>{balanced}</\k<name>\s*>)*+"
+    # The empty group ``void`` takes part, and can be matched again, only for a void element.
+    opening = rf"<(?:(?={_VOID})(?<void>)|){_opening_tag(selector)}"
+    return rf"{opening}(?=(?is)(\k<void>|{balanced}</|.*+))"

@@ -12,41 +12,48 @@ def money(amount: Column) -> Column:
 
 
 def in_units(amount: Column, decimals: int) -> Column:
-    """A decimal as a whole number of its smallest unit, such as cents for two decimals."""
+    """A decimal as a whole number of its smallest unit, such as tenths for one decimal."""
     return (amount * 10**decimals).cast("bigint")
 
 
+def cents(amount: Column) -> Column:
+    """Money as a whole number."""
+    return in_units(amount, 2)
+
+
 def rounded_ratio(numerator: Column, denominator: Column, decimals: int) -> Column:
-    """The exact quotient rounded half away from zero, as a double; null for a zero divisor.
+    """The quotient of two whole numbers rounded half away from zero; null for a zero divisor.
 
-    Both sides are integers or decimals of up to two places. The quotient is cut off one digit
-    beyond the wanted ones, which is all that rounding looks at, so ties are decided exactly.
+    Scaling before dividing makes a tie an exact half, which a double holds without error. So
+    201 / 200 gives 1.01, although the double nearest to 1.005 lies below it.
     """
-    scale = 10 ** (decimals + 1)
-    cut = F.call_function(
-        "div", numerator.cast("decimal(32,2)") * scale, F.nullif(denominator, F.lit(0))
-    )
-    return F.round(cut, -1) / scale
+    scale = 10.0**decimals
+    return F.round(F.try_divide(numerator * scale, denominator)) / scale
 
 
 def percentage(part: Column, whole: Column, decimals: int) -> Column:
-    """``part`` as an exactly rounded percentage of ``whole``."""
-    return rounded_ratio(part * 100, whole, decimals)
+    """One whole number as an exactly rounded percentage of another."""
+    return rounded_ratio(part * 100.0, whole, decimals)
 
 
 def growth(current: Column, earlier: Column, decimals: int) -> Column:
-    """The percent change from ``earlier`` to ``current``."""
+    """The percent change from one whole number to another."""
     return percentage(current - earlier, earlier, decimals)
 
 
 def rounded_mean(values: Column | str, decimals: int) -> Column:
-    """Aggregate: the exactly rounded mean of integers or money."""
+    """Aggregate: the exactly rounded mean of whole numbers."""
     return rounded_ratio(F.sum(values), F.count(values), decimals)
 
 
-def unrounded_mean(values: Column | str) -> Column:
+def two_place_mean(amounts: Column | str) -> Column:
+    """Aggregate: the mean of decimals with two places, exactly rounded to two places."""
+    return rounded_ratio(cents(F.sum(amounts)), F.count(amounts) * 100, 2)
+
+
+def unrounded_mean(amounts: Column | str) -> Column:
     """Aggregate: the mean of decimals as a double; ``avg`` would keep only six places."""
-    return F.try_divide(F.sum(values).cast("double"), F.count(values))
+    return F.try_divide(F.sum(amounts).cast("double"), F.count(amounts))
 
 
 def capped(value: Column, full_at: float) -> Column:

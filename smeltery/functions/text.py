@@ -72,7 +72,7 @@ def or_empty(text: Column | str) -> Column:
 
 def word_count(text: Column | str) -> Column:
     """The number of spaces plus one."""
-    return F.array_size(F.split(text, " "))
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))) + 1
 
 
 def has_special_chars(text: Column) -> Column:

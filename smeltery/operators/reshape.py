@@ -1,4 +1,4 @@
-"""Lists to rows, lists to numbered columns and counts back to copies."""
+"""Generating rows and columns: lists to rows or numbered columns, counts back to copies."""
 
 from collections.abc import Mapping
 
@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 COPIES_PER_TASK = 100_000
 
 
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns that are evaluated once per row, however often they are used afterwards.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, which
+    repeats costly parsing. It cannot do that past a generator, here one that yields a single row.
+    """
+    computed = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(computed)))
+
+
 def explode_numbered(
     rows: DataFrame, entries: Column | str, number: str, entry: str, keep_empty: bool = False
 ) -> DataFrame:

@@ -200,6 +200,8 @@ class Warehouse:
         needs, waiting = {}, list(names)
         while waiting:
             name = waiting.pop()
+            if name not in self.models:
+                raise ValueError(f"no model {name!r}; there are {', '.join(self.models)}")
             if name not in needs:
                 needs[name] = [other for other in self.models[name].inputs if other in self.models]
                 waiting += needs[name]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.labels import first_match
-from smeltery.functions.numbers import growth, percentage, rounded_mean, rounded_ratio
+from smeltery.functions.numbers import growth, in_units, percentage, rounded_ratio, two_place_mean
 from smeltery.ratings import calendar, measures
 
 # Each grain's calendar column, and the prefixes of its totals and changes in the daily table.
@@ -41,7 +41,8 @@ def trends(days: DataFrame) -> DataFrame:
 
     def moving_average(value: Column, rows: int, decimals: int) -> Column:
         frame = by_date.rowsBetween(1 - rows, 0)
-        return rounded_ratio(F.sum(value).over(frame), F.count("*").over(frame), decimals)
+        units = F.sum(in_units(value, decimals)).over(frame)
+        return rounded_ratio(units, F.count("*").over(frame) * 10**decimals, decimals)
 
     changes = {}
     for name, rows_back in {"dod": 1, "wow": 7}.items():
@@ -89,7 +90,7 @@ def period_growth(days: DataFrame) -> DataFrame:
         .agg(
             F.sum("daily_ratings").alias("total_ratings"),
             F.sum("daily_active_users").alias("active_users_sum"),
-            rounded_mean(_daily_mean(), 2).alias("avg_rating"),
+            two_place_mean(_daily_mean()).alias("avg_rating"),
         )
         .withColumns(
             {"rating_change": total - earlier, "rating_change_pct": growth(total, earlier, 1)}

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.dates import from_epoch, last_second
+from smeltery.functions.dates import from_epoch, last_second, weekday_name
 from smeltery.functions.labels import first_match
 from smeltery.functions.text import trim_white, word_count
 from smeltery.operators.reshape import repeat_rows
@@ -42,19 +42,17 @@ def clean_ratings(raw: DataFrame, as_of: date) -> DataFrame:
 
 def with_calendar(valid: DataFrame) -> DataFrame:
     """Give valid ratings their final type and their calendar fields."""
-    moment = F.col("rating_datetime")
+    moment = F.timestamp_seconds("timestamp_unix")
+    day = F.to_date(moment)
     return valid.withColumns(
         {
             "rating": F.col("rating").try_cast("decimal(2,1)"),
-            "rating_datetime": F.timestamp_seconds("timestamp_unix"),
-        }
-    ).withColumns(
-        {
-            "rating_date": F.to_date(moment),
-            "rating_year": F.year(moment),
-            "rating_month": F.month(moment),
-            "rating_day": F.dayofmonth(moment),
-            "rating_day_of_week": F.date_format(moment, "EEEE"),
+            "rating_datetime": moment,
+            "rating_date": day,
+            "rating_year": F.year(day),
+            "rating_month": F.month(day),
+            "rating_day": F.dayofmonth(day),
+            "rating_day_of_week": weekday_name(day),
         }
     )
 

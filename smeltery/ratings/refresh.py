@@ -1,8 +1,11 @@
 """Applying one delivery of ratings, late rows included, to the stored monthly fact."""
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.dates import first_second
 from smeltery.operators.changes import apply_changes, compare
 from smeltery.plans.warehouse import Warehouse
 from smeltery.ratings import facts, measures
@@ -13,9 +16,9 @@ from smeltery.sources.scratch import materialize
 def apply_delivery(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     """Update the keys that a delivery of raw ratings names, and return the counts per month.
 
-    A key is decided anew from all its raw rows, old and new: the fact alone would not show that it
-    was once removed for an invalid rating. Only months in which a row changes are rewritten, so
-    applying a delivery again writes nothing.
+    A key is decided anew from the delivery and the warehouse's raw ratings, which must hold all
+    earlier deliveries: the fact alone would not show that a key was once removed for an invalid
+    rating. Only months in which a row changes are rewritten, so a repeat writes nothing.
     """
     key, as_of = list(RATING_KEY), warehouse.run.as_of
     table = warehouse.table("fact_ratings")
@@ -25,12 +28,13 @@ def apply_delivery(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
         .agg(F.max("rating").alias("rating"))
         .withColumn("month_start", month_start())
     )
-    earlier = warehouse.sources("ratings").join(delivered, key, "semi")
+    months = table.partitions_of(delivered)
+    earlier = warehouse.sources("ratings").where(_dated_in(months)).join(delivered, key, "semi")
     raw = earlier.unionByName(delivered.drop("month_start"))
     current = warehouse.stamped("fact_ratings", facts.ratings(clean_ratings(raw, as_of)))
 
     table.prepare_update(current)
-    stored = table.read_partitions(table.partitions_of(delivered)).join(delivered, key, "semi")
+    stored = table.read_partitions(months).join(delivered, key, "semi")
     changes = materialize(compare(stored, current, key, ignore=["created_at"]))
     apply_changes(table, changes, key)
 
@@ -66,3 +70,14 @@ def reconciled_refresh(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
         .join(changes, "rating_month", "left")
         .select("rating_month", *(F.zeroifnull(name).alias(name) for name in counts))
     )
+
+
+def _dated_in(months: list[str]) -> Column:
+    """Whether a raw rating lies in the months, as plain ranges that let a scan skip row groups."""
+    starts = {date.fromisoformat(month) for month in months}
+    ends = {(start + timedelta(days=31)).replace(day=1) for start in starts}
+    ranges = [
+        f"timestamp_unix >= {first_second(start)} AND timestamp_unix < {first_second(end)}"
+        for start, end in zip(sorted(starts - ends), sorted(ends - starts), strict=True)
+    ]
+    return F.expr(" OR ".join(ranges) or "false")

@@ -131,8 +131,11 @@ MODELS = (
 
 
 def open_warehouse(
-    spark: SparkSession, source: str | Reader, as_of: date, target: str | None = None
+    spark: SparkSession, source: str | Reader | None, as_of: date, target: str | None = None
 ) -> Warehouse:
-    """The warehouse over a folder of raw tables, or over ``bronze.from_database``."""
+    """The warehouse over a folder of raw tables, or over ``bronze.from_database``.
+
+    One that is already built and will only be read needs no source.
+    """
     sources = source if callable(source) else bronze.from_folder(spark, source)
     return Warehouse(spark, "ratings", MODELS, sources, as_of, target)

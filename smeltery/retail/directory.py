@@ -14,6 +14,7 @@ from smeltery.functions.text import (
 from smeltery.operators.dedupe import first_per_key, least_first
 from smeltery.operators.joins import lookup
 from smeltery.operators.quantiles import exact_quantiles
+from smeltery.operators.reshape import with_columns_once
 
 # The country's state codes, its bounding box in degrees and its lowest ZIP prefix.
 STATES = tuple(
@@ -80,18 +81,17 @@ def clean_geolocation(raw: DataFrame, one_task_points: int = ONE_TASK_POINTS) ->
 def _distinct_points(raw: DataFrame) -> DataFrame:
     """Points inside the country, with coordinates as whole numbers of their last decimal."""
     degrees = f"decimal(11,{_COORDINATE_DECIMALS})"
+    coordinates = {axis: F.col(f"geolocation_{axis}").try_cast(degrees) for axis in ("lat", "lng")}
     return (
-        raw.dropna()
+        with_columns_once(raw.dropna(), coordinates)
+        .where(F.col("lat").between(*LATITUDES) & F.col("lng").between(*LONGITUDES))
         .select(
             zero_padded(F.col("geolocation_zip_code_prefix"), ZIP_DIGITS).alias("zip"),
             F.trim("geolocation_city").alias("city"),
             upper_trimmed("geolocation_state").alias("state"),
-            F.col("geolocation_lat").try_cast(degrees).alias("lat"),
-            F.col("geolocation_lng").try_cast(degrees).alias("lng"),
+            *(in_units(F.col(axis), _COORDINATE_DECIMALS).alias(axis) for axis in coordinates),
         )
         .where("city != '' AND state != ''")
-        .where(F.col("lat").between(*LATITUDES) & F.col("lng").between(*LONGITUDES))
-        .withColumns({axis: in_units(F.col(axis), _COORDINATE_DECIMALS) for axis in ("lat", "lng")})
         .distinct()
         .select(F.struct("zip", "city", "state").alias("place"), "lat", "lng")
     )

@@ -123,3 +123,8 @@ def column_expectations(as_of: date) -> tuple[Expectation, ...]:
         Expectation("orders", "order_purchase_timestamp", recent(as_of, days=30)),
         Expectation("customers", "customer_zip_code_prefix", of_type("string")),
     )
+
+
+def freshness(today: date) -> tuple[Expectation, ...]:
+    """Every stored silver table was loaded within the last 30 days."""
+    return tuple(Expectation(model, "loaded_at", recent(today, days=30)) for model in _REQUIRED)

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import (
+    cents,
     growth,
-    in_units,
     money,
     percentage,
     rounded_mean,
     rounded_ratio,
+    two_place_mean,
 )
 from smeltery.operators.joins import with_totals
 from smeltery.operators.quantiles import exact_quantiles
@@ -29,9 +30,8 @@ _SENTIMENTS = ("positive", "neutral", "negative")
 
 def customers(customer_360: DataFrame) -> DataFrame:
     """Activity, churn, repeat rate, lifetime value and segments."""
-    median = exact_quantiles(
-        customer_360, in_units(F.col("customer_lifetime_value"), 2), {"cents": 0.5}
-    ).select(F.round("cents") / 100)
+    middle = exact_quantiles(customer_360, cents(F.col("customer_lifetime_value")), {"cents": 0.5})
+    median = middle.select(F.round("cents") / 100)
     return customer_360.agg(
         F.count("*").alias("total_customers"),
         _count("customer_status = 'Active'").alias("active_customers_12m"),
@@ -42,7 +42,7 @@ def customers(customer_360: DataFrame) -> DataFrame:
         _share("customer_status = 'Inactive'").alias("customer_churn_rate"),
         _share("total_orders > 1").alias("repeat_purchase_rate"),
         money(F.sum("customer_lifetime_value")).alias("total_customer_lifetime_value"),
-        rounded_mean("customer_lifetime_value", 2).alias("avg_customer_lifetime_value"),
+        two_place_mean("customer_lifetime_value").alias("avg_customer_lifetime_value"),
         median.scalar().alias("median_customer_lifetime_value"),
         rounded_mean("total_orders", 2).alias("avg_orders_per_customer"),
         _mean_of_means("avg_order_value", 2).alias("avg_order_value"),
@@ -157,17 +157,17 @@ def sales(facts: DataFrame, review_facts: DataFrame, as_of: date) -> DataFrame:
         for periods_back in (months_back, years_back)
         for back in (0, 1)
     )
-    revenue = F.sum("revenue")
+    revenue, margin, freight = (F.sum(name) for name in ("revenue", "margin", "freight"))
     return per_order.agg(
         money(revenue).alias("total_sales_revenue"),
         F.count("*").alias("total_orders"),
-        rounded_ratio(revenue, F.sum("sales"), 2).alias("average_order_value"),
-        growth(this_month, last_month, 2).alias("sales_growth_mom_percentage"),
-        growth(this_year, last_year, 2).alias("sales_growth_yoy_percentage"),
-        money(F.sum("margin")).alias("total_gross_margin"),
-        percentage(F.sum("margin"), revenue, 2).alias("gross_margin_percentage"),
-        percentage(F.sum("freight"), revenue, 2).alias("freight_cost_percentage"),
-        money(F.sum("freight")).alias("total_freight_cost"),
+        rounded_ratio(cents(revenue), F.sum("sales") * 100, 2).alias("average_order_value"),
+        growth(cents(this_month), cents(last_month), 2).alias("sales_growth_mom_percentage"),
+        growth(cents(this_year), cents(last_year), 2).alias("sales_growth_yoy_percentage"),
+        money(margin).alias("total_gross_margin"),
+        percentage(cents(margin), cents(revenue), 2).alias("gross_margin_percentage"),
+        percentage(cents(freight), cents(revenue), 2).alias("freight_cost_percentage"),
+        money(freight).alias("total_freight_cost"),
         rounded_ratio(F.sum("items"), F.sum("sales"), 2).alias("avg_items_per_order"),
         F.sum("items").alias("total_items_sold"),
         money(this_month).alias("current_month_revenue"),
@@ -179,6 +179,7 @@ def sales(facts: DataFrame, review_facts: DataFrame, as_of: date) -> DataFrame:
 def sellers(performance: DataFrame) -> DataFrame:
     """Activity, ratings, punctuality and how much of the revenue the largest seller has."""
     revenue = "total_revenue_generated"
+    largest_share = percentage(cents(F.max(revenue)), cents(F.sum(revenue)), 2)
     return performance.agg(
         F.count("*").alias("total_sellers"),
         _count("total_orders_fulfilled > 0").alias("active_sellers"),
@@ -187,10 +188,10 @@ def sellers(performance: DataFrame) -> DataFrame:
         money(F.sum(revenue)).alias("total_seller_revenue"),
         F.sum("total_orders_fulfilled").alias("total_orders_fulfilled"),
         F.sum("total_units_sold").alias("total_units_sold"),
-        percentage(F.max(revenue), F.sum(revenue), 2).alias("top_seller_contribution_percentage"),
+        largest_share.alias("top_seller_contribution_percentage"),
         _mean_of_means("avg_seller_review_score", 2).alias("avg_seller_rating"),
         _mean_of_means("on_time_delivery_percentage", 2).alias("avg_on_time_delivery_percentage"),
-        rounded_mean(revenue, 2).alias("avg_revenue_per_seller"),
+        two_place_mean(revenue).alias("avg_revenue_per_seller"),
         _mean_of_means("avg_delivery_time_from_seller", 1).alias("avg_seller_fulfillment_speed"),
         _mean_of_means("freight_cost_per_order", 2).alias("avg_freight_cost_per_order"),
         rounded_mean("total_orders_fulfilled", 2).alias("avg_orders_per_seller"),

@@ -11,7 +11,7 @@ from smeltery.functions.labels import first_match
 from smeltery.operators.dedupe import first_per_key, least_first
 from smeltery.operators.joins import with_totals
 from smeltery.operators.quantiles import outlier_fences
-from smeltery.operators.reshape import repeat_rows
+from smeltery.operators.reshape import repeat_rows, with_columns_once
 
 _TEXTS = ("order_id", "customer_id", "order_status")
 # The stages of an order and the raw columns that hold their times.
@@ -84,10 +84,9 @@ def _latest_versions(raw: DataFrame) -> DataFrame:
 def _judged(raw: DataFrame) -> DataFrame:
     """Each order's latest version with its parsed stages and the reason to reject it, if any."""
     readable = reduce(operator.and_, map(F.isnotnull, _STAGES))
-    timed = (
-        _latest_versions(raw)
-        .withColumns({stage: parse_timestamp(F.col(column)) for stage, column in _STAGES.items()})
-        .withColumn("delivery_time_days", F.when(readable, F.datediff("delivered", "purchased")))
+    stages = {stage: parse_timestamp(F.col(column)) for stage, column in _STAGES.items()}
+    timed = with_columns_once(_latest_versions(raw), stages).withColumn(
+        "delivery_time_days", F.when(readable, F.datediff("delivered", "purchased"))
     )
     fences = outlier_fences(timed, F.col("delivery_time_days"), few_values=True)
     reasons = {

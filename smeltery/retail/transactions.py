@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.dates import parse_month_first, parse_timestamp
 from smeltery.functions.labels import member_of
-from smeltery.functions.numbers import in_units
+from smeltery.functions.numbers import cents
 from smeltery.functions.text import lower_trimmed, null_if_placeholder
 from smeltery.operators.dedupe import first_per_key, least_first
 from smeltery.operators.joins import with_totals
@@ -50,11 +50,11 @@ def clean_payments(raw: DataFrame) -> DataFrame:
             "payment_value": F.col("payment_value").try_cast("decimal(10,2)"),
         }
     )
-    cents = in_units(F.col("payment_value"), 2)
+    amount = cents(F.col("payment_value"))
     return (
-        with_totals(payments, outlier_fences(payments, cents))
+        with_totals(payments, outlier_fences(payments, amount))
         .where("payment_installments > 0 AND payment_value > 0")
-        .where(cents.between(F.col("low_fence"), F.col("high_fence")))
+        .where(amount.between(F.col("low_fence"), F.col("high_fence")))
         .select(*payments.columns)
     )
 

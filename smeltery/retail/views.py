@@ -70,10 +70,10 @@ def sales_orders_wide(
     """One row per sale and review of its order, with customer, seller, product and delivery."""
     # At most five rows per order, however many reviews it has.
     scores = reviews.groupBy("order_id", "review_score").agg(F.count("*").alias("reviews"))
-    reviewed = lookup(sales, scores, "order_id").fillna({"review_score": 0, "reviews": 1})
-    rows = repeat_rows(reviewed, "reviews")
+    deliveries = logistics.select("order_id", "total_delivery_days", "delivery_status")
+    rows = lookup(sales, scores.join(deliveries, "order_id", "full"), "order_id")
+    rows = repeat_rows(rows.fillna({"review_score": 0, "reviews": 1}), "reviews")
     for table, key, *columns in (
-        (logistics, "order_id", "total_delivery_days", "delivery_status"),
         (customers, "customer_key", "customer_id", "customer_city", "customer_state"),
         (sellers, "seller_key", "seller_id", "seller_city", "seller_state"),
         (products, "product_key", "product_id"),
@@ -180,6 +180,17 @@ def customer_360(
     reviews: DataFrame,
 ) -> DataFrame:
     """Spending, delivery time, review score and segment of every customer."""
+    identity = customers.select(
+        "customer_key",
+        "customer_id",
+        "customer_unique_id",
+        "customer_city",
+        "customer_state",
+        "first_order_date",
+        "last_order_date",
+        "customer_status",
+        "customer_tenure_days",
+    )
     bought = sales.groupBy("customer_key").agg(
         F.count_distinct("order_id").alias("total_orders"),
         money(F.sum("total_payment_value")).alias("total_revenue"),
@@ -191,7 +202,7 @@ def customer_360(
         F.avg("total_delivery_days").alias("avg_delivery_time")
     )
     return _with_measures(
-        customers.drop("customer_zip_code_prefix", "total_orders"),
+        identity,
         "customer_key",
         bought,
         waited,

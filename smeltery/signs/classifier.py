@@ -1,6 +1,5 @@
 """A hand-sign classifier: multinomial logistic regression on centred, coarsened pictures."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -63,22 +62,6 @@ def _with_features(images: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def features(lists: pa.Array) -> pa.Array:
-        return pixels.to_lists(pixels.in_slices(_describe, pixels.to_pictures(lists)))
+        return pixels.to_lists(pixels.in_slices(pixels.normalise, pixels.to_pictures(lists)))
 
     return images.withColumn("features", array_to_vector(features("pixels"))).drop("pixels")
-
-
-def _describe(pictures: np.ndarray) -> np.ndarray:
-    """Take position, brightness and contrast out of pictures, which a linear model cannot do."""
-    over_pixels = {"axis": (1, 2), "keepdims": True}
-    scaled = pictures / pixels.WHITE
-    # The hand is whatever differs from the background, which fills most of the picture.
-    hand = (scaled - np.median(scaled, **over_pixels)) ** 2 + 1e-12
-    hand /= hand.sum(**over_pixels)
-    rows, columns = (
-        offsets + (hand * offsets).sum(**over_pixels)
-        for offsets in (pixels.ROW_OFFSETS, pixels.COLUMN_OFFSETS)
-    )
-    half = pixels.SIDE // 2
-    coarse = pixels.resample(scaled, rows, columns).reshape(-1, half, 2, half, 2).mean(axis=(2, 4))
-    return (coarse - coarse.mean(**over_pixels)) / (coarse.std(**over_pixels) + 1e-6)

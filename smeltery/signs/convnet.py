@@ -60,6 +60,7 @@ class Schedule:
     epochs: int = 10
     batch_size: int = 128
     least_worker_batch: int = 16
+    most_workers: int = 512
     batches_per_step: int = 32
     learning_rate: float = 1e-3
     least_learning_rate: float = 1e-7
@@ -161,7 +162,9 @@ class _Trainer:
     def __init__(self, labelled: DataFrame, images: int, schedule: Schedule):
         self._spark, self._schedule = labelled.sparkSession, schedule
         cores = self._spark.sparkContext.defaultParallelism
-        self._workers = max(1, min(cores, images // schedule.batch_size))
+        self._workers = min(
+            cores, schedule.most_workers, math.ceil(images / schedule.least_worker_batch)
+        )
         self._batch = max(schedule.least_worker_batch, schedule.batch_size // self._workers)
         self._slices = math.ceil(images / (self._workers * self._batch * schedule.batches_per_step))
 

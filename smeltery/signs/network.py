@@ -102,6 +102,9 @@ class Pass:
         def backward(gradient: np.ndarray) -> np.ndarray:
             flat = gradient.reshape(-1, filters)
             self._learn(name, kernel=patches.T @ flat, bias=_column_sums(flat))
+            if channels == 1:
+                # The input is the pictures themselves, whose gradient nobody needs.
+                return gradient
             turned = kernel.reshape(9, channels, filters)[::-1].transpose(0, 2, 1)
             return (_patches(gradient) @ turned.reshape(-1, channels)).reshape(values.shape)
 

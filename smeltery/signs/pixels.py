@@ -46,3 +46,19 @@ def resample(pictures: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.
         for start in (corner, corner + SIDE)
     )
     return upper * (1 - down) + lower * down
+
+
+def normalise(pictures: np.ndarray) -> np.ndarray:
+    """Pictures at half size with the hand centred, and brightness and contrast evened out."""
+    over_pixels = {"axis": (1, 2), "keepdims": True}
+    scaled = pictures / WHITE
+    # The hand is whatever differs from the background, which fills most of the picture.
+    hand = (scaled - np.median(scaled, **over_pixels)) ** 2 + 1e-12
+    hand /= hand.sum(**over_pixels)
+    rows, columns = (
+        offsets + (hand * offsets).sum(**over_pixels)
+        for offsets in (ROW_OFFSETS, COLUMN_OFFSETS)
+    )
+    half = SIDE // 2
+    coarse = resample(scaled, rows, columns).reshape(-1, half, 2, half, 2).mean(axis=(2, 4))
+    return (coarse - coarse.mean(**over_pixels)) / (coarse.std(**over_pixels) + 1e-6)

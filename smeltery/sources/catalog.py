@@ -101,7 +101,7 @@ def export_layer(
     def export_one(name: str) -> None:
         rows = spark.table(quoted(database, name))
         folder = files.qualified(spark, files.child(target, name))
-        if any(files.qualified(spark, file).startswith(f"{folder}/") for file in rows.inputFiles()[:1]):
+        if f"{_location(spark, database, name)}/".startswith(f"{folder}/"):
             raise ValueError(f"{folder} holds the table itself")
         if single_file_rows and rows.count() <= single_file_rows:
             rows = rows.coalesce(1)
@@ -112,6 +112,11 @@ def export_layer(
     return run_steps(spark, tables, export_one) + views
 
 
+def _location(spark: SparkSession, database: str, name: str) -> str:
+    details = spark.sql(f"DESCRIBE EXTENDED {quoted(database, name)}")
+    return files.qualified(spark, details.where("col_name = 'Location'").collect()[-1].data_type)
+
+
 def _partition_columns(spark: SparkSession, path: str) -> list[str]:
     for entry in files.list_folder(spark, path):
         if entry.is_folder and "=" in entry.name:

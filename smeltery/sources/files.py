@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -21,19 +22,19 @@ def child(folder: str, *names: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """A folder's entries by name, without those that Spark treats as hidden."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     entries = []
     for status in system.listStatus(location):
         path = status.getPath().toString()
@@ -45,7 +46,7 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file; None if there is no such file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
@@ -62,7 +63,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.create(location)
     try:
         stream.write(content)
@@ -70,6 +71,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path in Hadoop's form."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,10 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.sources.files import child
+from smeltery.sources.files import child, resolve
+
+# The folders handed out inside the innermost ``short_lived`` block, if there is one.
+_handed_out: ContextVar[list[str] | None] = ContextVar("handed_out", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,7 +29,10 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path below this application's own part of the shared folder."""
     application = f"smeltery-{spark.sparkContext.applicationId}"
-    return child(shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex}")
+    folder = child(shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex}")
+    if (handed_out := _handed_out.get()) is not None:
+        handed_out.append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,3 +45,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made inside the block once it has succeeded.
+
+    This keeps an endless stream from filling the shared folder. After a failure they stay, since
+    a table may need its staged rows to recover.
+    """
+    made_here: list[str] = []
+    token = _handed_out.set(made_here)
+    try:
+        yield
+    finally:
+        _handed_out.reset(token)
+    for folder in made_here:
+        system, location = resolve(spark, folder)
+        system.delete(location, True)

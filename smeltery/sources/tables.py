@@ -1,6 +1,7 @@
 """Tables kept as plain Parquet folders that any other reader can use."""
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,20 +10,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.sources import files
-from smeltery.sources.scratch import new_folder
+from smeltery.sources.scratch import new_folder, short_lived
 
 # Written after the data, so it also marks a table as complete.
 _SCHEMA_NOTE = "_schema.json"
 # Names the staged rows while partitions are being swapped; empty at all other times.
 _PENDING_NOTE = "_pending.json"
 
+_ROWS_PER_FILE = 4_000_000
+
 
 @dataclass(frozen=True)
 class Layout:
-    """The column that names a table's sub-folders, and those that order the rows in its files."""
+    """The column that names a table's sub-folders, and those that order the rows in its files.
+
+    ``tiny`` partitions, like the days of one month, are never split and get one file each.
+    """
 
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    tiny: bool = False
 
 
 @dataclass(frozen=True)
@@ -43,9 +50,9 @@ class Table:
         return self.spark.read.schema(schema).parquet(self.path).to(schema)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content. A table left half-written does not count as existing."""
-        self._writer(rows).mode("overwrite").parquet(self.path)
-        self._complete(rows)
+        """Make ``rows`` the whole content. A half-written table does not count as existing."""
+        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
+        self._write_note(_SCHEMA_NOTE, rows.schema.toNullable().json())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
@@ -63,14 +70,11 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions, as text, that the rows fall into: one value per sub-folder."""
-        values = rows.select(F.col(self.layout.partition_by).cast("string")).distinct()
-        return sorted(value for (value,) in values.collect())
+        return sorted(self._partition_sizes(rows))
 
     def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
         """The rows of some partitions; the other sub-folders are not opened."""
-        rows, name = self.read(), self.layout.partition_by
-        kind = rows.schema[name].dataType
-        return rows.where(F.col(name).isin([F.lit(value).cast(kind) for value in partitions]))
+        return self.read().where(F.col(self.layout.partition_by).cast("string").isin(*partitions))
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Make ``rows``, which may derive from the table, the content of the given partitions.
@@ -80,11 +84,11 @@ class Table:
         """
         if not partitions:
             return
-        staged = new_folder(self.spark, "partitions")
-        rows.write.parquet(staged)
-        pending = json.dumps({"staged": staged, "partitions": list(partitions)})
-        files.write_note(self.spark, files.child(self.path, _PENDING_NOTE), pending)
-        self._swap_pending()
+        with short_lived(self.spark):
+            staged = new_folder(self.spark, "partitions")
+            rows.write.parquet(staged)
+            self._write_note(_PENDING_NOTE, json.dumps({"staged": staged, "partitions": partitions}))
+            self._swap_pending()
 
     def _swap_pending(self) -> None:
         note = self._note(_PENDING_NOTE)
@@ -92,29 +96,36 @@ class Table:
             return
         pending = json.loads(note)
         rows = self.spark.read.schema(self._schema()).parquet(pending["staged"])
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        sizes = self._partition_sizes(rows)
+        tasks = max(
+            math.ceil(sum(sizes.values()) / _ROWS_PER_FILE),
+            min(len(sizes), self.spark.sparkContext.defaultParallelism),
+        )
+        writer = self._writer(rows, tasks).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite")
         # A dynamic overwrite does not touch partitions that have lost all their rows.
         name = self.layout.partition_by
-        for emptied in set(pending["partitions"]) - set(self.partitions_of(rows)):
+        for emptied in set(pending["partitions"]) - set(sizes):
             folder = files.child(self.path, f"{name}={emptied}")
-            rows.drop(name).limit(0).write.mode("overwrite").parquet(folder)
-        files.write_note(self.spark, files.child(self.path, _PENDING_NOTE), "")
+            rows.drop(name).limit(0).write.parquet(folder, "overwrite")
+        self._write_note(_PENDING_NOTE, "")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _partition_sizes(self, rows: DataFrame) -> dict[str, int]:
+        partition = F.col(self.layout.partition_by)
+        return dict(rows.groupBy(partition).count().select(partition.cast("string"), "count").collect())
+
+    def _writer(self, rows: DataFrame, tasks: int | None = None) -> DataFrameWriter:
+        tasks = tasks or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         partition = [self.layout.partition_by] if self.layout.partition_by else []
         order = [*partition, *self.layout.cluster_by]
-        if order:
+        if self.layout.tiny:
+            rows = rows.repartition(tasks, *partition).sortWithinPartitions(*order)
+        elif order:
             # Ranges give each file its own span of keys and split a hot partition over tasks.
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             spread = F.xxhash64(*rows.columns)
             rows = rows.repartitionByRange(tasks, *order, spread).sortWithinPartitions(*order)
         return rows.write.partitionBy(*partition)
 
-    def _complete(self, rows: DataFrame) -> None:
-        schema = rows.schema.toNullable().json()
-        files.write_note(self.spark, files.child(self.path, _SCHEMA_NOTE), schema)
-
     def _schema(self) -> StructType:
         note = self._note(_SCHEMA_NOTE)
         if not note:
@@ -124,6 +135,9 @@ class Table:
     def _note(self, name: str) -> str | None:
         return files.read_note(self.spark, files.child(self.path, name))
 
+    def _write_note(self, name: str, text: str) -> None:
+        files.write_note(self.spark, files.child(self.path, name), text)
+
 
 def output_table(
     spark: SparkSession, target: str | None, name: str, layout: Layout = Layout()

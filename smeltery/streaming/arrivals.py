@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from smeltery.functions.dates import today
 from smeltery.ratings import events
 from smeltery.ratings.bronze import SOURCES
 from smeltery.sources.csv import DIALECT
@@ -38,9 +39,12 @@ def watch_ratings(
 
 
 class ArrivalCleaner:
-    """Sorts the rows of each file, judged by itself, into ``cleaned`` and ``rejected``."""
+    """Sorts the rows of each file, judged by itself, into ``cleaned`` and ``rejected``.
 
-    def __init__(self, spark: SparkSession, target: str, as_of: date):
+    Ratings dated after ``as_of`` are rejected; without one, each batch goes by the current day.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, as_of: date | None = None):
         self.cleaned = BatchLog(spark, child(target, "cleaned"), _CLEAN_SCHEMA)
         self.rejected = BatchLog(spark, child(target, "rejected"), _REJECTED_SCHEMA)
         self._progress = child(target, "_arrivals_progress")
@@ -52,7 +56,8 @@ class ArrivalCleaner:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Clean one batch of whole files."""
-        audited = materialize(events.audit_ratings(batch, self._as_of, within=["source_file"]))
+        as_of = self._as_of or today()
+        audited = materialize(events.audit_ratings(batch, as_of, within=["source_file"]))
         valid = F.col("data_quality_status") == events.VALID
         kept = audited.where(valid).select("source_file", *events.RATING_KEY, "rating")
         self.cleaned.write(events.with_calendar(kept), batch_id)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from smeltery.session import use_utc
+from smeltery.sources.scratch import short_lived
 
 FILES_PER_BATCH = 1000
 
@@ -30,6 +31,11 @@ def start(
     ``'1 minute'``, it keeps watching. After a stop, Spark hands over the last batch again with the
     same number, so ``handle`` has to be idempotent.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived(batch.sparkSession):
+            handle(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", progress)
+    writer = stream.writeStream.foreachBatch(handle_and_tidy).option("checkpointLocation", progress)
     return writer.trigger(**trigger).start()

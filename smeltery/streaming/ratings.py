@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from smeltery.functions.dates import today
 from smeltery.ratings import activity, events, facts
 from smeltery.sources.files import child
 from smeltery.sources.scratch import materialize
@@ -21,10 +22,11 @@ class RatingUpserter:
     """Merges batches of raw ratings into a table with one row per user, movie and time.
 
     The table keeps each key's highest raw rating even if that is invalid, since it must go on
-    hiding the key from lower ones that come later.
+    hiding the key from lower ones that come later. Ratings dated after ``as_of`` are left out;
+    without one, each batch goes by the current day.
     """
 
-    def __init__(self, spark: SparkSession, target: str, as_of: date):
+    def __init__(self, spark: SparkSession, target: str, as_of: date | None = None):
         layout = Layout("month_start", ("user_id", "movie_id"))
         self._table = output_table(spark, target, "received_ratings", layout)
         self._progress = child(target, "_ratings_progress")
@@ -48,7 +50,7 @@ class RatingUpserter:
         """Return the batch's months. Rows note their last batch, so a replay counts nothing."""
         key = [*events.RATING_KEY, "month_start"]
         incoming = materialize(
-            batch.where(events.has_valid_key(self._as_of))
+            batch.where(events.has_valid_key(self._as_of or today()))
             .groupBy(*events.RATING_KEY)
             .agg(F.max("rating").alias("rating"), F.count("*").alias("times_received"))
             .withColumns(
@@ -81,7 +83,7 @@ class DailyActivity(RatingUpserter):
     counted anew from the merged ratings instead of being added to.
     """
 
-    def __init__(self, spark: SparkSession, target: str, as_of: date):
+    def __init__(self, spark: SparkSession, target: str, as_of: date | None = None):
         super().__init__(spark, child(target, "daily_state"), as_of)
         self._days = output_table(spark, target, "daily_activity", Layout("year"))
 

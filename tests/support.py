@@ -1,22 +1,52 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from smeltery.sources.raw import Source
+
 
 def frame(spark: SparkSession, schema: str, rows: Iterable) -> DataFrame:
     """A DataFrame from tuples, or from dicts whose missing members are null; times are UTC."""
+    return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
+
+
+def arrow_table(schema: str, rows: Iterable) -> pa.Table:
+    """The same rows as an Arrow table."""
     struct = StructType.fromDDL(schema)
     named = [row if isinstance(row, Mapping) else dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(named, to_arrow_schema(struct))
+
+
+def write_raw(folder: Path, sources: Mapping[str, Source], rows: Mapping[str, list]) -> str:
+    """Write rows by source name as a folder of raw tables; other sources are left empty."""
+    parts = defaultdict(list)
+    for name, source in sources.items():
+        part = arrow_table(source.schema, rows.get(name, []))
+        if source.source_file:
+            files = pa.array([source.source_file] * len(part), pa.string())
+            part = part.append_column("source_file", files)
+        parts[source.table].append(part)
+    folder.mkdir(exist_ok=True)
+    for table, pieces in parts.items():
+        stacked = pa.concat_tables(pieces, promote_options="default")
+        pq.write_table(stacked, folder / f"{table}.parquet")
+    return str(folder)
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files at any depth of a folder; every write gives its files new names."""
+    return set(Path(folder).rglob("*.parquet"))
 
 
 def records(rows: DataFrame) -> list[dict]:
@@ -57,6 +87,11 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
         assert not differences, f"{differences} in {row}"
 
 
+def assert_model_matches(rows: DataFrame, expected: list[dict]) -> None:
+    """A model agrees with expected rows on their columns; it may have further ones."""
+    assert_same_rows(rows.select(*expected[0]) if expected else rows, expected)
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was actually run."""
     rows.collect()

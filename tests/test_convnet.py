@@ -1,0 +1,84 @@
+"""The convolutional network and its distributed training."""
+
+import numpy as np
+import pytest
+
+from smeltery.signs import convnet, images, network
+from smeltery.signs.convnet import Model, Schedule
+from smeltery.sources.tables import Table
+from tests.support import frame, records
+
+
+def bar_pictures(ids: range) -> list[dict]:
+    """Pictures made up for the test: noise with a level bar, an upright bar or a cross."""
+    draw, rows = np.random.default_rng(ids.start), []
+    for image_id in ids:
+        label = (2, 11, 24)[image_id % 3]
+        picture = draw.integers(150, 200, (28, 28))
+        if label != 11:
+            picture[11:17, :] -= 120
+        if label != 2:
+            picture[:, 11:17] = 50
+        rows.append({"image_id": image_id, "label": label, "pixels": picture.ravel().tolist()})
+    return rows
+
+
+def test_the_network_has_the_intended_size():
+    assert sum(tensor.size for tensor in network.initial_weights(24, seed=0).values()) == 472_824
+
+
+def test_gradients_match_finite_differences():
+    draw = np.random.default_rng(0)
+    weights = {
+        name: tensor + draw.normal(0, 0.01, tensor.shape)
+        for name, tensor in network.initial_weights(3, seed=0).items()
+    }
+    pictures, classes = draw.random((4, 28, 28)), np.array([0, 1, 2, 1])
+
+    def trip(changed: dict) -> network.Pass:
+        return network.Pass(weights | changed, pictures, np.random.default_rng(1))
+
+    def loss(changed: dict) -> float:
+        return -np.log(trip(changed).probabilities[np.arange(4), classes]).mean()
+
+    gradients = trip({}).gradients(classes)
+    assert {name.split(".")[1] for name in weights.keys() - gradients.keys()} == {"mean", "var"}
+    for name, gradient in gradients.items():
+        step = draw.normal(0, 1e-9, gradient.shape)
+        change = loss({name: weights[name] + step}) - loss({name: weights[name] - step})
+        assert change == pytest.approx(2 * (gradient * step).sum(), rel=1e-3, abs=1e-13), name
+
+
+def test_the_rate_is_halved_after_three_flat_epochs_down_to_its_floor():
+    schedule = Schedule()
+    assert schedule.rate_after([1.0, 1.0, 1.0]) == 1e-3
+    assert schedule.rate_after([1.0, 0.99995, 1.0, 1.0]) == 5e-4
+    assert schedule.rate_after([1.0, 1.0, 1.0, 0.5, 1.0, 1.0]) == 1e-3
+    assert schedule.rate_after([1.0] * 100) == 1e-7
+
+
+def test_training_stops_five_epochs_after_its_best():
+    assert not Schedule().stops_after([2.0, 1.0, 1.0, 1.0, 1.0, 1.0])
+    assert Schedule().stops_after([2.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0])
+
+
+def test_averaged_workers_learn_and_the_saved_model_scores_new_pictures(spark, tmp_path):
+    labelled = frame(spark, images.SCHEMA, bar_pictures(range(600)))
+    model, history = convnet.train(labelled, Schedule(epochs=3, batches_per_step=3))
+    epochs = records(history.orderBy("epoch"))
+    assert [row["epoch"] for row in epochs] == [1, 2, 3]
+    assert epochs[-1]["loss"] < epochs[0]["loss"]
+    (best,) = (row for row in epochs if row["is_best"])
+    assert best["val_loss"] == min(row["val_loss"] for row in epochs)
+
+    table = Table(spark, str(tmp_path / "model"))
+    model.save(table)
+    scores = Model.load(table).rank(frame(spark, images.SCHEMA, bar_pictures(range(600, 690))))
+    assert scores.where("score_rank = 1 AND label = predicted_label").count() >= 85
+    assert scores.groupBy().sum("confidence").first()[0] == pytest.approx(90 * 100, rel=1e-4)
+
+
+def test_an_early_stop_ends_the_history_even_without_validation_pictures(spark):
+    labelled = frame(spark, images.SCHEMA, bar_pictures(range(3)))
+    _, history = convnet.train(labelled, Schedule(stop_patience=0))
+    assert [(row["epoch"], row["val_loss"]) for row in records(history)] == [(1, None)]
