@@ -1,3 +1 @@
 """Refine raw marketplace, movie rating, web capture and hand-sign data with Spark."""
-
-__version__ = "0.1.0"

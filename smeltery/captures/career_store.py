@@ -73,7 +73,7 @@ class ProfileStore:
 
 
 def _ranked(name: str) -> Column:
-    """An attempt's field behind a rank: usable ones earliest first, then failed ones latest first."""
+    """A field behind its rank: usable values earliest first, then failed ones latest first."""
     value = F.col(f"profile.{name}")
     failed = value.isNull() | value.isin(*FAILURE_MARKERS)
     if name == "about":

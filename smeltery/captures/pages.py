@@ -34,7 +34,7 @@ def first_sightings(pages: DataFrame, entries: Column, key: str) -> DataFrame:
 
     ``met`` says when, on which page and at which place that was, and sorts in that order.
     """
-    listed = pages.select("captured_at", "capture_id", F.posexplode(entries).alias("place", "entry"))
+    listed = pages.select("*", F.posexplode(entries).alias("place", "entry"))
     met = F.struct("captured_at", "capture_id", "place").alias("met")
     return (
         listed.groupBy(f"entry.{key}")

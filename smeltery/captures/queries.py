@@ -111,8 +111,7 @@ def social_handle_ranking(
 ) -> DataFrame:
     """Write the first ``size`` distinct handles of the ranking pages as CSV."""
     ranking = materialize(social.handle_ranking(read_captures(spark, folder), size))
-    path = child(target or new_folder(spark, "output"), "social_handles.csv")
-    write_csv(ranking, path, mode="overwrite")
+    write_csv(ranking, child(target or new_folder(spark, "output"), "social_handles.csv"))
     return ranking
 
 

@@ -19,6 +19,8 @@ RANKED_HANDLES = 120
 SHEET_COMMENTS, SHORTEST_COMMENT = 5, 4
 NO_VALUE = "NA"
 
+_BIO_FORMAT = "Bio: %s | Link: %s | Threads: @%s"
+
 # What a list of user names holds where it has none.
 _NO_NAME = ("", "na", "nan", "none")
 
@@ -47,13 +49,16 @@ def handle_ranking(captures: DataFrame, size: int = RANKED_HANDLES) -> DataFrame
         missing=NOT_AVAILABLE,
     )
     handles = first_sightings(fetched(captures, "social_chart"), cards, "handle")
-    return first_rows(handles, ["met"], size, "list_rank").select("list_rank", "handle", "full_name")
+    ranked = first_rows(handles, ["met"], size, "list_rank")
+    return ranked.select("list_rank", "handle", "full_name")
 
 
 def api_profiles(captures: DataFrame, name_column: str = "target") -> DataFrame:
     """One row of text per API response, with a status; no response, however broken, raises."""
     require_columns(captures, name_column)
-    body = F.when((F.col("http_status") == HTTP_OK) & trim_white("body").endswith("}"), F.col("body"))
+    # Spark's parser would ignore whatever follows the object.
+    answered = (F.col("http_status") == HTTP_OK) & trim_white("body").endswith("}")
+    body = F.when(answered, F.col("body"))
     responses = of_kind(captures, "social_api").select(
         "capture_id", trim_white(name_column).alias("asked"), F.try_parse_json(body).alias("json")
     )
@@ -91,7 +96,7 @@ def page_sheet(captures: DataFrame) -> DataFrame:
         "capture_id",
         F.col("target").alias("profile_url"),
         or_filler(html.text("page", ".followers")).alias("followers"),
-        F.format_string("Bio: %s | Link: %s | Threads: @%s", *map(or_filler, bio_parts)).alias("bio"),
+        F.format_string(_BIO_FORMAT, *map(or_filler, bio_parts)).alias("bio"),
         comments.alias("comments"),
     )
     cells = numbered_cells("comments", SHEET_COMMENTS, {"comment_{}": None})

@@ -35,7 +35,8 @@ def price_sheet(venues: DataFrame) -> DataFrame:
 
     The venues are read twice, so pass stored ones.
     """
-    cells = numbered_cells("services", longest_lists(venues, "services")["services"], SHEET_HEADINGS)
+    slots = longest_lists(venues, "services")["services"]
+    cells = numbered_cells("services", slots, SHEET_HEADINGS)
     return venues.select(
         *("capture_id", "card_no", "name", "address", "gender", "rating"),
         *(F.get("opening_hours", place).alias(day) for place, day in enumerate(WEEKDAYS)),

@@ -26,9 +26,11 @@ from smeltery.retail import warehouse as retail_warehouse
 from smeltery.session import build_session
 from smeltery.signs import convnet, images
 from smeltery.signs import queries as sign_queries
+from smeltery.signs.photographs import read_photographs
 from smeltery.sources import catalog, files
 from smeltery.sources.csv import read_csv
 from smeltery.sources.footers import compare_schemas
+from smeltery.sources.scratch import short_lived
 from smeltery.sources.tables import Table
 from smeltery.streaming.arrivals import ArrivalCleaner, watch_ratings
 from smeltery.streaming.frames import FrameSmoother, watch_frames
@@ -66,6 +68,7 @@ _OPTIONS = {
     "single_file_rows": {"type": int, "help": "merge tables of up to this many rows into one file"},
     "every": {"help": "keep watching at this interval, such as '1 minute'"},
     "model": {"help": "folder of a saved convolutional network"},
+    "photographs": {"action": "store_true", "help": "the source is a folder of image files"},
 }
 
 
@@ -104,11 +107,12 @@ def check_retail(spark: SparkSession, source: str, as_of: date, audit: bool = Fa
     def silver(model: str) -> DataFrame:
         return warehouse.table(f"silver_{model}").read()
 
-    run = run_checks(silver, expectations.AUDIT_CHECKS if audit else expectations.GATE_CHECKS)
-    _show(run.results)
+    checks = expectations.AUDIT_CHECKS if audit else expectations.GATE_CHECKS
+    tested = run_checks(spark, silver, checks)
+    _show(tested.results)
     declared = (*expectations.column_expectations(as_of), *expectations.freshness(today()))
     _show(check_expectations(silver, declared))
-    return not run.failed
+    return not tested.failed
 
 
 def merge_sales(
@@ -171,9 +175,14 @@ def upsert_profiles(spark: SparkSession, source: str, target: str) -> bool:
     return True
 
 
-def score_signs(spark: SparkSession, source: str, model: str, target: str) -> bool:
-    """Write the five likeliest signs of every test picture and camera frame."""
-    pictures = images.usable(images.read_images(spark, source), "test", "camera")
+def score_signs(
+    spark: SparkSession, source: str, model: str, target: str, photographs: bool = False
+) -> bool:
+    """Write the five likeliest signs of every test picture and camera frame, or photograph."""
+    if photographs:
+        pictures = read_photographs(spark, source)
+    else:
+        pictures = images.usable(images.read_images(spark, source), "test", "camera")
     scores = convnet.Model.load(Table(spark, model)).rank(pictures)
     Table(spark, files.child(target, "sign_scores")).replace(scores)
     return True
@@ -189,7 +198,11 @@ def stream_frames(
 
 
 def run(
-    spark: SparkSession, query: str, source: str, target: str | None = None, as_of: date | None = None
+    spark: SparkSession,
+    query: str,
+    source: str,
+    target: str | None = None,
+    as_of: date | None = None,
 ) -> bool:
     """Run one query on a folder of raw tables and show its first rows."""
     given = {name: value for name, value in {"target": target, "as_of": as_of}.items() if value}
@@ -227,7 +240,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     settings = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("smeltery").setLevel(logging.INFO)
-    succeeded = settings.pop("command")(build_session(), **settings)
+    spark = build_session()
+    with short_lived(spark):
+        succeeded = settings.pop("command")(spark, **settings)
     return 0 if succeeded else 1
 
 

@@ -31,7 +31,8 @@ _CONTENT_OF_MATCH = f"""
             split(found, '(?=</?[a-zA-Z])'),
             struct(0 AS depth, 0 AS size),
             (inside, piece) -> CASE
-                WHEN inside.depth < int(piece LIKE '</%') THEN struct(-1 AS depth, inside.size AS size)
+                WHEN inside.depth < int(piece LIKE '</%')
+                    THEN struct(-1 AS depth, inside.size AS size)
                 ELSE struct(
                     inside.depth + int(piece RLIKE r'^<(?!{_VOID})[a-zA-Z]') - int(piece LIKE '</%')
                         AS depth,

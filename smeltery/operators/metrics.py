@@ -29,10 +29,12 @@ def confusion_matrix(counts: DataFrame) -> DataFrame:
 
 def classification_report(counts: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per class, their two means, and the accuracy."""
-    count = F.col("image_count")
-    hits = F.when(F.col("true_label") == F.col("predicted_label"), count).otherwise(0)
-    as_truth = counts.select(F.col("true_label").alias("label"), count.alias("support"), hits.alias("hits"))
-    as_guess = counts.select(F.col("predicted_label").alias("label"), count.alias("guesses"))
+    as_truth = counts.selectExpr(
+        "true_label AS label",
+        "image_count AS support",
+        "if(true_label = predicted_label, image_count, 0) AS hits",
+    )
+    as_guess = counts.selectExpr("predicted_label AS label", "image_count AS guesses")
     per_class = (
         as_truth.unionByName(as_guess, allowMissingColumns=True)
         .groupBy("label")

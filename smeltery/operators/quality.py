@@ -8,10 +8,11 @@ from datetime import date
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.labels import first_match
+from smeltery.plans.outcomes import DONE, run_steps
 from smeltery.sources.raw import Reader
 from smeltery.sources.scratch import materialize
 
@@ -137,32 +138,27 @@ def recent(as_of: date, days: int) -> ColumnRule:
 
 def of_type(*type_names: str) -> ColumnRule:
     """The column has one of the Spark SQL types."""
-    return ColumnRule("column_type", lambda _: F.lit(None), lambda _, kind: F.lit(kind in type_names))
+    return ColumnRule(
+        "column_type", lambda _: F.lit(None), lambda _, kind: F.lit(kind in type_names)
+    )
 
 
-def run_checks(tables: Reader, checks: Sequence[Check]) -> CheckRun:
+def run_checks(spark: SparkSession, tables: Reader, checks: Sequence[Check]) -> CheckRun:
     """Count the failures of every check on the tables, which are read by model name.
 
-    A check that cannot be evaluated, say for a missing column, is an error with null failures and
-    does not stop the others.
+    A check that cannot be evaluated, say for a missing column or table, is an error with null
+    failures and does not stop the others.
     """
-    results = []
-    for model, declared in _by_model(checks).items():
-        rows, counted = tables(model), []
-        for check in declared:
-            try:
-                if isinstance(check.rule, UniqueRule):
-                    results.append(_repeated(rows, check).select(_verdict(check, F.count("*"))))
-                else:
-                    failures = F.count_if(~check.rule.holds(F.col(check.column)))
-                    rows.select(failures)
-                    counted.append(_verdict(check, failures))
-            except AnalysisException as error:
-                _log.error("%s.%s %s cannot run: %s", model, check.column, check.rule.name, error)
-                counted.append(_verdict(check, F.lit(None).cast("bigint")))
-        if counted:
-            results.append(rows.agg(F.array(*counted).alias("all")).select(F.explode("all")))
-    verdicts = materialize(reduce(DataFrame.union, results).toDF("verdict").select("verdict.*"))
+    declared, results = _by_model(checks), {}
+
+    def check_model(model: str) -> None:
+        results[model] = materialize(_verdicts(tables(model), declared[model]))
+
+    for outcome in run_steps(spark, declared, check_model):
+        if outcome.status != DONE:
+            unknown = [_verdict(check, F.lit(None)) for check in declared[outcome.name]]
+            results[outcome.name] = spark.range(1).select(F.inline(F.array(*unknown)))
+    verdicts = reduce(DataFrame.union, (results[model] for model in declared))
     errors = verdicts.where(F.col("status") == ERROR).count()
     if errors:
         _log.error("the test run failed: %d of %d checks are errors", errors, len(checks))
@@ -192,6 +188,26 @@ def _by_model(declarations: Iterable[Check | Expectation]) -> dict[str, list]:
     return grouped
 
 
+def _verdicts(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    in_one_pass, frames = [], []
+    for check in checks:
+        try:
+            if isinstance(check.rule, UniqueRule):
+                verdict = _verdict(check, F.count("*"))
+                frames.append(_repeated(rows, check).agg(F.array(verdict).alias("verdicts")))
+            else:
+                failures = F.count_if(~check.rule.holds(F.col(check.column)))
+                # Selecting it alone runs nothing, but raises if it does not fit the table.
+                rows.select(failures)
+                in_one_pass.append(_verdict(check, failures))
+        except AnalysisException as error:
+            _log.error("%s.%s %s cannot run: %s", check.model, check.column, check.rule.name, error)
+            in_one_pass.append(_verdict(check, F.lit(None)))
+    if in_one_pass:
+        frames.append(rows.agg(F.array(*in_one_pass).alias("verdicts")))
+    return reduce(DataFrame.union, frames).select(F.inline("verdicts"))
+
+
 def _repeated(rows: DataFrame, check: Check) -> DataFrame:
     key = [check.column, *check.rule.other_columns]
     return rows.select(*key).dropna().groupBy(*key).agg(F.count("*").alias("_n")).where("_n > 1")
@@ -212,7 +228,7 @@ def _verdict(check: Check, failures: Column) -> Column:
     status = first_match({ERROR: grave, PASS: failures <= check.allowed}, check.severity)
     return F.struct(
         *_subject(check),
-        failures.alias("failures"),
+        failures.cast("bigint").alias("failures"),
         F.lit(check.severity).alias("severity"),
         status.alias("status"),
     )

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from contextvars import copy_context
 from dataclasses import dataclass
 from graphlib import TopologicalSorter
 
@@ -22,6 +23,7 @@ class Outcome:
     name: str
     status: str
     detail: str = ""
+    error: Exception | None = None
 
 
 def run_steps(
@@ -42,8 +44,9 @@ def run_steps(
             step(name)
         except Exception as error:
             _log.exception("%s failed", name)
-            return Outcome(name, FAILED, f"{type(error).__name__}: {error}".partition("\n\tat ")[0])
-        _log.info("%s done", name)
+            headline = str(error).strip().partition("\n")[0]
+            return Outcome(name, FAILED, f"{type(error).__name__}: {headline}", error)
+        _log.debug("%s done", name)
         return Outcome(name, DONE)
 
     order = TopologicalSorter(graph)
@@ -52,7 +55,9 @@ def run_steps(
     with ThreadPoolExecutor(PARALLEL_STEPS) as pool:
         while order.is_active():
             for name in order.get_ready():
-                running.add(pool.submit(inheritable_thread_target(spark)(attempt), name))
+                # A step keeps the caller's job group and its scope of scratch folders.
+                inheriting = inheritable_thread_target(spark)(attempt)
+                running.add(pool.submit(copy_context().run, inheriting, name))
             finished, running = wait(running, return_when=FIRST_COMPLETED)
             for future in finished:
                 outcome = future.result()
@@ -62,10 +67,11 @@ def run_steps(
 
 
 def raise_on_failure(outcomes: Iterable[Outcome]) -> None:
-    """Raise one error that names every failed step."""
-    failures = [f"{step.name}: {step.detail}" for step in outcomes if step.status == FAILED]
-    if failures:
-        raise RuntimeError("\n".join(failures))
+    """Raise one error that names every failed step, caused by the first of them."""
+    failed = [step for step in outcomes if step.status == FAILED]
+    if failed:
+        summary = "\n".join(f"{step.name}: {step.detail}" for step in failed)
+        raise RuntimeError(summary) from failed[0].error
 
 
 def require_settings(**settings: object) -> None:

@@ -5,12 +5,12 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.plans.outcomes import Outcome, run_steps
+from smeltery.plans.outcomes import Outcome, raise_on_failure, run_steps
 from smeltery.session import use_utc
 from smeltery.sources import catalog
 from smeltery.sources.files import child
@@ -131,17 +131,18 @@ class Warehouse:
 
     def compute(self, name: str) -> DataFrame:
         """A model's rows straight from the raw sources, without storing any table."""
-        reads = Counter()
-        for reader, inputs in self._needs([name]).items():
+        needs, reads = self._needs([name]), Counter()
+        for reader, inputs in needs.items():
             reads.update(inputs * (2 if self.models[reader].rereads else 1))
+        computed: dict[str, DataFrame] = {}
 
-        @cache
-        def rows_of(wanted: str) -> DataFrame:
+        def step(wanted: str) -> None:
             model = self.models[wanted]
-            rows = self._evaluate(model, rows_of)
-            return materialize(rows) if model.costly and reads[wanted] > 1 else rows
+            rows = self._evaluate(model, computed.__getitem__)
+            computed[wanted] = materialize(rows) if model.costly and reads[wanted] > 1 else rows
 
-        return rows_of(name)
+        raise_on_failure(run_steps(self.spark, needs, step, needs))
+        return computed[name]
 
     def stamped(self, name: str, rows: DataFrame) -> DataFrame:
         """Rows with the audit columns of a model's table."""

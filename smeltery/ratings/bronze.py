@@ -25,7 +25,9 @@ SOURCES = {
         "movie_id bigint, tag_id bigint, relevance double", "movie_genome_scores"
     ),
     "movies": Source("movie_id bigint, title string, genres string", "movie_catalog", "movies.csv"),
-    "links": Source("movie_id bigint, imdb_id bigint, tmdb_id double", "movie_catalog", "links.csv"),
+    "links": Source(
+        "movie_id bigint, imdb_id bigint, tmdb_id double", "movie_catalog", "links.csv"
+    ),
     "genome_tags": Source("tag_id bigint, tag string", "movie_catalog", "genome-tags.csv"),
 }
 

@@ -214,7 +214,8 @@ def _by_primary_genre(movies: DataFrame) -> DataFrame:
 
 
 def _genre_medians(movies: DataFrame, movie_totals: DataFrame) -> DataFrame:
-    return measures.medians(_by_primary_genre(movies).join(movie_totals, "movie_id"), ["genre_name"])
+    rated = _by_primary_genre(movies).join(movie_totals, "movie_id")
+    return measures.medians(rated, ["genre_name"])
 
 
 def _raters(ratings: DataFrame, memberships: DataFrame, keys: list[str]) -> DataFrame:

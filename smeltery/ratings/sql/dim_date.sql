@@ -23,7 +23,8 @@ SELECT
         WHEN d = '2024-09-29' THEN 'Yesterday'
         WHEN d >= '2024-09-23' THEN 'Last Week'
         WHEN year(d) < 2024 THEN 'Historical'
-        ELSE ifnull(MAP {9: 'This Month', 8: 'Last Month', 7: 'This Quarter'}[month(d)], 'This Year')
+        ELSE ifnull(
+            MAP {9: 'This Month', 8: 'Last Month', 7: 'This Quarter'}[month(d)], 'This Year')
     END AS period_label,
     (SELECT count(*) FROM silver_ratings WHERE rating_date = d) AS rating_count
 FROM days

@@ -12,7 +12,8 @@ WITH rating AS (
         nullif(count(*) FILTER (age = least_age AND age <= 30), 0) AS latest_daily_ratings,
         count(DISTINCT user_id) FILTER (age <= 30) AS active_users_30d,
         count(DISTINCT user_id) FILTER (age <= 90) AS active_users_90d,
-        round((avg(rating.rating) FILTER (age <= 30))::DECIMAL(28, 10), 2)::DOUBLE AS avg_rating_30d,
+        round((avg(rating.rating) FILTER (age <= 30))::DECIMAL(28, 10), 2)::DOUBLE
+            AS avg_rating_30d,
         round((100 * active_users_30d / nullif(total_users, 0))::DECIMAL(28, 10), 2)::DOUBLE
             AS pct_users_active_30d
     FROM rating

@@ -10,7 +10,8 @@ SELECT
         AS pct_uses_last_year,
     (DATE '2024-09-30' - last_used)::INT AS days_since_last_use,
     reach || if(relevant IS NULL, ' (No Genome Data)',
-        if(relevant = (reach = 'Popular'), ' & ', ' but ') || if(relevant, '', 'Less ') || 'Relevant'
+        if(relevant = (reach = 'Popular'), ' & ', ' but ')
+            || if(relevant, '', 'Less ') || 'Relevant'
     ) AS tag_performance_segment,
     CASE
         WHEN last_used IS NULL THEN 'Genome Only'

@@ -4,8 +4,8 @@ SELECT
     len(string_split(tag, ' '))::INT AS word_count,
     CASE
         WHEN tag SIMILAR TO '[0-9]{4}s?' THEN 'Decade/Year'
-        WHEN tag SIMILAR TO 'action|comedy|drama|thriller|horror|sci-fi|romance|documentary|fantasy|'
-            || 'mystery|animation|adventure|crime|war|western|musical|film-noir|children'
+        WHEN tag SIMILAR TO 'action|comedy|drama|thriller|horror|sci-fi|romance|documentary|'
+            || 'fantasy|mystery|animation|adventure|crime|war|western|musical|film-noir|children'
             THEN 'Genre'
         WHEN tag SIMILAR TO 'dark|funny|sad|scary|intense|light|depressing|heartwarming|'
             || 'suspenseful|emotional' THEN 'Mood/Tone'

@@ -1,6 +1,6 @@
 """The one-row summary of the whole platform."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +39,7 @@ def platform(
     lifetime = F.datediff("platform_last_date", "platform_start_date")
     return with_totals(
         overall,
-        _audience(ratings, as_of),
-        _last_30_days(ratings, as_of),
+        _recent_activity(ratings, overall.select("platform_last_date"), as_of),
         content,
         _top_genres(genres, "total_ratings", "top_10_genres_by_volume"),
         _top_genres(genres, "avg_rating", "top_10_genres_by_quality"),
@@ -74,32 +73,35 @@ def with_segments_and_trends(
     return with_totals(summary, segments, growth)
 
 
-def _audience(ratings: DataFrame, as_of: date) -> DataFrame:
-    spans = (30, 90)
-    per_user = ratings.groupBy("user_id").agg(
-        *(F.count_if(within_days(F.col("rating_date"), as_of, n)).alias(f"in_{n}") for n in spans)
+def _recent_activity(ratings: DataFrame, last_day: DataFrame, as_of: date) -> DataFrame:
+    """Users, ratings and means of the last 30 and 90 days and of the last day, in one pass."""
+    day = F.col("rating_date")
+    spans = {"30d": within_days(day, as_of, 30), "90d": within_days(day, as_of, 90)}
+    spans["latest"] = spans["30d"] & (day == F.col("platform_last_date"))
+    per_user = (
+        with_totals(ratings, last_day)
+        .groupBy("user_id")
+        .agg(
+            *(F.count_if(inside).alias(f"ratings_{span}") for span, inside in spans.items()),
+            *(
+                F.sum(F.when(inside, measures.tenths())).alias(f"tenths_{span}")
+                for span, inside in spans.items()
+            ),
+        )
+    )
+    month_mean, day_mean = (
+        measures.mean_rating(F.sum(f"tenths_{span}"), F.sum(f"ratings_{span}"))
+        for span in ("30d", "latest")
     )
     return per_user.agg(
         F.count("*").alias("total_users"),
-        *(F.count_if(F.col(f"in_{n}") > 0).alias(f"active_users_{n}d") for n in spans),
-        *(F.zeroifnull(F.sum(f"in_{n}")).alias(f"ratings_{n}d") for n in spans),
-    )
-
-
-def _last_30_days(ratings: DataFrame, as_of: date) -> DataFrame:
-    since = as_of - timedelta(days=30)
-    # The test on the month lets a stored fact skip all older partitions.
-    days = (
-        ratings.where(F.col("month_start") >= F.lit(since.replace(day=1)))
-        .where(F.col("rating_date") >= F.lit(since))
-        .groupBy("rating_date")
-        .agg(F.count("*").alias("ratings"), F.sum(measures.tenths()).alias("tenths"))
-    )
-    latest_ratings, latest_tenths = (F.max_by(name, "rating_date") for name in ("ratings", "tenths"))
-    return days.agg(
-        measures.mean_rating(F.sum("tenths"), F.sum("ratings")).alias("avg_rating_30d"),
-        latest_ratings.alias("latest_daily_ratings"),
-        measures.mean_rating(latest_tenths, latest_ratings).alias("latest_daily_avg_rating"),
+        F.count_if(F.col("ratings_30d") > 0).alias("active_users_30d"),
+        F.count_if(F.col("ratings_90d") > 0).alias("active_users_90d"),
+        F.zeroifnull(F.sum("ratings_30d")).alias("ratings_30d"),
+        F.zeroifnull(F.sum("ratings_90d")).alias("ratings_90d"),
+        F.nullifzero(F.sum("ratings_latest")).alias("latest_daily_ratings"),
+        month_mean.alias("avg_rating_30d"),
+        day_mean.alias("latest_daily_avg_rating"),
     )
 
 

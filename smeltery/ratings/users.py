@@ -85,11 +85,12 @@ def user_360(
 def engagement(user_habits: DataFrame) -> DataFrame:
     """Every user's engagement score, generosity and spread of taste."""
     given = ("avg_rating", "positive_ratings", "neutral_ratings", "negative_ratings")
+    percentile = at_least(F.col("total_ratings"), _VOLUME, "Bottom 50%")
     return (
         user_habits.drop(*_RECENT_DAYS)
         .withColumnsRenamed({name: f"{name}_given" for name in given})
         .withColumnRenamed("pct_positive", "pct_positive_ratings")
-        .withColumn("engagement_percentile", at_least(F.col("total_ratings"), _VOLUME, "Bottom 50%"))
+        .withColumn("engagement_percentile", percentile)
     )
 
 

@@ -43,7 +43,9 @@ MODELS = (
     _gold("dim_date", calendar.dimension, ["spark", "as_of"]),
     _gold("dim_genres", dimensions.genres, ["silver_movies"]),
     _gold("dim_tags", dimensions.tags, ["silver_tags", "silver_genome_tags"]),
-    _versioned("dim_movies", dimensions.movies, ["silver_movies", "silver_links", "as_of"], costly=True),
+    _versioned(
+        "dim_movies", dimensions.movies, ["silver_movies", "silver_links", "as_of"], costly=True
+    ),
     _versioned("dim_users", dimensions.users, ["silver_ratings", "as_of"]),
     _gold(
         "fact_genome_scores",
@@ -71,7 +73,9 @@ MODELS = (
         movies.movie_360,
         ["dim_movies", "movie_totals", "fact_ratings", "silver_tags", "fact_genome_scores"],
     ),
-    _kpi("kpi_movie_performance", movies.performance, ["movie_360"], layout=Layout("release_period")),
+    _kpi(
+        "kpi_movie_performance", movies.performance, ["movie_360"], layout=Layout("release_period")
+    ),
     # Users
     _staging("user_habits", users.habits, ["fact_ratings", "as_of"]),
     _step("user_engagement", users.engagement, ["user_habits"]),
@@ -113,7 +117,7 @@ MODELS = (
         "kpi_time_series",
         activity.with_periods,
         ["daily_trends", "kpi_period_growth"],
-        layout=Layout("month_start"),
+        layout=Layout("month_start", tiny=True),
     ),
     # The whole platform
     _step(

@@ -66,6 +66,7 @@ _FILLED = {
     "sellers": "seller_id seller_city seller_state",
 }
 _TRIMMED = not_matches(r"\A\s|\s\z", "trimmed")
+_PLAUSIBLE_DATE = between(date(2016, 1, 1), date(2030, 12, 31))
 _ZIP = matches(rf"\d{{{ZIP_DIGITS}}}")
 
 # The gate and everything else that is known about the tables, for a periodic audit.
@@ -97,7 +98,7 @@ AUDIT_CHECKS = (
     Check("geolocation", "duplicate_count", between(1, 10_000), WARN),
     Check("geolocation", "duplicate_count", between(1, 100, "usual"), WARN, allowed=10),
     Check("order_items", "order_id", length(10, 50)),
-    Check("order_items", "shipping_limit_date", between(date(2016, 1, 1), date(2030, 12, 31)), WARN),
+    Check("order_items", "shipping_limit_date", _PLAUSIBLE_DATE, WARN),
     Check("payments", "payment_sequential", unique_with("order_id")),
     Check("products", "product_id", UNIQUE),
     Check("reviews", "review_id", UNIQUE),

@@ -59,7 +59,7 @@ def rejects(raw: DataFrame) -> DataFrame:
         .groupBy(*_COLUMNS)
         .agg(F.sum("copies").alias("copies"))
     )
-    duplicates = repeat_rows(surplus, "copies").select(*_COLUMNS, F.lit("duplicate").alias("reason"))
+    duplicates = repeat_rows(surplus, "copies").selectExpr(*_COLUMNS, "'duplicate' AS reason")
     return (
         _judged(raw)
         .where(F.isnotnull("reason"))
@@ -69,9 +69,8 @@ def rejects(raw: DataFrame) -> DataFrame:
 
 
 def _is_complete() -> Column:
-    present = [F.isnotnull(name) for name in _COLUMNS]
-    filled = [F.trim(name) != "" for name in _TEXTS]
-    return reduce(operator.and_, present + filled)
+    none_blank = F.least(*map(F.trim, _TEXTS)) != ""
+    return reduce(operator.and_, map(F.isnotnull, _COLUMNS)) & none_blank
 
 
 def _latest_versions(raw: DataFrame) -> DataFrame:

@@ -232,7 +232,7 @@ def kpi_sellers(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The failures and status of each data test that gates a load."""
-    return run_checks(_silver_tables(spark, folder), expectations.GATE_CHECKS).results
+    return run_checks(spark, _silver_tables(spark, folder), expectations.GATE_CHECKS).results
 
 
 def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,7 +240,7 @@ def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = open_warehouse(spark, folder, DEFAULT_AS_OF)
     checks = expectations.AUDIT_CHECKS
     raise_on_failure(warehouse.build({f"silver_{check.model}" for check in checks}))
-    return run_checks(lambda model: warehouse.read(f"silver_{model}"), checks).results
+    return run_checks(spark, lambda model: warehouse.read(f"silver_{model}"), checks).results
 
 
 def table_expectations(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

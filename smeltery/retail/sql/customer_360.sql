@@ -9,7 +9,7 @@ SELECT
         WHERE l.customer_key = md5(c.customer_id)) AS avg_delivery_time,
     (SELECT ifnull(avg(review_score), 0) FROM silver_orders o JOIN silver_reviews USING (order_id)
         WHERE o.customer_id = c.customer_id) AS avg_review_score,
-    if(count(DISTINCT order_id) < 2, 'One-Time', if(count(DISTINCT order_id) < 5, 'Repeat', 'Loyal'))
-        AS customer_segment
+    if(count(DISTINCT order_id) < 2, 'One-Time',
+        if(count(DISTINCT order_id) < 5, 'Repeat', 'Loyal')) AS customer_segment
 FROM dim_customer c LEFT JOIN fact_sales USING (customer_key)
 GROUP BY 1, 2, 3, 4, 5

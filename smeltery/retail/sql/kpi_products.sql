@@ -1,6 +1,7 @@
 WITH product AS (
     SELECT *, sum(total_sales) OVER (PARTITION BY product_name) AS category_sales,
-        if(total_sales > 0, row_number() OVER (ORDER BY total_sales DESC, product_id), NULL) AS place
+        if(total_sales > 0, row_number() OVER (ORDER BY total_sales DESC, product_id), NULL)
+            AS place
     FROM product_performance
 )
 SELECT

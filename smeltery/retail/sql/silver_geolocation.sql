@@ -12,7 +12,8 @@ SELECT DISTINCT ON (zip)
     zip AS geolocation_zip_code_prefix,
     median(lat::DOUBLE) AS geolocation_lat,
     median(lng::DOUBLE) AS geolocation_lng,
-    translate(lower(city), 'áàâãäéèêëíìîïóòôõöúùûüç', 'aaaaaeeeeiiiiooooouuuuc') AS geolocation_city,
+    translate(lower(city), 'áàâãäéèêëíìîïóòôõöúùûüç', 'aaaaaeeeeiiiiooooouuuuc')
+        AS geolocation_city,
     city AS geolocation_city_original,
     state AS geolocation_state,
     count(*) AS duplicate_count

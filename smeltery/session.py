@@ -15,6 +15,13 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:ReservedCodeCacheSize=512m",
+    # Loading Spark's classes would otherwise trigger a series of full collections.
+    "-XX:MetaspaceSize=512m",
+)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; master and resources come from ``spark-submit`` or ``settings``."""
@@ -32,7 +39,7 @@ def local_session(
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.codegen.cache.maxEntries": "2000",

@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from smeltery.sources import files
-from smeltery.sources.scratch import new_folder
+from smeltery.sources.scratch import application_folder
 
 _PACKAGE = Path(__file__).parent
 _served_applications: set[str] = set()
@@ -23,7 +23,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as zipped:
         for module in _PACKAGE.rglob("*.py"):
             zipped.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = files.qualified(spark, new_folder(spark, "library") + ".zip")
+    path = files.qualified(spark, files.child(application_folder(spark), "smeltery-library.zip"))
     files.write_bytes(spark, path, archive.getvalue())
     spark.sparkContext.addPyFile(path)
     _served_applications.add(application)

@@ -26,7 +26,8 @@ def with_draws(images: DataFrame, seed: int = SEED) -> DataFrame:
     """Add the ``RANGES`` columns. They hash the picture's id, so a rerun task draws the same."""
 
     def draw(name: str, low: float, high: float) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed} {name}"), "image_id"), 64 - _DOUBLE_BITS)
+        hashed = F.xxhash64(F.lit(f"{seed} {name}"), "image_id")
+        bits = F.shiftrightunsigned(hashed, 64 - _DOUBLE_BITS)
         return low + (high - low) * (bits / 2**_DOUBLE_BITS)
 
     return images.withColumns({name: draw(name, *bounds) for name, bounds in RANGES.items()})

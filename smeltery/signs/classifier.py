@@ -18,7 +18,7 @@ REGULARIZATION = 0.01
 
 
 def train(labelled: DataFrame, model_path: str) -> DataFrame:
-    """Fit on 80 % of each label, save the model and return its accuracy on both subsets."""
+    """Fit on 80 % of each label, save the model at a new path and return both accuracies."""
     examples = materialize(
         _with_features(stratified_split(labelled)).select("label", "subset", "features")
     )
@@ -29,7 +29,7 @@ def train(labelled: DataFrame, model_path: str) -> DataFrame:
     )
     pipeline = Pipeline(stages=[StringIndexer(inputCol="label", outputCol="class"), regression])
     model = pipeline.fit(examples.where(F.col("subset") == TRAIN))
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     return accuracy(_classify(model, examples))
 
 

@@ -104,7 +104,8 @@ class Model:
     @classmethod
     def load(cls, table: Table) -> "Model":
         """Read a model that ``save`` stored."""
-        tensors = {name: np.reshape(values, shape) for name, shape, values in table.read().collect()}
+        rows = table.read().collect()
+        tensors = {name: np.reshape(values, shape) for name, shape, values in rows}
         labels = tensors.pop("labels").astype(int).tolist()
         return cls({name: tensor.astype(np.float32) for name, tensor in tensors.items()}, labels)
 

@@ -4,6 +4,7 @@ A job that trains a model saves it inside ``target``, or in scratch space withou
 """
 
 import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,11 +58,11 @@ def classification_report(spark: SparkSession, folder: str) -> DataFrame:
 def classifier_train(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Train and save the classifier, then score the test pictures with the reloaded model.
 
-    Beside the model lie its predictions, its accuracy on the training, validation and test
-    pictures, and its confusion matrix and per-label report on the test pictures.
+    Each model is kept under its training time. Beside them lie the latest one's predictions, its
+    accuracy on the training, validation and test pictures, its confusion matrix and its report.
     """
     pictures, target = read_images(spark, folder), target or new_folder(spark, "classifier")
-    model_path = child(target, "sign_classifier")
+    model_path = child(target, "sign_classifier", f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
     fitted = classifier.train(training(pictures), model_path)
     tests = usable(pictures, "test").select("image_id", "label", "pixels")
     predictions = stored(classifier.predict(tests, model_path), target, "sign_predictions")

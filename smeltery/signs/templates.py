@@ -1,6 +1,6 @@
 """A baseline that needs no training loop: each sign's mean picture, and the distance to it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import batched
 
 import numpy as np
@@ -23,10 +23,13 @@ _MATCHES = "struct<weight_sum: double, distance: array<double>, label: array<int
 
 def fit(labelled: DataFrame) -> DataFrame:
     """Each label's ``template``: the mean of its pictures, rounded down pixel by pixel."""
+    ship_library(labelled.sparkSession)
     means = (
-        labelled.select("label", F.posexplode("pixels").alias("place", "pixel"))
+        labelled.select("label", "pixels")
+        .mapInArrow(_sum_batches, "label int, pictures bigint, sums array<bigint>")
+        .select("label", "pictures", F.posexplode("sums").alias("place", "sum"))
         .groupBy("label", "place")
-        .agg(F.floor(F.sum("pixel") / F.count("*")).cast("int").alias("mean"))
+        .agg(F.floor(F.sum("sum") / F.sum("pictures")).cast("int").alias("mean"))
     )
     in_place = F.sort_array(F.collect_list(F.struct("place", "mean")))
     return means.groupBy("label").agg(in_place["mean"].alias("template"))
@@ -50,14 +53,13 @@ class Scorer:
         A label weighs 1 / (1 + squared distance); ``confidence`` is its percentage of all weights.
         """
         matches = F.array(*self._matches).cast(f"array<{_MATCHES}>")
-        candidates = F.transform(
-            "matches",
-            lambda block: F.arrays_zip(block.distance.alias("distance"), block.label.alias("label")),
+        candidates = F.arrays_zip(
+            *(F.flatten(f"matches.{name}").alias(name) for name in ("distance", "label"))
         )
         matched = images.withColumn("matches", matches).withColumn(
             "weight_sum", F.aggregate("matches.weight_sum", F.lit(0.0), lambda a, b: a + b)
         )
-        best = F.slice(F.sort_array(F.flatten(candidates)), 1, self._top)
+        best = F.slice(F.sort_array(candidates), 1, self._top)
         return explode_numbered(matched, best, "score_rank", "best").select(
             *images.drop("pixels").columns,
             "score_rank",
@@ -67,6 +69,15 @@ class Scorer:
         )
 
 
+def _sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up each batch's pictures per label, so that only sums are exploded into pixels."""
+    for batch in batches:
+        pictures, labels = pixels.to_pictures(batch["pixels"]), batch["label"].to_numpy()
+        present, counts = np.unique(labels, return_counts=True)
+        sums = [pictures[labels == label].sum(axis=0, dtype=np.int64).ravel() for label in present]
+        yield pa.record_batch({"label": present, "pictures": counts, "sums": sums})
+
+
 def _match(spark: SparkSession, block: Sequence[Row], top: int) -> Column:
     """A picture's total weight over one block of templates, and its best labels among them."""
     labels, templates = zip(*sorted((row.label, row.template) for row in block))

@@ -103,6 +103,7 @@ def export_layer(
         folder = files.qualified(spark, files.child(target, name))
         if f"{_location(spark, database, name)}/".startswith(f"{folder}/"):
             raise ValueError(f"{folder} holds the table itself")
+        files.require_replaceable(spark, folder)
         if single_file_rows and rows.count() <= single_file_rows:
             rows = rows.coalesce(1)
         rows.write.parquet(folder, mode="overwrite", compression="snappy")

@@ -64,6 +64,7 @@ def read_csv(
     return rows.withColumnsRenamed(names).select(*declared.names)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
-    """Write a folder of CSV shards, each with a header."""
-    rows.write.options(**DIALECT, emptyValue="").mode(mode).csv(path)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write, or write anew, a folder of CSV shards, each with a header."""
+    files.require_replaceable(rows.sparkSession, path)
+    rows.write.options(**DIALECT, emptyValue="").csv(path, mode="overwrite")

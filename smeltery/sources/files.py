@@ -44,6 +44,13 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     return sorted(entries, key=lambda entry: entry.name)
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that holds anything but Spark's own output, before Spark overwrites it."""
+    for entry in list_folder(spark, folder) if exists(spark, folder) else []:
+        if not ("=" in entry.name if entry.is_folder else entry.name.startswith("part-")):
+            raise FileExistsError(f"{folder} is not a table to replace: it holds {entry.name}")
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file; None if there is no such file."""
     system, location = resolve(spark, path)

@@ -26,10 +26,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder."""
+    return child(shared_folder(spark), f"smeltery-{spark.sparkContext.applicationId}")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path below this application's own part of the shared folder."""
-    application = f"smeltery-{spark.sparkContext.applicationId}"
-    folder = child(shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex}")
+    """An unused path in the application's folder."""
+    folder = child(application_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
     if (handed_out := _handed_out.get()) is not None:
         handed_out.append(folder)
     return folder

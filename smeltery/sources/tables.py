@@ -51,7 +51,10 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. A half-written table does not count as existing."""
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
+        if not self.exists():
+            files.require_replaceable(self.spark, self.path)
+        writer = self._writer(rows).option("partitionOverwriteMode", "static")
+        writer.parquet(self.path, "overwrite")
         self._write_note(_SCHEMA_NOTE, rows.schema.toNullable().json())
 
     def append(self, rows: DataFrame) -> None:
@@ -87,7 +90,8 @@ class Table:
         with short_lived(self.spark):
             staged = new_folder(self.spark, "partitions")
             rows.write.parquet(staged)
-            self._write_note(_PENDING_NOTE, json.dumps({"staged": staged, "partitions": partitions}))
+            pending = {"staged": staged, "partitions": list(partitions)}
+            self._write_note(_PENDING_NOTE, json.dumps(pending))
             self._swap_pending()
 
     def _swap_pending(self) -> None:
@@ -112,7 +116,8 @@ class Table:
 
     def _partition_sizes(self, rows: DataFrame) -> dict[str, int]:
         partition = F.col(self.layout.partition_by)
-        return dict(rows.groupBy(partition).count().select(partition.cast("string"), "count").collect())
+        sizes = rows.groupBy(partition).count()
+        return dict(sizes.select(partition.cast("string"), "count").collect())
 
     def _writer(self, rows: DataFrame, tasks: int | None = None) -> DataFrameWriter:
         tasks = tasks or int(self.spark.conf.get("spark.sql.shuffle.partitions"))

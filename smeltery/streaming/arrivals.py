@@ -20,7 +20,9 @@ _CLEAN_SCHEMA = (
     f"{_KEY_SCHEMA}, rating decimal(2,1), rating_datetime timestamp, rating_date date, "
     "rating_year int, rating_month int, rating_day int, rating_day_of_week string"
 )
-_REJECTED_SCHEMA = f"{_KEY_SCHEMA}, rating double, duplicate_rank bigint, data_quality_status string"
+_REJECTED_SCHEMA = (
+    f"{_KEY_SCHEMA}, rating double, duplicate_rank bigint, data_quality_status string"
+)
 
 
 def watch_ratings(
@@ -64,7 +66,7 @@ class ArrivalCleaner:
         self.rejected.write(audited.where(~valid).drop("is_duplicate"), batch_id)
 
     def report(self) -> DataFrame:
-        """Per file, from the outputs: its clean and rejected rows and the span of the clean ones."""
+        """Per file, from the outputs: its clean and rejected rows and the clean ones' span."""
         moment = F.col("rating_datetime")
         return (
             self.cleaned.read()

@@ -77,14 +77,18 @@ class FrameSmoother:
         spans = arrivals.groupBy("session_id").agg(
             F.min(place).alias("first"), F.max(place).alias("last")
         )
-        earlier = self._log.read().where(F.col("is_arrival") & (F.col("batch_id") < batch_id))
+        # Literal bounds let the scan skip the row groups of sessions that ended long ago.
+        lowest, highest = arrivals.agg(F.min("session_id"), F.max("session_id")).first()
+        earlier = (
+            self._log.read()
+            .where(F.col("is_arrival") & (F.col("batch_id") < batch_id))
+            .where(F.col("session_id").between(lowest, highest))
+        )
         before, after = place < F.col("first"), place > F.col("last")
         known = lookup(earlier, spans, "session_id", "inner").withColumns(
             {"is_arrival": F.lit(False), "is_affected": ~before}
         )
-        reach = BUFFER_FRAMES - 1
-        return (
-            known.where(~before & ~after)
-            .union(top_per_key(known.where(before), ["session_id"], [place.desc()], reach))
-            .union(top_per_key(known.where(after), ["session_id"], [place.asc()], reach))
-        )
+        nearest_first = [F.when(before, place).desc(), place.asc()]
+        sides = ["session_id", "is_affected"]
+        outside = top_per_key(known.where(before | after), sides, nearest_first, BUFFER_FRAMES - 1)
+        return known.where(~before & ~after).union(outside)

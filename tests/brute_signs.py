@@ -23,7 +23,9 @@ def ranked_labels(images: list[dict]) -> dict[int, list[tuple[int, float]]]:
     rankings = {}
     for image in images:
         if image["origin"] in ("test", "camera") and is_usable(image):
-            pairs = sorted((int(((t - image["pixels"]) ** 2).sum()), n) for n, t in templates.items())
+            pairs = sorted(
+                (int(((t - image["pixels"]) ** 2).sum()), n) for n, t in templates.items()
+            )
             total = sum(1 / (1 + distance) for distance, _ in pairs)
             rankings[image["image_id"]] = [(n, 100 / (1 + d) / total) for d, n in pairs]
     return rankings

@@ -27,7 +27,7 @@ ODD_PAGES = {
     "career_page": [
         f'<div class="about"><span>{"a" * 20}</span><span>{"b" * 20}</span></div>'
         '<li class="job"><span>alone</span></li>'
-        '<li class="job"><span></span><span> · Contract</span></li>'
+        '<li class="job"><span></span><span> · Part-time</span></li>'
         '<li class="school"><i class="degree">unnamed</i><p class="note">Grade: A</p>'
         '<p class="note">Grade: B Activities and societies: x</p><p class="note">grade: c</p></li>'
         '<li class="school"><i class="school-name">No Degree</i></li>'
@@ -72,7 +72,9 @@ ODD_PAGES = {
 }
 ODD_PROFILES = [
     None,
-    {"name": "ERROR", "experience": '{"company_name": "lone object"}', "education": "[{}] and more"},
+    {
+        "name": "ERROR", "experience": '{"company_name": "lone object"}', "education": "[{}] and more"
+    },
     {"name": "", "about": "x" * 40, "education": "[{}, {'degree': \"it's\", 'grade': ' '}]"},
     {
         "about": "x" * 41,
@@ -88,7 +90,9 @@ def folder(medium_data, tmp_path_factory) -> str:
     given = pq.read_table(Path(medium_data) / "web_captures.parquet")
     odd = [{"kind": kind, "body": body} for kind, pages in ODD_PAGES.items() for body in pages]
     odd += [{"kind": "career_record", "profile": profile} for profile in ODD_PROFILES]
-    odd += [{"kind": "social_api", "target": name, "body": "{}"} for name in ("\tNaN ", None, " x\n")]
+    odd += [
+        {"kind": "social_api", "target": name, "body": "{}"} for name in ("\tNaN ", None, " x\n")
+    ]
     shared = {"target": "http://odd", "captured_at": datetime(2024, 1, 1), "http_status": 200}
     odd = [{"capture_id": place - 1000, **shared, **row} for place, row in enumerate(odd)]
     folder = tmp_path_factory.mktemp("captures")
@@ -144,7 +148,9 @@ def positions_of(record: dict) -> list[tuple]:
             when_where = [position.get("duration"), position.get("location") or ""]
             if any(part in when_where[1].lower() for part in ("yr", "mo")):
                 when_where = [when_where[1], ""]
-            cells = filled(*employer, position.get("title"), *when_where, position.get("description"))
+            cells = filled(
+                *employer, position.get("title"), *when_where, position.get("description")
+            )
             rows.append((entry_no, position_no, *cells))
     return rows
 
@@ -166,7 +172,9 @@ def first_links(captures) -> dict[str, dict]:
 
 def career_page(row: dict, page: page_tree.Node) -> dict:
     spans = next((about.texts("span") for about in page.select(".about")), [])
-    jobs = [padded(job.texts("span"), 4, "") for job in page.select(".job") if job.select("span")[1:]]
+    jobs = [
+        padded(job.texts("span"), 4, "") for job in page.select(".job") if job.select("span")[1:]
+    ]
     certificates = [(c.text(".cert-title"), c.text(".cert-issuer")) for c in page.select(".cert")]
     return {
         "capture_id": row["capture_id"],
@@ -290,7 +298,9 @@ def test_urls_are_collected_in_the_order_met(spark, folder, captures):
     assert tuples(queries.career_url_collect(spark, folder)) == sorted(expected)
 
 
-def test_collecting_resumes_stops_at_the_size_and_leaves_a_full_list(spark, folder, captures, tmp_path):
+def test_collecting_resumes_stops_at_the_size_and_leaves_a_full_list(
+    spark, folder, captures, tmp_path
+):
     saved, everything = Table(spark, str(tmp_path / "urls")), read_captures(spark, folder)
     career_urls.collect_urls(everything.where("captured_at < '2024-07-10'"), saved, size=100)
     assert 0 < saved.read().count() < 100
@@ -335,7 +345,9 @@ def test_wide_profile_sheet(spark, folder, captures, tmp_path):
         (
             profile["capture_id"],
             *filled(profile["profile_url"], profile["name"], filler="null"),
-            *(list(filled(*padded(c, width, ""), filler="null")) for c, width in zip(cells, widths)),
+            *(
+                list(filled(*padded(c, width, ""), filler="null")) for c, width in zip(cells, widths)
+            ),
         )
         for profile, cells in zip(profiles, lists)
     ]
@@ -358,7 +370,9 @@ def test_education_notes(spark, folder, captures):
                 else:
                     others.append(note)
             name = school.text(".school-name", "")
-            expected.append((row["capture_id"], number, name, activities, grade, " | ".join(others)))
+            expected.append(
+                (row["capture_id"], number, name, activities, grade, " | ".join(others))
+            )
     assert tuples(queries.career_education_notes(spark, folder)) == sorted(expected)
 
 
@@ -378,7 +392,9 @@ def test_flat_and_stacked_career_rows(spark, folder, captures):
     sections = {"Experience": experience, "Education": education}
     assert_same_rows(
         stacked,
-        [blank | row | {"section": name} for name, rows in sections.items() for row in records(rows)],
+        [
+            blank | row | {"section": name} for name, rows in sections.items() for row in records(rows)
+        ],
     )
 
 
@@ -388,7 +404,9 @@ def test_merged_sheet_and_its_report_of_unparsable_lists(spark, folder, captures
         who = filled(record["target"], record["name"], record["headline"], record["about"])
         positions = positions_of(record) or [(0, 0, *["N/A"] * 6)]
         for job, school in product(positions, schools_of(record) or [(0, *["N/A"] * 6)]):
-            expected.append((record["capture_id"], *job[:2], school[0], *who, *job[2:], *school[1:]))
+            expected.append(
+                (record["capture_id"], *job[:2], school[0], *who, *job[2:], *school[1:])
+            )
         for section in ("experience", "education"):
             if record[section] not in FAILURES and parsed_list(record[section]) is None:
                 unparsable.append((record["capture_id"], section))
@@ -399,7 +417,9 @@ def test_merged_sheet_and_its_report_of_unparsable_lists(spark, folder, captures
 
 def test_saved_profiles_do_not_depend_on_how_runs_are_cut(spark, folder, captures, tmp_path):
     everything = read_captures(spark, folder)
-    runs = ("false", "capture_id % 2 = 0", "captured_at < '2024-08-15'", "true", "capture_id % 2 = 0")
+    runs = (
+        "false", "capture_id % 2 = 0", "captured_at < '2024-08-15'", "true", "capture_id % 2 = 0"
+    )
     for run in runs:
         ProfileStore(spark, str(tmp_path)).upsert(everything.where(run))
     profiles, retries = saved_profiles(captures)
@@ -439,7 +459,9 @@ def test_status_summary(spark, folder, captures):
     abouts = [record["about"] or "N/A" for record in career_records(captures)]
     found = [len(text) for text in abouts if text not in ("ERROR", "N/A")]
     statuses = {
-        "career_about": [{"ERROR": "Error", "N/A": "Missing"}.get(text, "Found") for text in abouts],
+        "career_about": [
+            {"ERROR": "Error", "N/A": "Missing"}.get(text, "Found") for text in abouts
+        ],
         "social_api": [api_row(row)[2] for row in captures if row["kind"] == "social_api"],
     }
     expected = [

@@ -83,11 +83,8 @@ def test_ratios_survive_zero_and_huge_divisors(spark):
 def test_hours_count_clock_boundaries(spark):
     start = F.lit("2024-01-01 10:59:00").cast("timestamp")
     ends = [datetime(2024, 1, 1, *time) for time in ((10, 59, 59), (11, 1), (9, 59))]
-    assert evaluate(spark, lambda end: dates.hour_boundaries(start, end), "timestamp", ends) == [
-        0,
-        1,
-        -1,
-    ]
+    hours = evaluate(spark, lambda end: dates.hour_boundaries(start, end), "timestamp", ends)
+    assert hours == [0, 1, -1]
 
 
 def test_epoch_seconds_outside_the_calendar_are_null(spark):
@@ -100,11 +97,12 @@ def test_bands_include_their_bounds_and_send_null_to_the_rest(spark):
     def band(value):
         return labels.at_least(value, {"high": 4, "middle": 3}, "low")
 
-    assert evaluate(spark, band, "double", [4, 3.99, 3, None]) == ["high", "middle", "middle", "low"]
+    bands = evaluate(spark, band, "double", [4, 3.99, 3, None])
+    assert bands == ["high", "middle", "middle", "low"]
 
 
 def test_fingerprints_tell_swapped_values_apart_and_keep_nulls(spark):
     rows = frame(spark, "a bigint, b bigint", [(1, 2), (2, 1), (1, 2), (1, None)])
-    first, swapped, again, partial = (row[0] for row in rows.select(keys.fingerprint("a", "b")).collect())
+    first, swapped, again, partial = rows.select(keys.fingerprint("a", "b")).collect()
     assert first == again != swapped
-    assert partial is None
+    assert partial == (None,)

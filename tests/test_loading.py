@@ -45,7 +45,9 @@ def test_csv_round_trip_changes_only_empty_text(spark, tmp_path):
 
 def test_columns_are_matched_by_header_whatever_their_order_and_line_ends(spark, tmp_path):
     (tmp_path / "t.csv").write_bytes(b"\xef\xbb\xbftag,tagId\r\nnoir,7\r\n")
-    rows = read_csv(spark, [str(tmp_path / "t.csv")], "tag_id bigint, tag string", {"tagId": "tag_id"})
+    rows = read_csv(
+        spark, [str(tmp_path / "t.csv")], "tag_id bigint, tag string", {"tagId": "tag_id"}
+    )
     assert tuples(rows) == [(7, "noir")]
 
 
@@ -100,7 +102,9 @@ def test_ingest_finds_nested_sources_adds_lineage_and_replaces(spark, tmp_path,
 
 
 def test_export_skips_views_keeps_types_and_replaces(spark, tmp_path, database):
-    lists = frame(spark, "id int, xs array<string>", [(1, ["a", None]), (1, ["a", None]), (None, None)])
+    lists = frame(
+        spark, "id int, xs array<string>", [(1, ["a", None]), (1, ["a", None]), (None, None)]
+    )
     catalog.create_database(spark, database)
     lists.repartition(3).write.saveAsTable(f"{database}.small")
     spark.range(100).write.saveAsTable(f"{database}.large")
@@ -124,7 +128,9 @@ def test_export_refuses_to_overwrite_the_table_it_reads(spark, tmp_path, databas
 
 
 def test_publish_drops_lineage_and_leaves_the_folders_alone(spark, tmp_path, database):
-    rows = frame(spark, "id int, _source_file string, year int", [(1, "f", 2024), (None, "f", 2023)])
+    rows = frame(
+        spark, "id int, _source_file string, year int", [(1, "f", 2024), (None, "f", 2023)]
+    )
     rows.write.partitionBy("year").parquet(str(tmp_path / "it's here"))
     folders = {
         "bronze_events": catalog.Folder(str(tmp_path / "it's here"), rows.schema),
@@ -149,7 +155,9 @@ def test_registering_never_drops_a_managed_table(spark, tmp_path, database):
 
 
 def test_schema_comparison_finds_changed_and_missing_columns(spark, tmp_path):
-    pq.write_table(pa.table({"same": [1], "changed": [1], "missing": [1]}), tmp_path / "a 1.parquet")
+    pq.write_table(
+        pa.table({"same": [1], "changed": [1], "missing": [1]}), tmp_path / "a 1.parquet"
+    )
     pq.write_table(pa.table({"same": [2], "changed": ["x"]}), tmp_path / "b.parquet")
     report = compare_schemas(spark, {"t": str(tmp_path)})
     assert tuples(report, "column_name", "types", "is_consistent") == [

@@ -120,7 +120,9 @@ def test_columns_computed_once_are_not_copied_into_filters(spark):
 
 
 def test_profile_counts_empty_text_as_a_value(spark):
-    rows = frame(spark, "t string, x double", [("", None), ("é👍", None), ("é👍", None), (None, None)])
+    rows = frame(
+        spark, "t string, x double", [("", None), ("é👍", None), ("é👍", None), (None, None)]
+    )
     assert tuples(profile_columns({"sample": rows})) == [
         ("sample", "t", 1, "string", 4, 1, 4, 2),
         ("sample", "x", 2, "double", 4, 4, None, 0),

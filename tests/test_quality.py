@@ -17,7 +17,7 @@ ROWS = [
 
 
 def run(spark, *checks: Check) -> quality.CheckRun:
-    return quality.run_checks(lambda _: frame(spark, SCHEMA, ROWS), checks)
+    return quality.run_checks(spark, lambda _: frame(spark, SCHEMA, ROWS), checks)
 
 
 def test_nulls_fail_only_not_null_and_bounds_are_inclusive(spark):
@@ -44,7 +44,8 @@ def test_status_follows_severity_and_thresholds(spark):
         return Check("t", "price", quality.between(5, 10, name), WARN, **thresholds)
 
     mild = run(spark, check("tolerated", allowed=2), check("warned", allowed=1, error_above=2))
-    assert tuples(mild.results, "check_name", "status") == [("tolerated", "pass"), ("warned", "warn")]
+    statuses = dict(tuples(mild.results, "check_name", "status"))
+    assert statuses == {"tolerated": "pass", "warned": "warn"}
     assert not mild.failed
     assert run(spark, check("escalated", error_above=1)).failed
 
@@ -64,6 +65,13 @@ def test_a_check_that_cannot_run_is_an_error_and_the_others_go_on(spark):
     ]
 
 
+def test_a_missing_table_fails_only_its_own_checks(spark):
+    tables = {"here": frame(spark, SCHEMA, ROWS)}
+    checks = [Check(model, "id", quality.between(0, 1)) for model in ("gone", "here")]
+    results = quality.run_checks(spark, tables.__getitem__, checks).results
+    assert tuples(results, "model", "status") == [("gone", "error"), ("here", "pass")]
+
+
 def test_column_expectations_fail_without_values_unless_they_test_the_type(spark):
     declared = [
         Expectation("t", "code", quality.of_type("string")),

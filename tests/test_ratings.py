@@ -120,7 +120,8 @@ def test_a_tag_has_one_key_in_every_table(odd):
     keys = dict(tuples(warehouse.read("dim_tags"), "tag_name", "tag_key"))
     assert len(set(keys.values())) == len(keys)
     for fact in ("fact_user_tags", "fact_genome_scores"):
-        assert all(keys.get(tag) == key for tag, key in tuples(warehouse.read(fact), "tag", "tag_key"))
+        for tag, key in tuples(warehouse.read(fact), "tag", "tag_key"):
+            assert keys.get(tag) == key
     events = warehouse.read("fact_user_tags")
     assert events.where("isnull(tag_event_key) != isnull(tagged_at)").isEmpty()
 
@@ -213,7 +214,8 @@ def test_the_profile_is_exact_for_nulls_and_close_for_distinct_values(spark, med
         (exact,) = run_sql(medium_data, counts.format(**row))
         assert (row["row_count"], row["null_count"]) == (exact["n"], exact["n"] - exact["filled"])
         assert row["approx_distinct"] == pytest.approx(exact["different"], rel=0.03)
-    assert [rows.count() for rows in queries.bronze_previews(spark, medium_data).values()] == [10] * 4
+    previews = queries.bronze_previews(spark, medium_data)
+    assert [rows.count() for rows in previews.values()] == [10] * 4
 
 
 def test_a_delivery_rewrites_only_the_months_that_it_changes(spark, tmp_path):

@@ -25,7 +25,9 @@ STATED_MODELS = [
     for model in MODELS
     if model.name not in ("dim_date", "dim_product", "dim_seller", "dim_geolocation")
 ]
-OTHER_QUERIES = ["dim_date", "keyed_dimensions", "order_rejects", "quality_tests", "table_expectations"]
+OTHER_QUERIES = [
+    "dim_date", "keyed_dimensions", "order_rejects", "quality_tests", "table_expectations"
+]
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +59,9 @@ def test_built_model_matches_its_sql(built, name):
 @pytest.mark.parametrize("name", OTHER_QUERIES)
 def test_report_matches_its_sql(spark, built, name):
     folder, _ = built
-    assert_same_rows(getattr(queries, name)(spark, folder), run_sql(folder, statement("retail", name)))
+    assert_same_rows(
+        getattr(queries, name)(spark, folder), run_sql(folder, statement("retail", name))
+    )
 
 
 def test_full_build_stores_17_tables_and_registers_13_views(spark, small_data, tmp_path):
@@ -100,7 +104,9 @@ def test_a_stacked_source_is_filtered_and_pruned_in_the_scan(spark, small_data,
 
 
 def test_merging_sales_reaches_the_full_build_and_then_changes_nothing(spark, odd_data, tmp_path):
-    orders_then = [row for row in odd_rows.RETAIL["orders"] if row[0] != "o6" and "pending" not in row]
+    orders_then = [
+        row for row in odd_rows.RETAIL["orders"] if row[0] != "o6" and "pending" not in row
+    ]
     payments_then = [row for row in odd_rows.RETAIL["payments"] if row[1] == 1]
     items_then = [*odd_rows.RETAIL["order_items"], ("shadowed", "1", "p1", "s1", "tbd", 1.0, 1.0)]
     earlier = {"orders": orders_then, "payments": payments_then, "order_items": items_then}

@@ -2,6 +2,7 @@
 
 import math
 import random
+import struct
 from collections import Counter
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.signs import augment, classifier, images, queries, smoothing, templates
+from smeltery.signs.photographs import read_photographs
 from tests import brute_signs
 from tests.support import assert_same_rows, frame, records, tuples
 
@@ -62,11 +64,15 @@ def warped_pixel(source: list[int], draws: dict, row: int, column: int) -> float
 
 
 def test_label_distribution(spark, folder, pictures):
-    counts = Counter(p["label"] for p in pictures if p["origin"] == "train" and p["label"] is not None)
+    counts = Counter(
+        p["label"] for p in pictures if p["origin"] == "train" and p["label"] is not None
+    )
     assert_same_rows(
         queries.label_distribution(spark, folder),
         [
-            {"label": n, "letter": letter(n), "image_count": c, "share_pct": 100 * c / counts.total()}
+            {
+                "label": n, "letter": letter(n), "image_count": c, "share_pct": 100 * c / counts.total()
+            }
             for n, c in counts.items()
         ],
     )
@@ -82,7 +88,9 @@ def test_the_split_holds_out_a_fifth_of_each_label_and_encodes_it(spark, folder,
     for row in rows:
         assert row["class_index"] == sorted(sizes).index(row["label"])
         assert row["one_hot"] == [int(label == row["label"]) for label in sorted(sizes)]
-        assert row["scaled_pixels"] == [pixel / 255 for pixel in examples[row["image_id"]]["pixels"]]
+        assert row["scaled_pixels"] == [
+            pixel / 255 for pixel in examples[row["image_id"]]["pixels"]
+        ]
 
 
 def test_the_split_depends_on_the_seed_but_not_on_the_partitioning(spark):
@@ -137,12 +145,22 @@ def test_template_scores_are_the_same_in_one_block_or_many(spark, folder, pictur
     assert templates.Scorer(fitted.limit(0)).rank(unscored).isEmpty()
 
 
+def test_photographs_become_small_grey_pictures(spark, tmp_path):
+    red, blue, side = bytes([0, 0, 255]), bytes([255, 0, 0]), 56
+    header = struct.pack("<2sIIIIiiHH24x", b"BM", 54 + 3 * side**2, 0, 54, 40, side, side, 1, 24)
+    (tmp_path / "halves.bmp").write_bytes(header + (red * 27 + blue * 29) * side)
+    (tmp_path / "notes.txt").write_text("not a picture")
+    (photograph,) = records(read_photographs(spark, str(tmp_path)))
+    assert photograph["path"].endswith("halves.bmp")
+    assert photograph["pixels"] == ([76] * 13 + [53] + [29] * 14) * 28
+
+
 def test_template_evaluation(spark, folder, pictures):
     rankings = brute_signs.ranked_labels(pictures)
     pairs = Counter(
         (image["label"], rankings[image["image_id"]][0][0])
         for image in pictures
-        if image["origin"] == "test" and image["label"] is not None and image["image_id"] in rankings
+        if image["origin"] == "test" and image["label"] is not None and brute_signs.is_usable(image)
     )
     classes = sorted({label for pair in pairs for label in pair})
     assert tuples(queries.confusion_matrix(spark, folder)) == [
@@ -178,15 +196,20 @@ def test_the_classifier_is_accurate_on_pictures_it_has_not_seen(spark, folder, p
     tests = [p for p in pictures if p["origin"] == "test" and brute_signs.is_usable(p)]
     assert rows.keys() == {picture["image_id"] for picture in tests}
     assert all(0 < row["confidence"] <= 1 for row in rows.values())
-    hits = [row["label"] == row["predicted_label"] for row in rows.values() if row["label"] is not None]
+    hits = [
+        row["label"] == row["predicted_label"] for row in rows.values() if row["label"] is not None
+    ]
     assert sum(hits) / len(hits) >= 0.85
 
-    reported = dict(tuples(spark.read.parquet(str(tmp_path / "sign_accuracy")), "subset", "accuracy"))
+    reported = dict(
+        tuples(spark.read.parquet(str(tmp_path / "sign_accuracy")), "subset", "accuracy")
+    )
     assert reported.keys() == {"train", "validation", "test"}
     assert reported["test"] == pytest.approx(sum(hits) / len(hits))
 
-    mislabelled = images.usable(images.read_images(spark, folder), "test").withColumn("label", F.lit(3))
-    again = classifier.predict(mislabelled.repartition(5), str(tmp_path / "sign_classifier"))
+    (model,) = (tmp_path / "sign_classifier").iterdir()
+    unseen = images.usable(images.read_images(spark, folder), "test")
+    again = classifier.predict(unseen.withColumn("label", F.lit(3)).repartition(5), str(model))
     columns = ("image_id", "predicted_label", "confidence")
     assert tuples(again, *columns) == tuples(predictions, *columns)
 

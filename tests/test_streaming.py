@@ -105,12 +105,16 @@ def test_replaying_an_older_batch_changes_nothing(spark, tmp_path):
 
 
 @pytest.mark.parametrize("late_share", [0.05, 1.0])
-def test_streamed_frames_are_smoothed_as_if_none_were_late(spark, medium_data, tmp_path, late_share):
+def test_streamed_frames_are_smoothed_as_if_none_were_late(
+    spark, medium_data, tmp_path, late_share
+):
     given = pq.read_table(Path(medium_data) / "sign_images.parquet")
     pictures, draw = given.to_pylist(), random.Random(5)
     camera = [picture for picture in pictures if picture["origin"] == "camera"]
     camera[0]["session_id"] = camera[1]["frame_no"] = None
-    camera.sort(key=lambda p: draw.randrange(90) if draw.random() < late_share else p["frame_no"] or 0)
+    camera.sort(
+        key=lambda p: draw.randrange(90) if draw.random() < late_share else p["frame_no"] or 0
+    )
     (tmp_path / "landing").mkdir()
     for start in range(0, len(camera), 35):
         part = pa.Table.from_pylist(camera[start : start + 35], given.schema)
@@ -125,7 +129,8 @@ def test_streamed_frames_are_smoothed_as_if_none_were_late(spark, medium_data, t
         {name: picture[name] for name in ("image_id", "session_id", "frame_no")}
         | dict(zip(("raw_label", "confidence"), rankings[picture["image_id"]][0]))
         for picture in camera
-        if picture["image_id"] in rankings and None not in (picture["session_id"], picture["frame_no"])
+        if picture["image_id"] in rankings
+        and None not in (picture["session_id"], picture["frame_no"])
     ]
     expected = brute_signs.smoothed(frames)
     for row in expected:

@@ -35,14 +35,21 @@ def test_replace_keeps_column_order_and_drops_old_partitions(spark, table, confi
 
 
 def test_a_failed_write_leaves_no_table_that_looks_complete(spark, table):
+    failing = spark.range(9).where("assert_true(id < 8, 'broken row') IS NULL")
     with pytest.raises(Exception, match="broken row"):
-        unpartitioned = Table(spark, table.path)
-        unpartitioned.replace(spark.range(9).where(F.assert_true(F.col("id") < 8, "broken row").isNull()))
+        Table(spark, table.path).replace(failing)
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
         table.read()
 
 
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("precious")
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        Table(spark, str(tmp_path)).replace(spark.range(1))
+    assert (tmp_path / "thesis.txt").exists()
+
+
 def test_a_hot_partition_is_split_into_files_with_separate_key_ranges(spark, table):
     table.replace(spark.range(9000).select(F.lit(JAN).alias("month"), F.hash("id").alias("id")))
     ids = sorted(pq.read_table(file)["id"].to_pylist() for file in data_files(table.path))
