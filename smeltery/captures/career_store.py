@@ -16,7 +16,7 @@ from smeltery.sources.tables import Layout, output_table
 
 FIELDS = ("name", "headline", "about", "experience", "education")
 
-# Profiles are spread over folders by their URL, so a small run rewrites only some of them.
+# Profiles are spread over this many folders by their URL; a run rewrites those that it touches.
 _BUCKETS = 16
 
 

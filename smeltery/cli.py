@@ -63,6 +63,7 @@ _OPTIONS = {
     "as_of": {"type": date.fromisoformat, "help": "the day that counts as today, as yyyy-mm-dd"},
     "only": {"nargs": "+", "metavar": "MODEL", "help": "build these models and their inputs"},
     "catalog_prefix": {"help": "also list the tables in the databases <prefix>_<layer>"},
+    "statement": {"help": "Spark SQL over names such as retail_kpi_sales"},
     "audit": {"action": "store_true", "help": "run every declared test, not only the gate"},
     "delivery": {"help": "CSV file or folder of newly delivered ratings"},
     "single_file_rows": {"type": int, "help": "merge tables of up to this many rows into one file"},
@@ -100,6 +101,13 @@ def build(
     return _report(outcomes)
 
 
+def sql(spark: SparkSession, subject: str, source: str, as_of: date, statement: str) -> bool:
+    """Run a SQL statement on the tables and views of a built warehouse."""
+    _, warehouse = _SUBJECTS[subject]
+    warehouse.open_warehouse(spark, None, as_of, source).attach()
+    return _show(spark.sql(statement))
+
+
 def check_retail(spark: SparkSession, source: str, as_of: date, audit: bool = False) -> bool:
     """Run the data tests on the silver tables of a built marketplace warehouse."""
     warehouse = retail_warehouse.open_warehouse(spark, None, as_of, source)
@@ -217,6 +225,7 @@ _COMMANDS = (
     load_retail,
     ingest_ratings,
     build,
+    sql,
     check_retail,
     merge_sales,
     refresh_ratings,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.operators.joins import lookup
 from smeltery.sources.scratch import materialize
 
-ONE_TASK_ROWS = 500_000
+ONE_TASK_ROWS = 100_000
 
 
 def with_row_numbers(

@@ -1,6 +1,7 @@
 """Getting this package to the executors, for the few jobs that run Python inside tasks."""
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -10,20 +11,25 @@ from smeltery.sources import files
 from smeltery.sources.scratch import application_folder
 
 _PACKAGE = Path(__file__).parent
-_served_applications: set[str] = set()
+_ARCHIVE = "smeltery-library.zip"
+_shipping = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make the package importable in tasks, once per application."""
-    application = spark.sparkContext.applicationId
     # A package that is itself an archive came with --py-files, so the executors have it too.
-    if application in _served_applications or not _PACKAGE.is_dir():
+    if not _PACKAGE.is_dir():
         return
+    with _shipping:
+        if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            path = files.qualified(spark, files.child(application_folder(spark), _ARCHIVE))
+            files.write_bytes(spark, path, _zipped_package())
+            spark.sparkContext.addPyFile(path)
+
+
+def _zipped_package() -> bytes:
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as zipped:
         for module in _PACKAGE.rglob("*.py"):
             zipped.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = files.qualified(spark, files.child(application_folder(spark), "smeltery-library.zip"))
-    files.write_bytes(spark, path, archive.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _served_applications.add(application)
+    return archive.getvalue()

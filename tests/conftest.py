@@ -13,8 +13,12 @@ from smeltery.session import local_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    catalog = tmp_path_factory.mktemp("catalog")
-    session = local_session(8, settings={"spark.sql.warehouse.dir": str(catalog)})
+    settings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # Any join that has lost its keys fails its test.
+        "spark.sql.crossJoin.enabled": "false",
+    }
+    session = local_session(8, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

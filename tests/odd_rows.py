@@ -134,7 +134,8 @@ RETAIL = {
 RATINGS = {
     "ratings": [
         *(
-            (user, 1, 0.5 + user % 10 / 2, epoch(2024, 1, 1) + user * 300_000) for user in range(1, 61)
+            (user, 1, 0.5 + user % 10 / 2, epoch(2024, 1, 1) + user * 300_000)
+            for user in range(1, 61)
         ),
         *((1, 2, 3.0, epoch(2024, *day)) for day in ((8, 30), (8, 31), (7, 1), (7, 2))),
         (1, 3, 2.96, epoch(2018, 12, 31, 23, 59, 59)),

@@ -73,7 +73,9 @@ ODD_PAGES = {
 ODD_PROFILES = [
     None,
     {
-        "name": "ERROR", "experience": '{"company_name": "lone object"}', "education": "[{}] and more"
+        "name": "ERROR",
+        "experience": '{"company_name": "lone object"}',
+        "education": "[{}] and more",
     },
     {"name": "", "about": "x" * 40, "education": "[{}, {'degree': \"it's\", 'grade': ' '}]"},
     {
@@ -346,7 +348,8 @@ def test_wide_profile_sheet(spark, folder, captures, tmp_path):
             profile["capture_id"],
             *filled(profile["profile_url"], profile["name"], filler="null"),
             *(
-                list(filled(*padded(c, width, ""), filler="null")) for c, width in zip(cells, widths)
+                list(filled(*padded(c, width, ""), filler="null"))
+                for c, width in zip(cells, widths)
             ),
         )
         for profile, cells in zip(profiles, lists)
@@ -393,7 +396,9 @@ def test_flat_and_stacked_career_rows(spark, folder, captures):
     assert_same_rows(
         stacked,
         [
-            blank | row | {"section": name} for name, rows in sections.items() for row in records(rows)
+            blank | row | {"section": name}
+            for name, rows in sections.items()
+            for row in records(rows)
         ],
     )
 

@@ -28,8 +28,13 @@ def test_csv_files_become_published_tables(spark, tmp_path, database, capsys):
         assert smeltery(command) == 0, command
     assert spark.table(f"{database}_public.fact_sales").count() == 10
 
+    built = f"--source {tmp_path}/house --as-of 2024-09-30"
+    statement = "SELECT 'orders: ' || total_orders FROM retail_kpi_sales"
+    assert main([*f"sql --subject retail {built} --statement".split(), statement]) == 0
+    assert "orders: 8" in capsys.readouterr().out
+
     # The odd rows hold a negative price, which the data tests count as an error.
-    assert smeltery(f"check-retail --source {tmp_path}/house --as-of 2024-09-30") == 1
+    assert smeltery(f"check-retail {built}") == 1
     assert "expression" in capsys.readouterr().out
 
 

@@ -96,6 +96,12 @@ def test_the_as_of_date_moves_activity_and_growth(spark, odd_data):
     assert sales.return_cancelled_rate == 12.5
 
 
+def test_days_are_counted_in_utc_whatever_the_session_zone(spark, odd_data, configure):
+    configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
+    expected = run_sql(odd_data, statement("retail", "fact_logistics"))
+    assert_same_rows(queries.fact_logistics(spark, odd_data), expected)
+
+
 def test_a_stacked_source_is_filtered_and_pruned_in_the_scan(spark, small_data, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(open_warehouse(spark, small_data, DEFAULT_AS_OF).compute("silver_customers"))

@@ -71,9 +71,12 @@ def test_label_distribution(spark, folder, pictures):
         queries.label_distribution(spark, folder),
         [
             {
-                "label": n, "letter": letter(n), "image_count": c, "share_pct": 100 * c / counts.total()
+                "label": label,
+                "letter": letter(label),
+                "image_count": count,
+                "share_pct": 100 * count / counts.total(),
             }
-            for n, c in counts.items()
+            for label, count in counts.items()
         ],
     )
 
