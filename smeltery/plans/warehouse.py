@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.plans.outcomes import Outcome, raise_on_failure, run_steps
-from smeltery.session import use_utc
+from smeltery.session import prepare_session
 from smeltery.sources import catalog
 from smeltery.sources.files import child
 from smeltery.sources.raw import Reader
@@ -87,7 +87,7 @@ class Warehouse:
         as_of: date,
         target: str | None = None,
     ):
-        use_utc(spark)
+        prepare_session(spark)
         self.spark = spark
         self.subject = subject
         self.models = {model.name: model for model in models}

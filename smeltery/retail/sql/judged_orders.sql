@@ -3,7 +3,7 @@ WITH version AS (
         *,
         [order_purchase_timestamp, order_approved_at, order_delivered_carrier_date,
             order_delivered_customer_date, order_estimated_delivery_date] AS written,
-        [if(regexp_full_match(w, '\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?'),
+        [if(regexp_full_match(w, '\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?') AND w >= '0001',
             try_strptime(w, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']), NULL) FOR w IN written] AS t,
         list_count(written) = 5 AND list_count(
             [nullif(trim(x, ' '), '') FOR x IN [order_id, customer_id, order_status]]) = 3 AS whole

@@ -1,6 +1,7 @@
 WITH line AS (
     SELECT * REPLACE (
-        if(regexp_full_match(shipping_limit_date, '\d\d?/\d\d?/\d{4} \d\d?:\d\d'),
+        if(regexp_full_match(shipping_limit_date, '\d\d?/\d\d?/\d{4} \d\d?:\d\d')
+                AND shipping_limit_date NOT LIKE '%/0000 %',
             try_strptime(shipping_limit_date, '%m/%d/%Y %H:%M'), NULL) AS shipping_limit_date)
     FROM shop_order_items i
     WHERE order_id || product_id || seller_id || i.shipping_limit_date IS NOT NULL

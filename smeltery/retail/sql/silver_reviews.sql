@@ -3,7 +3,7 @@ WITH review AS (
         *,
         [if(lower(trim(t, ' ')) IN ('', 'na', 'n/a', 'null', 'none'), NULL, trim(t, ' '))
             FOR t IN [review_comment_title, review_comment_message]] AS texts,
-        [if(regexp_full_match(t, '\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?'),
+        [if(regexp_full_match(t, '\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?') AND t >= '0001',
             try_strptime(t, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']), NULL)
             FOR t IN [review_creation_date, review_answer_timestamp]] AS times
     FROM shop_reviews

@@ -15,6 +15,9 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LEAST_LISTING_TASKS = 16
+
 _LOCAL_JVM_OPTIONS = (
     "-XX:+UseParallelGC",
     "-XX:ReservedCodeCacheSize=512m",
@@ -41,13 +44,19 @@ def local_session(
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(settings or {})})
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Switch the session to UTC, the zone in which every job counts its days."""
+def prepare_session(spark: SparkSession) -> None:
+    """Apply the two run-time settings that jobs need, also to a session built elsewhere.
+
+    Days are counted in UTC. And unless that is configured, a table's partitions are listed by
+    about one task per core, where Spark would start a task for each partition.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(_LISTING_TASKS, max(cores, _LEAST_LISTING_TASKS))

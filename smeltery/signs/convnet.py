@@ -42,7 +42,7 @@ _STATISTICS_MOMENTUM = 0.7
 _LEAST_PROBABILITY = 1e-7
 # Tensors are averaged in pieces, so a task holds one piece per worker rather than whole models.
 _PIECE_VALUES = 16_384
-_PIECES_SCHEMA = "name string, piece int, images bigint, values binary"
+_PIECES_SCHEMA = "name string, piece bigint, images bigint, values binary"
 _VALIDATION_SLICE = -1
 
 _log = logging.getLogger(__name__)
@@ -185,6 +185,8 @@ class _Trainer:
     def run_epoch(self, state: Tensors, epoch: int, rate: float) -> tuple[Tensors, float, float]:
         """Visit every training picture once; return the new state, mean loss and accuracy."""
         seed = self._schedule.seed * 1000 + epoch
+        # Adam divides by the noise of the gradient, which is greater in a worker's smaller batch.
+        rate *= math.sqrt(self._schedule.batch_size / self._batch)
         scores, seen = np.zeros(2), 0
         for number in np.random.default_rng(seed).permutation(self._slices).tolist():
             shards = (
@@ -242,14 +244,7 @@ def _train_shard(
         chances = trip.probabilities[np.arange(len(rows)), classes[rows]]
         loss = -np.log(np.maximum(chances, _LEAST_PROBABILITY)).sum()
         scores += loss, (trip.probabilities.argmax(axis=1) == classes[rows]).sum()
-    state["scores"] = scores / len(shard)
-    pieces = [
-        {"name": name, "piece": np.int32(start), "images": len(shard), "values": values.tobytes()}
-        for name, tensor in state.items()
-        for start in range(0, tensor.size, _PIECE_VALUES)
-        for values in [tensor.ravel()[start : start + _PIECE_VALUES].astype(np.float32)]
-    ]
-    yield pa.RecordBatch.from_pylist(pieces)
+    yield _in_pieces(state | {"scores": scores / len(shard)}, len(shard))
 
 
 def _descend(state: Tensors, gradients: Tensors, statistics: Tensors, rate: float) -> None:
@@ -269,6 +264,16 @@ def _descend(state: Tensors, gradients: Tensors, statistics: Tensors, rate: floa
         state[name] = state[name] + share * (observed - state[name])
 
 
+def _in_pieces(tensors: Tensors, images: int) -> pa.RecordBatch:
+    rows = []
+    for name, tensor in tensors.items():
+        flat = tensor.ravel().astype(np.float32)
+        for start in range(0, len(flat), _PIECE_VALUES):
+            values = flat[start : start + _PIECE_VALUES].tobytes()
+            rows.append({"name": name, "piece": start, "images": images, "values": values})
+    return pa.RecordBatch.from_pylist(rows)
+
+
 def _average(pieces: DataFrame) -> tuple[Tensors, int]:
     """The workers' states averaged into flat tensors, and the pictures they were trained on."""
 

@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.operators.joins import with_totals
+
 
 def compare_schemas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """One row per named folder and column: its Arrow types, and whether all files have just one.
@@ -23,14 +25,14 @@ def compare_schemas(spark: SparkSession, folders: Mapping[str, str]) -> DataFram
 
     def files_of(name: str) -> DataFrame:
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(folders[name]).select(F.lit(name).alias("folder"), "_metadata.file_path")
+        paths = reader.load(folders[name]).select("_metadata.file_path")
+        counted = with_totals(paths, paths.select(F.count("*").alias("folder_files")))
+        return counted.withColumn("folder", F.lit(name))
 
-    listed = reduce(DataFrame.union, map(files_of, folders))
-    sizes = listed.groupBy("folder").agg(F.count("*").alias("folder_files"))
     return (
-        listed.select("folder", F.explode(column_types("file_path")).alias("column_name", "type"))
-        .groupBy("folder", "column_name")
+        reduce(DataFrame.union, map(files_of, folders))
+        .select("*", F.explode(column_types("file_path")).alias("column_name", "type"))
+        .groupBy("folder", "column_name", "folder_files")
         .agg(F.sort_array(F.collect_set("type")).alias("types"), F.count("*").alias("files"))
-        .join(sizes, "folder")
         .withColumn("is_consistent", F.expr("array_size(types) = 1 AND files = folder_files"))
     )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.session import use_utc
+from smeltery.session import prepare_session
 from smeltery.sources.files import child
 
 Reader = Callable[[str], DataFrame]
@@ -27,7 +27,7 @@ class Source:
 
 def read_raw(spark: SparkSession, folder: str, table: str, schema: str | None = None) -> DataFrame:
     """Read ``<folder>/<table>.parquet``, a file or a folder of shards, with its times in UTC."""
-    use_utc(spark)
+    prepare_session(spark)
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(child(folder, f"{table}.parquet"))
 

@@ -30,7 +30,8 @@ def watch_ratings(
 ) -> DataFrame:
     """The raw ratings in the CSV files under a prefix as a stream, each with its ``source_file``.
 
-    A value that cannot be read becomes null, so its row is rejected instead of halting the stream.
+    Columns are taken by position: user, movie, rating, time. A value that cannot be read becomes
+    null, so its row is rejected instead of halting the stream.
     """
     return (
         batches.file_stream(spark, SOURCES["ratings"].schema, files_per_batch)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from smeltery.session import use_utc
+from smeltery.session import prepare_session
 from smeltery.sources.scratch import short_lived
 
 FILES_PER_BATCH = 1000
@@ -13,7 +13,7 @@ FILES_PER_BATCH = 1000
 
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
     """A reader for the files that appear at any depth of a folder."""
-    use_utc(spark)
+    prepare_session(spark)
     return spark.readStream.schema(schema).options(
         maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
     )

@@ -85,7 +85,7 @@ class DailyActivity(RatingUpserter):
 
     def __init__(self, spark: SparkSession, target: str, as_of: date | None = None):
         super().__init__(spark, child(target, "daily_state"), as_of)
-        self._days = output_table(spark, target, "daily_activity", Layout("year"))
+        self._days = output_table(spark, target, "daily_activity", Layout("year", tiny=True))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch and bring the days of its months up to date."""

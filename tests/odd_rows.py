@@ -35,6 +35,7 @@ RETAIL = {
         _order("shadowed"),
         _order("shadowed", purchase="pending"),
         _order("impossible", approved="2024-02-30 10:00:00"),
+        _order("year zero", approved="0000-01-01"),
         _order("early", days=-3),
         _order("overtaken", days=13, shipped="2024-09-20"),
         _order("foreseen", approved="2024-09-01"),

@@ -3,10 +3,13 @@
 import pytest
 
 from smeltery.cli import main
+from smeltery.ratings.bronze import SOURCES as RATING_SOURCES
 from smeltery.retail import bronze
+from smeltery.signs import convnet, images, network
 from smeltery.sources.csv import write_csv
+from smeltery.sources.tables import Table
 from tests import odd_rows
-from tests.support import frame
+from tests.support import frame, tuples, write_raw
 
 
 def smeltery(command: str) -> int:
@@ -38,6 +41,49 @@ def test_csv_files_become_published_tables(spark, tmp_path, database, capsys):
     assert "expression" in capsys.readouterr().out
 
 
+def test_sales_are_merged_into_a_warehouse_that_lacks_them(spark, tmp_path, capsys):
+    raw = write_raw(tmp_path / "raw", bronze.SOURCES, odd_rows.RETAIL)
+    assert smeltery(f"merge-sales --source {raw} --target {tmp_path}/house --as-of 2024-09-30") == 0
+    assert "|insert|   10|" in capsys.readouterr().out
+
+
+def test_a_delivery_reaches_the_fact_and_the_stream(spark, tmp_path):
+    raw = write_raw(tmp_path / "raw", RATING_SOURCES, {"ratings": [(1, 1, 3.0, 1_700_000_000)]})
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "late.csv").write_text("userId,movieId,rating,timestamp\n1,1,4.5,1700000000\n")
+    warehouse = f"--source {raw} --target {tmp_path}/house --as-of 2024-09-30"
+    for command in (
+        f"build --subject ratings {warehouse} --only fact_ratings",
+        f"refresh-ratings {warehouse} --delivery {landing}/late.csv",
+        f"stream-ratings --job upsert --source {landing} --target {tmp_path}/stream",
+    ):
+        assert smeltery(command) == 0, command
+    fact = spark.read.parquet(f"{tmp_path}/house/gold/ratings_fact_ratings")
+    merged = spark.read.parquet(f"{tmp_path}/stream/received_ratings")
+    assert tuples(fact, "rating_value") == tuples(merged, "rating") == [(4.5,)]
+
+
+def test_a_saved_network_scores_stored_and_streamed_frames(spark, small_data, tmp_path):
+    untrained = convnet.Model(network.initial_weights(2, seed=0), labels=[0, 1])
+    untrained.save(Table(spark, f"{tmp_path}/model"))
+    frames = images.usable(images.read_images(spark, small_data), "camera")
+    frames.write.parquet(f"{tmp_path}/raw/sign_images.parquet")
+    for command in ("score-signs", "stream-frames"):
+        settings = f"--source {tmp_path}/raw --model {tmp_path}/model --target {tmp_path}/out"
+        assert smeltery(f"{command} {settings}") == 0
+    scored = spark.read.parquet(f"{tmp_path}/out/sign_scores").where("score_rank = 1")
+    streamed = spark.read.parquet(f"{tmp_path}/out/smoothed_frames")
+    assert scored.count() == frames.count()
+    predictions = tuples(scored, "image_id", "predicted_label")
+    assert tuples(streamed, "image_id", "raw_label") == predictions
+
+
+def test_a_scraping_run_is_saved(spark, small_data, tmp_path):
+    assert smeltery(f"upsert-profiles --source {small_data} --target {tmp_path}") == 0
+    assert not spark.read.parquet(f"{tmp_path}/career_profiles").isEmpty()
+
+
 def test_a_failed_source_gives_a_failing_exit_code(spark, tmp_path, database, capsys):
     (tmp_path / "links.csv").write_text("unexpected\n1\n")
     assert smeltery(f"ingest-ratings --source {tmp_path} --database {database}") == 1
