@@ -17,8 +17,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Any join that has lost its keys fails its test.
         "spark.sql.crossJoin.enabled": "false",
-        # The tests are many short jobs, for which the JVM's optimising compiler never pays off.
-        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
     }
     session = local_session(8, settings=settings)
     session.sparkContext.setLogLevel("OFF")
