@@ -8,7 +8,12 @@ from smeltery.functions import html
 from smeltery.functions.dates import WEEKDAYS
 from smeltery.functions.text import NOT_AVAILABLE
 from smeltery.operators.joins import lookup
-from smeltery.operators.reshape import explode_numbered, longest_lists, numbered_cells
+from smeltery.operators.reshape import (
+    explode_numbered,
+    longest_lists,
+    numbered_cells,
+    with_columns_once,
+)
 
 SITE = "https://venues.example"
 
@@ -53,14 +58,13 @@ def _cards(captures: DataFrame, site: str) -> DataFrame:
         missing=NOT_AVAILABLE,
     )
     pages = fetched(captures, "venue_list")
+    cards = explode_numbered(pages, html.elements("page", ".venue-card"), "card_no", "card")
+    first_link = {
+        "link": html.element("card", ".venue-link"),
+        "href": html.attribute("card", ".venue-link", "href"),
+    }
     return (
-        explode_numbered(pages, html.elements("page", ".venue-card"), "card_no", "card")
-        .select(
-            "capture_id",
-            "card_no",
-            html.element("card", ".venue-link").alias("link"),
-            html.attribute("card", ".venue-link", "href").alias("href"),
-        )
+        with_columns_once(cards, first_link)
         .where(F.isnotnull("link"))
         .select(
             "capture_id",

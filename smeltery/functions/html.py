@@ -14,8 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ATTRIBUTES = r'(?:[^>"]|"[^"]*+")'
-_TAG = rf"<[/!a-zA-Z]{_ATTRIBUTES}*+>"
+_REST_OF_TAG = r'(?:[^>"]++|"[^"]*+")*+>'
+_TAG = rf"<[/!a-zA-Z]{_REST_OF_TAG}"
 _NOT_CONTENT = r"(?is)<!--.*?-->|<(script|style)[\s>].*?</\1\s*>"
 # The names of the elements that have neither content nor a closing tag.
 _VOID = r"(?i:area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr)[\s/>]"
@@ -81,7 +81,7 @@ def records(fragments: Column, selectors: Mapping[str, str], missing: str | None
 def attributes(html: Column | str, selector: str, name: str) -> Column:
     """An attribute of every matching element, entities decoded; null where it is absent."""
     value = F.lit(rf'\A{_up_to_attribute(name)}([^"]*+)"')
-    tags = F.regexp_extract_all(html, F.lit(f"<{_opening_tag(selector)}"), 0)
+    tags = F.regexp_extract_all(html, F.lit(_opening_bracket(selector) + _REST_OF_TAG), 0)
     values = F.transform(tags, lambda tag: F.get(F.regexp_extract_all(tag, value), 0))
     return F.transform(values, _decode_entities)
 
@@ -109,16 +109,16 @@ def _decode_entities(raw: Column) -> Column:
 
 
 def _up_to_attribute(name: str) -> str:
-    start = rf'\s{re.escape(name)}="'
-    return rf"(?:(?!{start}){_ATTRIBUTES})*+{start}"
+    start = f'{re.escape(name)}="'
+    return rf'(?:[^>"\s]++|"[^"]*+"|\s(?!{start}))*+\s{start}'
 
 
-def _opening_tag(selector: str) -> str:
-    """A pattern for an opening tag after its bracket, with the tag's name as the group ``name``."""
+def _opening_bracket(selector: str) -> str:
+    """A pattern for the bracket that opens a matching element."""
     if selector.startswith("."):
         in_classes = rf'{_up_to_attribute("class")}[^"]*?(?<=[\s"]){re.escape(selector[1:])}[\s"]'
-        return rf"(?<name>[a-zA-Z][\w-]*+)(?={in_classes}){_ATTRIBUTES}*+>"
-    return rf"(?<name>(?i:{re.escape(selector)}))(?=[\s/>]){_ATTRIBUTES}*+>"
+        return rf"<(?=[a-zA-Z]{in_classes})"
+    return rf"<(?=(?i:{re.escape(selector)})[\s/>])"
 
 
 def _element_pattern(selector: str) -> str:
@@ -131,5 +131,6 @@ def _element_pattern(selector: str) -> str:
     for _ in range(_PATTERN_DEPTH):
         balanced = rf"(?:{other_markup}|<\k<name>{balanced}</\k<name>\s*>)*+"
     # The empty group ``void`` takes part, and can be matched again, only for a void element.
-    opening = rf"<(?:(?={_VOID})(?<void>)|){_opening_tag(selector)}"
+    name = rf"(?:(?={_VOID})(?<void>)|)(?<name>[\w-]++)"
+    opening = _opening_bracket(selector) + name + _REST_OF_TAG
     return rf"{opening}(?=(?is)(\k<void>|{balanced}</|.*+))"

@@ -25,10 +25,11 @@ def explode_numbered(
 
     With ``keep_empty`` a row without entries stays, with number 0 and a null entry.
     """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    return rows.select("*", explode(entries).alias(number, entry)).withColumn(
-        number, F.coalesce(F.col(number) + 1, F.lit(0))
+    # Before an inner explode Spark adds a test for empty lists, which would compute them again.
+    numbered = rows.select("*", F.posexplode_outer(entries).alias(number, entry)).withColumn(
+        number, F.zeroifnull(F.col(number) + 1)
     )
+    return numbered if keep_empty else numbered.where(F.col(number) > 0)
 
 
 def longest_lists(rows: DataFrame, *lists: str) -> dict[str, int]:

@@ -39,7 +39,9 @@ def first_tags(user_tags: DataFrame, key: str, name: str) -> DataFrame:
     return top_list(distinct, key, [F.asc("tag")], LISTED_TAGS, F.col("tag"), name)
 
 
-def usage(user_tags: DataFrame, genome_scores: DataFrame, as_of: date) -> DataFrame:
+def usage(
+    user_tags: DataFrame, genome_scores: DataFrame, genome_tags: DataFrame, as_of: date
+) -> DataFrame:
     """How users apply each tag and how curators score it, with a quality score from both."""
     day = F.col("tagged_date")
     applied = user_tags.groupBy("tag").agg(
@@ -51,17 +53,7 @@ def usage(user_tags: DataFrame, genome_scores: DataFrame, as_of: date) -> DataFr
         F.count_if(within_days(day, as_of, 365)).alias("uses_last_year"),
         F.count_if(within_days(day, as_of, 90)).alias("uses_last_90d"),
     )
-    scored = (
-        genome_scores.where(F.isnotnull("tag"))
-        .groupBy("tag")
-        .agg(
-            F.count("*").alias("genome_tag_uses"),
-            F.count_distinct("movie_id").alias("genome_movie_count"),
-            F.sum("is_highly_relevant").alias("high_relevance_count"),
-            F.avg("relevance_score").alias("genome_avg_relevance"),
-            F.round(F.stddev("relevance_score"), 3).alias("genome_relevance_stddev"),
-        )
-    )
+    scored = _relevance(genome_scores, genome_tags)
     both = applied.join(scored, "tag", "full").withColumnRenamed("tag", "tag_name")
     score = (
         0.3 * log_capped(F.col("user_tag_uses"), 3)
@@ -155,3 +147,20 @@ def analytics(tags: DataFrame, as_of: date) -> DataFrame:
             "tag_lifecycle_stage": first_match(stages, "Genome Only"),
         }
     )
+
+
+def _relevance(genome_scores: DataFrame, genome_tags: DataFrame) -> DataFrame:
+    # A movie has one score per tag id, so only names that ids share need a distinct count.
+    shared = genome_tags.groupBy("tag").agg((F.count("*") > 1).alias("shared"))
+    movies = F.count_if(~F.col("shared")) + F.count_distinct(F.expr("if(shared, movie_id, NULL)"))
+    return (
+        lookup(genome_scores, shared, "tag", "inner")
+        .groupBy("tag")
+        .agg(
+            F.count("*").alias("genome_tag_uses"),
+            movies.alias("genome_movie_count"),
+            F.sum("is_highly_relevant").alias("high_relevance_count"),
+            F.avg("relevance_score").alias("genome_avg_relevance"),
+            F.round(F.stddev("relevance_score"), 3).alias("genome_relevance_stddev"),
+        )
+    )

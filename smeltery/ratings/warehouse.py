@@ -104,7 +104,11 @@ MODELS = (
         rereads=True,
     ),
     # Tags
-    _step("tag_usage", tags.usage, ["silver_tags", "fact_genome_scores", "as_of"]),
+    _step(
+        "tag_usage",
+        tags.usage,
+        ["silver_tags", "fact_genome_scores", "silver_genome_tags", "as_of"],
+    ),
     _staging("tag_ranking", tags.ranking, ["tag_usage"]),
     _staging("tag_rating_link", tags.rating_link, ["silver_tags", "movie_totals"]),
     _view("tag_intelligence", tags.intelligence, ["tag_ranking", "tag_rating_link", "dim_tags"]),

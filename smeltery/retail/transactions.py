@@ -10,6 +10,7 @@ from smeltery.functions.text import lower_trimmed, null_if_placeholder
 from smeltery.operators.dedupe import first_per_key, least_first
 from smeltery.operators.joins import with_totals
 from smeltery.operators.quantiles import outlier_fences
+from smeltery.operators.reshape import with_columns_once
 
 # Payment types and their other spellings.
 PAYMENT_TYPES = {
@@ -60,20 +61,36 @@ def clean_payments(raw: DataFrame) -> DataFrame:
 
 
 def clean_reviews(raw: DataFrame) -> DataFrame:
-    """The latest valid version of each review, with placeholder comments blanked out."""
-    texts = ("review_comment_title", "review_comment_message")
-    times = ("review_creation_date", "review_answer_timestamp")
-    reviews = (
-        raw.where("review_id IS NOT NULL AND order_id IS NOT NULL")
-        .where(F.col("review_score").between(1, 5))
+    """The latest valid version of each review, with placeholder comments blanked out.
+
+    The comments are most of the table but only break the very last ties. They are picked by an
+    aggregate of their own, so a report that does not use them neither reads nor shuffles them.
+    """
+    times = {"created": "review_creation_date", "answered": "review_answer_timestamp"}
+    comments = ("review_comment_title", "review_comment_message")
+    valid = raw.where("review_id IS NOT NULL AND order_id IS NOT NULL").where(
+        F.col("review_score").between(1, 5)
+    )
+    version = F.struct(
+        (-F.unix_micros("created")).alias("latest_created"),
+        F.isnull("answered").alias("unanswered"),
+        (-F.unix_micros("answered")).alias("latest_answered"),
+        "order_id",
+        "review_score",
+        *times,
+    )
+    nulls_last = [part for name in comments for part in (F.isnull(name), F.col(name))]
+    return (
+        with_columns_once(valid, {time: parse_timestamp(F.col(n)) for time, n in times.items()})
+        .where(F.isnotnull("created"))
+        .withColumns({name: null_if_placeholder(name) for name in comments})
+        .groupBy("review_id")
+        .agg(F.min(version).alias("kept"), F.min(F.struct(version, *nulls_last)).alias("worded"))
         .select(
             "review_id",
-            "order_id",
-            F.col("review_score").try_cast("int").alias("review_score"),
-            *(null_if_placeholder(name).alias(name) for name in texts),
-            *(parse_timestamp(F.col(name)).alias(name) for name in times),
+            "kept.order_id",
+            F.col("kept.review_score").cast("int").alias("review_score"),
+            *(f"worded.{name}" for name in comments),
+            *(F.col(f"kept.{time}").alias(name) for time, name in times.items()),
         )
-        .where(F.isnotnull("review_creation_date"))
     )
-    order = [*map(F.desc, times), *least_first("order_id", "review_score", *texts)]
-    return first_per_key(reviews, ["review_id"], order)

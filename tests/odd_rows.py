@@ -80,6 +80,7 @@ RETAIL = {
         ("r3", "o2", 2, None, None, "2024-09-10", None),
         ("r4", "o2", 3, "b", None, "2024-09-10", None),
         ("r4", "o2", 3, " a", None, "2024-09-10", None),
+        ("r4", "o2", 3, None, "untitled", "2024-09-10", None),
         ("r5", "slow", 4, None, None, "2024-09-10", "2024-09-10"),
         ("r6", "o3", 2**40, None, None, "2024-09-10", None),
         ("r7", "o3", 4, None, None, "10/09/2024", None),

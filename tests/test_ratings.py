@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pytest
 
-from smeltery.plans.outcomes import raise_on_failure
 from smeltery.plans.warehouse import DEFAULT_AS_OF, SILVER, Warehouse
 from smeltery.ratings import bronze, calendar, queries
 from smeltery.ratings.refresh import reconciled_refresh
@@ -47,10 +46,11 @@ def expected_rows(folder: str, name: str) -> list[dict]:
 
 
 def build(spark, folder: Path, rows: dict) -> tuple[str, Warehouse]:
+    """Build the whole warehouse, check the counts of its 22 tables and open it for reading."""
     raw = write_raw(folder, bronze.SOURCES, rows)
-    warehouse = open_warehouse(spark, raw, DEFAULT_AS_OF, str(folder / "warehouse"))
-    raise_on_failure(warehouse.build())
-    return raw, warehouse
+    inventory = queries.warehouse_build(spark, raw, str(folder / "warehouse"))
+    assert_same_rows(inventory, expected_rows(raw, "warehouse_inventory"))
+    return raw, open_warehouse(spark, None, DEFAULT_AS_OF, str(folder / "warehouse"))
 
 
 @pytest.fixture(scope="module")
@@ -81,20 +81,16 @@ def test_every_odd_rating_gets_its_status(spark, odd):
     assert_same_rows(queries.quality_status(spark, folder), expected_rows(folder, "quality_status"))
 
 
-def test_the_inventory_lists_22_tables_and_the_views_are_registered(spark, odd):
-    folder, warehouse = odd
-    inventory = warehouse.inventory("movie_id", "distinct_movies")
-    assert_same_rows(inventory, expected_rows(folder, "warehouse_inventory"))
+def test_a_build_registers_the_views(spark, odd):
     for view in ("genre_analysis", "movie_360", "tag_intelligence", "user_360"):
         assert spark.catalog.tableExists(f"ratings_{view}")
 
 
 def test_tables_carry_their_audit_columns(odd):
     _, warehouse = odd
-    for model in MODELS:
-        if model.layer == SILVER:
-            run_ids = tuples(warehouse.table(model.name).read().select("run_id").distinct())
-            assert run_ids == [(warehouse.run.run_id,)]
+    silver = [warehouse.table(model.name).read() for model in MODELS if model.layer == SILVER]
+    (stamp,) = {stamp for rows in silver for stamp in tuples(rows, "run_id", "loaded_at")}
+    assert None not in stamp
     for name in ("dim_movies", "dim_users"):
         validity = tuples(warehouse.table(name).read(), "is_current", "expiration_date")
         assert set(validity) == {(True, datetime(9999, 12, 31))}

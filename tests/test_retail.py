@@ -109,6 +109,10 @@ def test_a_stacked_source_is_filtered_and_pruned_in_the_scan(spark, small_data,
     assert "seller_id" not in plan
 
 
+def test_reports_without_comments_do_not_read_them(spark, small_data):
+    assert "review_comment" not in final_plan(queries.kpi_reviews(spark, small_data))
+
+
 def test_merging_sales_reaches_the_full_build_and_then_changes_nothing(spark, odd_data, tmp_path):
     orders_then = [
         row for row in odd_rows.RETAIL["orders"] if row[0] != "o6" and "pending" not in row
