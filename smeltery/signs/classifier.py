@@ -3,14 +3,14 @@
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.shipping import ship_library
 from smeltery.signs import pixels
-from smeltery.signs.images import TRAIN, stratified_split
+from smeltery.signs.images import TRAIN, class_sizes, stratified_split
 from smeltery.sources.scratch import materialize
 
 MAX_ITERATIONS = 30
@@ -22,13 +22,12 @@ def train(labelled: DataFrame, model_path: str) -> DataFrame:
     examples = materialize(
         _with_features(stratified_split(labelled)).select("label", "subset", "features")
     )
-    if examples.isEmpty():
-        raise ValueError("there are no usable, labelled training pictures")
+    labels = [str(label) for label in class_sizes(examples)]
+    indexer = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="class")
     regression = LogisticRegression(
         labelCol="class", family="multinomial", maxIter=MAX_ITERATIONS, regParam=REGULARIZATION
     )
-    pipeline = Pipeline(stages=[StringIndexer(inputCol="label", outputCol="class"), regression])
-    model = pipeline.fit(examples.where(F.col("subset") == TRAIN))
+    model = Pipeline(stages=[indexer, regression]).fit(examples.where(F.col("subset") == TRAIN))
     model.save(model_path)
     return accuracy(_classify(model, examples))
 

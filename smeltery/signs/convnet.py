@@ -24,14 +24,11 @@ from pyspark.sql import functions as F
 from smeltery.operators.reshape import explode_numbered
 from smeltery.shipping import ship_library
 from smeltery.signs import augment, network, pixels
-from smeltery.signs.images import SEED, VALIDATION, letter, stratified_split
+from smeltery.signs.images import SEED, VALIDATION, class_sizes, letter, stratified_split
 from smeltery.signs.network import Tensors
 from smeltery.signs.templates import TOP_LABELS
 from smeltery.sources.tables import Layout, Table, output_table
 
-# The output layer, and with it the broadcast model, grows with the number of labels.
-MAX_CLASSES = 10_000
-
 HISTORY_SCHEMA = (
     "epoch int, learning_rate double, loss double, accuracy double, "
     "val_loss double, val_accuracy double, is_best boolean"
@@ -131,10 +128,8 @@ def train(labelled: DataFrame, schedule: Schedule = Schedule()) -> tuple[Model,
     """Train on 80 % of each label; return the best epoch's model and one row per epoch run."""
     spark = labelled.sparkSession
     ship_library(spark)
-    sizes = labelled.groupBy("label").count().orderBy("label").take(MAX_CLASSES + 1)
-    if not 0 < len(sizes) <= MAX_CLASSES:
-        raise ValueError(f"training needs usable pictures of 1 to {MAX_CLASSES} labels")
-    trainer = _Trainer(labelled, sum(count for _, count in sizes), schedule)
+    sizes = class_sizes(labelled)
+    trainer = _Trainer(labelled, sum(sizes.values()), schedule)
     state = network.initial_weights(len(sizes), schedule.seed)
     best = state
 
@@ -154,7 +149,7 @@ def train(labelled: DataFrame, schedule: Schedule = Schedule()) -> tuple[Model,
             break
     best_epoch = losses.index(min(losses)) + 1
     rows = [(*row, row[0] == best_epoch) for row in history]
-    return Model(best, [label for label, _ in sizes]), spark.createDataFrame(rows, HISTORY_SCHEMA)
+    return Model(best, list(sizes)), spark.createDataFrame(rows, HISTORY_SCHEMA)
 
 
 class _Trainer:
