@@ -120,16 +120,22 @@ class Table:
         return dict(sizes.select(partition.cast("string"), "count").collect())
 
     def _writer(self, rows: DataFrame, tasks: int | None = None) -> DataFrameWriter:
-        tasks = tasks or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         partition = [self.layout.partition_by] if self.layout.partition_by else []
         order = [*partition, *self.layout.cluster_by]
+        if not order:
+            return rows.write
+        # Ranges give each file its own span of keys, and the hash splits a hot one over tasks.
+        ranges = [*order, F.xxhash64(*rows.columns)]
         if self.layout.tiny:
-            rows = rows.repartition(tasks, *partition).sortWithinPartitions(*order)
-        elif order:
-            # Ranges give each file its own span of keys and split a hot partition over tasks.
-            spread = F.xxhash64(*rows.columns)
-            rows = rows.repartitionByRange(tasks, *order, spread).sortWithinPartitions(*order)
-        return rows.write.partitionBy(*partition)
+            cores = self.spark.sparkContext.defaultParallelism
+            spread = rows.repartition(tasks or cores, *partition)
+        elif tasks or (partition and self.layout.cluster_by):
+            # Sized by bytes alone, a few tasks would be left to open hundreds of partitions.
+            most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            spread = rows.repartitionByRange(tasks or most, *ranges)
+        else:
+            spread = rows.repartitionByRange(*ranges)
+        return spread.sortWithinPartitions(*order).write.partitionBy(*partition)
 
     def _schema(self) -> StructType:
         note = self._note(_SCHEMA_NOTE)
