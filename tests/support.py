@@ -2,7 +2,9 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -63,6 +65,16 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in records(chosen)), key=_sort_key)
 
 
+@contextmanager
+def side_by_side(
+    names: Iterable[str], query: Callable[[str], DataFrame]
+) -> Iterator[dict[str, Future]]:
+    """Start named queries together; on small tables one alone leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda wanted: records(query(wanted)), name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(folder: str, statement: str) -> list[dict]:
     """Run a statement in DuckDB with the folder's raw tables as views."""
     with duckdb.connect() as connection:

@@ -20,6 +20,7 @@ from tests.support import (
     frame,
     records,
     run_sql,
+    side_by_side,
     tuples,
     write_raw,
 )
@@ -39,6 +40,7 @@ STATED_MODELS = [
     *"dim_movies dim_users genre_analysis movie_360 user_360 median_ratings".split(),
     *"tag_intelligence tag_rating_link".split(),
 ]
+STATED_QUERIES = [*STATED_MODELS, "dim_date", "quality_status"]
 
 
 def expected_rows(folder: str, name: str) -> list[dict]:
@@ -63,10 +65,18 @@ def empty(spark, tmp_path_factory):
     return build(spark, tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.mark.parametrize("name", [*STATED_MODELS, "dim_date", "quality_status"])
-def test_query_matches_its_sql(spark, small_data, name):
-    rows = getattr(queries, name)(spark, small_data).drop(*FINGERPRINTS)
-    assert_same_rows(rows, expected_rows(small_data, name))
+@pytest.fixture(scope="module")
+def results(spark, small_data):
+    def without_keys(name: str):
+        return getattr(queries, name)(spark, small_data).drop(*FINGERPRINTS)
+
+    with side_by_side(STATED_QUERIES, without_keys) as started:
+        yield started
+
+
+@pytest.mark.parametrize("name", STATED_QUERIES)
+def test_query_matches_its_sql(results, small_data, name):
+    assert_same_rows(results[name].result(), expected_rows(small_data, name))
 
 
 @pytest.mark.parametrize("name", STATED_MODELS)

@@ -16,6 +16,7 @@ from tests.support import (
     data_files,
     final_plan,
     run_sql,
+    side_by_side,
     tuples,
     write_raw,
 )
@@ -44,10 +45,16 @@ def built(spark, tmp_path_factory, request):
     return folder, warehouse
 
 
+@pytest.fixture(scope="module")
+def results(spark, small_data):
+    names = STATED_MODELS + OTHER_QUERIES
+    with side_by_side(names, lambda name: getattr(queries, name)(spark, small_data)) as started:
+        yield started
+
+
 @pytest.mark.parametrize("name", STATED_MODELS + OTHER_QUERIES)
-def test_query_matches_its_sql(spark, small_data, name):
-    expected = run_sql(small_data, statement("retail", name))
-    assert_same_rows(getattr(queries, name)(spark, small_data), expected)
+def test_query_matches_its_sql(results, small_data, name):
+    assert_same_rows(results[name].result(), run_sql(small_data, statement("retail", name)))
 
 
 @pytest.mark.parametrize("name", STATED_MODELS)
