@@ -35,15 +35,8 @@ def test_top_lists_are_ordered_and_cut(spark):
     assert tuples(overall_top_list(rows.limit(0), order, 2, value, "top")) == [(None,)]
 
 
-def test_lookup_splits_a_hot_key_that_a_plain_join_would_not(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.shuffle.partitions": "64",
-        }
-    )
+@pytest.mark.usefixtures("as_if_large")
+def test_lookup_splits_a_hot_key_that_a_plain_join_would_not(spark):
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id % 5000) AS k", "xxhash64(id) AS v")
     table = spark.range(10_000).groupBy(F.expr("id % 4000").alias("k")).count()
     assert "skew=true" not in final_plan(rows.join(table, "k", "left"))

@@ -6,7 +6,7 @@ import pytest
 
 from smeltery.plans.outcomes import raise_on_failure
 from smeltery.plans.warehouse import DEFAULT_AS_OF, VIEW
-from smeltery.retail import bronze, directory, expectations, orders, queries
+from smeltery.retail import bronze, directory, expectations, facts, orders, queries
 from smeltery.retail.warehouse import MODELS, merge_sales, open_warehouse
 from smeltery.statements import statement
 from tests import odd_rows
@@ -120,6 +120,25 @@ def test_reports_without_comments_do_not_read_them(spark, small_data):
     assert "review_comment" not in final_plan(queries.kpi_reviews(spark, small_data))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_an_order_with_a_third_of_all_lines_is_split_over_tasks(spark):
+    placed = spark.range(5000).selectExpr(
+        "string(id) AS order_id",
+        "'c' AS customer_id",
+        "'DELIVERED' AS order_status",
+        "timestamp'2024-01-01' AS order_purchase_timestamp",
+    )
+    lines = spark.range(60_000).selectExpr(
+        "string(if(id % 3 = 0, 0, id % 5000)) AS order_id",
+        "md5(string(id)) AS product_id",
+        "'s' AS seller_id",
+        "1D AS price",
+        "1D AS freight_value",
+    )
+    sales = facts.sales(placed, lines, placed.selectExpr("order_id", "1.00 AS payment_value"))
+    assert "skew=true" in final_plan(sales)
+
+
 def test_merging_sales_reaches_the_full_build_and_then_changes_nothing(spark, odd_data, tmp_path):
     orders_then = [
         row for row in odd_rows.RETAIL["orders"] if row[0] != "o6" and "pending" not in row
