@@ -11,8 +11,16 @@ from smeltery.llm.bpe import BytePairCodec
 from smeltery.llm.chunks import tokenizer_file
 from smeltery.llm.columns import constant_table
 from smeltery.llm.exact_dedup import register_copies
+from smeltery.llm.licenses import scan_licenses
+from smeltery.llm.line_dedup import build_line_index, drop_repeated_lines
+from smeltery.llm.main_text import extract_main_text
+from smeltery.llm.minhash import MinHash
+from smeltery.llm.near_dedup import find_near_copies
+from smeltery.llm.neighbours import build_index, search
 from smeltery.llm.packing import Capacity, pack
 from smeltery.llm.pieces import cut_pieces
+from smeltery.llm.subwords import SubwordClassifier
+from smeltery.llm.toxicity import THRESHOLD, is_held_out, toxicity, train_classifier
 from smeltery.llm.url_rules import RULE_SCHEMA, judge_urls
 from smeltery.sources.raw import read_raw
 
@@ -47,6 +55,51 @@ def packing_report(documents: DataFrame, tokenizers: str | None = None) -> DataF
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of each one whose id is divisible by 100."""
+    embeddings = read_raw(spark, folder, "embeddings")
+    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % 100 == 0))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of four words, and whether it stays."""
+    return find_near_copies(read_raw(spark, folder, "documents"), MinHash(shingle_words=4))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return scan_licenses(read_raw(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses to earlier ones, with a digest of what is left."""
+    documents = read_raw(spark, folder, "documents")
+    cleaned = drop_repeated_lines(documents, build_line_index(documents))
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, and whether it was held out of training."""
+    score = toxicity(spark, toxicity_classifier(spark, folder), "text")
+    return (
+        read_raw(spark, folder, "documents")
+        .select("doc_id", is_held_out("doc_id").alias("held_out"), score.alias("score"))
+        .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    )
+
+
+def toxicity_classifier(spark: SparkSession, folder: str) -> SubwordClassifier:
+    """A classifier trained on the folder's labelled documents that are not held out."""
+    labels = read_raw(spark, folder, "labels").where(~is_held_out("doc_id"))
+    return train_classifier(read_raw(spark, folder, "documents"), labels)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page as plain text."""
+    pages = extract_main_text(read_raw(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     codec = BytePairCodec(spark, tokenizer_file(BPE_RANKS, tokenizers))
