@@ -212,7 +212,7 @@ def _compare_in_tiles(members: DataFrame, sets: DataFrame, method: MinHash) -> D
 
 def _spanning_links(tile: pa.Table, method: MinHash) -> Iterator[tuple[int, int]]:
     """Enough links between a tile's two blocks to connect all that its near copies connect."""
-    ids, blocks, labels = (np.array(tile[name]) for name in ("id", "block", "label"))
+    ids, blocks, labels = (tile[name].to_numpy().copy() for name in ("id", "block", "label"))
     signatures = matrix(tile["signature"], method.hashes)
     hashed = tile["shingles"].combine_chunks()
     sizes = hashed.value_lengths().to_numpy().astype(np.int64)
