@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.captures.pages import of_kind
+from smeltery.functions import json
 from smeltery.functions.text import or_filler, trim_white
 from smeltery.operators.reshape import explode_numbered
 
@@ -11,11 +12,10 @@ from smeltery.operators.reshape import explode_numbered
 FAILURE_MARKERS = ("", "N/A", "ERROR", "TIMEOUT_ERROR", "[]")
 
 _SCHOOL_MEMBERS = ("school_name", "degree", "duration", "description", "activities", "grade")
-_LIST_TYPES = {
-    "experience": "array<struct<company_name: string, total_duration: string, positions: "
-    "array<struct<title: string, duration: string, location: string, description: string>>>>",
-    "education": f"array<struct<{', '.join(f'{name}: string' for name in _SCHOOL_MEMBERS)}>>",
-}
+_SCHOOL_SCHEMA = ", ".join(f"{name} string" for name in _SCHOOL_MEMBERS)
+_JOB_SCHEMA = "company_name string, total_duration string, positions string"
+_POSITION_SCHEMA = "title string, duration string, location string, description string"
+_LISTS = ("experience", "education")
 
 # Parts of a text that make a company name, or a location, count as a misplaced duration.
 _COMPANY_IS_DURATION = "(?i)yr|mo|to"
@@ -81,9 +81,9 @@ def unparsable_lists(captures: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("section"),
             F.col(f"profile.{name}").alias("text"),
-            _parsed(name).isNull().alias("unparsable"),
+            _entries(name).isNull().alias("unparsable"),
         )
-        for name in _LIST_TYPES
+        for name in _LISTS
     ]
     return (
         of_kind(captures, "career_record")
@@ -93,11 +93,28 @@ def unparsable_lists(captures: DataFrame) -> DataFrame:
     )
 
 
+def with_python_literals(captures: DataFrame) -> DataFrame:
+    """The captures with lists that were saved as Python prints them made readable as JSON."""
+    profile = F.col("profile")
+    for name in _LISTS:
+        profile = profile.withField(name, json.from_python_literal(F.col(f"profile.{name}")))
+    return captures.withColumn("profile", profile)
+
+
+def _entries(name: str) -> Column:
+    return json.list_entries(trim_white(f"profile.{name}"))
+
+
 def _parsed(name: str) -> Column:
-    text = trim_white(f"profile.{name}")
-    # Spark would also take a lone object for a list, and ignore whatever follows one.
-    is_list = text.startswith("[") & text.endswith("]")
-    return F.from_json(F.when(is_list, text), _LIST_TYPES[name], {"allowSingleQuotes": "true"})
+    """A list read entry by entry, so that a stray one keeps its place and costs no other."""
+    if name == "education":
+        return json.records(_entries(name), _SCHOOL_SCHEMA)
+
+    def with_positions(job: Column) -> Column:
+        entries = F.from_json(job.positions, "array<string>")
+        return job.withField("positions", json.records(entries, _POSITION_SCHEMA))
+
+    return F.transform(json.records(_entries(name), _JOB_SCHEMA), with_positions)
 
 
 def _records(captures: DataFrame) -> DataFrame:
@@ -108,7 +125,7 @@ def _records(captures: DataFrame) -> DataFrame:
         "about": "profile.about",
     }
     return of_kind(captures, "career_record").select(
-        "capture_id", *_filled(texts), *(_parsed(name).alias(name) for name in _LIST_TYPES)
+        "capture_id", *_filled(texts), *(_parsed(name).alias(name) for name in _LISTS)
     )
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.captures.pages import HTTP_OK, fetched, first_sightings, of_kind
-from smeltery.functions import html
+from smeltery.functions import html, json
 from smeltery.functions.labels import first_match
 from smeltery.functions.text import NOT_AVAILABLE, abbreviate_count, or_filler, trim_white
 from smeltery.operators.ranking import first_rows
 from smeltery.operators.reshape import numbered_cells
+from smeltery.session import prepare_session
 from smeltery.sources.raw import require_columns
 from smeltery.sources.tables import Table
 
@@ -56,11 +57,10 @@ def handle_ranking(captures: DataFrame, size: int = RANKED_HANDLES) -> DataFrame
 def api_profiles(captures: DataFrame, name_column: str = "target") -> DataFrame:
     """One row of text per API response, with a status; no response, however broken, raises."""
     require_columns(captures, name_column)
-    # Spark's parser would ignore whatever follows the object.
-    answered = (F.col("http_status") == HTTP_OK) & trim_white("body").endswith("}")
-    body = F.when(answered, F.col("body"))
+    prepare_session(captures.sparkSession)
+    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
     responses = of_kind(captures, "social_api").select(
-        "capture_id", trim_white(name_column).alias("asked"), F.try_parse_json(body).alias("json")
+        "capture_id", trim_white(name_column).alias("asked"), json.variant(body).alias("json")
     )
     status, asked = F.col("status"), F.col("asked")
 

@@ -10,18 +10,26 @@ end in that.
 
 import re
 from collections.abc import Mapping
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _REST_OF_TAG = r'(?:[^>"]++|"[^"]*+")*+>'
 _TAG = rf"<[/!a-zA-Z]{_REST_OF_TAG}"
-_NOT_CONTENT = r"(?is)<!--.*?-->|<(script|style)[\s>].*?</\1\s*>"
+# Group 2 is a tag with a bracket in one of its values, which is stepped over and kept.
+_NOT_CONTENT = (
+    r"(?is)<!--.*?-->|<(script|style)[\s>].*?</\1\s*>"
+    rf'|(<[a-z](?:[^>"]++|"[^"<]*+")*+(?="){_REST_OF_TAG})'
+)
 # The names of the elements that have neither content nor a closing tag.
 _VOID = r"(?i:area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr)[\s/>]"
 
 _PATTERN_DEPTH = 8
 
+# Every named entity as "&name;characters" between spaces, short and so frequent names first.
+_NAMED_ENTITIES = " ".join(f"&{n}{html5[n]}" for n in sorted(html5, key=len) if n.endswith(";"))
+
 # Cuts a match of ``_element_pattern`` down to the element's content.
 _CONTENT_OF_MATCH = f"""
     found -> if(
@@ -44,7 +52,7 @@ _CONTENT_OF_MATCH = f"""
 
 def content(page: Column | str) -> Column:
     """A page without comments, scripts and styles, whose text would pass for markup."""
-    return F.regexp_replace(page, _NOT_CONTENT, "")
+    return F.regexp_replace(page, _NOT_CONTENT, "$2")
 
 
 def elements(html: Column | str, selector: str) -> Column:
@@ -99,13 +107,24 @@ def _clean(fragments: Column) -> Column:
 
 
 def _decode_entities(raw: Column) -> Column:
-    # The decoder ships with Spark. It knows numeric entities and all named ones of HTML 4.
-    decoded = F.try_reflect(
-        F.lit("org.apache.commons.text.StringEscapeUtils"),
-        F.lit("unescapeHtml4"),
-        F.replace(raw, F.lit("&apos;"), F.lit("'")),
-    )
-    return F.coalesce(F.when(raw.contains("&"), decoded), raw)
+    decoded = F.array_join(F.transform(F.split(raw, "(?=&)"), _decode_leading_entity), "")
+    return F.when(raw.contains("&"), decoded).otherwise(raw)
+
+
+def _decode_leading_entity(piece: Column) -> Column:
+    """An unknown name stays as it is, and a number that is no character becomes U+FFFD."""
+    entity = F.left(piece, F.instr(piece, ";"))
+    rest = F.substr(piece, F.length(entity) + 1)
+    # The decoder ships with Spark, but knows only the names of HTML 4.
+    decoder = (F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"))
+    numbered = F.coalesce(F.try_reflect(*decoder, entity), F.lit("\ufffd"))
+    # A name stands for one or two characters.
+    table = F.lit(_NAMED_ENTITIES)
+    place = F.instr(table, entity)
+    named = F.substring_index(F.substr(table, place + F.length(entity), F.lit(2)), " ", 1)
+    is_named = entity.startswith("&") & (place > 0)
+    meaning = F.when(entity.startswith("&#"), numbered).when(is_named, named)
+    return F.concat(F.coalesce(meaning, entity), rest)
 
 
 def _up_to_attribute(name: str) -> str:

@@ -51,12 +51,14 @@ def local_session(
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Apply the two run-time settings that jobs need, also to a session built elsewhere.
+    """Apply the run-time settings that jobs need, also to a session built elsewhere.
 
-    Days are counted in UTC. And unless that is configured, a table's partitions are listed by
-    about one task per core, where Spark would start a task for each partition.
+    Days are counted in UTC, and of a key that a JSON object repeats the last value counts. Unless
+    that is configured, a table's partitions are listed by about one task per core, where Spark
+    would start a task for each partition.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get(_LISTING_TASKS, None) is None:
         cores = spark.sparkContext.defaultParallelism
         spark.conf.set(_LISTING_TASKS, max(cores, _LEAST_LISTING_TASKS))

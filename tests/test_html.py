@@ -4,7 +4,7 @@ import random
 
 from smeltery.functions import html
 from tests import page_tree
-from tests.support import frame, records
+from tests.support import frame, records, tuples
 
 # Pieces of markup made up for the test, each of which could mislead a pattern.
 TAGS = ["div", "div", "span", "p", "pre", "a", "DIV"]
@@ -80,3 +80,14 @@ def test_elements_without_content_or_without_an_end(spark):
     assert_agrees_with_parser(
         spark, ['<img class="card" alt=""><p>after</p>', '<div class="card"><p>cut off here']
     )
+
+
+def test_comment_signs_in_values_and_odd_entities(spark):
+    headings = {
+        '<p title="<!--">q</p><h1>Real</h1><p title="-->">z</p>': "Real",
+        '<p lang="en" title="<script>">q</p><h1>Real</h1><script>z</script>': "Real",
+        "<h1>a &#1114112; &amp; b</h1>": "a \ufffd & b",
+        "<h1>&check; &NotEqualTilde; &Tab;&amp;amp; R&D; &; & x;y</h1>": "✓ ≂̸ &amp; R&D; &; & x;y",
+    }
+    pages = frame(spark, "body string", [(body,) for body in headings])
+    assert dict(tuples(pages.select("body", html.text(html.content("body"), "h1")))) == headings
