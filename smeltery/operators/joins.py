@@ -10,9 +10,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     Spark broadcasts the table if it measures it small enough. Otherwise adaptive execution splits
     the hot partition, but only if both sides come straight out of a shuffle, and a table that was
     just grouped by the key needs none. Joining on a hash of the key as well rules that shortcut
-    out, at the price of one more shuffle of the smaller side.
+    out, at the price of one more shuffle of the smaller side. Keys of different types are hashed
+    in the type that holds both.
     """
-    route = F.hash(key)
+    value = F.col(key)
+    if rows.schema[key].dataType != table.schema[key].dataType:
+        value = value.cast(rows.select(key).union(table.select(key)).schema[0].dataType)
+    route = F.hash(value)
     return (
         rows.withColumn("_route", route)
         .join(table.withColumn("_route", route), [key, "_route"], how)

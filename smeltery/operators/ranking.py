@@ -8,24 +8,15 @@ from pyspark.sql import functions as F
 from smeltery.operators.joins import lookup
 from smeltery.sources.scratch import materialize
 
-ONE_TASK_ROWS = 100_000
 
-
-def with_row_numbers(
-    rows: DataFrame, orders: Mapping[str, Sequence[Column]], one_task_rows: int = ONE_TASK_ROWS
-) -> DataFrame:
+def with_row_numbers(rows: DataFrame, orders: Mapping[str, Sequence[Column]]) -> DataFrame:
     """Add a bigint column per named order that numbers the rows from 1; orders must have no ties.
 
-    The rows are stored and counted first. Up to ``one_task_rows`` of them go through a plain
-    window; more are sorted by range and numbered in parallel.
+    The rows are sorted by range and every range is numbered by its own task.
     """
     rows = materialize(rows)
-    small = rows.count() <= one_task_rows
     for name, order in orders.items():
-        if small:
-            rows = rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-        else:
-            rows = _number_in_parallel(rows, name, order)
+        rows = _number_in_parallel(rows, name, order)
     return rows
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.operators.ranking import ONE_TASK_ROWS, with_row_numbers
+from smeltery.operators.ranking import with_row_numbers
 
 BUFFER_FRAMES, LEAST_VOTES = 10, 5
 FRAMES_PER_BLOCK = 10_000
@@ -11,9 +11,7 @@ FRAMES_PER_BLOCK = 10_000
 FRAME_ORDER = ("frame_no", "image_id")
 
 
-def smooth(
-    frames: DataFrame, block_frames: int = FRAMES_PER_BLOCK, one_task_rows: int = ONE_TASK_ROWS
-) -> DataFrame:
+def smooth(frames: DataFrame, block_frames: int = FRAMES_PER_BLOCK) -> DataFrame:
     """Add ``smoothed_label`` and ``smoothed_confidence`` to frames with a raw label and confidence.
 
     A session may be very long, so the frames are cut into blocks of equal length instead. The last
@@ -33,7 +31,7 @@ def smooth(
     buffer = F.col("buffer")
     voters = F.when(F.array_size(buffer) >= LEAST_VOTES, buffer).otherwise(F.slice(buffer, -1, 1))
     return (
-        with_row_numbers(frames, order, one_task_rows)
+        with_row_numbers(frames, order)
         .withColumn("block", F.explode(F.sequence(own_block, last_reader)))
         .withColumn("buffer", F.collect_list(F.struct("raw_label", "confidence")).over(recent))
         .where(F.col("block") == own_block)

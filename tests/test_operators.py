@@ -78,15 +78,19 @@ def test_outlier_fences(spark, few_values):
     assert tuples(outlier_fences(spark.range(0), F.col("id"), few_values)) == [(None, None)]
 
 
-@pytest.mark.parametrize("one_task_rows", [0, 10_000], ids=["in parallel", "in one task"])
-def test_row_numbers_follow_each_order(spark, configure, one_task_rows):
+@pytest.mark.parametrize(("left", "right"), [("int", "bigint"), ("double", "int")])
+def test_lookup_equals_a_plain_join_on_keys_of_different_types(spark, left, right):
+    rows = spark.range(5).selectExpr(f"{left}(id) AS key")
+    table = spark.range(1, 9).selectExpr(f"{right}(id) AS key", "id * 10 AS value")
+    assert tuples(lookup(rows, table, "key")) == tuples(rows.join(table, "key", "left"))
+
+
+def test_row_numbers_follow_each_order(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(2)
     scores = {f"n{i}": draw.choice([1, 1, 1, None, draw.randrange(50)]) for i in range(3000)}
     orders = {"by_score": [F.desc("score"), F.asc("name")], "by_name": [F.asc("name")]}
-    numbered = with_row_numbers(
-        frame(spark, "name string, score int", scores.items()), orders, one_task_rows
-    )
+    numbered = with_row_numbers(frame(spark, "name string, score int", scores.items()), orders)
     by_score = sorted(scores, key=lambda n: (scores[n] is None, -(scores[n] or 0), n))
     assert tuples(numbered, "by_score", "name") == list(enumerate(by_score, start=1))
     assert tuples(numbered, "by_name", "name") == list(enumerate(sorted(scores), start=1))

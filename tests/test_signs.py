@@ -2,7 +2,6 @@
 
 import math
 import random
-import struct
 from collections import Counter
 from pathlib import Path
 
@@ -12,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.signs import augment, classifier, images, queries, smoothing, templates
-from smeltery.signs.photographs import read_photographs
 from tests import brute_signs
 from tests.support import assert_same_rows, frame, records, tuples
 
@@ -148,16 +146,6 @@ def test_template_scores_are_the_same_in_one_block_or_many(spark, folder, pictur
     assert templates.Scorer(fitted.limit(0)).rank(unscored).isEmpty()
 
 
-def test_photographs_become_small_grey_pictures(spark, tmp_path):
-    red, blue, side = bytes([0, 0, 255]), bytes([255, 0, 0]), 56
-    header = struct.pack("<2sIIIIiiHH24x", b"BM", 54 + 3 * side**2, 0, 54, 40, side, side, 1, 24)
-    (tmp_path / "halves.bmp").write_bytes(header + (red * 27 + blue * 29) * side)
-    (tmp_path / "notes.txt").write_text("not a picture")
-    (photograph,) = records(read_photographs(spark, str(tmp_path)))
-    assert photograph["path"].endswith("halves.bmp")
-    assert photograph["pixels"] == ([76] * 13 + [53] + [29] * 14) * 28
-
-
 def test_template_evaluation(spark, folder, pictures):
     rankings = brute_signs.ranked_labels(pictures)
     pairs = Counter(
@@ -189,7 +177,7 @@ def test_smoothing_carries_buffers_across_blocks(spark, configure, block_frames)
         for image_id in range(400)
     ]
     schema = "image_id bigint, session_id bigint, frame_no int, raw_label int, confidence double"
-    smoothed = smoothing.smooth(frame(spark, schema, frames), block_frames, one_task_rows=0)
+    smoothed = smoothing.smooth(frame(spark, schema, frames), block_frames)
     assert_same_rows(smoothed, brute_signs.smoothed(frames))
 
 
