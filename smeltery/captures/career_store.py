@@ -2,7 +2,8 @@
 
 Each field keeps its earliest usable value, or else that of the latest attempt. The saved row also
 holds the rank by which each value won, so merging is a plain minimum: runs may come in any order,
-overlap or be repeated. Attempts are counted from a ledger that lists each capture once.
+overlap or be repeated. Attempts are counted from a ledger of captures. A run only appends its own
+rows to both, and they are merged on read.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,21 +12,25 @@ from pyspark.sql import functions as F
 from smeltery.captures.career_pages import LONGEST_CAPTION
 from smeltery.captures.career_records import FAILURE_MARKERS
 from smeltery.captures.pages import of_kind
-from smeltery.sources.scratch import materialize
-from smeltery.sources.tables import Layout, output_table
+from smeltery.sources.deltas import DeltaLog
+from smeltery.sources.files import child
 
 FIELDS = ("name", "headline", "about", "experience", "education")
 
-# Profiles are spread over this many folders by their URL; a run rewrites those that it touches.
-_BUCKETS = 16
+_RANKED = "struct<failed: boolean, time: bigint, capture: bigint, value: string>"
+_PROFILE_SCHEMA = ", ".join(["profile_url string", *(f"{name} {_RANKED}" for name in FIELDS)])
+_LEDGER_SCHEMA = "profile_url string, capture_id bigint"
 
 
 class ProfileStore:
-    """The saved profiles and their ledger of attempts, as two tables inside a folder."""
+    """The saved profiles and their ledger of attempts, as two logs inside a folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._profiles = output_table(spark, folder, "career_profiles", Layout("bucket"))
-        self._ledger = output_table(spark, folder, "career_attempts")
+        profiles, ledger = child(folder, "career_profiles"), child(folder, "career_attempts")
+        self._profiles = DeltaLog(spark, profiles, _PROFILE_SCHEMA, _best_values, ("profile_url",))
+        self._ledger = DeltaLog(
+            spark, ledger, _LEDGER_SCHEMA, DataFrame.distinct, ("profile_url", "capture_id")
+        )
 
     def upsert(self, run: DataFrame) -> None:
         """Merge the career records among a run's captures; after a stop, merge the run again."""
@@ -34,42 +39,31 @@ class ProfileStore:
             .where(F.isnotnull("target"))
             .withColumnRenamed("target", "profile_url")
         )
-        self._record(attempts.select("capture_id", "profile_url"))
-        counts = self._ledger.read().groupBy("profile_url").agg(F.count("*").alias("attempts"))
-        incoming = materialize(
-            attempts.groupBy("profile_url")
-            .agg(*(F.min(_ranked(name)).alias(name) for name in FIELDS))
-            .join(counts, "profile_url")
-            .withColumn("bucket", F.pmod(F.hash("profile_url"), _BUCKETS))
-        )
-        self._profiles.prepare_update(incoming)
-        buckets = self._profiles.partitions_of(incoming)
-        merged = (
-            self._profiles.read_partitions(buckets)
-            .unionByName(incoming)
-            .groupBy("profile_url", "bucket")
-            .agg(*(F.min(name).alias(name) for name in FIELDS), F.max("attempts").alias("attempts"))
-        )
-        self._profiles.replace_partitions(merged, buckets)
+        ranked = attempts.withColumns({name: _ranked(name) for name in FIELDS})
+        self._ledger.append(attempts)
+        self._profiles.append(_best_values(ranked))
 
     def profiles(self) -> DataFrame:
         """The saved value of each field and the number of attempts, per URL."""
         values = (F.col(f"{name}.value").alias(name) for name in FIELDS)
-        return self._profiles.read().select("profile_url", *values, "attempts")
+        return self._saved().select("profile_url", *values, "attempts")
 
     def fields_to_retry(self) -> DataFrame:
         """The profiles that still lack a usable value, with the fields for the next run to try."""
         failed = F.array_compact(F.array(*(F.when(F.col(f"{n}.failed"), n) for n in FIELDS)))
         return (
-            self._profiles.read()
+            self._saved()
             .select("profile_url", failed.alias("fields"), "attempts")
             .where(F.array_size("fields") > 0)
         )
 
-    def _record(self, attempts: DataFrame) -> None:
-        if self._ledger.exists():
-            attempts = attempts.join(self._ledger.read(), "capture_id", "anti")
-        self._ledger.append(attempts)
+    def _saved(self) -> DataFrame:
+        counts = self._ledger.read().groupBy("profile_url").agg(F.count("*").alias("attempts"))
+        return self._profiles.read().join(counts, "profile_url")
+
+
+def _best_values(ranked: DataFrame) -> DataFrame:
+    return ranked.groupBy("profile_url").agg(*(F.min(name).alias(name) for name in FIELDS))
 
 
 def _ranked(name: str) -> Column:

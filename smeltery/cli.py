@@ -8,7 +8,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.captures import queries as capture_queries
 from smeltery.captures.career_store import ProfileStore
 from smeltery.captures.pages import read_captures
 from smeltery.functions.dates import today
@@ -16,22 +15,22 @@ from smeltery.operators.quality import check_expectations, run_checks
 from smeltery.plans.outcomes import FAILED, Outcome
 from smeltery.plans.warehouse import Warehouse
 from smeltery.ratings import bronze as ratings_bronze
-from smeltery.ratings import queries as rating_queries
 from smeltery.ratings import warehouse as ratings_warehouse
-from smeltery.ratings.refresh import apply_delivery
+from smeltery.ratings.refresh import apply_delivery, refresh_reports
+from smeltery.reports import FORMATS, REPORTS, run_report, save_report
 from smeltery.retail import bronze as retail_bronze
 from smeltery.retail import expectations
-from smeltery.retail import queries as retail_queries
 from smeltery.retail import warehouse as retail_warehouse
 from smeltery.session import build_session
-from smeltery.signs import convnet, images
-from smeltery.signs import queries as sign_queries
-from smeltery.signs.photographs import read_photographs
+from smeltery.signs import images
+from smeltery.signs.hands import find_hands
+from smeltery.signs.models import load_model
+from smeltery.signs.photographs import decode_files, score_photographs
 from smeltery.sources import catalog, files
 from smeltery.sources.csv import read_csv
-from smeltery.sources.footers import compare_schemas
+from smeltery.sources.footers import write_definitions
 from smeltery.sources.scratch import short_lived
-from smeltery.sources.tables import Table
+from smeltery.sources.tables import stored
 from smeltery.streaming.arrivals import ArrivalCleaner, watch_ratings
 from smeltery.streaming.frames import FrameSmoother, watch_frames
 from smeltery.streaming.ratings import DailyActivity, RatingUpserter
@@ -43,17 +42,11 @@ _SUBJECTS = {
     "ratings": (ratings_bronze, ratings_warehouse),
 }
 _RATING_STREAMS = {"clean": ArrivalCleaner, "upsert": RatingUpserter, "daily": DailyActivity}
-_QUERIES = {
-    f"{module.__package__.rpartition('.')[2]}.{name}": function
-    for module in (retail_queries, rating_queries, capture_queries, sign_queries)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
 
 # Every option once; a command's function names those that it takes as its parameters.
 _OPTIONS = {
     "subject": {"choices": _SUBJECTS},
-    "query": {"choices": _QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "query": {"choices": REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"},
     "job": {"choices": _RATING_STREAMS},
     "source": {"help": "input folder"},
     "from_database": {"action": "store_true", "help": "the source is a bronze database"},
@@ -66,21 +59,49 @@ _OPTIONS = {
     "statement": {"help": "Spark SQL over names such as retail_kpi_sales"},
     "audit": {"action": "store_true", "help": "run every declared test, not only the gate"},
     "delivery": {"help": "CSV file or folder of newly delivered ratings"},
-    "single_file_rows": {"type": int, "help": "merge tables of up to this many rows into one file"},
+    "single_file": {"nargs": "+", "metavar": "TABLE", "help": "tables to merge into one file each"},
+    "stems": {"nargs": "+", "metavar": "SOURCE=STEM", "help": "the file that feeds each source"},
+    "single_line": {"nargs": "+", "metavar": "SOURCE", "help": "sources with one line per row"},
+    "file_format": {"choices": FORMATS},
+    "fact_only": {"action": "store_true", "help": "leave totals and KPIs to a later refresh"},
     "every": {"help": "keep watching at this interval, such as '1 minute'"},
-    "model": {"help": "folder of a saved convolutional network"},
-    "photographs": {"action": "store_true", "help": "the source is a folder of image files"},
+    "model": {"help": "folder of a saved classifier or table of templates"},
 }
 
 
-def load_retail(spark: SparkSession, source: str, database: str) -> bool:
+def load_retail(
+    spark: SparkSession,
+    source: str,
+    database: str,
+    stems: Sequence[str] = (),
+    single_line: Sequence[str] = (),
+) -> bool:
     """Append a folder of marketplace CSV sources to bronze tables."""
-    return _report(retail_bronze.load_csv_folder(spark, source, database))
+    outcomes = retail_bronze.load_csv_folder(spark, source, database, _pairs(stems), single_line)
+    return _report(outcomes)
 
 
-def ingest_ratings(spark: SparkSession, source: str, database: str) -> bool:
+def ingest_ratings(
+    spark: SparkSession, source: str, database: str, single_line: Sequence[str] = ()
+) -> bool:
     """Replace bronze tables with the rating CSV sources found under a prefix."""
-    return _report(ratings_bronze.ingest(spark, source, database))
+    return _report(ratings_bronze.ingest(spark, source, database, single_line))
+
+
+def publish_retail(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    as_of: date,
+    catalog_prefix: str,
+    stems: Sequence[str] = (),
+    single_line: Sequence[str] = (),
+) -> bool:
+    """Load a folder of marketplace CSV sources, build the warehouse and publish its views."""
+    outcomes = retail_warehouse.publish_folder(
+        spark, source, _pairs(stems), target, as_of, catalog_prefix, single_line
+    )
+    return _report(outcomes)
 
 
 def build(
@@ -92,9 +113,10 @@ def build(
     from_database: bool = False,
     only: list[str] | None = None,
     catalog_prefix: str | None = None,
+    stems: Sequence[str] = (),
 ) -> bool:
     """Build a warehouse from raw Parquet tables or a bronze database."""
-    warehouse = _open(spark, subject, source, from_database, target, as_of)
+    warehouse = _open(spark, subject, source, from_database, target, as_of, stems)
     outcomes = warehouse.build(only)
     if catalog_prefix:
         warehouse.register(catalog_prefix)
@@ -124,10 +146,15 @@ def check_retail(spark: SparkSession, source: str, as_of: date, audit: bool = Fa
 
 
 def merge_sales(
-    spark: SparkSession, source: str, target: str, as_of: date, from_database: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    as_of: date,
+    from_database: bool = False,
+    stems: Sequence[str] = (),
 ) -> bool:
     """Bring the sales fact of a built marketplace warehouse up to date."""
-    warehouse = _open(spark, "retail", source, from_database, target, as_of)
+    warehouse = _open(spark, "retail", source, from_database, target, as_of, stems)
     return _show(retail_warehouse.merge_sales(warehouse).groupBy("action").count())
 
 
@@ -138,23 +165,28 @@ def refresh_ratings(
     target: str,
     as_of: date,
     from_database: bool = False,
+    fact_only: bool = False,
 ) -> bool:
-    """Apply one delivery to the rating fact of a built warehouse."""
+    """Apply one delivery to the rating fact of a built warehouse, and to the reports on it."""
     schema = ratings_bronze.SOURCES["ratings"].schema
     delivered = read_csv(spark, [delivery], schema, ratings_bronze.HEADER_ALIASES)
     warehouse = _open(spark, "ratings", source, from_database, target, as_of)
-    return _show(apply_delivery(warehouse, delivered).orderBy("rating_month"))
+    _show(apply_delivery(warehouse, delivered).orderBy("rating_month"))
+    return fact_only or _report(refresh_reports(warehouse))
 
 
-def export(spark: SparkSession, database: str, target: str, single_file_rows: int = 0) -> bool:
+def export(
+    spark: SparkSession, database: str, target: str, single_file: Sequence[str] = ()
+) -> bool:
     """Write each table of a database to its own Parquet folder."""
-    return _report(catalog.export_layer(spark, database, target, single_file_rows))
+    return _report(catalog.export_layer(spark, database, target, single_file))
 
 
-def check_export(spark: SparkSession, source: str) -> bool:
-    """List the columns on which the files of an exported table disagree."""
-    conflicts = compare_schemas(spark, _sub_folders(spark, source)).where("NOT is_consistent")
-    return _show(conflicts) and conflicts.isEmpty()
+def check_export(spark: SparkSession, source: str, target: str) -> bool:
+    """Write table definitions for exported folders; list bad files and columns of several types."""
+    report = write_definitions(spark, source, target)
+    faults = (report.columns.where("NOT is_consistent"), report.unreadable)
+    return all(map(_show, faults)) and all(rows.isEmpty() for rows in faults)
 
 
 def publish(spark: SparkSession, source: str, external_database: str, database: str) -> bool:
@@ -183,24 +215,30 @@ def upsert_profiles(spark: SparkSession, source: str, target: str) -> bool:
     return True
 
 
-def score_signs(
-    spark: SparkSession, source: str, model: str, target: str, photographs: bool = False
-) -> bool:
-    """Write the five likeliest signs of every test picture and camera frame, or photograph."""
-    if photographs:
-        pictures = read_photographs(spark, source)
-    else:
-        pictures = images.usable(images.read_images(spark, source), "test", "camera")
-    scores = convnet.Model.load(Table(spark, model)).rank(pictures)
-    Table(spark, files.child(target, "sign_scores")).replace(scores)
+def score_signs(spark: SparkSession, source: str, model: str, target: str) -> bool:
+    """Write the five likeliest signs of every test picture and camera frame."""
+    pictures = images.usable(images.read_images(spark, source), "test", "camera")
+    stored(load_model(spark, model).rank(pictures), target, "sign_scores")
     return True
 
 
+def score_photos(spark: SparkSession, source: str, model: str, target: str) -> bool:
+    """Write the likeliest sign of every photograph in a folder, and list the unreadable files."""
+    scores = score_photographs(spark, source, load_model(spark, model))
+    return _show(stored(scores, target, "photo_scores").where("pixels IS NULL")[["path", "status"]])
+
+
+def cut_hands(spark: SparkSession, source: str, target: str) -> bool:
+    """Write the box and picture of the hand in every colour frame of a folder."""
+    hands = stored(find_hands(decode_files(spark, source)), target, "hands")
+    return _show(hands.groupBy("hand_found").count())
+
+
 def stream_frames(
     spark: SparkSession, source: str, model: str, target: str, every: str | None = None
 ) -> bool:
     """Score and smooth the camera frames that have landed since the last run."""
-    smoother = FrameSmoother(spark, target, convnet.Model.load(Table(spark, model)))
+    smoother = FrameSmoother(spark, target, load_model(spark, model))
     smoother.start(watch_frames(spark, source), every).awaitTermination()
     return True
 
@@ -211,19 +249,20 @@ def run(
     source: str,
     target: str | None = None,
     as_of: date | None = None,
+    file_format: str = "parquet",
 ) -> bool:
-    """Run one query on a folder of raw tables and show its first rows."""
-    given = {name: value for name, value in {"target": target, "as_of": as_of}.items() if value}
-    unknown = given.keys() - inspect.signature(_QUERIES[query]).parameters.keys()
-    if unknown:
-        raise ValueError(f"{query} takes no {' or '.join(sorted(unknown))}")
-    result = _QUERIES[query](spark, source, **given)
-    return all(map(_show, result.values() if isinstance(result, dict) else [result]))
+    """Run one report on a folder of raw tables; save it whole, or else show its first rows."""
+    if not target:
+        return all(map(_show, run_report(spark, query, source, as_of=as_of).values()))
+    for saved in save_report(spark, query, source, file_format, target, as_of):
+        print(f"saved {saved.rows.count()} rows to {saved.path}")
+    return True
 
 
 _COMMANDS = (
     load_retail,
     ingest_ratings,
+    publish_retail,
     build,
     sql,
     check_retail,
@@ -235,6 +274,8 @@ _COMMANDS = (
     stream_ratings,
     upsert_profiles,
     score_signs,
+    score_photos,
+    cut_hands,
     stream_frames,
     run,
 )
@@ -269,13 +310,26 @@ def _dashed(name: str) -> str:
 
 
 def _open(
-    spark: SparkSession, subject: str, source: str, from_database: bool, target: str, as_of: date
+    spark: SparkSession,
+    subject: str,
+    source: str,
+    from_database: bool,
+    target: str,
+    as_of: date,
+    stems: Sequence[str] = (),
 ) -> Warehouse:
     bronze, warehouse = _SUBJECTS[subject]
-    sources = bronze.from_database(spark, source) if from_database else source
+    if stems and not (from_database and bronze is retail_bronze):
+        raise ValueError("stems apply only to a bronze database of the marketplace")
+    mapping = {"stems": _pairs(stems)} if stems else {}
+    sources = bronze.from_database(spark, source, **mapping) if from_database else source
     return warehouse.open_warehouse(spark, sources, as_of, target)
 
 
+def _pairs(assignments: Sequence[str]) -> dict[str, str]:
+    return {name: value for name, _, value in (text.partition("=") for text in assignments)}
+
+
 def _sub_folders(spark: SparkSession, folder: str) -> dict[str, str]:
     return {entry.name: entry.path for entry in files.list_folder(spark, folder) if entry.is_folder}
 

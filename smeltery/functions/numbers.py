@@ -41,19 +41,16 @@ def growth(current: Column, earlier: Column, decimals: int) -> Column:
     return percentage(current - earlier, earlier, decimals)
 
 
-def rounded_mean(values: Column | str, decimals: int) -> Column:
-    """Aggregate: the exactly rounded mean of whole numbers."""
-    return rounded_ratio(F.sum(values), F.count(values), decimals)
-
-
 def two_place_mean(amounts: Column | str) -> Column:
     """Aggregate: the mean of decimals with two places, exactly rounded to two places."""
     return rounded_ratio(cents(F.sum(amounts)), F.count(amounts) * 100, 2)
 
 
-def unrounded_mean(amounts: Column | str) -> Column:
-    """Aggregate: the mean of decimals as a double; ``avg`` would keep only six places."""
-    return F.try_divide(F.sum(amounts).cast("double"), F.count(amounts))
+def mean_of_shares(shares: str, decimals: int) -> Column:
+    """Aggregate: the exact mean of doubles from 0 to 1, each as it prints, rounded half up."""
+    scale, count = 10**decimals, F.count(shares)
+    half_units = F.floor(F.sum(F.col(shares).cast("decimal(20,19)")) * (2 * scale))
+    return F.floor(F.try_divide(half_units.cast("bigint") + count, 2 * count)) / scale
 
 
 def capped(value: Column, full_at: float) -> Column:

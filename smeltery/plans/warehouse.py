@@ -5,12 +5,14 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
-from functools import reduce
+from functools import cache, reduce
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.plans.outcomes import Outcome, raise_on_failure, run_steps
+from smeltery.plans.views import SqlView
 from smeltery.session import prepare_session
 from smeltery.sources import catalog
 from smeltery.sources.files import child
@@ -28,26 +30,32 @@ STAGING = "staging"
 # Computed on read: a view gets a name in the session, a step only feeds other models.
 VIEW, STEP = "view", "step"
 
+# The audit column that a model takes over, row by row, from the load time of its first input.
+SOURCE_LOADED_AT = "source_loaded_at"
+
 
 @dataclass(frozen=True)
 class Run:
     """What all tables of one build have in common."""
 
     as_of: date
+    started_at: datetime
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
-    started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
     def stamp(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
         """Add audit columns, chosen by name."""
+        traced = SOURCE_LOADED_AT in rows.columns
         values = {
             "run_id": self.run_id,
             "loaded_at": self.started_at,
+            SOURCE_LOADED_AT: F.col(SOURCE_LOADED_AT) if traced else self.started_at,
             "created_at": self.started_at,
             "effective_date": self.started_at,
             "expiration_date": datetime(9999, 12, 31, tzinfo=UTC),
             "is_current": True,
         }
-        return rows.withColumns({name: F.lit(values[name]) for name in columns})
+        stamps = (F.lit(values[name]).alias(name) for name in columns)
+        return rows.select(*rows.drop(SOURCE_LOADED_AT).columns, *stamps)
 
 
 @dataclass(frozen=True)
@@ -86,13 +94,14 @@ class Warehouse:
         sources: Reader,
         as_of: date,
         target: str | None = None,
+        run_time: datetime | None = None,
     ):
         prepare_session(spark)
         self.spark = spark
         self.subject = subject
         self.models = {model.name: model for model in models}
         self.sources = sources
-        self.run = Run(as_of)
+        self.run = Run(as_of, run_time or datetime.now(UTC))
         self.target = target or new_folder(spark, subject)
 
     def full_name(self, name: str) -> str:
@@ -110,17 +119,39 @@ class Warehouse:
 
         Every model reads the stored tables below it. One that fails stops just its dependants.
         """
-        built: dict[str, DataFrame] = {}
+        return self.rebuild(self._needs(only or self.models))
+
+    def rebuild(self, names: Iterable[str]) -> list[Outcome]:
+        """Build just the named models, in dependency order, on the tables as they are stored."""
+        wanted = set(names)
+
+        @cache
+        def rows_of(name: str) -> DataFrame:
+            model = self.models[name]
+            return self.read(name) if model.is_stored else self._evaluate(model, rows_of)
 
         def step(name: str) -> None:
             model = self.models[name]
-            rows = self._evaluate(model, built.__getitem__)
-            built[name] = self.store(name, rows) if model.is_stored else rows
             if model.layer == VIEW:
-                rows.createOrReplaceTempView(self.full_name(name))
+                rows_of(name).createOrReplaceTempView(self.full_name(name))
+            elif model.is_stored:
+                traced = model.inputs[:1] if SOURCE_LOADED_AT in model.stamps else []
+                rows = self._evaluate(
+                    model, lambda other: self._traced(other) if other in traced else rows_of(other)
+                )
+                self.table(name).replace(self.stamped(name, rows))
+
+        needs = {name: sorted(wanted & self._needs([name]).keys() - {name}) for name in wanted}
+        return run_steps(self.spark, [name for name in self.models if name in wanted], step, needs)
 
-        needs = self._needs(only or self.models)
-        return run_steps(self.spark, [name for name in self.models if name in needs], step, needs)
+    def built_from(self, name: str) -> list[str]:
+        """The tables in storage that derive from a model, directly or not."""
+        return [
+            other
+            for other, model in self.models.items()
+            if other != name and name in self._needs([other])
+            if model.is_stored and self.table(other).exists()
+        ]
 
     def read(self, name: str) -> DataFrame:
         """A table of the built warehouse without its audit columns, or a view over its tables."""
@@ -131,15 +162,18 @@ class Warehouse:
 
     def compute(self, name: str) -> DataFrame:
         """A model's rows straight from the raw sources, without storing any table."""
-        needs, reads = self._needs([name]), Counter()
-        for reader, inputs in needs.items():
-            reads.update(inputs * (2 if self.models[reader].rereads else 1))
+        needs, reads, kept = self._needs([name]), Counter([name]), set()
+        for reader in reversed([*TopologicalSorter(needs).static_order()]):
+            model = self.models[reader]
+            if model.costly and reads[reader] > 1:
+                kept.add(reader)
+            runs = 1 if reader in kept else reads[reader]
+            reads.update(needs[reader] * runs * (2 if model.rereads else 1))
         computed: dict[str, DataFrame] = {}
 
         def step(wanted: str) -> None:
-            model = self.models[wanted]
-            rows = self._evaluate(model, computed.__getitem__)
-            computed[wanted] = materialize(rows) if model.costly and reads[wanted] > 1 else rows
+            rows = self._evaluate(self.models[wanted], computed.__getitem__)
+            computed[wanted] = materialize(rows) if wanted in kept else rows
 
         raise_on_failure(run_steps(self.spark, needs, step, needs))
         return computed[name]
@@ -148,9 +182,9 @@ class Warehouse:
         """Rows with the audit columns of a model's table."""
         return self.run.stamp(rows, self.models[name].stamps)
 
-    def store(self, name: str, rows: DataFrame | None = None) -> DataFrame:
-        """Replace one table, by default with ``compute(name)``, and read it back."""
-        self.table(name).replace(self.stamped(name, self.compute(name) if rows is None else rows))
+    def store(self, name: str) -> DataFrame:
+        """Replace one table with ``compute(name)`` and read it back."""
+        self.table(name).replace(self.stamped(name, self.compute(name)))
         return self.read(name)
 
     def attach(self) -> None:
@@ -161,13 +195,26 @@ class Warehouse:
                 rows.createOrReplaceTempView(self.full_name(name))
 
     def register(self, prefix: str) -> None:
-        """List the finished tables in the catalog, in the databases ``<prefix>_<layer>``."""
-        for name, model in self.models.items():
-            table, database = self.table(name), f"{prefix}_{model.layer}"
+        """List the finished tables, and the SQL views over them, in databases ``<prefix>_<layer>``.
+
+        The views store no rows. They outlive the session and show every later build that is
+        registered again.
+        """
+        listed: dict[str, str] = {}
+        for name in TopologicalSorter(self._needs(self.models)).static_order():
+            model, table = self.models[name], self.table(name)
+            database = f"{prefix}_{model.layer}"
             if model.layer in PUBLIC_LAYERS and table.exists():
                 catalog.create_database(self.spark, database)
                 folder = catalog.Folder(table.path, table.read().schema)
                 catalog.register_folder(self.spark, database, name, folder)
+                listed[name] = catalog.quoted(database, name)
+            elif isinstance(model.build, SqlView) and {*model.inputs} <= {*listed, "as_of"}:
+                catalog.create_database(self.spark, database)
+                view = catalog.quoted(database, self.full_name(name))
+                statement = model.build.over(listed, self.run.as_of)
+                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {statement}")
+                listed[name] = view
 
     def inventory(self, column: str, counted_as: str) -> DataFrame:
         """Per stored table its rows and its distinct values of a column, null if it has none."""
@@ -186,6 +233,23 @@ class Warehouse:
                 )
         return reduce(DataFrame.union, counts)
 
+    def lineage(self, column: str, counted_as: str) -> DataFrame:
+        """Per traced table, source load and build: its rows and distinct values of a column."""
+        counts = [
+            self.table(name)
+            .read()
+            .groupBy(F.lit(self.full_name(name)).alias("model"), SOURCE_LOADED_AT, "created_at")
+            .agg(F.count("*").alias("row_count"), F.count_distinct(column).alias(counted_as))
+            for name, model in self.models.items()
+            if SOURCE_LOADED_AT in model.stamps
+        ]
+        return reduce(DataFrame.union, counts)
+
+    def _traced(self, name: str) -> DataFrame:
+        """A stored table with its load time as the only audit column."""
+        rows = self.table(name).read().withColumnRenamed("loaded_at", SOURCE_LOADED_AT)
+        return rows.drop(*self.models[name].stamps)
+
     def _evaluate(self, model: Model, rows_of: Reader) -> DataFrame:
         settings = {"as_of": self.run.as_of, "spark": self.spark}
 

@@ -1,6 +1,6 @@
 """The six raw sources of the rating warehouse and their ingest from CSV."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -12,7 +12,7 @@ from smeltery.plans.outcomes import Outcome, require_settings, run_steps
 from smeltery.sources.catalog import create_database, quoted
 from smeltery.sources.csv import find_sources, read_csv
 from smeltery.sources.files import qualified
-from smeltery.sources.raw import Reader, Source, folder_reader
+from smeltery.sources.raw import Reader, Source, folder_reader, require_sources
 
 SOURCES = {
     "ratings": Source(
@@ -56,13 +56,17 @@ def from_database(spark: SparkSession, database: str) -> Reader:
     return lambda name: spark.table(quoted(database, _TABLE_PREFIX + name)).drop(*LINEAGE)
 
 
-def ingest(spark: SparkSession, prefix: str, database: str) -> list[Outcome]:
+def ingest(
+    spark: SparkSession, prefix: str, database: str, single_line: Collection[str] = ()
+) -> list[Outcome]:
     """Replace the table ``bronze_<source>`` with each CSV source found at any depth of a prefix.
 
     Nothing is cleaned. Every row records when it was loaded, and from which file and storage root.
-    A source that fails does not stop the others.
+    The sources in ``single_line`` have no line breaks in their values, so several tasks can read
+    one file. A source that fails does not stop the others.
     """
     require_settings(prefix=prefix, database=database)
+    require_sources(SOURCES, single_line)
     found = find_sources(spark, prefix, nested=True)
     if not found:
         raise FileNotFoundError(f"no CSV sources under {prefix}")
@@ -71,8 +75,8 @@ def ingest(spark: SparkSession, prefix: str, database: str) -> list[Outcome]:
 
     def load(table: str) -> None:
         name = table.removeprefix(_TABLE_PREFIX)
-        source = SOURCES.get(name)
-        rows = read_csv(spark, found[name], source and source.schema, HEADER_ALIASES)
+        schema = SOURCES[name].schema if name in SOURCES else None
+        rows = read_csv(spark, found[name], schema, HEADER_ALIASES, name in single_line)
         lineage = (F.lit(loaded_at), F.col("_metadata.file_path"), F.lit(root))
         rows.withColumns(dict(zip(LINEAGE, lineage))).write.saveAsTable(
             quoted(database, table), format="parquet", mode="overwrite"

@@ -32,12 +32,15 @@ def month_start() -> Column:
     return F.trunc(F.timestamp_seconds("timestamp_unix"), "month")
 
 
+def highest(raw: DataFrame) -> DataFrame:
+    """The highest raw rating of each user, movie and time."""
+    return raw.groupBy(*RATING_KEY).agg(F.max("rating").alias("rating"))
+
+
 def clean_ratings(raw: DataFrame, as_of: date) -> DataFrame:
     """One row per user, movie and time, with its highest rating; none if that is out of range."""
-    highest = (
-        raw.where(has_valid_key(as_of)).groupBy(*RATING_KEY).agg(F.max("rating").alias("rating"))
-    )
-    return with_calendar(highest.where(F.col("rating").between(*RATING_RANGE)))
+    decided = highest(raw.where(has_valid_key(as_of)))
+    return with_calendar(decided.where(F.col("rating").between(*RATING_RANGE)))
 
 
 def with_calendar(valid: DataFrame) -> DataFrame:
@@ -57,17 +60,22 @@ def with_calendar(valid: DataFrame) -> DataFrame:
     )
 
 
-def audit_ratings(raw: DataFrame, as_of: date, within: Sequence[str] = ()) -> DataFrame:
+def audit_ratings(
+    raw: DataFrame, as_of: date, within: Sequence[str] = (), carried: Sequence[str] = ()
+) -> DataFrame:
     """Every raw rating with its duplicate rank and the first quality rule that it breaks.
 
     The valid rows are those that ``clean_ratings`` keeps. With ``within``, only rows that agree in
-    those columns too are duplicates of each other. Equal rows are ranked as one counted row and
-    expanded afterwards, so that a key with millions of copies is not sorted by one task.
+    those columns too are duplicates of each other; ``carried`` columns are only passed on. Equal
+    rows are ranked as one counted row and expanded afterwards, so that a key with millions of
+    copies is not sorted by one task.
     """
     key = [*within, *RATING_KEY]
-    through_here = F.sum("copies").over(Window.partitionBy(*key).orderBy(F.desc("rating")))
+    through_here = F.sum("copies").over(
+        Window.partitionBy(*key).orderBy(F.desc("rating"), *carried)
+    )
     counted = (
-        raw.groupBy(*key, "rating")
+        raw.groupBy(*key, "rating", *carried)
         .agg(F.count("*").alias("copies"))
         .withColumn("higher", through_here - F.col("copies"))
     )
@@ -87,6 +95,7 @@ def audit_ratings(raw: DataFrame, as_of: date, within: Sequence[str] = ()) -> Da
     return repeat_rows(counted, "copies").select(
         *key,
         "rating",
+        *carried,
         rank.alias("duplicate_rank"),
         (rank > 1).alias("is_duplicate"),
         status.alias("data_quality_status"),

@@ -37,6 +37,13 @@ def ratings(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def rating_events(fact: DataFrame) -> DataFrame:
+    """The few columns of the rating fact that reports read."""
+    return fact.select(
+        "user_id", "movie_id", "rating_value", "rating_sentiment", "rating_date", "rating_year"
+    )
+
+
 def user_tags(cleaned: DataFrame) -> DataFrame:
     """One row per tag event."""
     complexity = at_most(F.col("tag_word_count"), {"Single Word": 1, "Two Words": 2}, "Multi Word")

@@ -93,7 +93,7 @@ def health(movies: DataFrame, movie_totals: DataFrame, as_of: date) -> DataFrame
 
 def with_reach(genre_health: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Add each genre's number of distinct raters."""
-    raters = _raters(ratings, _by_primary_genre(movies), ["genre_name"])
+    raters = _raters(ratings, _by_primary_genre(movies), "movie_id", ["genre_name"])
     return genre_health.join(raters, "genre_name")
 
 
@@ -112,7 +112,7 @@ def analysis(
 
 
 def performance(genres: DataFrame) -> DataFrame:
-    """Add market share, health class and quadrant to the rows of ``ranking`` or ``analysis``."""
+    """Add market share, health class and quadrant to the rows of ``analysis``."""
     count = F.col("total_ratings")
     return genres.withColumns(
         {
@@ -142,7 +142,8 @@ def movie_pairs(movies: DataFrame) -> DataFrame:
         movies.withColumn("primary_genre", F.explode(names))
         .withColumn("secondary_genre", F.explode(names))
         .where("primary_genre <= secondary_genre")
-        .select("movie_id", "release_year", *_PAIR, weight.alias("weight"))
+        .withColumn("genre_list", F.array_join(F.sort_array("genres_array"), "|"))
+        .select("movie_id", "release_year", "genre_list", *_PAIR, weight.alias("weight"))
         .where("weight > 0")
     )
 
@@ -166,7 +167,7 @@ def combinations(
     first, second = (genre_group(F.col(name), "genre_super_category") for name in _PAIR)
     return (
         measures.with_statistics(sums)
-        .join(_raters(ratings, pairs, _PAIR), _PAIR)
+        .join(_pair_raters(ratings, pairs.join(sums, _PAIR, "semi")), _PAIR)
         .join(measures.medians(rated, _PAIR, F.col("weight")).drop("total_ratings"), _PAIR)
         .withColumns(
             {
@@ -218,9 +219,16 @@ def _genre_medians(movies: DataFrame, movie_totals: DataFrame) -> DataFrame:
     return measures.medians(rated, ["genre_name"])
 
 
-def _raters(ratings: DataFrame, memberships: DataFrame, keys: list[str]) -> DataFrame:
+def _pair_raters(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Ratings are reduced to one row per user and list of genres before pairs multiply them."""
+    lists = pairs.select("movie_id", "genre_list").distinct()
+    tastes = lookup(ratings, lists, "movie_id", "inner").select("user_id", "genre_list").distinct()
+    return _raters(tastes, pairs.select("genre_list", *_PAIR).distinct(), "genre_list", _PAIR)
+
+
+def _raters(ratings: DataFrame, memberships: DataFrame, by: str, keys: list[str]) -> DataFrame:
     return (
-        lookup(ratings, memberships, "movie_id", "inner")
+        lookup(ratings, memberships, by, "inner")
         .groupBy(*keys)
         .agg(F.count_distinct("user_id").alias("unique_users"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.labels import at_least, first_match
-from smeltery.functions.numbers import log_capped, percentage
+from smeltery.functions.numbers import log_capped, mean_of_shares, percentage
 from smeltery.operators.dedupe import top_list
 from smeltery.ratings import measures
 from smeltery.ratings.tags import first_tags
@@ -92,7 +92,7 @@ def movie_360(
     relevance = genome_scores.groupBy("movie_id").agg(
         F.count("*").alias("total_genome_tags"),
         F.sum("is_highly_relevant").alias("high_relevance_tags"),
-        F.avg("relevance_score").alias("avg_genome_relevance"),
+        mean_of_shares("relevance_score", 3).alias("avg_genome_relevance"),
     )
     most_relevant = top_list(
         genome_scores,
@@ -120,12 +120,15 @@ def movie_360(
         + 0.2 * F.zeroifnull("avg_genome_relevance")
     )
     return rows.fillna(0, _COUNTS).withColumns(
-        {"movie_performance_tier": first_match(tiers, "Niche"), "overall_movie_score": score}
+        {
+            "movie_performance_tier": first_match(tiers, "Niche"),
+            "overall_movie_score": F.round(score, 3),
+        }
     )
 
 
 def performance(movies: DataFrame) -> DataFrame:
-    """Class the rated rows of ``rated`` or ``movie_360`` by popularity, controversy and mean."""
+    """Class the rated rows of ``movie_360`` by popularity, controversy and mean."""
     count = F.col("total_ratings")
     partitioned = F.col("release_year").between(PARTITIONED_YEARS[0], PARTITIONED_YEARS[-1])
     decade = F.col("release_decade").cast("string")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from smeltery.operators.profile import preview, profile_columns
 from smeltery.plans.outcomes import raise_on_failure
 from smeltery.plans.warehouse import DEFAULT_AS_OF
-from smeltery.ratings import bronze, events, genres, movies, tags
+from smeltery.ratings import bronze, events
 from smeltery.ratings.warehouse import open_warehouse
 from smeltery.sources.raw import read_raw
 
@@ -209,9 +209,8 @@ def kpi_executive_summary(
     spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """One row of totals, recent activity, content quality and top genres."""
-    warehouse = open_warehouse(spark, folder, as_of)
     return _pick(
-        warehouse.store("kpi_executive_summary", warehouse.compute("platform_summary")),
+        open_warehouse(spark, folder, as_of).store("kpi_executive_summary"),
         """total_users total_movies total_ratings overall_avg_rating platform_start_date
         platform_last_date latest_daily_ratings active_users_30d active_users_90d avg_rating_30d
         pct_users_active_30d high_quality_movies blockbuster_movies very_popular_movies
@@ -234,10 +233,8 @@ def kpi_genre_performance(
     spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Ranks, market share, health class and quadrant per genre."""
-    warehouse = open_warehouse(spark, folder, as_of)
-    rows = genres.performance(warehouse.compute("genre_ranking"))
     return _pick(
-        warehouse.store("kpi_genre_performance", rows),
+        open_warehouse(spark, folder, as_of).store("kpi_genre_performance"),
         """genre_name total_ratings avg_rating genre_health_score market_share_pct rank_quality
         rank_popularity rank_content_volume rank_audience_reach health_category
         strategic_position""",
@@ -248,10 +245,8 @@ def kpi_movie_performance(
     spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Popularity and controversy of every rated movie, stored by release decade."""
-    warehouse = open_warehouse(spark, folder, as_of)
-    rows = movies.performance(warehouse.compute("rated_movies"))
     return _pick(
-        warehouse.store("kpi_movie_performance", rows),
+        open_warehouse(spark, folder, as_of).store("kpi_movie_performance"),
         """movie_id release_year primary_genre total_ratings avg_rating rating_stddev
         pct_positive_ratings pct_negative_ratings rating_span_days popularity_tier
         controversy_level""",
@@ -260,9 +255,8 @@ def kpi_movie_performance(
 
 def kpi_tag_analytics(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The segment and life-cycle stage of every tag."""
-    warehouse = open_warehouse(spark, folder, as_of)
     return _pick(
-        warehouse.store("kpi_tag_analytics", tags.analytics(warehouse.compute("tag_usage"), as_of)),
+        open_warehouse(spark, folder, as_of).store("kpi_tag_analytics"),
         """tag_name user_tag_uses avg_uses_per_user pct_uses_last_year days_since_last_use
         tag_performance_segment tag_lifecycle_stage""",
     )
@@ -270,9 +264,8 @@ def kpi_tag_analytics(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS
 
 def kpi_time_series(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Daily activity with moving averages, changes and a trend, stored by month."""
-    warehouse = open_warehouse(spark, folder, as_of)
     return _pick(
-        warehouse.store("kpi_time_series", warehouse.compute("daily_trends")),
+        open_warehouse(spark, folder, as_of).store("kpi_time_series"),
         """rating_date is_weekend daily_ratings daily_active_users daily_unique_movies
         daily_avg_rating ma_7day_ratings ma_30day_ratings ma_7day_avg_rating dod_rating_change
         wow_rating_change dod_rating_change_pct wow_rating_change_pct trend_direction""",
@@ -286,9 +279,8 @@ def kpi_period_growth(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS
 
 def kpi_user_engagement(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Engagement, generosity and spread of taste per user."""
-    warehouse = open_warehouse(spark, folder, as_of)
     return _pick(
-        warehouse.store("kpi_user_engagement", warehouse.compute("user_engagement")),
+        open_warehouse(spark, folder, as_of).store("kpi_user_engagement"),
         """user_id total_ratings tenure_days avg_rating_given rating_stddev rating_behavior_profile
         taste_diversity user_engagement_score""",
     )

@@ -7,35 +7,40 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.dates import first_second
 from smeltery.operators.changes import apply_changes, compare
+from smeltery.plans.outcomes import Outcome
 from smeltery.plans.warehouse import Warehouse
 from smeltery.ratings import facts, measures
-from smeltery.ratings.events import RATING_KEY, clean_ratings, has_valid_key, month_start
+from smeltery.ratings.events import RATING_KEY, clean_ratings, has_valid_key, highest, month_start
+from smeltery.ratings.warehouse import deliveries
 from smeltery.sources.scratch import materialize
 
 
 def apply_delivery(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     """Update the keys that a delivery of raw ratings names, and return the counts per month.
 
-    A key is decided anew from the delivery and the warehouse's raw ratings, which must hold all
-    earlier deliveries: the fact alone would not show that a key was once removed for an invalid
-    rating. Only months in which a row changes are rewritten, so a repeat writes nothing.
+    A key is decided anew from all its raw ratings, since the fact alone would not show that it was
+    once removed for an invalid one. So what a delivery adds is kept in the warehouse, for later
+    deliveries and builds. Only months with a change are rewritten, so a repeat writes nothing.
     """
     key, as_of = list(RATING_KEY), warehouse.run.as_of
     table = warehouse.table("fact_ratings")
     delivered = materialize(
-        delivery.where(has_valid_key(as_of))
-        .groupBy(*key)
-        .agg(F.max("rating").alias("rating"))
-        .withColumn("month_start", month_start())
+        highest(delivery.where(has_valid_key(as_of))).withColumn("month_start", month_start())
     )
     months = table.partitions_of(delivered)
     earlier = warehouse.sources("ratings").where(_dated_in(months)).join(delivered, key, "semi")
-    raw = earlier.unionByName(delivered.drop("month_start"))
-    current = warehouse.stamped("fact_ratings", facts.ratings(clean_ratings(raw, as_of)))
+    known = highest(earlier).withColumnRenamed("rating", "known")
+    decided = materialize(
+        delivered.join(known, key, "left").withColumn("rating", F.greatest("rating", "known"))
+    )
+    news = decided.where("rating IS DISTINCT FROM known")
+    if not news.isEmpty():
+        deliveries(warehouse.spark, warehouse.target).append(news)
+    current = warehouse.stamped("fact_ratings", facts.ratings(clean_ratings(decided, as_of)))
 
-    table.prepare_update(current)
+    table.create_if_absent(current)
     stored = table.read_partitions(months).join(delivered, key, "semi")
-    changes = materialize(compare(stored, current, key, ignore=["created_at"]))
+    changes = materialize(compare(stored, current, key, warehouse.models["fact_ratings"].stamps))
     apply_changes(table, changes, key)
 
     action = F.col("action")
@@ -47,6 +52,11 @@ def apply_delivery(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     )
 
 
+def refresh_reports(warehouse: Warehouse) -> list[Outcome]:
+    """Rebuild the stored totals, users and KPIs that derive from the fact, and so the views too."""
+    return warehouse.rebuild(warehouse.built_from("fact_ratings"))
+
+
 def monthly_totals(fact: DataFrame) -> DataFrame:
     """The rows and the sum of ratings in each month of the fact."""
     tenths = F.sum(measures.tenths()).cast("decimal(20,0)")

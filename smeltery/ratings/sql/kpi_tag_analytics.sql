@@ -1,6 +1,6 @@
 WITH tag AS (
     SELECT *, user_tag_uses AS uses, if(uses < 100, 'Niche', 'Popular') AS reach,
-        round(genome_avg_relevance::DECIMAL(28, 12), 3) >= 0.7 AS relevant
+        genome_avg_relevance >= 0.7 AS relevant
     FROM tag_intelligence
 )
 SELECT

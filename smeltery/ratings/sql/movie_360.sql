@@ -1,7 +1,7 @@
 SELECT
     movie_id, title_clean, rated.*, tagged.*, scored.*,
-    ifnull(avg_rating, 0) / 10 + least(0.075 * log10(total_ratings + 1), 0.3)
-        + ifnull(avg_genome_relevance, 0) / 5 AS overall_movie_score
+    round(ifnull(avg_rating, 0) / 10 + least(0.075 * log10(total_ratings + 1), 0.3)
+        + ifnull(avg_genome_relevance, 0) / 5, 3) AS overall_movie_score
 FROM dim_movies m, LATERAL (
     SELECT
         count(*) AS total_ratings,
@@ -21,7 +21,7 @@ FROM dim_movies m, LATERAL (
     SELECT
         count(*) AS total_genome_tags,
         count(*) FILTER (relevance_score >= 0.8) AS high_relevance_tags,
-        avg(relevance_score) AS avg_genome_relevance,
+        round(avg(relevance_score)::DECIMAL(28, 12), 3)::DOUBLE AS avg_genome_relevance,
         list(struct_pack(tag, relevance_score) ORDER BY relevance_score DESC, tag_id)[:5]
             AS top_genome_tags
     FROM genome_score_attributes WHERE movie_id = m.movie_id

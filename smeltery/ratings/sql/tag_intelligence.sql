@@ -15,11 +15,11 @@ SELECT
     count(scored) AS genome_tag_uses,
     count(DISTINCT scored) AS genome_movie_count,
     count(*) FILTER (relevance_score >= 0.8) AS high_relevance_count,
-    avg(relevance_score) AS genome_avg_relevance,
+    round(avg(relevance_score)::DECIMAL(28, 12), 3)::DOUBLE AS genome_avg_relevance,
     row_number() OVER (ORDER BY -user_tag_uses, tag) AS rank_by_usage,
     row_number() OVER (ORDER BY -unique_movies_tagged, tag) AS rank_by_coverage,
-    least(log10(user_tag_uses + 1) / 10, 0.3) + 0.4 * ifnull(genome_avg_relevance, 0)
-        + least(0.003 * unique_movies_tagged, 0.3) AS tag_quality_score
+    round(least(log10(user_tag_uses + 1) / 10, 0.3) + 0.4 * ifnull(genome_avg_relevance, 0)
+        + least(0.003 * unique_movies_tagged, 0.3), 3) AS tag_quality_score
 FROM mention
 WHERE tag IS NOT NULL
 GROUP BY tag

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.dates import within_days
 from smeltery.functions.labels import at_least, first_match
-from smeltery.functions.numbers import capped, log_capped, percentage, rounded_ratio
+from smeltery.functions.numbers import capped, log_capped, mean_of_shares, percentage, rounded_ratio
 from smeltery.operators.dedupe import top_list
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import with_ranks
@@ -64,7 +64,7 @@ def usage(
     return both.fillna(0, counts).withColumns(
         {
             "total_movie_coverage": F.expr("unique_movies_tagged + genome_movie_count"),
-            "tag_quality_score": score,
+            "tag_quality_score": F.round(score, 3),
         }
     )
 
@@ -101,7 +101,7 @@ def intelligence(tag_ranking: DataFrame, link: DataFrame, tags: DataFrame) -> Da
         "Active": F.col("uses_last_year") > 0,
         "Historical": F.isnotnull("last_used"),
     }
-    relevance = F.round("genome_avg_relevance", 3)
+    relevance = F.col("genome_avg_relevance")
     return (
         tag_ranking.join(tags, "tag_name", "left")
         .join(link, "tag_name", "left")
@@ -118,11 +118,11 @@ def intelligence(tag_ranking: DataFrame, link: DataFrame, tags: DataFrame) -> Da
 
 
 def analytics(tags: DataFrame, as_of: date) -> DataFrame:
-    """Add intensity, segment and life-cycle stage to the rows of ``usage`` or ``intelligence``."""
+    """Add intensity, segment and life-cycle stage to the rows of ``intelligence``."""
     uses, lately = F.col("user_tag_uses"), F.col("uses_last_90d") > 0
     popular = uses >= _POPULARITY["Popular"]
     # Null for a tag that no curator scored, which then falls through to the last two segments.
-    relevant = F.round("genome_avg_relevance", 3) >= RELEVANT_FROM
+    relevant = F.col("genome_avg_relevance") >= RELEVANT_FROM
     segments = {
         "Popular & Relevant": popular & relevant,
         "Popular but Less Relevant": popular & ~relevant,
@@ -160,7 +160,7 @@ def _relevance(genome_scores: DataFrame, genome_tags: DataFrame) -> DataFrame:
             F.count("*").alias("genome_tag_uses"),
             movies.alias("genome_movie_count"),
             F.sum("is_highly_relevant").alias("high_relevance_count"),
-            F.avg("relevance_score").alias("genome_avg_relevance"),
+            mean_of_shares("relevance_score", 3).alias("genome_avg_relevance"),
             F.round(F.stddev("relevance_score"), 3).alias("genome_relevance_stddev"),
         )
     )

@@ -1,11 +1,21 @@
 """The rating warehouse: which models there are, what they read and how they are stored."""
 
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.plans.warehouse import GOLD, KPI, SILVER, STAGING, STEP, VIEW, Model, Warehouse
+from smeltery.plans.warehouse import (
+    GOLD,
+    KPI,
+    SILVER,
+    SOURCE_LOADED_AT,
+    STAGING,
+    STEP,
+    VIEW,
+    Model,
+    Warehouse,
+)
 from smeltery.ratings import (
     activity,
     bronze,
@@ -20,11 +30,15 @@ from smeltery.ratings import (
     tags,
     users,
 )
+from smeltery.sources.deltas import DeltaLog
+from smeltery.sources.files import child
 from smeltery.sources.raw import Reader
+from smeltery.sources.scratch import new_folder
 from smeltery.sources.tables import Layout
 
 _silver = partial(Model, layer=SILVER, stamps=["loaded_at", "run_id"])
 _gold = partial(Model, layer=GOLD, stamps=["created_at"])
+_fact = partial(Model, layer=GOLD, stamps=[SOURCE_LOADED_AT, "created_at"])
 _versioned = partial(
     Model, layer=GOLD, stamps=["effective_date", "expiration_date", "is_current", "created_at"]
 )
@@ -46,48 +60,49 @@ MODELS = (
     _versioned(
         "dim_movies", dimensions.movies, ["silver_movies", "silver_links", "as_of"], costly=True
     ),
-    _versioned("dim_users", dimensions.users, ["silver_ratings", "as_of"]),
-    _gold(
+    _versioned("dim_users", dimensions.users, ["rating_events", "as_of"]),
+    _fact(
         "fact_genome_scores",
         facts.genome_scores,
         ["silver_genome_scores", "silver_genome_tags"],
         layout=Layout(cluster_by=("movie_id", "tag_id")),
     ),
-    _gold(
+    _fact(
         "fact_ratings",
         facts.ratings,
         ["silver_ratings"],
-        layout=Layout("month_start", ("user_id", "movie_id")),
+        layout=Layout("month_start", ("user_id", "movie_id", "timestamp_unix")),
     ),
-    _gold(
+    _fact(
         "fact_user_tags",
         facts.user_tags,
         ["silver_tags"],
-        layout=Layout("tagged_date", ("user_id", "movie_id", "tag")),
+        layout=Layout("tagged_date", ("user_id", "movie_id", "tag", "tagged_at")),
     ),
+    _step("rating_events", facts.rating_events, ["fact_ratings"], costly=True),
     # Movies
-    _staging("movie_totals", movies.totals, ["fact_ratings", "as_of"]),
+    _staging("movie_totals", movies.totals, ["rating_events", "as_of"]),
     _step("rated_movies", movies.rated, ["dim_movies", "movie_totals"]),
     _view(
         "movie_360",
         movies.movie_360,
-        ["dim_movies", "movie_totals", "fact_ratings", "silver_tags", "fact_genome_scores"],
+        ["dim_movies", "movie_totals", "rating_events", "silver_tags", "fact_genome_scores"],
     ),
     _kpi(
         "kpi_movie_performance", movies.performance, ["movie_360"], layout=Layout("release_period")
     ),
     # Users
-    _staging("user_habits", users.habits, ["fact_ratings", "as_of"]),
+    _staging("user_habits", users.habits, ["rating_events", "as_of"]),
     _step("user_engagement", users.engagement, ["user_habits"]),
     _view(
         "user_360",
         users.user_360,
-        ["user_habits", "dim_users", "fact_ratings", "dim_movies", "silver_tags"],
+        ["user_habits", "dim_users", "rating_events", "dim_movies", "silver_tags"],
     ),
     _kpi("kpi_user_engagement", users.with_classes, ["user_engagement", "dim_users"]),
     # Genres
     _step("genre_health", genres.health, ["dim_movies", "movie_totals", "as_of"], costly=True),
-    _step("genre_reach", genres.with_reach, ["genre_health", "dim_movies", "fact_ratings"]),
+    _step("genre_reach", genres.with_reach, ["genre_health", "dim_movies", "rating_events"]),
     _staging("genre_ranking", genres.ranking, ["genre_reach"]),
     _view(
         "genre_analysis",
@@ -100,7 +115,7 @@ MODELS = (
     _kpi(
         "kpi_genre_combinations",
         genres.combinations,
-        ["genre_pairs", "movie_totals", "fact_ratings", "as_of"],
+        ["genre_pairs", "movie_totals", "rating_events", "as_of"],
         rereads=True,
     ),
     # Tags
@@ -114,7 +129,7 @@ MODELS = (
     _view("tag_intelligence", tags.intelligence, ["tag_ranking", "tag_rating_link", "dim_tags"]),
     _kpi("kpi_tag_analytics", tags.analytics, ["tag_intelligence", "as_of"]),
     # Activity over time
-    _staging("daily_activity", activity.daily, ["fact_ratings"]),
+    _staging("daily_activity", activity.daily, ["rating_events"]),
     _step("daily_trends", activity.trends, ["daily_activity"]),
     _kpi("kpi_period_growth", activity.period_growth, ["daily_activity"]),
     _kpi(
@@ -127,7 +142,7 @@ MODELS = (
     _step(
         "platform_summary",
         summary.platform,
-        ["fact_ratings", "movie_totals", "rated_movies", "genre_health", "as_of"],
+        ["rating_events", "movie_totals", "rated_movies", "genre_health", "as_of"],
         rereads=True,
     ),
     _kpi(
@@ -139,11 +154,30 @@ MODELS = (
 
 
 def open_warehouse(
-    spark: SparkSession, source: str | Reader | None, as_of: date, target: str | None = None
+    spark: SparkSession,
+    source: str | Reader | None,
+    as_of: date,
+    target: str | None = None,
+    run_time: datetime | None = None,
 ) -> Warehouse:
     """The warehouse over a folder of raw tables, or over ``bronze.from_database``.
 
-    One that is already built and will only be read needs no source.
+    Its raw ratings include the deliveries that were applied to it. One that is already built and
+    will only be read needs no source. Audit columns get ``run_time``, by default the present.
     """
-    sources = source if callable(source) else bronze.from_folder(spark, source)
-    return Warehouse(spark, "ratings", MODELS, sources, as_of, target)
+    given = source if callable(source) else bronze.from_folder(spark, source)
+    target = target or new_folder(spark, "ratings")
+    delivered = deliveries(spark, target)
+
+    def sources(name: str) -> DataFrame:
+        if name == "ratings" and delivered.exists():
+            return given(name).unionByName(delivered.read())
+        return given(name)
+
+    return Warehouse(spark, "ratings", MODELS, sources, as_of, target, run_time)
+
+
+def deliveries(spark: SparkSession, target: str) -> DeltaLog:
+    """The highest delivered rating of each key, as kept inside a warehouse."""
+    path, schema = child(target, "bronze", "ratings_deliveries"), bronze.SOURCES["ratings"].schema
+    return DeltaLog(spark, path, schema, events.highest, ("timestamp_unix", "user_id", "movie_id"))

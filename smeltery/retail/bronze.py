@@ -1,11 +1,13 @@
 """The marketplace's nine raw sources and their load from CSV."""
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import SparkSession
 
 from smeltery.plans.outcomes import Outcome, require_settings, run_steps
 from smeltery.sources.catalog import create_database, quoted
-from smeltery.sources.csv import find_sources, read_csv
-from smeltery.sources.raw import Reader, Source, folder_reader
+from smeltery.sources.csv import find_sources, read_csv, source_name
+from smeltery.sources.raw import Reader, Source, folder_reader, require_sources
 
 SOURCES = {
     "orders": Source(
@@ -67,25 +69,63 @@ def from_folder(spark: SparkSession, folder: str) -> Reader:
     return folder_reader(spark, folder, SOURCES)
 
 
-def from_database(spark: SparkSession, database: str) -> Reader:
+def from_database(
+    spark: SparkSession, database: str, stems: Mapping[str, str] | None = None
+) -> Reader:
     """The sources as ``load_csv_folder`` stored them."""
-    return lambda name: spark.table(quoted(database, name.upper()))
+    tables = _tables(stems)
+    return lambda name: spark.table(quoted(database, tables.get(name, name.upper())))
 
 
-def load_csv_folder(spark: SparkSession, folder: str, database: str) -> list[Outcome]:
+def load_csv_folder(
+    spark: SparkSession,
+    folder: str,
+    database: str,
+    stems: Mapping[str, str] | None = None,
+    single_line: Collection[str] = (),
+) -> list[Outcome]:
     """Append each CSV source of a folder, uncleaned, to the table named by its upper-cased stem.
 
+    ``stems`` gives the stem of each source whose files are not named after it. The sources in
+    ``single_line`` have no line breaks in their values, so several tasks can read one file.
     Tables are created if absent. A source that fails adds no rows and does not stop the others.
     """
     require_settings(folder=folder, database=database)
+    require_sources(SOURCES, single_line)
+    feeds = {table: name for name, table in _tables(stems).items()}
     paths = {name.upper(): found for name, found in find_sources(spark, folder).items()}
     if not paths:
         raise FileNotFoundError(f"no CSV sources in {folder}")
     create_database(spark, database)
 
     def load(table: str) -> None:
-        source = SOURCES.get(table.lower())
-        rows = read_csv(spark, paths[table], source and source.schema)
+        name = feeds.get(table)
+        schema = SOURCES[name].schema if name else None
+        rows = read_csv(spark, paths[table], schema, single_line=name in single_line)
         rows.write.saveAsTable(quoted(database, table), format="parquet", mode="append")
 
     return run_steps(spark, paths, load)
+
+
+def require_every_source(
+    spark: SparkSession, folder: str, database: str, stems: Mapping[str, str]
+) -> None:
+    """Reject stems under which some source has neither files in the folder nor a bronze table."""
+    delivered = {name.upper() for name in find_sources(spark, folder)}
+    missing = [
+        f"{name} ({table})"
+        for name, table in _tables(stems).items()
+        if table not in delivered and not spark.catalog.tableExists(quoted(database, table))
+    ]
+    if missing:
+        raise ValueError(f"no bronze table would feed {', '.join(missing)}")
+
+
+def _tables(stems: Mapping[str, str] | None) -> dict[str, str]:
+    """The bronze table of every source."""
+    stems = stems or {}
+    require_sources(SOURCES, stems)
+    tables = {name: source_name(stems.get(name, name)).upper() for name in SOURCES}
+    if len(set(tables.values())) < len(tables):
+        raise ValueError("one bronze table cannot feed two sources")
+    return tables

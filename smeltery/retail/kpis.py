@@ -1,211 +1,210 @@
-"""One-row KPI reports of the marketplace."""
+"""One-row KPI views of the marketplace."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from smeltery.functions.numbers import (
+from smeltery.functions.fragments import (
     cents,
-    growth,
-    money,
+    mean,
+    mean_of_means,
+    money_mean,
+    money_sum,
     percentage,
-    rounded_mean,
-    rounded_ratio,
-    two_place_mean,
+    ratio,
+    share,
 )
-from smeltery.operators.joins import with_totals
-from smeltery.operators.quantiles import exact_quantiles
-from smeltery.operators.ranking import overall_top_list
-from smeltery.retail.views import once_per_review, reviews_per_order
-
-TOP_PRODUCTS = 10
-
-# Statuses of orders that were called off.
-CALLED_OFF = ("CANCELED", "CANCELLED", "UNAVAILABLE")
-
-_STARS = {"five": 5, "four": 4, "three": 3, "two": 2, "one": 1}
-_SENTIMENTS = ("positive", "neutral", "negative")
-
-
-def customers(customer_360: DataFrame) -> DataFrame:
-    """Activity, churn, repeat rate, lifetime value and segments."""
-    middle = exact_quantiles(customer_360, cents(F.col("customer_lifetime_value")), {"cents": 0.5})
-    median = middle.select(F.round("cents") / 100)
-    return customer_360.agg(
-        F.count("*").alias("total_customers"),
-        _count("customer_status = 'Active'").alias("active_customers_12m"),
-        _count("customer_segment = 'Loyal'").alias("loyal_customers"),
-        _count("customer_segment = 'Repeat'").alias("repeat_customers"),
-        _count("customer_segment = 'One-Time'").alias("one_time_customers"),
-        _share("customer_status = 'Active'").alias("active_customers_percentage"),
-        _share("customer_status = 'Inactive'").alias("customer_churn_rate"),
-        _share("total_orders > 1").alias("repeat_purchase_rate"),
-        money(F.sum("customer_lifetime_value")).alias("total_customer_lifetime_value"),
-        two_place_mean("customer_lifetime_value").alias("avg_customer_lifetime_value"),
-        median.scalar().alias("median_customer_lifetime_value"),
-        rounded_mean("total_orders", 2).alias("avg_orders_per_customer"),
-        _mean_of_means("avg_order_value", 2).alias("avg_order_value"),
-        rounded_mean("customer_tenure_days", 0).alias("avg_customer_tenure_days"),
-        _mean_of_means("avg_delivery_time", 1).alias("avg_delivery_time_days"),
-        _mean_of_means("avg_review_score", 2).alias("avg_customer_review_score"),
-    )
-
-
-def logistics(deliveries: DataFrame) -> DataFrame:
-    """Delivery time, on-time share and the size of delays."""
-    delay = F.expr("CASE WHEN delivery_status = 'Delayed' THEN abs(delivery_vs_estimate_days) END")
-    return deliveries.agg(
-        F.count("*").alias("total_deliveries"),
-        rounded_mean("total_delivery_days", 1).alias("avg_delivery_time_days"),
-        # The median keeps one count per distinct value, and whole days are few.
-        F.median("total_delivery_days").alias("median_delivery_time_days"),
-        _share("delivery_status = 'On Time'").alias("on_time_delivery_percentage"),
-        _share("delivery_status = 'Delayed'").alias("delayed_delivery_percentage"),
-        rounded_mean(delay, 1).alias("avg_delay_days"),
-        F.max(delay).alias("max_delay_days"),
-    )
-
-
-def products(performance: DataFrame) -> DataFrame:
-    """Best sellers, the best category, ratings and unsold products."""
-    best_sellers = overall_top_list(
-        performance.where("total_sales > 0"),
-        [F.desc("total_sales"), F.asc("product_id")],
-        TOP_PRODUCTS,
-        F.struct("product_name", "total_sales"),
-        "top",
-    )
-    categories = (
-        performance.groupBy("product_name")
-        .agg(F.sum("total_sales").alias("revenue"))
-        .selectExpr(
-            "count(*) AS total_categories",
-            "min_by(product_name, struct(-revenue, product_name)) AS best_performing_category",
-            "max(revenue) AS best_revenue",
-        )
-    )
-    totals = performance.agg(
-        F.count("*").alias("total_products"),
-        _mean_of_means("avg_review_score", 2).alias("avg_product_rating"),
-        _mean_of_means("avg_selling_price", 2).alias("avg_selling_price"),
-        _count("avg_review_score = 5").alias("five_star_products"),
-        _count("avg_review_score < 3").alias("low_rated_products"),
-        _count("total_sales = 0").alias("products_without_sales"),
-        F.sum("total_units_sold").alias("total_units_sold"),
-    )
-    return with_totals(totals, best_sellers, categories).select(
-        "total_products",
-        "total_categories",
-        F.array_join("top.product_name", ", ").alias("top_10_product_categories"),
-        F.get("top.product_name", 0).alias("top_1_product_name"),
-        F.get("top.total_sales", 0).alias("top_1_product_revenue"),
-        "best_performing_category",
-        money(F.col("best_revenue")).alias("best_category_revenue"),
-        *totals.columns[1:],
-    )
-
-
-def reviews(facts: DataFrame) -> DataFrame:
-    """Score distribution, sentiment and response time; shares are of the reviewed orders."""
-    sentiment = F.lower("review_sentiment")
-    per_order = facts.groupBy("order_id").agg(
-        F.count("*").alias("reviews"),
-        F.sum("review_score").alias("stars"),
-        F.count("response_time_days").alias("answers"),
-        F.sum("response_time_days").alias("answer_days"),
-        *(_count(f"review_score = {score}").alias(name) for name, score in _STARS.items()),
-        *(F.count_if(sentiment == name).alias(name) for name in _SENTIMENTS),
-    )
-    orders = F.count("*")
-    response_days = rounded_ratio(F.sum("answer_days"), F.sum("answers"), 1)
-    return per_order.agg(
-        orders.alias("total_reviews"),
-        rounded_ratio(F.sum("stars"), F.sum("reviews"), 2).alias("avg_review_score"),
-        *(_share(f"{name} > 0").alias(f"{name}_star_percentage") for name in _STARS),
-        F.sum("positive").alias("total_positive_reviews"),
-        F.sum("negative").alias("total_negative_reviews"),
-        percentage(F.sum("positive"), orders, 2).alias("positive_review_rate"),
-        percentage(F.sum("negative"), orders, 2).alias("negative_review_rate"),
-        response_days.alias("avg_review_response_time_days"),
-        *(_count(f"{name} > 0").alias(f"{name}_sentiment_count") for name in _SENTIMENTS),
-    )
-
-
-def sales(facts: DataFrame, review_facts: DataFrame, as_of: date) -> DataFrame:
-    """Revenue, growth, margin and freight share, counting a sale once per review of its order."""
-    per_order = (
-        facts.groupBy("order_id")
-        .agg(
-            F.max("order_month").alias("month"),
-            F.bool_or(F.col("order_status").isin(*CALLED_OFF)).alias("called_off"),
-            F.count("*").alias("sales"),
-            F.sum("total_payment_value").alias("revenue"),
-            F.sum("contribution_margin").alias("margin"),
-            F.sum("total_freight").alias("freight"),
-            F.sum("item_count").alias("items"),
-        )
-        .join(reviews_per_order(review_facts), "order_id", "left")
-        .withColumns(
-            {n: once_per_review(n) for n in ("sales", "revenue", "margin", "freight", "items")}
-        )
-    )
-    months_back = F.months_between(F.lit(as_of.replace(day=1)), "month")
-    years_back = as_of.year - F.year("month")
-    this_month, last_month, this_year, last_year = (
-        F.sum(F.when(periods_back == back, F.col("revenue")))
-        for periods_back in (months_back, years_back)
-        for back in (0, 1)
-    )
-    revenue, margin, freight = (F.sum(name) for name in ("revenue", "margin", "freight"))
-    return per_order.agg(
-        money(revenue).alias("total_sales_revenue"),
-        F.count("*").alias("total_orders"),
-        rounded_ratio(cents(revenue), F.sum("sales") * 100, 2).alias("average_order_value"),
-        growth(cents(this_month), cents(last_month), 2).alias("sales_growth_mom_percentage"),
-        growth(cents(this_year), cents(last_year), 2).alias("sales_growth_yoy_percentage"),
-        money(margin).alias("total_gross_margin"),
-        percentage(cents(margin), cents(revenue), 2).alias("gross_margin_percentage"),
-        percentage(cents(freight), cents(revenue), 2).alias("freight_cost_percentage"),
-        money(freight).alias("total_freight_cost"),
-        rounded_ratio(F.sum("items"), F.sum("sales"), 2).alias("avg_items_per_order"),
-        F.sum("items").alias("total_items_sold"),
-        money(this_month).alias("current_month_revenue"),
-        F.count_if(months_back == 0).alias("current_month_orders"),
-        _share("called_off").alias("return_cancelled_rate"),
-    )
-
-
-def sellers(performance: DataFrame) -> DataFrame:
-    """Activity, ratings, punctuality and how much of the revenue the largest seller has."""
-    revenue = "total_revenue_generated"
-    largest_share = percentage(cents(F.max(revenue)), cents(F.sum(revenue)), 2)
-    return performance.agg(
-        F.count("*").alias("total_sellers"),
-        _count("total_orders_fulfilled > 0").alias("active_sellers"),
-        _count("avg_seller_review_score >= 4.5").alias("top_rated_sellers"),
-        _count("on_time_delivery_percentage > 90").alias("excellent_delivery_sellers"),
-        money(F.sum(revenue)).alias("total_seller_revenue"),
-        F.sum("total_orders_fulfilled").alias("total_orders_fulfilled"),
-        F.sum("total_units_sold").alias("total_units_sold"),
-        largest_share.alias("top_seller_contribution_percentage"),
-        _mean_of_means("avg_seller_review_score", 2).alias("avg_seller_rating"),
-        _mean_of_means("on_time_delivery_percentage", 2).alias("avg_on_time_delivery_percentage"),
-        two_place_mean(revenue).alias("avg_revenue_per_seller"),
-        _mean_of_means("avg_delivery_time_from_seller", 1).alias("avg_seller_fulfillment_speed"),
-        _mean_of_means("freight_cost_per_order", 2).alias("avg_freight_cost_per_order"),
-        rounded_mean("total_orders_fulfilled", 2).alias("avg_orders_per_seller"),
-    )
-
-
-def _count(condition: str) -> Column:
-    return F.count_if(F.expr(condition))
-
-
-def _share(condition: str) -> Column:
-    return percentage(_count(condition), F.count("*"), 2)
-
-
-def _mean_of_means(doubles: str, decimals: int) -> Column:
-    # Rounding in two steps removes the noise of the summing order before a tie is decided.
-    return F.round(F.round(F.avg(doubles), 10), decimals)
+from smeltery.plans.views import SqlView
+from smeltery.retail.views import REVIEWS_PER_ORDER
+
+
+def _growth(periods_back: str) -> str:
+    """Aggregate: the percent change in revenue from the period before to the current one."""
+    now, before = (cents(f"sum(revenue) FILTER (WHERE {periods_back} = {n})") for n in (0, 1))
+    return percentage(f"{now} - {before}", before)
+
+
+# Activity, churn, repeat rate, lifetime value and segments. The median is searched only in the
+# bucket of 65,536 cents that holds it, so no task sorts all the values.
+CUSTOMERS = SqlView(f"""
+WITH value_counts AS (
+    SELECT value, shiftright(value, 16) AS bucket, count(*) AS n
+    FROM (SELECT {cents("customer_lifetime_value")} AS value FROM $customer_360)
+    GROUP BY value
+), buckets AS (
+    SELECT
+        bucket,
+        sum(n) AS inside,
+        sum(sum(n)) OVER (ORDER BY bucket) - sum(n) AS below,
+        sum(sum(n)) OVER () AS total
+    FROM value_counts GROUP BY bucket
+), middle AS (
+    SELECT value, n, total, below + sum(n) OVER (PARTITION BY bucket ORDER BY value) AS through
+    FROM value_counts JOIN buckets USING (bucket)
+    WHERE total BETWEEN 2 * below AND 2 * (below + inside)
+)
+SELECT
+    count(*) AS total_customers,
+    count_if(customer_status = 'Active') AS active_customers_12m,
+    count_if(customer_segment = 'Loyal') AS loyal_customers,
+    count_if(customer_segment = 'Repeat') AS repeat_customers,
+    count_if(customer_segment = 'One-Time') AS one_time_customers,
+    {share("customer_status = 'Active'")} AS active_customers_percentage,
+    {share("customer_status = 'Inactive'")} AS customer_churn_rate,
+    {share("total_orders > 1")} AS repeat_purchase_rate,
+    {money_sum("customer_lifetime_value")} AS total_customer_lifetime_value,
+    {money_mean("customer_lifetime_value")} AS avg_customer_lifetime_value,
+    (SELECT round(avg(value)) / 100 FROM middle
+        WHERE total BETWEEN 2 * (through - n) AND 2 * through) AS median_customer_lifetime_value,
+    {mean("total_orders", 2)} AS avg_orders_per_customer,
+    {mean_of_means("avg_order_value", 2)} AS avg_order_value,
+    {mean("customer_tenure_days", 0)} AS avg_customer_tenure_days,
+    {mean_of_means("avg_delivery_time", 1)} AS avg_delivery_time_days,
+    {mean_of_means("avg_review_score", 2)} AS avg_customer_review_score
+FROM $customer_360
+""")
+
+# Delivery time, on-time share and the size of delays. The median keeps one count per distinct
+# value, and whole days are few.
+LOGISTICS = SqlView(f"""
+SELECT
+    count(*) AS total_deliveries,
+    {mean("total_delivery_days", 1)} AS avg_delivery_time_days,
+    median(total_delivery_days) AS median_delivery_time_days,
+    {share("delivery_status = 'On Time'")} AS on_time_delivery_percentage,
+    {share("delivery_status = 'Delayed'")} AS delayed_delivery_percentage,
+    {mean("delay", 1)} AS avg_delay_days,
+    max(delay) AS max_delay_days
+FROM (
+    SELECT *, if(delivery_status = 'Delayed', abs(delivery_vs_estimate_days), NULL) AS delay
+    FROM $fact_logistics
+)
+""")
+
+# Best sellers, the best category, ratings and unsold products.
+PRODUCTS = SqlView(f"""
+WITH best_sellers AS (
+    SELECT struct(-total_sales AS lag, product_id, product_name, total_sales) AS entry
+    FROM $product_performance WHERE total_sales > 0
+    ORDER BY entry LIMIT 10
+), categories AS (
+    SELECT product_name AS name, {money_sum("total_sales")} AS revenue
+    FROM $product_performance GROUP BY product_name
+), totals AS (
+    SELECT
+        (SELECT sort_array(collect_list(entry)) FROM best_sellers HAVING count(*) > 0) AS top,
+        (SELECT struct(count(*) AS n, min(struct(-revenue AS lag, name, revenue)) AS best)
+            FROM categories) AS category,
+        count(*) AS total_products,
+        {mean_of_means("avg_review_score", 2)} AS avg_product_rating,
+        {mean_of_means("avg_selling_price", 2)} AS avg_selling_price,
+        count_if(avg_review_score = 5) AS five_star_products,
+        count_if(avg_review_score < 3) AS low_rated_products,
+        count_if(total_sales = 0) AS products_without_sales,
+        sum(total_units_sold) AS total_units_sold
+    FROM $product_performance
+)
+SELECT
+    total_products,
+    category.n AS total_categories,
+    array_join(top.product_name, ', ') AS top_10_product_categories,
+    top[0].product_name AS top_1_product_name,
+    top[0].total_sales AS top_1_product_revenue,
+    category.best.name AS best_performing_category,
+    category.best.revenue AS best_category_revenue,
+    * EXCEPT (top, category, total_products)
+FROM totals
+""")
+
+# Score distribution, sentiment and response time; shares are of the reviewed orders.
+REVIEWS = SqlView(f"""
+WITH per_order AS (
+    SELECT
+        count(*) AS reviews,
+        sum(review_score) AS stars,
+        count(response_time_days) AS answers,
+        sum(response_time_days) AS answer_days,
+        bit_or(shiftleft(1, review_score)) AS scores_given,
+        count_if(review_sentiment = 'Positive') AS positive,
+        count_if(review_sentiment = 'Neutral') AS neutral,
+        count_if(review_sentiment = 'Negative') AS negative
+    FROM $fact_reviews GROUP BY order_id
+)
+SELECT
+    count(*) AS total_reviews,
+    {ratio("sum(stars)", "sum(reviews)", 2)} AS avg_review_score,
+    {share("getbit(scores_given, 5) = 1")} AS five_star_percentage,
+    {share("getbit(scores_given, 4) = 1")} AS four_star_percentage,
+    {share("getbit(scores_given, 3) = 1")} AS three_star_percentage,
+    {share("getbit(scores_given, 2) = 1")} AS two_star_percentage,
+    {share("getbit(scores_given, 1) = 1")} AS one_star_percentage,
+    sum(positive) AS total_positive_reviews,
+    sum(negative) AS total_negative_reviews,
+    {percentage("sum(positive)", "count(*)")} AS positive_review_rate,
+    {percentage("sum(negative)", "count(*)")} AS negative_review_rate,
+    {ratio("sum(answer_days)", "sum(answers)", 1)} AS avg_review_response_time_days,
+    count_if(positive > 0) AS positive_sentiment_count,
+    count_if(neutral > 0) AS neutral_sentiment_count,
+    count_if(negative > 0) AS negative_sentiment_count
+FROM per_order
+""")
+
+# Revenue, growth, margin and freight share, counting a sale once per review of its order.
+SALES = SqlView(f"""
+WITH per_order AS (
+    SELECT
+        order_id,
+        max(order_month) AS order_month,
+        bool_or(order_status IN ('CANCELED', 'CANCELLED', 'UNAVAILABLE')) AS called_off,
+        count(*) AS sales,
+        sum(total_payment_value) AS revenue,
+        sum(contribution_margin) AS margin,
+        sum(total_freight) AS freight,
+        sum(item_count) AS units
+    FROM $fact_sales GROUP BY order_id
+), weighted AS (
+    SELECT
+        months_between(trunc($as_of, 'month'), order_month) AS months_back,
+        year($as_of) - year(order_month) AS years_back,
+        called_off,
+        sales * ifnull(reviews, 1) AS sales,
+        revenue * ifnull(reviews, 1) AS revenue,
+        margin * ifnull(reviews, 1) AS margin,
+        freight * ifnull(reviews, 1) AS freight,
+        units * ifnull(reviews, 1) AS units
+    FROM per_order LEFT JOIN {REVIEWS_PER_ORDER} USING (order_id)
+)
+SELECT
+    {money_sum("revenue")} AS total_sales_revenue,
+    count(*) AS total_orders,
+    {ratio(cents("sum(revenue)"), "sum(sales) * 100", 2)} AS average_order_value,
+    {_growth("months_back")} AS sales_growth_mom_percentage,
+    {_growth("years_back")} AS sales_growth_yoy_percentage,
+    {money_sum("margin")} AS total_gross_margin,
+    {percentage(cents("sum(margin)"), cents("sum(revenue)"))} AS gross_margin_percentage,
+    {percentage(cents("sum(freight)"), cents("sum(revenue)"))} AS freight_cost_percentage,
+    {money_sum("freight")} AS total_freight_cost,
+    {ratio("sum(units)", "sum(sales)", 2)} AS avg_items_per_order,
+    sum(units) AS total_items_sold,
+    {money_sum("if(months_back = 0, revenue, NULL)")} AS current_month_revenue,
+    count_if(months_back = 0) AS current_month_orders,
+    {share("called_off")} AS return_cancelled_rate
+FROM weighted
+""")
+
+# Activity, ratings, punctuality and how much of the revenue the largest seller has.
+SELLERS = SqlView(f"""
+SELECT
+    count(*) AS total_sellers,
+    count_if(total_orders_fulfilled > 0) AS active_sellers,
+    count_if(avg_seller_review_score >= 4.5) AS top_rated_sellers,
+    count_if(on_time_delivery_percentage > 90) AS excellent_delivery_sellers,
+    {money_sum("revenue")} AS total_seller_revenue,
+    sum(total_orders_fulfilled) AS total_orders_fulfilled,
+    sum(total_units_sold) AS total_units_sold,
+    {percentage(cents("max(revenue)"), cents("sum(revenue)"))}
+        AS top_seller_contribution_percentage,
+    {mean_of_means("avg_seller_review_score", 2)} AS avg_seller_rating,
+    {mean_of_means("on_time_delivery_percentage", 2)} AS avg_on_time_delivery_percentage,
+    {money_mean("revenue")} AS avg_revenue_per_seller,
+    {mean_of_means("avg_delivery_time_from_seller", 1)} AS avg_seller_fulfillment_speed,
+    {mean_of_means("freight_cost_per_order", 2)} AS avg_freight_cost_per_order,
+    {mean("total_orders_fulfilled", 2)} AS avg_orders_per_seller
+FROM (SELECT *, total_revenue_generated AS revenue FROM $seller_performance)
+""")

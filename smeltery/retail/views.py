@@ -4,226 +4,190 @@ Several reports count a sale once per review of its order. Reviews are therefore
 and used as a weight, which gives the same numbers without multiplying rows.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from smeltery.functions.fragments import money_sum, on_hot_key, unrounded_mean
+from smeltery.operators.reshape import COPIES_PER_TASK
+from smeltery.plans.views import SqlView
 
-from smeltery.functions.keys import surrogate_key
-from smeltery.functions.labels import at_least
-from smeltery.functions.numbers import money, unrounded_mean
-from smeltery.operators.joins import lookup, with_totals
-from smeltery.operators.reshape import repeat_rows
+REVIEWS_PER_ORDER = """(
+    SELECT order_id, count(*) AS reviews, sum(review_score) AS stars
+    FROM $fact_reviews GROUP BY order_id)"""
 
-# Customer segments by their least number of orders.
-SEGMENTS = {"Loyal": 5, "Repeat": 2}
 
-
-def reviews_per_order(reviews: DataFrame) -> DataFrame:
-    """The number of ``reviews`` of each order and the sum of their scores, ``stars``."""
-    return reviews.groupBy("order_id").agg(
-        F.count("*").alias("reviews"), F.sum("review_score").alias("stars")
-    )
-
-
-def once_per_review(measure: str) -> Column:
-    """A sale's measure, counted once per review of its order, or once if there is none."""
-    return F.col(measure) * F.coalesce("reviews", F.lit(1))
-
-
-def delivery_performance(logistics: DataFrame) -> DataFrame:
-    """Promised against actual delivery for every delivered order."""
-    return logistics.selectExpr(
-        "order_id",
-        "order_purchase_timestamp AS purchase_timestamp",
-        "order_delivered_customer_date AS delivery_timestamp",
-        "order_estimated_delivery_date AS estimated_delivery_date",
-        "total_delivery_days AS actual_delivery_time",
-        "delivery_vs_estimate_days AS estimated_vs_actual_difference",
-        "delivery_status",
-    )
-
-
-def review_score_analysis(reviews: DataFrame) -> DataFrame:
-    """Every review beside the overall numbers of negative and positive ones."""
-    totals = reviews.selectExpr(
-        "count_if(review_sentiment = 'Negative') AS n_negative_reviews",
-        "count_if(review_sentiment = 'Positive') AS n_positive_reviews",
-    )
-    details = reviews.select(
-        "review_id",
-        "order_id",
-        "review_score",
-        "review_creation_date",
-        "review_sentiment",
-        F.col("response_time_days").alias("time_to_review"),
-    )
-    return with_totals(details, totals)
-
-
-def sales_orders_wide(
-    sales: DataFrame,
-    customers: DataFrame,
-    sellers: DataFrame,
-    products: DataFrame,
-    logistics: DataFrame,
-    reviews: DataFrame,
-) -> DataFrame:
-    """One row per sale and review of its order, with customer, seller, product and delivery."""
-    # At most five rows per order, however many reviews it has.
-    scores = reviews.groupBy("order_id", "review_score").agg(F.count("*").alias("reviews"))
-    deliveries = logistics.select("order_id", "total_delivery_days", "delivery_status")
-    rows = lookup(sales, scores.join(deliveries, "order_id", "full"), "order_id")
-    rows = repeat_rows(rows.fillna({"review_score": 0, "reviews": 1}), "reviews")
-    for table, key, *columns in (
-        (customers, "customer_key", "customer_id", "customer_city", "customer_state"),
-        (sellers, "seller_key", "seller_id", "seller_city", "seller_state"),
-        (products, "product_key", "product_id"),
-    ):
-        rows = lookup(rows, table.select(key, *columns), key)
-    return rows.selectExpr(
-        "sales_key",
-        "order_id",
-        "order_purchase_timestamp",
-        "order_status",
-        "customer_id",
-        "customer_city",
-        "customer_state",
-        "seller_id",
-        "seller_city",
-        "seller_state",
-        "product_id",
-        "total_price AS price",
-        "total_freight AS freight_value",
-        "total_payment_value AS payment_value",
-        "contribution_margin",
-        "item_count",
-        "total_delivery_days AS delivery_time",
-        "delivery_status",
-        "review_score",
-    )
-
-
-def product_performance(
-    products: DataFrame, sales: DataFrame, items: DataFrame, reviews: DataFrame
-) -> DataFrame:
-    """Sales, price, review score and margin of every product; 0 where there is nothing."""
-    unit_price = F.col("total_price").cast("double") / F.col("item_count")
-    sold = sales.groupBy("product_key").agg(
-        money(F.sum("total_payment_value")).alias("total_sales"),
-        F.sum("item_count").alias("total_units_sold"),
-        F.avg(unit_price).alias("avg_selling_price"),
-        money(F.sum("contribution_margin")).alias("contribution_margin_per_product"),
-    )
-    return _with_measures(
-        products.selectExpr("product_key", "product_id", "product_category_name AS product_name"),
-        "product_key",
-        sold,
-        _mean_scores(items, reviews, "product", "avg_review_score"),
-    )
-
-
-def seller_performance(
-    sellers: DataFrame, sales: DataFrame, logistics: DataFrame, items: DataFrame, reviews: DataFrame
-) -> DataFrame:
-    """Orders, revenue, punctuality and review score of every seller; 0 where there is nothing."""
-    deliveries = logistics.select("order_id", "total_delivery_days", "delivery_status")
-    on_time = (F.col("delivery_status") == "On Time").cast("int") * 100
-    sold = (
-        lookup(sales, deliveries, "order_id")
-        .groupBy("seller_key")
-        .agg(
-            F.count_distinct("order_id").alias("total_orders_fulfilled"),
-            money(F.sum("total_payment_value")).alias("total_revenue_generated"),
-            F.sum("item_count").alias("total_units_sold"),
-            unrounded_mean("total_freight").alias("freight_cost_per_order"),
-            F.avg("total_delivery_days").alias("avg_delivery_time_from_seller"),
-            F.avg(on_time).alias("on_time_delivery_percentage"),
-        )
-    )
-    return _with_measures(
-        sellers.select("seller_key", "seller_id", "seller_city", "seller_state"),
-        "seller_key",
-        sold,
-        _mean_scores(items, reviews, "seller", "avg_seller_review_score"),
-    )
-
-
-def category_performance(products: DataFrame, sales: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Revenue, units, rating and margin of each category that has sales."""
-    per_product = (
-        lookup(sales, reviews_per_order(reviews), "order_id")
-        .groupBy("product_key")
-        .agg(
-            F.sum(once_per_review("total_payment_value")).alias("revenue"),
-            F.sum(once_per_review("item_count")).alias("units"),
-            F.sum(once_per_review("contribution_margin")).alias("margin"),
-            F.sum("stars").alias("stars"),
-            F.sum("reviews").alias("reviews"),
-        )
-    )
-    return (
-        per_product.join(products, "product_key")
-        .groupBy("product_category_name")
-        .agg(
-            money(F.sum("revenue")).alias("total_revenue"),
-            F.sum("units").alias("total_units"),
-            (F.sum("stars") / F.sum("reviews")).alias("avg_rating"),
-            money(F.sum("margin")).alias("category_profitability"),
-        )
-    )
-
-
-def customer_360(
-    customers: DataFrame,
-    sales: DataFrame,
-    logistics: DataFrame,
-    orders: DataFrame,
-    reviews: DataFrame,
-) -> DataFrame:
-    """Spending, delivery time, review score and segment of every customer."""
-    identity = customers.select(
-        "customer_key",
-        "customer_id",
-        "customer_unique_id",
-        "customer_city",
-        "customer_state",
-        "first_order_date",
-        "last_order_date",
-        "customer_status",
-        "customer_tenure_days",
-    )
-    bought = sales.groupBy("customer_key").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        money(F.sum("total_payment_value")).alias("total_revenue"),
-        unrounded_mean("total_payment_value").alias("avg_order_value"),
-        F.sum("item_count").alias("total_items_ordered"),
-        money(F.sum("contribution_margin")).alias("customer_lifetime_value"),
-    )
-    waited = logistics.groupBy("customer_key").agg(
-        F.avg("total_delivery_days").alias("avg_delivery_time")
-    )
-    return _with_measures(
-        identity,
-        "customer_key",
-        bought,
-        waited,
-        _mean_scores(orders, reviews, "customer", "avg_review_score"),
-    ).withColumn("customer_segment", at_least(F.col("total_orders"), SEGMENTS, "One-Time"))
-
-
-def _mean_scores(rows: DataFrame, reviews: DataFrame, party: str, name: str) -> DataFrame:
+def _mean_scores(table: str, party: str) -> str:
     """Per product, seller or customer: the mean score over its rows and their orders' reviews."""
-    natural_id = f"{party}_id"
-    return (
-        lookup(rows.select("order_id", natural_id), reviews_per_order(reviews), "order_id", "inner")
-        .groupBy(natural_id)
-        .agg((F.sum("stars") / F.sum("reviews")).alias(name))
-        .select(surrogate_key(natural_id).alias(f"{party}_key"), name)
-    )
-
-
-def _with_measures(dimension: DataFrame, key: str, *measures: DataFrame) -> DataFrame:
-    """Join measures that have one row per key, reading missing ones as 0."""
-    for frame in measures:
-        zeroed = {name: F.zeroifnull(name) for name in frame.columns if name != key}
-        dimension = dimension.join(frame, key, "left").withColumns(zeroed)
-    return dimension
+    return f"""(
+        SELECT md5({party}_id) AS {party}_key, sum(stars) / sum(reviews) AS score
+        FROM {table} t JOIN {REVIEWS_PER_ORDER} r {on_hot_key("t", "r", "order_id")}
+        GROUP BY {party}_id)"""
+
+
+# Promised against actual delivery for every delivered order.
+DELIVERY_PERFORMANCE = SqlView("""
+SELECT
+    order_id,
+    order_purchase_timestamp AS purchase_timestamp,
+    order_delivered_customer_date AS delivery_timestamp,
+    order_estimated_delivery_date AS estimated_delivery_date,
+    total_delivery_days AS actual_delivery_time,
+    delivery_vs_estimate_days AS estimated_vs_actual_difference,
+    delivery_status
+FROM $fact_logistics
+""")
+
+# Every review beside the overall numbers of negative and positive ones.
+REVIEW_SCORE_ANALYSIS = SqlView("""
+SELECT
+    review_id, order_id, review_score, review_creation_date, review_sentiment,
+    response_time_days AS time_to_review,
+    (SELECT count_if(review_sentiment = 'Negative') FROM $fact_reviews) AS n_negative_reviews,
+    (SELECT count_if(review_sentiment = 'Positive') FROM $fact_reviews) AS n_positive_reviews
+FROM $fact_reviews
+""")
+
+# One row per sale and review of its order, with customer, seller, product and delivery. Reviews
+# are joined as at most five counts per order and expanded afterwards, very large counts in chunks.
+SALES_ORDERS_WIDE = SqlView(f"""
+WITH per_order AS (
+    SELECT order_id, review_score, reviews, total_delivery_days, delivery_status
+    FROM (SELECT order_id, review_score, count(*) AS reviews FROM $fact_reviews GROUP BY ALL)
+    FULL JOIN $fact_logistics USING (order_id)
+), counted AS (
+    SELECT s.*, review_score, ifnull(reviews, 1) AS copies, total_delivery_days, delivery_status
+    FROM $fact_sales s LEFT JOIN per_order o {on_hot_key("s", "o", "order_id")}
+), chunks AS (
+    SELECT *, 1L AS first_copy FROM counted WHERE copies <= {COPIES_PER_TASK}
+    UNION ALL
+    SELECT /*+ REPARTITION(200, sales_key, first_copy) */ *
+    FROM counted LATERAL VIEW explode(sequence(1, copies, {COPIES_PER_TASK})) c AS first_copy
+    WHERE copies > {COPIES_PER_TASK}
+), repeated AS (
+    SELECT *, explode(sequence(first_copy, least(first_copy + {COPIES_PER_TASK - 1}, copies)))
+    FROM chunks
+)
+SELECT
+    sales_key, order_id, order_purchase_timestamp, order_status,
+    c.customer_id, customer_city, customer_state,
+    v.seller_id, seller_city, seller_state,
+    p.product_id,
+    total_price AS price,
+    total_freight AS freight_value,
+    total_payment_value AS payment_value,
+    contribution_margin,
+    item_count,
+    total_delivery_days AS delivery_time,
+    delivery_status,
+    zeroifnull(review_score) AS review_score
+FROM repeated s
+LEFT JOIN $dim_customer c {on_hot_key("s", "c", "customer_key")}
+LEFT JOIN $dim_seller v {on_hot_key("s", "v", "seller_key")}
+LEFT JOIN $dim_product p {on_hot_key("s", "p", "product_key")}
+""")
+
+# Sales, price, review score and margin of every product; 0 where there is nothing.
+PRODUCT_PERFORMANCE = SqlView(f"""
+WITH sold AS (
+    SELECT
+        product_key,
+        {money_sum("total_payment_value")} AS revenue,
+        sum(item_count) AS units,
+        avg(double(total_price) / item_count) AS unit_price,
+        {money_sum("contribution_margin")} AS margin
+    FROM $fact_sales GROUP BY product_key
+)
+SELECT
+    product_id,
+    product_category_name AS product_name,
+    zeroifnull(revenue) AS total_sales,
+    zeroifnull(units) AS total_units_sold,
+    zeroifnull(unit_price) AS avg_selling_price,
+    zeroifnull(score) AS avg_review_score,
+    zeroifnull(margin) AS contribution_margin_per_product,
+    product_key
+FROM $dim_product
+LEFT JOIN sold USING (product_key)
+LEFT JOIN {_mean_scores("$silver_order_items", "product")} USING (product_key)
+""")
+
+# Orders, revenue, punctuality and review score of every seller; 0 where there is nothing.
+SELLER_PERFORMANCE = SqlView(f"""
+WITH sold AS (
+    SELECT
+        seller_key,
+        count(DISTINCT s.order_id) AS orders,
+        {money_sum("total_payment_value")} AS revenue,
+        sum(item_count) AS units,
+        {unrounded_mean("total_freight")} AS freight,
+        avg(total_delivery_days) AS delivery_days,
+        avg(int(delivery_status = 'On Time') * 100) AS on_time
+    FROM $fact_sales s LEFT JOIN $fact_logistics d {on_hot_key("s", "d", "order_id")}
+    GROUP BY seller_key
+)
+SELECT
+    seller_key, seller_id, seller_city, seller_state,
+    zeroifnull(orders) AS total_orders_fulfilled,
+    zeroifnull(revenue) AS total_revenue_generated,
+    zeroifnull(units) AS total_units_sold,
+    zeroifnull(freight) AS freight_cost_per_order,
+    zeroifnull(delivery_days) AS avg_delivery_time_from_seller,
+    zeroifnull(on_time) AS on_time_delivery_percentage,
+    zeroifnull(score) AS avg_seller_review_score
+FROM $dim_seller
+LEFT JOIN sold USING (seller_key)
+LEFT JOIN {_mean_scores("$silver_order_items", "seller")} USING (seller_key)
+""")
+
+# Revenue, units, rating and margin of each category that has sales.
+CATEGORY_PERFORMANCE = SqlView(f"""
+WITH sold AS (
+    SELECT
+        product_key,
+        sum(total_payment_value * ifnull(reviews, 1)) AS revenue,
+        sum(item_count * ifnull(reviews, 1)) AS units,
+        sum(contribution_margin * ifnull(reviews, 1)) AS margin,
+        sum(stars) AS stars,
+        sum(reviews) AS reviews
+    FROM $fact_sales s LEFT JOIN {REVIEWS_PER_ORDER} r {on_hot_key("s", "r", "order_id")}
+    GROUP BY product_key
+)
+SELECT
+    product_category_name,
+    {money_sum("revenue")} AS total_revenue,
+    sum(units) AS total_units,
+    sum(stars) / sum(reviews) AS avg_rating,
+    {money_sum("margin")} AS category_profitability
+FROM sold JOIN $dim_product USING (product_key)
+GROUP BY product_category_name
+""")
+
+# Spending, delivery time, review score and segment of every customer.
+CUSTOMER_360 = SqlView(f"""
+WITH bought AS (
+    SELECT
+        customer_key,
+        count(DISTINCT order_id) AS orders,
+        {money_sum("total_payment_value")} AS revenue,
+        {unrounded_mean("total_payment_value")} AS order_value,
+        sum(item_count) AS units,
+        {money_sum("contribution_margin")} AS margin
+    FROM $fact_sales GROUP BY customer_key
+), waited AS (
+    SELECT customer_key, avg(total_delivery_days) AS delivery_days
+    FROM $fact_logistics GROUP BY customer_key
+)
+SELECT
+    customer_key, customer_id, customer_unique_id, customer_city, customer_state,
+    first_order_date, last_order_date, customer_status, customer_tenure_days,
+    zeroifnull(orders) AS total_orders,
+    zeroifnull(revenue) AS total_revenue,
+    zeroifnull(order_value) AS avg_order_value,
+    zeroifnull(units) AS total_items_ordered,
+    zeroifnull(margin) AS customer_lifetime_value,
+    zeroifnull(delivery_days) AS avg_delivery_time,
+    zeroifnull(score) AS avg_review_score,
+    CASE WHEN orders >= 5 THEN 'Loyal' WHEN orders >= 2 THEN 'Repeat' ELSE 'One-Time' END
+        AS customer_segment
+FROM $dim_customer
+LEFT JOIN bought USING (customer_key)
+LEFT JOIN waited USING (customer_key)
+LEFT JOIN {_mean_scores("$silver_orders", "customer")} USING (customer_key)
+""")

@@ -1,11 +1,14 @@
 """The marketplace warehouse: which models there are, what they read and how they are stored."""
 
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.operators.changes import apply_changes, compare
+from smeltery.plans.outcomes import FAILED, Outcome, require_settings
+from smeltery.plans.views import SqlView
 from smeltery.plans.warehouse import GOLD, SILVER, VIEW, Model, Warehouse
 from smeltery.retail import (
     bronze,
@@ -24,7 +27,11 @@ from smeltery.sources.tables import Layout
 
 _silver = partial(Model, layer=SILVER, stamps=["loaded_at"], costly=True)
 _gold = partial(Model, layer=GOLD, stamps=["created_at"])
-_view = partial(Model, layer=VIEW, costly=True)
+
+
+def _view(name: str, view: SqlView, rereads: bool = False) -> Model:
+    return Model(name, view, view.inputs, VIEW, costly=True, rereads=rereads)
+
 
 MODELS = (
     _silver("silver_customers", directory.clean_customers, ["customers"]),
@@ -49,46 +56,19 @@ MODELS = (
     _gold("fact_payments", facts.payments, ["silver_payments"]),
     _gold("fact_reviews", facts.reviews, ["silver_reviews"]),
     _gold("fact_logistics", facts.logistics, ["silver_orders"]),
-    _view("delivery_performance", views.delivery_performance, ["fact_logistics"]),
-    _view("review_score_analysis", views.review_score_analysis, ["fact_reviews"]),
-    _view(
-        "sales_orders_wide",
-        views.sales_orders_wide,
-        [
-            "fact_sales",
-            "dim_customer",
-            "dim_seller",
-            "dim_product",
-            "fact_logistics",
-            "fact_reviews",
-        ],
-    ),
-    _view(
-        "product_performance",
-        views.product_performance,
-        ["dim_product", "fact_sales", "silver_order_items", "fact_reviews"],
-    ),
-    _view(
-        "seller_performance",
-        views.seller_performance,
-        ["dim_seller", "fact_sales", "fact_logistics", "silver_order_items", "fact_reviews"],
-    ),
-    _view(
-        "category_performance",
-        views.category_performance,
-        ["dim_product", "fact_sales", "fact_reviews"],
-    ),
-    _view(
-        "customer_360",
-        views.customer_360,
-        ["dim_customer", "fact_sales", "fact_logistics", "silver_orders", "fact_reviews"],
-    ),
-    _view("kpi_customers", kpis.customers, ["customer_360"], rereads=True),
-    _view("kpi_logistics", kpis.logistics, ["fact_logistics"]),
-    _view("kpi_products", kpis.products, ["product_performance"], rereads=True),
-    _view("kpi_reviews", kpis.reviews, ["fact_reviews"]),
-    _view("kpi_sales", kpis.sales, ["fact_sales", "fact_reviews", "as_of"]),
-    _view("kpi_sellers", kpis.sellers, ["seller_performance"]),
+    _view("delivery_performance", views.DELIVERY_PERFORMANCE),
+    _view("review_score_analysis", views.REVIEW_SCORE_ANALYSIS),
+    _view("sales_orders_wide", views.SALES_ORDERS_WIDE),
+    _view("product_performance", views.PRODUCT_PERFORMANCE),
+    _view("seller_performance", views.SELLER_PERFORMANCE),
+    _view("category_performance", views.CATEGORY_PERFORMANCE),
+    _view("customer_360", views.CUSTOMER_360),
+    _view("kpi_customers", kpis.CUSTOMERS, rereads=True),
+    _view("kpi_logistics", kpis.LOGISTICS),
+    _view("kpi_products", kpis.PRODUCTS, rereads=True),
+    _view("kpi_reviews", kpis.REVIEWS),
+    _view("kpi_sales", kpis.SALES),
+    _view("kpi_sellers", kpis.SELLERS),
 )
 
 
@@ -103,6 +83,32 @@ def open_warehouse(
     return Warehouse(spark, "retail", MODELS, sources, as_of, target)
 
 
+def publish_folder(
+    spark: SparkSession,
+    folder: str,
+    stems: Mapping[str, str],
+    target: str,
+    as_of: date,
+    catalog_prefix: str,
+    single_line: Collection[str] = (),
+) -> list[Outcome]:
+    """Take a folder of CSV sources through bronze, silver and gold to views in the catalog.
+
+    ``stems`` says which file, and so which bronze table, feeds each source; a source that it leaves
+    without one is refused before anything is loaded. Nothing is built after a failed load.
+    """
+    require_settings(folder=folder, target=target, catalog_prefix=catalog_prefix)
+    database = f"{catalog_prefix}_bronze"
+    bronze.require_every_source(spark, folder, database, stems)
+    loads = bronze.load_csv_folder(spark, folder, database, stems, single_line)
+    if any(load.status == FAILED for load in loads):
+        return loads
+    warehouse = open_warehouse(spark, bronze.from_database(spark, database, stems), as_of, target)
+    builds = warehouse.build()
+    warehouse.register(catalog_prefix)
+    return loads + builds
+
+
 def merge_sales(warehouse: Warehouse) -> DataFrame:
     """Bring the stored sales fact up to date by its key, and return what happened to each key.
 
@@ -111,7 +117,7 @@ def merge_sales(warehouse: Warehouse) -> DataFrame:
     """
     table = warehouse.table("fact_sales")
     current = warehouse.stamped("fact_sales", warehouse.compute("fact_sales"))
-    table.prepare_update(current)
+    table.create_if_absent(current)
     changes = materialize(compare(table.read(), current, ["sales_key"], ignore=["created_at"]))
     apply_changes(table, changes, ["sales_key"])
     return changes

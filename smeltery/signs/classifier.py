@@ -8,9 +8,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.reshape import explode_numbered
 from smeltery.shipping import ship_library
 from smeltery.signs import pixels
-from smeltery.signs.images import TRAIN, class_sizes, stratified_split
+from smeltery.signs.images import TRAIN, class_sizes, letter, stratified_split
+from smeltery.signs.templates import TOP_LABELS
 from smeltery.sources.scratch import materialize
 
 MAX_ITERATIONS = 30
@@ -37,6 +39,31 @@ def predict(images: DataFrame, model_path: str) -> DataFrame:
     return _classify(PipelineModel.load(model_path), _with_features(images))
 
 
+class Classifier:
+    """A saved model, as a source of each picture's likeliest signs."""
+
+    def __init__(self, model_path: str):
+        self._indexer, self._regression = PipelineModel.load(model_path).stages
+
+    def rank(self, images: DataFrame) -> DataFrame:
+        """One row per usable picture and each of its best labels, with their chance in percent."""
+        labels = F.lit([int(label) for label in self._indexer.labels])
+        entries = F.zip_with(
+            vector_to_array("probability"),
+            labels,
+            lambda chance, label: F.struct((-100 * chance).alias("lag"), label.alias("label")),
+        )
+        best = F.slice(F.sort_array(entries), 1, TOP_LABELS)
+        scored = self._regression.transform(_with_features(images))
+        return explode_numbered(scored, best, "score_rank", "best").select(
+            *images.drop("pixels").columns,
+            "score_rank",
+            F.col("best.label").alias("predicted_label"),
+            letter(F.col("best.label")).alias("letter"),
+            (-F.col("best.lag")).alias("confidence"),
+        )
+
+
 def accuracy(predictions: DataFrame) -> DataFrame:
     """Per ``subset``, the number of labelled pictures and the share predicted right."""
     right = (F.col("label") == F.col("predicted_label")).cast("int")

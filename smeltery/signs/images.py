@@ -16,9 +16,6 @@ SEED = 42
 VALIDATION_SHARE = 0.2
 TRAIN, VALIDATION = "train", "validation"
 
-# A trained model is sent to every task, and it grows with the number of labels.
-MAX_CLASSES = 10_000
-
 # Draws are uniform 64-bit numbers, so their top 16 bits cut a label into even buckets.
 _DRAW_BUCKET_BITS = 48
 
@@ -41,11 +38,9 @@ def training(images: DataFrame) -> DataFrame:
 
 def class_sizes(labelled: DataFrame) -> dict[int, int]:
     """The pictures per label, by ascending label, after checking that a model can be trained."""
-    sizes = labelled.groupBy("label").count().orderBy("label").take(MAX_CLASSES + 1)
+    sizes = labelled.groupBy("label").count().orderBy("label").collect()
     if not sizes:
         raise ValueError("there are no usable, labelled training pictures")
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} labels; only template scoring handles that many")
     return dict(sizes)
 
 

@@ -7,38 +7,42 @@ from pyspark.sql import functions as F
 
 from smeltery.shipping import ship_library
 from smeltery.signs import pixels
+from smeltery.signs.models import Ranker
+from smeltery.sources.scratch import materialize
 
-# How much blue, green and red, in the order that Spark decodes them, count towards grey (BT.601).
-_GREY_WEIGHTS = (0.114, 0.587, 0.299)
+SCORED, UNREADABLE = "scored", "unreadable"
 
 
-def read_photographs(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every image file in a folder, with its grey ``pixels`` at the usual size.
+def decode_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and decoded ``image`` of every file; the image is null if the file is none."""
+    decoded = spark.read.format("image").option("recursiveFileLookup", True).load(folder)
+    image = F.when(F.col("image.width") > 0, F.col("image").dropFields("origin", "mode"))
+    return decoded.select(F.col("image.origin").alias("path"), image.alias("image"))
+
 
-    Files that are not images are left out. Spark decodes the others in its tasks.
-    """
+def read_photographs(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, size and grey ``pixels`` of every file in a folder; null if unreadable."""
     ship_library(spark)
 
     @F.arrow_udf("array<int>")
     def shrunk(images: pa.Array) -> pa.Array:
-        return pixels.to_lists(np.stack([_shrink(image.as_py()) for image in images]))
-
-    reader = spark.read.format("image").options(dropInvalid=True, recursiveFileLookup=True)
-    return reader.load(folder).select(
-        F.col("image.origin").alias("path"), shrunk("image").alias("pixels")
+        readable = images.drop_null()
+        sizes = (readable.field(name).to_numpy() for name in ("height", "width", "nChannels"))
+        data = np.frombuffer(b"".join(readable.field("data").to_pylist()), np.uint8)
+        small = pixels.to_lists(np.rint(pixels.shrink(data, *sizes)).astype(np.int32))
+        valid = images.is_valid().to_numpy(zero_copy_only=False)
+        return small.take(pa.array(np.cumsum(valid) - 1, mask=~valid))
+
+    return decode_files(spark, folder).select(
+        "path", "image.width", "image.height", shrunk("image").alias("pixels")
     )
 
 
-def _shrink(image: dict) -> np.ndarray:
-    channels = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
-    small = _resize_rows(_resize_rows(channels).swapaxes(0, 1)).swapaxes(0, 1)
-    grey = small[..., 0] if image["nChannels"] == 1 else small[..., :3] @ _GREY_WEIGHTS
-    return np.rint(grey).astype(np.int32)
-
-
-def _resize_rows(values: np.ndarray) -> np.ndarray:
-    """Interpolate linearly along the first axis, at the centres of the new pixels."""
-    last = len(values) - 1
-    at = np.clip((np.arange(pixels.SIDE) + 0.5) * len(values) / pixels.SIDE - 0.5, 0, last)
-    above, share = at.astype(np.intp), (at % 1)[:, None, None]
-    return values[above] * (1 - share) + values[np.minimum(above + 1, last)] * share
+def score_photographs(spark: SparkSession, folder: str, model: Ranker) -> DataFrame:
+    """Every file in a folder with its ``status`` and, if it is readable, its likeliest sign."""
+    photographs = materialize(read_photographs(spark, folder))
+    readable = photographs.where("pixels IS NOT NULL").select("path", "pixels")
+    best = model.rank(readable).where("score_rank = 1").drop("score_rank")
+    status = F.when(F.isnull("pixels"), UNREADABLE).otherwise(SCORED).alias("status")
+    listed = photographs.select("path", status, "width", "height", "pixels")
+    return listed.join(best, "path", "left")

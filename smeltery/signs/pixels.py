@@ -1,6 +1,7 @@
 """Batches of pictures as NumPy arrays, for use inside tasks."""
 
 from collections.abc import Callable
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ ROW_OFFSETS, COLUMN_OFFSETS = np.mgrid[:SIDE, :SIDE] - CENTRE
 # Few enough pictures for the intermediate arrays to stay in the processor's cache.
 _SLICE_PICTURES = 32
 
+# How much blue, green and red, in the order that Spark decodes them, count towards grey (BT.601).
+_GREY_WEIGHTS = (0.114, 0.587, 0.299)
+
 
 def to_pictures(lists: pa.Array) -> np.ndarray:
     """An Arrow column of complete pixel lists as an array of shape (pictures, rows, columns)."""
@@ -48,6 +52,28 @@ def resample(pictures: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.
     return upper * (1 - down) + lower * down
 
 
+def shrink(
+    data: np.ndarray, heights: np.ndarray, widths: np.ndarray, depths: np.ndarray
+) -> np.ndarray:
+    """Images of any sizes, their bytes end to end, as grey pictures sampled bilinearly."""
+
+    def neighbours(sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        last = sizes[:, None] - 1
+        at = np.clip((np.arange(SIDE) + 0.5) * sizes[:, None] / SIDE - 0.5, 0, last)
+        before = at.astype(np.intp)
+        return [(before, 1 - at % 1), (np.minimum(before + 1, last), at % 1)]
+
+    sizes = heights.astype(np.intp) * widths * depths
+    start, width, depth = (v[:, None, None] for v in (np.cumsum(sizes) - sizes, widths, depths))
+    grey = np.zeros((len(sizes), SIDE, SIDE))
+    for (rows, down), (columns, across) in product(neighbours(heights), neighbours(widths)):
+        first = start + (rows[:, :, None] * width + columns[:, None, :]) * depth
+        share = down[:, :, None] * across[:, None, :]
+        for channel, weight in enumerate(_GREY_WEIGHTS):
+            grey += share * weight * data[first + np.minimum(channel, depth - 1)]
+    return grey
+
+
 def normalise(pictures: np.ndarray) -> np.ndarray:
     """Pictures at half size with the hand centred, and brightness and contrast evened out."""
     over_pixels = {"axis": (1, 2), "keepdims": True}

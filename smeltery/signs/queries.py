@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators import metrics
-from smeltery.signs import augment, classifier, convnet, images, templates
+from smeltery.signs import augment, classifier, images, templates
 from smeltery.signs.images import read_images, training, usable
 from smeltery.sources.files import child
 from smeltery.sources.scratch import new_folder
-from smeltery.sources.tables import output_table, stored
+from smeltery.sources.tables import stored
 
 _log = logging.getLogger(__name__)
 
@@ -76,11 +76,9 @@ def classifier_train(spark: SparkSession, folder: str, target: str | None = None
     return predictions
 
 
-def convnet_epochs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Train the convolutional network, save its best weights and report every epoch."""
-    model, history = convnet.train(training(read_images(spark, folder)))
-    model.save(output_table(spark, target, "sign_convnet"))
-    return history
+def template_train(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Save each sign's mean picture as the model ``sign_templates``."""
+    return stored(templates.fit(training(read_images(spark, folder))), target, "sign_templates")
 
 
 def _template_confusion(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Moving tables between the Spark catalog and Parquet folders."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.plans.outcomes import SKIPPED, Outcome, require_settings, run_steps
 from smeltery.sources import files
+from smeltery.sources.swaps import swap_in
 
 _LAYER_PREFIX = re.compile(r"^(bronze|silver|gold)_")
 
@@ -88,12 +89,12 @@ def publish(
 
 
 def export_layer(
-    spark: SparkSession, database: str, target: str, single_file_rows: int = 0
+    spark: SparkSession, database: str, target: str, single_file: Collection[str] = ()
 ) -> list[Outcome]:
     """Write every table of a database to ``<target>/<table>`` as Snappy Parquet; skip its views.
 
-    An earlier export is replaced. Tables of up to ``single_file_rows`` rows are merged into one
-    file; larger ones stay sharded, since one task has to write a single file alone.
+    An earlier export is replaced once the new one is complete. The tables named in ``single_file``
+    are merged into one file, which a single task has to write.
     """
     require_settings(database=database, target=target)
     objects = [item for item in spark.catalog.listTables(quoted(database)) if not item.isTemporary]
@@ -103,12 +104,12 @@ def export_layer(
         folder = files.qualified(spark, files.child(target, name))
         if f"{_location(spark, database, name)}/".startswith(f"{folder}/"):
             raise ValueError(f"{folder} holds the table itself")
-        files.require_replaceable(spark, folder)
-        if single_file_rows and rows.count() <= single_file_rows:
-            rows = rows.coalesce(1)
-        rows.write.parquet(folder, mode="overwrite", compression="snappy")
+        shards = rows.coalesce(1) if name in single_file else rows
+        swap_in(spark, folder, shards.write.option("compression", "snappy").parquet)
 
     tables = [item.name for item in objects if item.tableType != "VIEW"]
+    if unknown := sorted(set(single_file) - set(tables)):
+        raise ValueError(f"{database} has no table {', '.join(unknown)}")
     views = [Outcome(item.name, SKIPPED, "a view") for item in objects if item.tableType == "VIEW"]
     return run_steps(spark, tables, export_one) + views
 
@@ -119,9 +120,8 @@ def _location(spark: SparkSession, database: str, name: str) -> str:
 
 
 def _partition_columns(spark: SparkSession, path: str) -> list[str]:
-    for entry in files.list_folder(spark, path):
-        if entry.is_folder and "=" in entry.name:
-            return [entry.name.partition("=")[0], *_partition_columns(spark, entry.path)]
+    for name in files.partition_folders(spark, path)[:1]:
+        return [name.partition("=")[0], *_partition_columns(spark, files.child(path, name))]
     return []
 
 

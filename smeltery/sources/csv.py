@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from smeltery.sources import files
+from smeltery.sources.swaps import swap_in
 
 # RFC 4180: a quote inside a quoted value is doubled, and outer spaces belong to the value.
 DIALECT = {
@@ -19,17 +20,21 @@ DIALECT = {
 _SUFFIX = ".csv"
 
 
+def source_name(stem: str) -> str:
+    """A file's stem in lower case, with hyphens and spaces made underscores."""
+    return stem.lower().replace("-", "_").replace(" ", "_")
+
+
 def find_sources(spark: SparkSession, folder: str, nested: bool = False) -> dict[str, list[str]]:
     """The paths of a folder's CSV sources by name.
 
-    A source is a file, or a folder of shards, whose name ends in ``.csv`` in any case. Its name is
-    the stem in lower case with hyphens and spaces made underscores; paths that give the same name
-    are parts of one source.
+    A source is a file, or a folder of shards, whose name ends in ``.csv`` in any case. Paths with
+    the same ``source_name`` are parts of one source.
     """
     sources, waiting = defaultdict(list), [folder]
     while waiting:
         for entry in files.list_folder(spark, waiting.pop()):
-            name = entry.name.lower().replace("-", "_").replace(" ", "_")
+            name = source_name(entry.name)
             if name.endswith(_SUFFIX):
                 sources[name.removesuffix(_SUFFIX)].append(entry.path)
             elif nested and entry.is_folder:
@@ -42,13 +47,19 @@ def read_csv(
     paths: Sequence[str],
     schema: str | None = None,
     aliases: Mapping[str, str] | None = None,
+    single_line: bool = False,
 ) -> DataFrame:
     """Read a source strictly: a wrong header or value fails the read instead of becoming null.
 
     Columns are matched to the declared ``schema`` by their header, in any order, after renaming
     ``aliases``. Without a schema the types are inferred, at the cost of a second pass.
+
+    Text may hold line breaks, so a file with text is read by one task. Declaring the source
+    ``single_line`` lets Spark split its files between tasks, as it always can without text.
     """
-    reader = spark.read.options(**DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=True)
+    reader = spark.read.options(
+        **DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=not single_line
+    )
     if schema is None:
         return reader.csv(list(paths), inferSchema=True)
     declared = StructType.fromDDL(schema)
@@ -58,13 +69,11 @@ def read_csv(
     in_file = StructType()
     for heading, name in names.items():
         in_file.add(heading, declared[name].dataType)
-    # Only text can hold line breaks; a file without text can be split between tasks.
     has_text = any(column.dataType == StringType() for column in declared)
-    rows = reader.csv(list(paths), in_file, multiLine=has_text)
+    rows = reader.csv(list(paths), in_file, multiLine=has_text and not single_line)
     return rows.withColumnsRenamed(names).select(*declared.names)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write, or write anew, a folder of CSV shards, each with a header."""
-    files.require_replaceable(rows.sparkSession, path)
-    rows.write.options(**DIALECT, emptyValue="").csv(path, mode="overwrite")
+    swap_in(rows.sparkSession, path, rows.write.options(**DIALECT, emptyValue="").csv)

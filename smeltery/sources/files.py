@@ -1,5 +1,6 @@
 """File metadata on any file system that the cluster can reach, through Hadoop's client."""
 
+import re
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -20,6 +21,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """A path with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = resolve(spark, path)
@@ -44,8 +50,21 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     return sorted(entries, key=lambda entry: entry.name)
 
 
+def partition_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The names, such as ``year=2024``, of the sub-folders that are partitions."""
+    return [e.name for e in list_folder(spark, folder) if e.is_folder and "=" in e.name]
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder to a path at which there is nothing yet."""
+    (system, source), (_, target) = resolve(spark, path), resolve(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Refuse a folder that holds anything but Spark's own output, before Spark overwrites it."""
+    """Refuse a folder that holds anything but Spark's own output, before it is replaced."""
     for entry in list_folder(spark, folder) if exists(spark, folder) else []:
         if not ("=" in entry.name if entry.is_folder else entry.name.startswith("part-")):
             raise FileExistsError(f"{folder} is not a table to replace: it holds {entry.name}")

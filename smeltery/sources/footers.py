@@ -1,38 +1,132 @@
-"""Checking that the files of exported Parquet folders agree on their columns."""
+"""Finding out which columns the Parquet files under a prefix have, and whether they agree."""
 
-import re
-from collections.abc import Mapping
+import json
+import logging
+from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import urlparse
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from smeltery.operators.joins import with_totals
+from smeltery.operators.dedupe import first_per_key
+from smeltery.plans.outcomes import require_settings
+from smeltery.shipping import ship_library
+from smeltery.sources import catalog, files
+from smeltery.sources.scratch import materialize
 
+EXTERNAL_DATABASE, MANAGED_DATABASE = "external", "managed"
 
-def compare_schemas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """One row per named folder and column: its Arrow types, and whether all files have just one.
+_FOOTER = "struct<file_rows: bigint, names: array<string>, types: array<string>, error: string>"
+_SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
+# A file ends in its footer, the footer's length as four little-endian bytes, and four of magic.
+_TAIL = """substring(content, -int(least(length, 8 + bigint(conv(concat('0', hex(concat(
+    substring(content, -5, 1), substring(content, -6, 1),
+    substring(content, -7, 1), substring(content, -8, 1)))), 16, 10)))))"""
 
-    Every file is checked. The executors share the files and read only their footers.
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class SchemaReport:
+    """Each folder's ``columns`` with the rows that have them in each type, and the bad files."""
+
+    columns: DataFrame
+    unreadable: DataFrame
+
+
+def inspect_prefix(spark: SparkSession, prefix: str) -> SchemaReport:
+    """Examine every ``.parquet`` file in the folders under a prefix; empty files do not count.
+
+    The executors share the files and fetch only their footers. A file that cannot be opened like
+    that, say in a store or with credentials that only Hadoop knows, is read through Spark instead.
     """
+    ship_library(spark)
+    root = files.qualified(spark, prefix)
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True)
+    below_root = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
+    listed = reader.load(root, pathGlobFilter="*.parquet").where(below_root.contains("/"))
+    footer_of = F.udf(_describe, _FOOTER, useArrow=True)
+
+    def footers(chosen: DataFrame, source: str) -> DataFrame:
+        found = chosen.select("path", footer_of(F.expr(source)).alias("footer"))
+        return materialize(found.select("path", "footer.*"))
+
+    direct = footers(listed, "_metadata.file_path")
+    failed = [files.literal(path) for (path,) in direct.where("error != ''")[["path"]].collect()]
+    retried = [footers(reader.load(failed), _TAIL)] if failed else []
+    examined = reduce(DataFrame.union, retried, direct.where("error IS NULL"))
+    examined = examined.withColumn("folder_name", F.substring_index(below_root, "/", 1))
+    unreadable = examined.where("error IS NOT NULL").select("folder_name", "path", "error")
+    return SchemaReport(materialize(_columns(examined.where("file_rows > 0"))), unreadable)
+
+
+def write_definitions(spark: SparkSession, prefix: str, target: str) -> SchemaReport:
+    """Inspect a prefix and write ``<folder>.sql`` for each table folder, and a ``summary.json``.
+
+    The statements create an external table and a managed copy. A column with several types is
+    declared with that of most rows, and is logged, as is every unreadable file.
+    """
+    require_settings(prefix=prefix, target=target)
+    report = inspect_prefix(spark, prefix)
+    for file in report.unreadable.toLocalIterator():
+        _log.warning("cannot read %s: %s", file.path, file.error)
+    usual = [F.desc("row_count"), F.asc("data_type")]
+    declared = first_per_key(report.columns, ["folder_name", "column_name"], usual)
+    summary: dict[str, dict] = {}
+    for column in declared.orderBy("folder_name", "position", "column_name").collect():
+        location = files.qualified(spark, files.child(prefix, column.folder_name))
+        table = summary.setdefault(column.folder_name, {"location": location, "columns": {}})
+        table["columns"][column.column_name] = column.data_type
+        if not column.is_consistent:
+            _log.warning("%s.%s has several types", column.folder_name, column.column_name)
+    for name, table in summary.items():
+        statements = _statements(spark, name, **table)
+        files.write_note(spark, files.child(target, f"{name}.sql"), statements)
+    files.write_note(spark, files.child(target, "summary.json"), json.dumps(summary, indent=2))
+    return report
+
+
+def _describe(source: str | bytes) -> dict:
+    """What the footer of a file says, from the file's address or its last bytes."""
+    try:
+        if isinstance(source, str):
+            # Hadoop has several schemes for the object store that Arrow knows as s3.
+            address = urlparse(source)
+            scheme = "s3" if address.scheme in ("s3a", "s3n") else address.scheme
+            footer = pq.read_metadata(address._replace(scheme=scheme).geturl())
+        else:
+            footer = pq.read_metadata(pa.BufferReader(source))
+        written = (footer.metadata or {}).get(_SPARK_SCHEMA)
+        if written:
+            schema = StructType.fromJson(json.loads(written))
+        else:
+            schema = from_arrow_schema(footer.schema.to_arrow_schema(), prefer_timestamp_ntz=True)
+    except (OSError, TypeError, pa.ArrowException) as error:
+        return {"error": f"{type(error).__name__}: {error}"}
+    types = [column.dataType.simpleString() for column in schema]
+    return {"file_rows": footer.num_rows, "names": schema.names, "types": types}
+
 
-    @F.udf(returnType="map<string, string>", useArrow=True)
-    def column_types(path: str) -> dict[str, str]:
-        # Hadoop has several schemes for the object store that Arrow knows as s3.
-        schema = pq.read_schema(re.sub(r"^s3[an]:", "s3:", path))
-        return {column.name: str(column.type) for column in schema}
+def _columns(footers: DataFrame) -> DataFrame:
+    described = footers.select("*", F.posexplode("names").alias("position", "column_name"))
+    typed = described.groupBy(
+        "folder_name", "column_name", F.get("types", "position").alias("data_type")
+    ).agg(F.sum("file_rows").alias("row_count"), F.min("position").alias("position"))
+    totals = footers.groupBy("folder_name").agg(F.sum("file_rows").alias("folder_rows"))
+    is_consistent = F.expr("count(*) OVER (PARTITION BY folder_name, column_name) = 1")
+    return typed.join(totals, "folder_name").withColumn("is_consistent", is_consistent)
 
-    def files_of(name: str) -> DataFrame:
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        paths = reader.load(folders[name]).select("_metadata.file_path")
-        counted = with_totals(paths, paths.select(F.count("*").alias("folder_files")))
-        return counted.withColumn("folder", F.lit(name))
 
+def _statements(spark: SparkSession, name: str, location: str, columns: dict[str, str]) -> str:
+    schema = ", ".join(f"{catalog.quoted(column)} {kind}" for column, kind in columns.items())
+    folder = catalog.Folder(location, StructType.fromDDL(schema))
     return (
-        reduce(DataFrame.union, map(files_of, folders))
-        .select("*", F.explode(column_types("file_path")).alias("column_name", "type"))
-        .groupBy("folder", "column_name", "folder_files")
-        .agg(F.sort_array(F.collect_set("type")).alias("types"), F.count("*").alias("files"))
-        .withColumn("is_consistent", F.expr("array_size(types) = 1 AND files = folder_files"))
+        f"{catalog.external_table_ddl(spark, EXTERNAL_DATABASE, name, folder)};\n"
+        f"CREATE TABLE {catalog.quoted(MANAGED_DATABASE, name)} USING parquet "
+        f"AS SELECT * FROM {catalog.quoted(EXTERNAL_DATABASE, name)};\n"
     )

@@ -1,6 +1,6 @@
 """Raw input tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -56,3 +56,10 @@ def require_columns(rows: DataFrame, *names: str) -> None:
     missing = [name for name in names if name not in rows.columns]
     if missing:
         raise ValueError(f"the input lacks {', '.join(missing)}; it has {', '.join(rows.columns)}")
+
+
+def require_sources(sources: Mapping[str, Source], names: Iterable[str]) -> None:
+    """Reject names that are not those of a source."""
+    unknown = sorted(set(names) - set(sources))
+    if unknown:
+        raise ValueError(f"no source {', '.join(unknown)}; there are {', '.join(sources)}")

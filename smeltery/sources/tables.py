@@ -1,30 +1,29 @@
 """Tables kept as plain Parquet folders that any other reader can use."""
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.sources import files
-from smeltery.sources.scratch import new_folder, short_lived
+from smeltery.sources.scratch import new_folder
+from smeltery.sources.swaps import WHOLE, Swap, finish_pending, swap_in
 
 # Written after the data, so it also marks a table as complete.
 _SCHEMA_NOTE = "_schema.json"
-# Names the staged rows while partitions are being swapped; empty at all other times.
-_PENDING_NOTE = "_pending.json"
-
-_ROWS_PER_FILE = 4_000_000
 
 
 @dataclass(frozen=True)
 class Layout:
     """The column that names a table's sub-folders, and those that order the rows in its files.
 
-    ``tiny`` partitions, like the days of one month, are never split and get one file each.
+    Each file gets its own range of ``cluster_by``, which should end in a key of the table so that
+    a hot value is split over tasks. ``tiny`` partitions, like the days of one month, are never
+    split and get one file each.
     """
 
     partition_by: str | None = None
@@ -34,7 +33,7 @@ class Layout:
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder with one writer at a time."""
+    """A Parquet folder with one writer at a time, whose failure never costs the last good rows."""
 
     spark: SparkSession
     path: str
@@ -42,113 +41,96 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table was written to its end."""
-        return bool(self._note(_SCHEMA_NOTE))
+        return bool(self._schema_note(self._current()[0]))
 
     def read(self) -> DataFrame:
-        """The rows, with the types and column order that they were written with."""
-        schema = self._schema()
-        return self.spark.read.schema(schema).parquet(self.path).to(schema)
+        """The rows, with the types and column order that they were written with.
+
+        Once a swap is committed these are the new rows, however far its renames have come.
+        """
+        folder, swap = self._current()
+        note = self._schema_note(folder)
+        if not note:
+            raise FileNotFoundError(f"no complete table at {self.path}")
+        schema = StructType.fromJson(json.loads(note))
+        rows = self.spark.read.schema(schema).parquet(folder)
+        if swap:
+            outdated = [_value_of(part) for part in (*swap.leaving, *swap.waiting())]
+            staged = self.spark.read.schema(schema).parquet(swap.staged)
+            rows = rows.where(~self._lies_in(outdated).eqNullSafe(True)).unionByName(staged)
+        return rows.to(schema)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content. A half-written table does not count as existing."""
-        if not self.exists():
-            files.require_replaceable(self.spark, self.path)
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, "overwrite")
-        self._write_note(_SCHEMA_NOTE, rows.schema.toNullable().json())
+        """Make ``rows``, which may derive from the table, its whole content."""
+
+        def write(staged: str) -> None:
+            self._writer(rows).parquet(staged)
+            schema = rows.schema.toNullable().json()
+            files.write_note(self.spark, files.child(staged, _SCHEMA_NOTE), schema)
+
+        swap_in(self.spark, self.path, write)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
+        finish_pending(self.spark, self.path)
         if self.exists():
             self._writer(rows).mode("append").parquet(self.path)
         else:
             self.replace(rows)
 
-    def prepare_update(self, like: DataFrame) -> None:
-        """Create the table, empty and with the columns of ``like``, or finish a pending swap."""
-        if self.exists():
-            self._swap_pending()
-        else:
+    def create_if_absent(self, like: DataFrame) -> None:
+        """Create the table, empty and with the columns of ``like``, unless it exists."""
+        if not self.exists():
             self.replace(like.limit(0))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions, as text, that the rows fall into: one value per sub-folder."""
-        return sorted(self._partition_sizes(rows))
+        values = rows.select(F.col(self.layout.partition_by).cast("string")).distinct()
+        return sorted(value for (value,) in values.collect())
 
     def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
         """The rows of some partitions; the other sub-folders are not opened."""
-        return self.read().where(F.col(self.layout.partition_by).cast("string").isin(*partitions))
+        return self.read().where(self._lies_in(partitions))
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> None:
-        """Make ``rows``, which may derive from the table, the content of the given partitions.
-
-        Swapping folders is not atomic, so the rows are staged in the shared folder first, from
-        where ``prepare_update`` finishes a swap that was cut short.
-        """
-        if not partitions:
-            return
-        with short_lived(self.spark):
-            staged = new_folder(self.spark, "partitions")
-            rows.write.parquet(staged)
-            pending = {"staged": staged, "partitions": list(partitions)}
-            self._write_note(_PENDING_NOTE, json.dumps(pending))
-            self._swap_pending()
-
-    def _swap_pending(self) -> None:
-        note = self._note(_PENDING_NOTE)
-        if not note:
-            return
-        pending = json.loads(note)
-        rows = self.spark.read.schema(self._schema()).parquet(pending["staged"])
-        sizes = self._partition_sizes(rows)
-        tasks = max(
-            math.ceil(sum(sizes.values()) / _ROWS_PER_FILE),
-            min(len(sizes), self.spark.sparkContext.defaultParallelism),
-        )
-        writer = self._writer(rows, tasks).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, "overwrite")
-        # A dynamic overwrite does not touch partitions that have lost all their rows.
-        name = self.layout.partition_by
-        for emptied in set(pending["partitions"]) - set(sizes):
-            folder = files.child(self.path, f"{name}={emptied}")
-            rows.drop(name).limit(0).write.parquet(folder, "overwrite")
-        self._write_note(_PENDING_NOTE, "")
-
-    def _partition_sizes(self, rows: DataFrame) -> dict[str, int]:
-        partition = F.col(self.layout.partition_by)
-        sizes = rows.groupBy(partition).count()
-        return dict(sizes.select(partition.cast("string"), "count").collect())
-
-    def _writer(self, rows: DataFrame, tasks: int | None = None) -> DataFrameWriter:
+        """Make ``rows``, which may derive from the table, the content of the given partitions."""
+        if partitions:
+            named = set(partitions)
+            finish_pending(self.spark, self.path)
+            present = files.partition_folders(self.spark, self.path)
+            parts = [part for part in present if _value_of(part) in named]
+            swap_in(self.spark, self.path, self._writer(rows).parquet, parts)
+
+    def _current(self) -> tuple[str, Swap | None]:
+        """The folder that holds the table, and the swap of partitions that is under way in it."""
+        swap = Swap.pending(self.spark, self.path)
+        if swap and WHOLE in swap.arriving:
+            return swap.staged if swap.waiting() else self.path, None
+        return self.path, swap
+
+    def _schema_note(self, folder: str) -> str | None:
+        return files.read_note(self.spark, files.child(folder, _SCHEMA_NOTE))
+
+    def _lies_in(self, partitions: Sequence[str]) -> Column:
+        return F.col(self.layout.partition_by).cast("string").isin(*partitions)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partition = [self.layout.partition_by] if self.layout.partition_by else []
         order = [*partition, *self.layout.cluster_by]
         if not order:
             return rows.write
-        # Ranges give each file its own span of keys, and the hash splits a hot one over tasks.
-        ranges = [*order, F.xxhash64(*rows.columns)]
         if self.layout.tiny:
-            cores = self.spark.sparkContext.defaultParallelism
-            spread = rows.repartition(tasks or cores, *partition)
-        elif tasks or (partition and self.layout.cluster_by):
+            spread = rows.repartition(self.spark.sparkContext.defaultParallelism, *partition)
+        elif not self.layout.cluster_by:
+            spread = rows.hint("rebalance", *partition)
+        elif partition:
             # Sized by bytes alone, a few tasks would be left to open hundreds of partitions.
             most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            spread = rows.repartitionByRange(tasks or most, *ranges)
+            spread = rows.repartitionByRange(most, *order)
         else:
-            spread = rows.repartitionByRange(*ranges)
+            spread = rows.repartitionByRange(*order)
         return spread.sortWithinPartitions(*order).write.partitionBy(*partition)
 
-    def _schema(self) -> StructType:
-        note = self._note(_SCHEMA_NOTE)
-        if not note:
-            raise FileNotFoundError(f"no complete table at {self.path}")
-        return StructType.fromJson(json.loads(note))
-
-    def _note(self, name: str) -> str | None:
-        return files.read_note(self.spark, files.child(self.path, name))
-
-    def _write_note(self, name: str, text: str) -> None:
-        files.write_note(self.spark, files.child(self.path, name), text)
-
 
 def output_table(
     spark: SparkSession, target: str | None, name: str, layout: Layout = Layout()
@@ -162,3 +144,7 @@ def stored(rows: DataFrame, target: str | None, name: str) -> DataFrame:
     table = output_table(rows.sparkSession, target, name)
     table.replace(rows)
     return table.read()
+
+
+def _value_of(partition_folder: str) -> str:
+    return unquote(partition_folder.partition("=")[2])

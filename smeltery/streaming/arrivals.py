@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from smeltery.functions.dates import today
+from smeltery.operators.joins import lookup
 from smeltery.ratings import events
-from smeltery.ratings.bronze import SOURCES
-from smeltery.sources.csv import DIALECT
+from smeltery.ratings.bronze import HEADER_ALIASES, SOURCES
 from smeltery.sources.files import child
 from smeltery.sources.scratch import materialize
 from smeltery.streaming import batches
@@ -21,23 +22,56 @@ _CLEAN_SCHEMA = (
     "rating_year int, rating_month int, rating_day int, rating_day_of_week string"
 )
 _REJECTED_SCHEMA = (
-    f"{_KEY_SCHEMA}, rating double, duplicate_rank bigint, data_quality_status string"
+    f"{_KEY_SCHEMA}, rating double, unreadable_line string, duplicate_rank bigint, "
+    "data_quality_status string"
 )
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def watch_ratings(
     spark: SparkSession, prefix: str, files_per_batch: int = batches.FILES_PER_BATCH
-) -> DataFrame:
+) -> batches.Feed:
     """The raw ratings in the CSV files under a prefix as a stream, each with its ``source_file``.
 
-    Columns are taken by position: user, movie, rating, time. A value that cannot be read becomes
-    null, so its row is rejected instead of halting the stream.
+    Columns are matched by each file's own header, in any order. Nothing halts the stream: a value
+    that cannot be read becomes null, as do all values of a line with the wrong number of fields or
+    under an unknown header, and the line is kept as it came in ``unreadable_line``.
     """
+    lines = batches.file_stream(spark, "value string", files_per_batch).text(
+        prefix, pathGlobFilter="*.[cC][sS][vV]"
+    )
+    placed = lines.where("value != ''").selectExpr(
+        "_metadata.file_path AS source_file", "_metadata.file_block_start AS block", "value AS line"
+    )
+    return batches.Feed(placed, _read_by_header)
+
+
+def _read_by_header(batch: DataFrame) -> DataFrame:
+    columns = StructType.fromDDL(SOURCES["ratings"].schema)
+    # Neither a heading nor a number holds a comma, so quotes need only be trimmed.
+    fields = F.transform(
+        F.split("line", ","), lambda field: F.btrim(field, F.lit(f' "{_BYTE_ORDER_MARK}'))
+    )
+    place = F.struct("block", F.monotonically_increasing_id())
+    lines = materialize(batch.withColumn("place", place)).withColumn("fields", fields)
+    aliases = F.create_map(*(F.lit(name) for pair in HEADER_ALIASES.items() for name in pair))
+    header = F.transform(F.min_by("fields", "place"), lambda name: F.coalesce(aliases[name], name))
+    headers = lines.groupBy("source_file").agg(F.min("place").alias("top"), header.alias("header"))
+
+    is_known = F.sort_array("header") == F.lit(sorted(columns.names))
+    by_name = F.when(
+        is_known & (F.size("fields") == len(columns)), F.map_from_arrays("header", "fields")
+    )
+    texts = {column.name: F.col("texts")[column.name] for column in columns}
+    values = {column.name: texts[column.name].try_cast(column.dataType) for column in columns}
+    lost = F.array(*((texts[name] != "") & values[name].isNull() for name in texts))
+    unreadable = F.when(F.isnull("texts") | F.array_contains(lost, True), F.col("line"))
     return (
-        batches.file_stream(spark, SOURCES["ratings"].schema, files_per_batch)
-        .options(**DIALECT, pathGlobFilter="*.[cC][sS][vV]")
-        .csv(prefix)
-        .withColumn("source_file", F.col("_metadata.file_path"))
+        lookup(lines, headers, "source_file", "inner")
+        .where((F.col("place") != F.col("top")) | ~is_known)
+        .withColumn("texts", by_name)
+        .withColumns({**values, "unreadable_line": unreadable})
+        .select(*columns.names, "source_file", "unreadable_line")
     )
 
 
@@ -53,14 +87,16 @@ class ArrivalCleaner:
         self._progress = child(target, "_arrivals_progress")
         self._as_of = as_of
 
-    def start(self, ratings: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, ratings: batches.Feed, every: str | None = None) -> StreamingQuery:
         """Clean the files of ``watch_ratings`` that no earlier run has cleaned."""
         return batches.start(ratings, self.handle, self._progress, every)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Clean one batch of whole files."""
         as_of = self._as_of or today()
-        audited = materialize(events.audit_ratings(batch, as_of, within=["source_file"]))
+        audited = materialize(
+            events.audit_ratings(batch, as_of, within=["source_file"], carried=["unreadable_line"])
+        )
         valid = F.col("data_quality_status") == events.VALID
         kept = audited.where(valid).select("source_file", *events.RATING_KEY, "rating")
         self.cleaned.write(events.with_calendar(kept), batch_id)

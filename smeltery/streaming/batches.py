@@ -1,6 +1,7 @@
 """Running a file stream batch by batch."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -11,6 +12,13 @@ from smeltery.sources.scratch import short_lived
 FILES_PER_BATCH = 1000
 
 
+class Feed(NamedTuple):
+    """A stream, and the step that turns a whole batch of it into the rows that a job expects."""
+
+    stream: DataFrame
+    parse: Callable[[DataFrame], DataFrame] = lambda batch: batch
+
+
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
     """A reader for the files that appear at any depth of a folder."""
     prepare_session(spark)
@@ -20,7 +28,7 @@ def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataS
 
 
 def start(
-    stream: DataFrame,
+    feed: Feed,
     handle: Callable[[DataFrame, int], None],
     progress: str,
     every: str | None = None,
@@ -34,8 +42,8 @@ def start(
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with short_lived(batch.sparkSession):
-            handle(batch, batch_id)
+            handle(feed.parse(batch), batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle_and_tidy).option("checkpointLocation", progress)
-    return writer.trigger(**trigger).start()
+    writer = feed.stream.writeStream.foreachBatch(handle_and_tidy)
+    return writer.option("checkpointLocation", progress).trigger(**trigger).start()

@@ -1,7 +1,8 @@
 """Scoring and smoothing camera frames as they arrive, in any order.
 
 Each batch appends the frames whose result it sets or changes to a log, and a frame's latest entry
-counts. The log also carries the sessions from batch to batch, so no task holds a session's state.
+counts. A second log holds each session's last frames, which is all that frames in order need; only
+a late frame makes its session's history be read. No task holds a session's state.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,38 +12,36 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltery.operators.dedupe import first_per_key, top_per_key
 from smeltery.operators.joins import lookup
 from smeltery.signs import images
+from smeltery.signs.models import Ranker
 from smeltery.signs.smoothing import BUFFER_FRAMES, FRAME_ORDER, smooth
-from smeltery.signs.templates import Scorer
+from smeltery.sources.deltas import DeltaLog
 from smeltery.sources.files import child
 from smeltery.sources.scratch import materialize
 from smeltery.streaming import batches
-from smeltery.streaming.log import BatchLog
 
-_LOG_SCHEMA = (
-    "image_id bigint, session_id bigint, frame_no int, raw_label int, confidence double, "
-    "is_arrival boolean, smoothed_label int, smoothed_confidence double"
-)
+_FRAME_SCHEMA = "image_id bigint, session_id bigint, frame_no int, raw_label int, confidence double"
+_RESULT_SCHEMA = f"{_FRAME_SCHEMA}, smoothed_label int, smoothed_confidence double, batch_id bigint"
+_ORDER = ("session_id", *FRAME_ORDER)
 
 
 def watch_frames(
     spark: SparkSession, folder: str, files_per_batch: int = batches.FILES_PER_BATCH
-) -> DataFrame:
+) -> batches.Feed:
     """The pictures in the Parquet files that land in a folder, as a stream."""
-    return batches.file_stream(spark, images.SCHEMA, files_per_batch).parquet(folder)
+    return batches.Feed(batches.file_stream(spark, images.SCHEMA, files_per_batch).parquet(folder))
 
 
 class FrameSmoother:
-    """Predicts a sign for every camera frame and smooths it over the frames before it.
+    """Predicts a sign for every camera frame and smooths it over the frames before it."""
 
-    ``scorer`` is a template scorer, or anything else with its ``rank``, such as a trained network.
-    """
-
-    def __init__(self, spark: SparkSession, target: str, scorer: Scorer):
-        self._log = BatchLog(spark, child(target, "smoothed_frames"), _LOG_SCHEMA)
+    def __init__(self, spark: SparkSession, target: str, scorer: Ranker):
+        results, tails = child(target, "smoothed_frames"), child(target, "last_frames")
+        self._results = DeltaLog(spark, results, _RESULT_SCHEMA, _latest_results, _ORDER)
+        self._tails = DeltaLog(spark, tails, _FRAME_SCHEMA, _last_frames, _ORDER)
         self._progress = child(target, "_frames_progress")
         self._scorer = scorer
 
-    def start(self, frames: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, frames: batches.Feed, every: str | None = None) -> StreamingQuery:
         """Handle the part of a stream of pictures that no earlier run has handled."""
         return batches.start(frames, self.handle, self._progress, every)
 
@@ -52,43 +51,50 @@ class FrameSmoother:
         arrivals = materialize(
             self._scorer.rank(frames)
             .where("score_rank = 1")
-            .selectExpr(
-                "image_id",
-                "session_id",
-                "frame_no",
-                "predicted_label AS raw_label",
-                "confidence",
-                "true AS is_arrival",
-                "true AS is_affected",
-            )
+            .withColumnRenamed("predicted_label", "raw_label")
+            .select(*_ORDER, "raw_label", "confidence", F.lit(True).alias("is_affected"))
         )
-        neighbours = self._neighbours(arrivals, batch_id).select(*arrivals.columns)
-        smoothed = smooth(neighbours.union(arrivals)).where("is_affected").drop("is_affected")
-        self._log.write(smoothed, batch_id)
+        neighbours = self._neighbours(arrivals).select(*arrivals.columns)
+        smoothed = smooth(neighbours.union(arrivals)).where("is_affected")
+        # In this order, a batch whose results are still to be written never finds itself.
+        self._results.append(smoothed.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        self._tails.append(_last_frames(arrivals), batch_id)
 
     def frames(self) -> DataFrame:
         """Every frame so far with its raw and smoothed prediction."""
-        latest = first_per_key(self._log.read(), ["image_id"], [F.desc("batch_id")])
-        return latest.drop("confidence", "is_arrival", "batch_id")
+        return self._results.read().drop("confidence", "batch_id")
 
-    def _neighbours(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
+    def _neighbours(self, arrivals: DataFrame) -> DataFrame:
         """The known frames among each session's arrivals, and one buffer's length to each side."""
         place = F.struct(*FRAME_ORDER)
+        before, after = place < F.col("first"), place > F.col("last")
         spans = arrivals.groupBy("session_id").agg(
             F.min(place).alias("first"), F.max(place).alias("last")
         )
-        # Literal bounds let the scan skip the row groups of sessions that ended long ago.
-        lowest, highest = arrivals.agg(F.min("session_id"), F.max("session_id")).first()
-        earlier = (
-            self._log.read()
-            .where(F.col("is_arrival") & (F.col("batch_id") < batch_id))
-            .where(F.col("session_id").between(lowest, highest))
-        )
-        before, after = place < F.col("first"), place > F.col("last")
-        known = lookup(earlier, spans, "session_id", "inner").withColumns(
-            {"is_arrival": F.lit(False), "is_affected": ~before}
-        )
+        tails = materialize(_of_sessions(self._tails, spans))
+        late = tails.where(~before).select(*spans.columns).distinct()
+        if late.isEmpty():
+            return tails.withColumn("is_affected", F.lit(False))
+
+        history = _of_sessions(self._results, late).select(*tails.columns)
+        known = tails.join(late, "session_id", "anti").union(history)
+        known = known.withColumn("is_affected", ~before)
         nearest_first = [F.when(before, place).desc(), place.asc()]
         sides = ["session_id", "is_affected"]
         outside = top_per_key(known.where(before | after), sides, nearest_first, BUFFER_FRAMES - 1)
         return known.where(~before & ~after).union(outside)
+
+
+def _of_sessions(log: DeltaLog, sessions: DataFrame) -> DataFrame:
+    # Literal bounds let the scan skip the row groups of sessions that ended long ago.
+    lowest, highest = sessions.agg(F.min("session_id"), F.max("session_id")).first()
+    nearby = log.read().where(F.col("session_id").between(lowest, highest))
+    return lookup(nearby, sessions, "session_id", "inner")
+
+
+def _latest_results(results: DataFrame) -> DataFrame:
+    return first_per_key(results, _ORDER, [F.desc("batch_id")])
+
+
+def _last_frames(frames: DataFrame) -> DataFrame:
+    return top_per_key(frames, ["session_id"], [*map(F.desc, FRAME_ORDER)], BUFFER_FRAMES - 1)

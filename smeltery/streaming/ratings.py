@@ -1,7 +1,7 @@
 """Keeping cleaned ratings, and their daily totals, current from a stream of raw ones.
 
-A row may come any time late, so no watermark could ever release streaming state. The state lives
-in a table partitioned by month instead, and a batch reads and rewrites only the months it names.
+A row may come any time late, so no watermark could ever release streaming state. Each batch is
+appended to a log instead and merged on read, which costs a batch only its own rows.
 """
 
 from datetime import date
@@ -11,97 +11,97 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.functions.dates import today
+from smeltery.operators.dedupe import first_per_key
 from smeltery.ratings import activity, events, facts
+from smeltery.sources.deltas import DeltaLog
 from smeltery.sources.files import child
 from smeltery.sources.scratch import materialize
-from smeltery.sources.tables import Layout, output_table
 from smeltery.streaming import batches
 
+_KEY = ("rating_date", *events.RATING_KEY)
+_RECEIVED_SCHEMA = (
+    "rating_date date, user_id bigint, movie_id bigint, timestamp_unix bigint, rating double, "
+    "times_received bigint"
+)
+_DAY_SCHEMA = (
+    "rating_date date, daily_ratings bigint, daily_active_users bigint, positive_ratings bigint, "
+    "negative_ratings bigint, daily_avg_rating double, batch_id bigint"
+)
+
 
 class RatingUpserter:
-    """Merges batches of raw ratings into a table with one row per user, movie and time.
+    """Merges batches of raw ratings into one row per user, movie and time.
 
-    The table keeps each key's highest raw rating even if that is invalid, since it must go on
-    hiding the key from lower ones that come later. Ratings dated after ``as_of`` are left out;
-    without one, each batch goes by the current day.
+    Each key's highest raw rating is kept even if it is invalid, since it must go on hiding the key
+    from lower ones that come later. Ratings dated after ``as_of`` are left out; without one, each
+    batch goes by the current day.
     """
 
     def __init__(self, spark: SparkSession, target: str, as_of: date | None = None):
-        layout = Layout("month_start", ("user_id", "movie_id"))
-        self._table = output_table(spark, target, "received_ratings", layout)
+        path = child(target, "received_ratings")
+        self._received = DeltaLog(spark, path, _RECEIVED_SCHEMA, _merge_ratings, _KEY)
         self._progress = child(target, "_ratings_progress")
         self._as_of = as_of
 
-    def start(self, ratings: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, ratings: batches.Feed, every: str | None = None) -> StreamingQuery:
         """Merge the part of a stream of raw ratings that no earlier run has merged."""
         return batches.start(ratings, self.handle, self._progress, every)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch."""
-        self._merge(batch, batch_id)
-
-    def ratings(self, months: list[str] | None = None) -> DataFrame:
-        """The valid ratings so far, of all or some months, with ``times_received``."""
-        received = self._table.read() if months is None else self._table.read_partitions(months)
-        valid = received.where(F.col("rating").between(*events.RATING_RANGE))
-        return events.with_calendar(valid).drop("month_start", "batch_id")
-
-    def _merge(self, batch: DataFrame, batch_id: int) -> list[str]:
-        """Return the batch's months. Rows note their last batch, so a replay counts nothing."""
-        key = [*events.RATING_KEY, "month_start"]
-        incoming = materialize(
-            batch.where(events.has_valid_key(self._as_of or today()))
-            .groupBy(*events.RATING_KEY)
-            .agg(F.max("rating").alias("rating"), F.count("*").alias("times_received"))
-            .withColumns(
-                {"batch_id": F.lit(batch_id).cast("bigint"), "month_start": events.month_start()}
-            )
-        )
-        self._table.prepare_update(incoming)
-        months = self._table.partitions_of(incoming)
-        replayed = F.col("old.batch_id") >= batch_id
-        added = F.when(replayed, 0).otherwise(F.zeroifnull("new.times_received"))
-        merged = (
-            self._table.read_partitions(months)
-            .alias("old")
-            .join(incoming.alias("new"), key, "full")
-            .select(
-                *key,
-                F.greatest("old.rating", "new.rating").alias("rating"),
-                (F.zeroifnull("old.times_received") + added).alias("times_received"),
-                F.greatest("old.batch_id", "new.batch_id").alias("batch_id"),
-            )
-        )
-        self._table.replace_partitions(merged, months)
-        return months
+        """Merge one batch; a replayed one changes nothing."""
+        self._received.append(self._changes(batch), batch_id)
+
+    def ratings(self) -> DataFrame:
+        """The valid ratings so far, with ``times_received``."""
+        return _valid(self._received.read())
+
+    def _changes(self, batch: DataFrame) -> DataFrame:
+        day = F.to_date(F.timestamp_seconds("timestamp_unix"))
+        keyed = batch.where(events.has_valid_key(self._as_of or today()))
+        return _merge_ratings(keyed.withColumns({"rating_date": day, "times_received": F.lit(1)}))
 
 
 class DailyActivity(RatingUpserter):
-    """Also keeps a table of daily totals.
+    """Also keeps the totals of each day.
 
-    A late row can replace or remove a rating that was counted, so the months of a batch are
-    counted anew from the merged ratings instead of being added to.
+    A late row can replace or remove a rating that was counted, so the days that a batch names are
+    counted anew from their merged ratings instead of being added to.
     """
 
     def __init__(self, spark: SparkSession, target: str, as_of: date | None = None):
         super().__init__(spark, child(target, "daily_state"), as_of)
-        self._days = output_table(spark, target, "daily_activity", Layout("year", tiny=True))
+        path = child(target, "daily_activity")
+        self._days = DeltaLog(spark, path, _DAY_SCHEMA, _latest_days, ("rating_date",))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch and bring the days of its months up to date."""
-        months = self._merge(batch, batch_id)
-        counted = (
-            activity.daily(facts.ratings(self.ratings(months)))
-            .drop("daily_unique_movies")
-            .withColumnsRenamed({f"daily_{n}": n for n in ("positive_ratings", "negative_ratings")})
-            .withColumn("year", F.year("rating_date"))
+        """Merge one batch and bring its days up to date."""
+        changes = materialize(self._changes(batch))
+        self._received.append(changes, batch_id)
+        days = changes.select("rating_date").distinct()
+        # As literals, at most one per day of the calendar, they let the scan skip other days.
+        named = "".join(f", DATE '{day}'" for (day,) in days.collect())
+        touched = self._received.read().where(f"rating_date IN (NULL{named})")
+        counted = activity.daily(facts.ratings(_valid(touched))).withColumnsRenamed(
+            {f"daily_{name}": name for name in ("positive_ratings", "negative_ratings")}
         )
-        self._days.prepare_update(counted)
-        years = sorted({str(date.fromisoformat(month).year) for month in months})
-        untouched = ~F.trunc("rating_date", "month").cast("string").isin(months)
-        kept = self._days.read_partitions(years).where(untouched)
-        self._days.replace_partitions(kept.unionByName(counted), years)
+        # A day that has lost its last rating gets a row of nulls, which hides its earlier ones.
+        totals = days.join(counted, "rating_date", "left")
+        self._days.append(totals.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def days(self) -> DataFrame:
         """One row per day that has valid ratings."""
-        return self._days.read().drop("year")
+        return self._days.read().where("daily_ratings > 0").drop("batch_id")
+
+
+def _merge_ratings(received: DataFrame) -> DataFrame:
+    return received.groupBy(*_KEY).agg(
+        F.max("rating").alias("rating"), F.sum("times_received").alias("times_received")
+    )
+
+
+def _valid(merged: DataFrame) -> DataFrame:
+    return events.with_calendar(merged.where(F.col("rating").between(*events.RATING_RANGE)))
+
+
+def _latest_days(totals: DataFrame) -> DataFrame:
+    return first_per_key(totals, ["rating_date"], [F.desc("batch_id")])

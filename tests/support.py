@@ -51,6 +51,11 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def stored_rows(files: Iterable[Path]) -> int:
+    """The number of rows in Parquet files."""
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def records(rows: DataFrame) -> list[dict]:
     """A result as plain dicts, with times as UTC without a zone."""
     return [

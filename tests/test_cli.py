@@ -2,12 +2,14 @@
 
 import pytest
 
+from smeltery.captures.career_store import ProfileStore
 from smeltery.cli import main
 from smeltery.ratings.bronze import SOURCES as RATING_SOURCES
 from smeltery.retail import bronze
-from smeltery.signs import convnet, images, network
+from smeltery.signs import classifier, images
 from smeltery.sources.csv import write_csv
-from smeltery.sources.tables import Table
+from smeltery.streaming.frames import FrameSmoother
+from smeltery.streaming.ratings import RatingUpserter
 from tests import odd_rows
 from tests.support import frame, tuples, write_raw
 
@@ -24,7 +26,7 @@ def test_csv_files_become_published_tables(spark, tmp_path, database, capsys):
         f"load-retail --source {tmp_path}/csv --database {database}",
         f"build --subject retail {warehouse} --catalog-prefix {database}",
         f"export --database {database}_gold --target {tmp_path}/export",
-        f"check-export --source {tmp_path}/export",
+        f"check-export --source {tmp_path}/export --target {tmp_path}/schemas",
         f"publish --source {tmp_path}/export --external-database {database}_files "
         f"--database {database}_public",
     ):
@@ -41,6 +43,32 @@ def test_csv_files_become_published_tables(spark, tmp_path, database, capsys):
     assert "expression" in capsys.readouterr().out
 
 
+def test_freely_named_files_become_views_that_another_session_reads(spark, tmp_path, database):
+    def deliver(day: int, name: str, rows: list) -> None:
+        schema = bronze.SOURCES[name].schema
+        write_csv(frame(spark, schema, rows), f"{tmp_path}/{day}/our-{name}.csv")
+
+    for name in bronze.SOURCES:
+        deliver(1, name, odd_rows.RETAIL[name])
+    deliver(2, "reviews", [("new", "new order", 5, None, None, "2024-09-01", None)])
+    stems = " ".join(f"{name}=our-{name}" for name in bronze.SOURCES)
+    settings = f"--target {tmp_path}/house --as-of 2024-09-30 --catalog-prefix {database}"
+
+    def reviewed_orders() -> int:
+        return spark.newSession().table(f"{database}_view.retail_kpi_reviews").first().total_reviews
+
+    assert smeltery(f"publish-retail --source {tmp_path}/1 {settings} --stems {stems}") == 0
+    assert spark.sql(f"SHOW VIEWS IN {database}_view").where("NOT isTemporary").count() == 13
+    assert spark.newSession().table(f"{database}_view.retail_kpi_sales").first().total_orders == 8
+    before = reviewed_orders()
+
+    bronze_layer = f"{database}_bronze --stems {stems}"
+    assert smeltery(f"load-retail --source {tmp_path}/2 --database {bronze_layer}") == 0
+    rebuild = f"--from-database --source {bronze_layer} {settings} --only fact_reviews"
+    assert smeltery(f"build --subject retail {rebuild}") == 0
+    assert reviewed_orders() == before + 1
+
+
 def test_sales_are_merged_into_a_warehouse_that_lacks_them(spark, tmp_path, capsys):
     raw = write_raw(tmp_path / "raw", bronze.SOURCES, odd_rows.RETAIL)
     assert smeltery(f"merge-sales --source {raw} --target {tmp_path}/house --as-of 2024-09-30") == 0
@@ -60,28 +88,29 @@ def test_a_delivery_reaches_the_fact_and_the_stream(spark, tmp_path):
     ):
         assert smeltery(command) == 0, command
     fact = spark.read.parquet(f"{tmp_path}/house/gold/ratings_fact_ratings")
-    merged = spark.read.parquet(f"{tmp_path}/stream/received_ratings")
+    merged = RatingUpserter(spark, f"{tmp_path}/stream").ratings()
     assert tuples(fact, "rating_value") == tuples(merged, "rating") == [(4.5,)]
 
 
-def test_a_saved_network_scores_stored_and_streamed_frames(spark, small_data, tmp_path):
-    untrained = convnet.Model(network.initial_weights(2, seed=0), labels=[0, 1])
-    untrained.save(Table(spark, f"{tmp_path}/model"))
+def test_a_saved_classifier_scores_stored_and_streamed_frames(spark, small_data, tmp_path):
+    classifier.train(images.training(images.read_images(spark, small_data)), f"{tmp_path}/model")
     frames = images.usable(images.read_images(spark, small_data), "camera")
     frames.write.parquet(f"{tmp_path}/raw/sign_images.parquet")
     for command in ("score-signs", "stream-frames"):
         settings = f"--source {tmp_path}/raw --model {tmp_path}/model --target {tmp_path}/out"
         assert smeltery(f"{command} {settings}") == 0
     scored = spark.read.parquet(f"{tmp_path}/out/sign_scores").where("score_rank = 1")
-    streamed = spark.read.parquet(f"{tmp_path}/out/smoothed_frames")
+    streamed = FrameSmoother(spark, f"{tmp_path}/out", None).frames()
     assert scored.count() == frames.count()
     predictions = tuples(scored, "image_id", "predicted_label")
     assert tuples(streamed, "image_id", "raw_label") == predictions
+    likeliest = classifier.predict(frames, f"{tmp_path}/model")
+    assert tuples(likeliest, "image_id", "predicted_label") == predictions
 
 
 def test_a_scraping_run_is_saved(spark, small_data, tmp_path):
     assert smeltery(f"upsert-profiles --source {small_data} --target {tmp_path}") == 0
-    assert not spark.read.parquet(f"{tmp_path}/career_profiles").isEmpty()
+    assert not ProfileStore(spark, str(tmp_path)).profiles().isEmpty()
 
 
 def test_a_failed_source_gives_a_failing_exit_code(spark, tmp_path, database, capsys):
@@ -91,10 +120,20 @@ def test_a_failed_source_gives_a_failing_exit_code(spark, tmp_path, database, ca
 
 
 def test_a_query_can_be_run_by_name(spark, small_data, capsys):
-    assert smeltery(f"run --query retail.kpi_reviews --source {small_data}") == 0
+    assert smeltery(f"run --query retail_kpi_reviews --source {small_data}") == 0
     assert "five_star_percentage" in capsys.readouterr().out
     with pytest.raises(ValueError, match="takes no as_of"):
-        smeltery(f"run --query retail.kpi_reviews --source {small_data} --as-of 2024-01-01")
+        smeltery(f"run --query retail_kpi_reviews --source {small_data} --as-of 2024-01-01")
+
+
+def test_a_long_report_is_saved_whole_and_only_once(spark, small_data, tmp_path, capsys):
+    size = spark.read.parquet(f"{small_data}/movie_ratings.parquet").count()
+    command = f"run --query ratings_quality_status --source {small_data} --target {tmp_path}"
+    for _ in range(2):
+        assert smeltery(f"{command} --file-format csv") == 0
+    folder = tmp_path / "ratings_quality_status.csv"
+    assert size > 200 and f"saved {size} rows to {folder}" in capsys.readouterr().out
+    assert sum(len(file.read_text().splitlines()) - 1 for file in folder.glob("*.csv")) == size
 
 
 def test_missing_settings_are_rejected_before_spark_starts(capsys):

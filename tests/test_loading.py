@@ -1,5 +1,7 @@
 """CSV into bronze tables, and tables out to folders and back into the catalog."""
 
+import json
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +10,7 @@ from smeltery.ratings import bronze as ratings_bronze
 from smeltery.retail import bronze as retail_bronze
 from smeltery.sources import catalog
 from smeltery.sources.csv import read_csv, write_csv
-from smeltery.sources.footers import compare_schemas
+from smeltery.sources.footers import write_definitions
 from tests.support import assert_same_rows, data_files, frame, tuples
 
 # Text made up for the test, to break careless CSV handling.
@@ -51,6 +53,23 @@ def test_columns_are_matched_by_header_whatever_their_order_and_line_ends(spark,
     assert tuples(rows) == [(7, "noir")]
 
 
+def test_a_file_without_line_breaks_is_split_over_tasks(spark, tmp_path, database, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    sellers = "".join(f's{number},1,"a, b",rj\n' for number in range(1000))
+    (tmp_path / "our vendors.csv").write_text(SELLERS_HEADER + sellers)
+    (tmp_path / "category_translation.csv").write_text(
+        'product_category_name,product_category_name_english\n' + '"two\nlines",x\n' * 1000
+    )
+    stems = {"sellers": "our vendors"}
+    retail_bronze.load_csv_folder(spark, str(tmp_path), database, stems, single_line=["sellers"])
+    loaded = retail_bronze.from_database(spark, database, stems)
+    assert len(loaded("sellers").inputFiles()) > 3
+    assert tuples(loaded("sellers")) == sorted((f"s{n}", 1, "a, b", "rj") for n in range(1000))
+    assert tuples(loaded("category_translation")) == [("two\nlines", "x")] * 1000
+    with pytest.raises(ValueError, match=r"no bronze table would feed orders \(ORDERS\)"):
+        retail_bronze.require_every_source(spark, str(tmp_path), database, stems)
+
+
 def test_retail_load_appends_and_goes_on_after_a_bad_source(spark, tmp_path, database):
     (tmp_path / "sellers.csv").write_text(SELLERS_HEADER + "s1,123, Rio ,rj\n")
     (tmp_path / "undeclared.csv").write_text("a,b\n1,x\n")
@@ -109,8 +128,8 @@ def test_export_skips_views_keeps_types_and_replaces(spark, tmp_path, database):
     lists.repartition(3).write.saveAsTable(f"{database}.small")
     spark.range(100).write.saveAsTable(f"{database}.large")
     spark.sql(f"CREATE VIEW {database}.sample AS SELECT * FROM {database}.small")
-    for single_file_rows in (0, 10):
-        outcomes = catalog.export_layer(spark, database, str(tmp_path), single_file_rows)
+    for single_file in ([], ["small"]):
+        outcomes = catalog.export_layer(spark, database, str(tmp_path), single_file)
         assert statuses(outcomes) == {"small": "done", "large": "done", "sample": "skipped"}
         assert_same_rows(spark.read.parquet(str(tmp_path / "small")), lists)
     (merged,) = data_files(tmp_path / "small")
@@ -154,14 +173,35 @@ def test_registering_never_drops_a_managed_table(spark, tmp_path, database):
     assert spark.table(f"{database}.numbers").count() == 3
 
 
-def test_schema_comparison_finds_changed_and_missing_columns(spark, tmp_path):
-    pq.write_table(
-        pa.table({"same": [1], "changed": [1], "missing": [1]}), tmp_path / "a 1.parquet"
-    )
-    pq.write_table(pa.table({"same": [2], "changed": ["x"]}), tmp_path / "b.parquet")
-    report = compare_schemas(spark, {"t": str(tmp_path)})
-    assert tuples(report, "column_name", "types", "is_consistent") == [
-        ("changed", ["int64", "string"], False),
-        ("missing", ["int64"], False),
-        ("same", ["int64"], True),
+@pytest.mark.parametrize("only_hadoop", [False, True])
+def test_schemas_are_discovered_file_by_file(spark, tmp_path, only_hadoop):
+    prefix = tmp_path / "export"
+    for name in ("events/more", "notes"):
+        (prefix / name).mkdir(parents=True)
+    shards = {
+        "a 1%": pa.table({"same": [1, 2], "changed": [1, 2], "missing": [["x"], None]}),
+        "b": pa.table({"same": [2], "changed": ["x"]}),
+        "no rows": pa.table({"same": pa.array([], pa.string())}),
+    }
+    for name, shard in shards.items():
+        pq.write_table(shard, prefix / "events/more" / f"{name}.parquet")
+    # Files that are broken on purpose.
+    (prefix / "events/more/broken.parquet").write_text("not Parquet")
+    (prefix / "notes/readme.txt").write_text("not a table")
+    if only_hadoop:
+        mount = f"fs.viewfs.mounttable.{tmp_path.name.replace('_', '-')}.link./lake"
+        spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+        prefix = f"viewfs://{mount.split('.')[3]}/lake/export"
+
+    report = write_definitions(spark, str(prefix), str(tmp_path / "out"))
+    assert tuples(report.columns.drop("position")) == [
+        ("events", "changed", "bigint", 2, 3, False),
+        ("events", "changed", "string", 1, 3, False),
+        ("events", "missing", "array<string>", 2, 3, True),
+        ("events", "same", "bigint", 3, 3, True),
     ]
+    ((unreadable,),) = tuples(report.unreadable, "path")
+    assert unreadable.endswith("/broken.parquet")
+    (described,) = json.loads((tmp_path / "out/summary.json").read_text()).values()
+    assert described["columns"] == dict(same="bigint", changed="bigint", missing="array<string>")
+    assert (tmp_path / "out/events.sql").read_text().count("CREATE TABLE") == 2

@@ -5,11 +5,14 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from smeltery.plans.warehouse import DEFAULT_AS_OF, SILVER, Warehouse
-from smeltery.ratings import bronze, calendar, queries
-from smeltery.ratings.refresh import reconciled_refresh
+from smeltery.plans.outcomes import raise_on_failure
+from smeltery.plans.warehouse import DEFAULT_AS_OF, KPI, SILVER, Warehouse
+from smeltery.ratings import bronze, calendar, genres, movies, queries
+from smeltery.ratings.refresh import apply_delivery, reconciled_refresh, refresh_reports
 from smeltery.ratings.warehouse import MODELS, open_warehouse
+from smeltery.sources.tables import Table
 from smeltery.statements import statement
 from tests import odd_rows
 from tests.odd_rows import epoch
@@ -251,3 +254,81 @@ def test_a_delivery_rewrites_only_the_months_that_it_changes(spark, tmp_path):
     for repeat in (delivered, delivered.limit(0)):
         reconciled_refresh(warehouse, repeat)
         assert data_files(tmp_path) == after
+
+
+def test_three_deliveries_in_a_row_equal_a_full_build(spark, tmp_path):
+    moment, schema = epoch(2024, 9, 1), bronze.SOURCES["ratings"].schema
+    stored = {"ratings": [(1, 1, 2.0, moment)], "movies": [(1, "Up (2009)", "Comedy")]}
+    deliveries = [
+        [(1, 1, 5.0, moment), (2, 1, 9.0, moment)],
+        [(1, 1, 3.0, moment), (2, 1, 4.0, moment)],
+        [(3, 1, 1.0, moment)],
+    ]
+    raw = write_raw(tmp_path / "raw", bronze.SOURCES, stored)
+    warehouse = open_warehouse(spark, raw, DEFAULT_AS_OF, str(tmp_path / "house"))
+    raise_on_failure(warehouse.build(["movie_360", "dim_users"]))
+    for delivery in deliveries:
+        apply_delivery(warehouse, frame(spark, schema, delivery))
+    raise_on_failure(refresh_reports(warehouse))
+
+    assert tuples(warehouse.read("fact_ratings"), "user_id", "rating_value") == [(1, 5), (3, 1)]
+    everything = stored | {"ratings": sum(deliveries, stored["ratings"])}
+    complete = write_raw(tmp_path / "all", bronze.SOURCES, everything)
+    whole = open_warehouse(spark, complete, DEFAULT_AS_OF)
+    for name in ("fact_ratings", "movie_360", "dim_users"):
+        assert_same_rows(warehouse.read(name), whole.compute(name))
+    assert_same_rows(warehouse.compute("silver_ratings"), whole.compute("silver_ratings"))
+
+
+def test_every_kpi_query_stores_the_table_of_the_full_build(spark, odd, monkeypatch):
+    (folder, warehouse), written, replace = odd, {}, Table.replace
+
+    def replace_and_note(table: Table, rows) -> None:
+        written[table.path.rpartition("/ratings_")[2]] = table
+        replace(table, rows)
+
+    monkeypatch.setattr(Table, "replace", replace_and_note)
+    names = [model.name for model in MODELS if model.layer == KPI]
+    with side_by_side(names, lambda name: getattr(queries, name)(spark, folder)) as started:
+        for name in names:
+            started[name].result()
+            assert written[name].read().schema == warehouse.table(name).read().schema
+            assert_same_rows(written[name].read().drop("created_at"), warehouse.read(name))
+
+
+@pytest.mark.parametrize("name", ["kpi_genre_combinations", "kpi_executive_summary"])
+def test_a_kpi_reads_each_raw_rating_once(spark, odd, name):
+    raw, seen = bronze.from_folder(spark, odd[0]), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    def sources(source: str):
+        rows = raw(source)
+        return rows.mapInArrow(count, rows.schema) if source == "ratings" else rows
+
+    open_warehouse(spark, sources, DEFAULT_AS_OF).store(name)
+    assert seen.value == len(odd_rows.RATINGS["ratings"])
+
+
+def test_classes_change_exactly_at_their_edges(spark, odd):
+    _, warehouse = odd
+
+    def with_counts(name: str, *counts: int):
+        one = warehouse.read(name).limit(1).withColumn("avg_rating", F.lit(3.7))
+        return one.withColumn("total_ratings", F.explode(F.lit(list(counts))))
+
+    tiers = movies.performance(with_counts("kpi_movie_performance", 4_999, 5_000, 9_999, 10_000))
+    assert tuples(tiers, "total_ratings", "popularity_tier") == [
+        (4_999, "Very Popular (1K+)"),
+        (5_000, "Major Hit (5K+)"),
+        (9_999, "Major Hit (5K+)"),
+        (10_000, "Blockbuster (10K+)"),
+    ]
+    quadrants = genres.performance(with_counts("kpi_genre_performance", 499_999, 500_000))
+    assert tuples(quadrants, "total_ratings", "strategic_position") == [
+        (499_999, "Question Marks (High Quality, Low Volume)"),
+        (500_000, "Stars (High Quality, High Volume)"),
+    ]

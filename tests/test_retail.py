@@ -3,11 +3,13 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery.plans.outcomes import raise_on_failure
 from smeltery.plans.warehouse import DEFAULT_AS_OF, VIEW
-from smeltery.retail import bronze, directory, expectations, facts, orders, queries
+from smeltery.retail import bronze, directory, expectations, facts, orders, queries, views
 from smeltery.retail.warehouse import MODELS, merge_sales, open_warehouse
+from smeltery.sources.scratch import materialize
 from smeltery.statements import statement
 from tests import odd_rows
 from tests.support import (
@@ -167,3 +169,15 @@ def test_the_audit_evaluates_every_declared_check(spark, small_data):
     subjects = set(tuples(results, "model", "column_name", "check_name"))
     assert len(subjects) == len(expectations.AUDIT_CHECKS)
     assert results.where("failures IS NULL").isEmpty()
+
+
+def test_an_order_with_very_many_reviews_is_expanded_by_several_tasks(spark, built):
+    _, warehouse = built
+    tables = {name: warehouse.read(name) for name in views.SALES_ORDERS_WIDE.inputs}
+    tables["fact_sales"] = tables["fact_sales"].limit(1).withColumn("order_id", F.lit("hot"))
+    tables["fact_reviews"] = spark.range(350_000).selectExpr("'hot' order_id", "5 review_score")
+    wide = views.SALES_ORDERS_WIDE(*map(materialize, tables.values()))
+    per_task = wide.groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in tuples(per_task)]
+    assert sum(counts) == 350_000 * tables["fact_sales"].count()
+    assert all(count < 350_000 for count in counts)

@@ -14,12 +14,21 @@ from smeltery.plans.warehouse import DEFAULT_AS_OF
 from smeltery.ratings import activity, events, facts
 from smeltery.ratings.bronze import SOURCES
 from smeltery.signs import images, templates
+from smeltery.sources.deltas import DeltaLog
 from smeltery.streaming.arrivals import ArrivalCleaner, watch_ratings
 from smeltery.streaming.frames import FrameSmoother, watch_frames
 from smeltery.streaming.ratings import DailyActivity, RatingUpserter
 from tests import brute_signs
 from tests.odd_rows import epoch
-from tests.support import assert_model_matches, assert_same_rows, frame, records, tuples
+from tests.support import (
+    assert_model_matches,
+    assert_same_rows,
+    data_files,
+    frame,
+    records,
+    stored_rows,
+    tuples,
+)
 
 SCHEMA = SOURCES["ratings"].schema
 JAN, FEB, OLD = epoch(2024, 1, 5), epoch(2024, 2, 5), epoch(2010, 6, 1)
@@ -75,6 +84,56 @@ def test_each_arriving_file_is_cleaned_once_and_by_itself(spark, tmp_path):
     }
 
 
+def test_files_are_read_by_their_headers_and_unreadable_lines_are_kept(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    many = "".join(f"7,{user},3.5,{JAN}\r\n" for user in range(1, 201))
+    header = '﻿movieId,"user_id",rating,timestamp\r\n'
+    contents = {
+        "swapped.csv": f"{header}{many}7,1,four,{FEB}\r\n7,2\r\n",
+        "unknown.csv": f"a,b,c,d\n1,2,3.0,{JAN}\n",
+    }
+    (tmp_path / "landing").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "landing" / name).write_bytes(content.encode())
+    cleaner = ArrivalCleaner(spark, str(tmp_path / "out"), DEFAULT_AS_OF)
+    cleaner.start(watch_ratings(spark, str(tmp_path / "landing"))).awaitTermination()
+    assert tuples(cleaner.cleaned.read(), "user_id", "movie_id") == [(n, 7) for n in range(1, 201)]
+    assert tuples(cleaner.rejected.read(), "unreadable_line", "user_id") == [
+        (f"1,2,3.0,{JAN}", None),
+        (f"7,1,four,{FEB}", 1),
+        ("7,2", None),
+        ("a,b,c,d", None),
+    ]
+
+
+def test_a_small_batch_writes_only_its_own_rows_however_long_the_history(spark, tmp_path):
+    job = DailyActivity(spark, str(tmp_path), DEFAULT_AS_OF)
+    job.handle(frame(spark, SCHEMA, [(n, 1, 3.0, JAN + 600 * n) for n in range(1, 5000)]), 0)
+    history = data_files(tmp_path)
+    job.handle(frame(spark, SCHEMA, [(n, 2, 4.0, JAN) for n in range(1, 11)]), 1)
+    assert stored_rows(data_files(tmp_path) - history) == 10 + 1
+    assert job.days().where("rating_date = '2024-01-05'").first().daily_ratings == 143 + 10
+
+
+def test_frames_in_order_need_only_the_last_nine_of_their_session(spark, tmp_path, monkeypatch):
+    def frames(numbers: range):
+        return frame(spark, images.SCHEMA, [(n, "camera", 0, 1, n, [0] * 784) for n in numbers])
+
+    def read_and_note(log: DeltaLog):
+        opened.extend(data_files(log.path))
+        return read(log)
+
+    scorer = templates.Scorer(templates.fit(frames(range(1))))
+    smoother = FrameSmoother(spark, str(tmp_path), scorer)
+    smoother.handle(frames(range(500)), 0)
+    history, opened, read = data_files(tmp_path), [], DeltaLog.read
+    monkeypatch.setattr(DeltaLog, "read", read_and_note)
+    smoother.handle(frames(range(500, 510)), 1)
+    assert stored_rows(opened) == 9
+    # Its ten results, and the session's new last nine.
+    assert stored_rows(data_files(tmp_path) - history) == 10 + 9
+
+
 @pytest.mark.parametrize("order", [(0, 2, 1, 3), (3, 2, 0, 1)])
 def test_streamed_ratings_and_days_equal_the_batch_result(spark, tmp_path, order):
     prefix, job = tmp_path / "landing", DailyActivity(spark, str(tmp_path / "out"), DEFAULT_AS_OF)

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.operators.changes import apply_changes, compare
-from smeltery.sources import scratch
+from smeltery.sources import files, scratch
+from smeltery.sources.deltas import DeltaLog
 from smeltery.sources.tables import Layout, Table
 from tests.support import data_files, final_plan, frame, tuples
 
@@ -34,13 +35,15 @@ def test_replace_keeps_column_order_and_drops_old_partitions(spark, table, confi
         assert tuples(table.read()) == rows
 
 
-def test_a_failed_write_leaves_no_table_that_looks_complete(spark, table):
+def test_a_failed_write_leaves_the_last_good_rows(spark, table, tmp_path):
     failing = spark.range(9).where("assert_true(id < 8, 'broken row') IS NULL")
-    with pytest.raises(Exception, match="broken row"):
-        Table(spark, table.path).replace(failing)
-    assert not table.exists()
+    for path in (table.path, str(tmp_path / "first")):
+        with pytest.raises(Exception, match="broken row"):
+            Table(spark, path).replace(failing)
+    plain = spark.read.parquet(table.path)
+    assert tuples(table.read()) == tuples(plain, "month", "id", "note") == ROWS
     with pytest.raises(FileNotFoundError):
-        table.read()
+        Table(spark, str(tmp_path / "first")).read()
 
 
 def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
@@ -80,19 +83,46 @@ def test_merge_moves_rows_empties_partitions_and_leaves_the_rest_alone(spark, ta
     assert untouched <= data_files(table.path)
 
 
-def test_a_swap_that_was_cut_short_is_finished_by_the_next_update(spark, table, monkeypatch):
-    def lose_partition_and_stop(*_):
-        spark.range(0).write.parquet(f"{table.path}/month=2024-01-01", mode="overwrite")
-        raise InterruptedError
+@pytest.mark.parametrize(
+    ("whole", "renames"), [(True, 0), (True, 1), (False, 0), (False, 1), (False, 2), (False, 3)]
+)
+def test_a_swap_that_is_cut_short_never_shows_a_mixture(spark, table, monkeypatch, whole, renames):
+    allowed, move = iter(range(renames)), files.move
+
+    def move_until_stopped(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
 
-    grown = table.read_partitions(["2024-01-01"]).union(frame(spark, SCHEMA, [(JAN, 5, "e")]))
+    changed = [(JAN, 5, "e"), (date(2024, 4, 1), 6, "f")]
+    expected = sorted([*changed, ROWS[2]])
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Table, "_writer", lose_partition_and_stop)
-        table.replace_partitions(grown, ["2024-01-01"])
-    assert tuples(table.read()) == ROWS[1:]
+        patched.setattr(files, "move", move_until_stopped)
+        if whole:
+            table.replace(frame(spark, SCHEMA, expected))
+        else:
+            months = ["2024-01-01", "2024-02-01", "2024-04-01"]
+            table.replace_partitions(frame(spark, SCHEMA, changed), months)
+    assert tuples(table.read()) == expected
+
+    table.append(frame(spark, SCHEMA, []))
+    assert tuples(spark.read.parquet(table.path), "month", "id", "note") == expected
 
-    table.prepare_update(grown)
-    assert tuples(table.read()) == [ROWS[0], (JAN, 5, "e"), *ROWS[1:]]
+
+def test_a_log_stays_short_and_ignores_replays_and_failed_entries(spark, tmp_path):
+    def totals(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    log = DeltaLog(spark, str(tmp_path), "id long, n long", totals, ("id",))
+    ones = spark.range(2, numPartitions=1).withColumn("n", F.lit(1))
+    assert tuples(log.read()) == []
+    with pytest.raises(Exception, match="broken row"):
+        log.append(ones.where("assert_true(id < 1, 'broken row') IS NULL"), 0)
+    for batch_id in (*range(18), 17, 3):
+        log.append(ones, batch_id)
+    assert tuples(log.read()) == [(0, 18), (1, 18)]
+    opened = {Path(file).parent.name for file in log.read().inputFiles()}
+    assert opened == {"entry-16", "entry-17", "entry-18"}
 
 
 def test_short_lived_removes_only_the_scratch_made_inside_it(spark):
