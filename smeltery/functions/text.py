@@ -18,8 +18,8 @@ _PLAIN = "aaaaaeeeeiiiiooooouuuuc"
 # What people type into a form instead of leaving it empty.
 _PLACEHOLDERS = ("", "na", "n/a", "null", "none")
 
-# Units of abbreviated counts, largest first.
-_UNITS = {"B": 1_000_000_000, "M": 1_000_000, "K": 1_000}
+# Units of abbreviated counts by their number of zeros, largest first.
+_UNITS = {"B": 9, "M": 6, "K": 3}
 
 
 def trim_white(text: Column | str) -> Column:
@@ -81,11 +81,31 @@ def has_special_chars(text: Column) -> Column:
 
 
 def abbreviate_count(text: Column) -> Column:
-    """Shorten ``'1,234,567'`` to ``'1.2M'``; text that is not a count passes through."""
-    digits = F.translate(text, ",", "")
-    count = F.when(digits.rlike(r"\A\d+\z"), digits.try_cast("decimal(27,0)"))
-    in_units = [
-        F.when(count >= size, F.concat(F.round(count / size, 1).cast("string"), F.lit(unit)))
-        for unit, size in _UNITS.items()
-    ]
-    return F.coalesce(*in_units, count.cast("string"), text)
+    """Shorten ``'1,234,567'`` to ``'1.2M'``; text that is not a count passes through.
+
+    The count is rounded as text, so it may have any number of digits.
+    """
+    digits = F.regexp_extract(F.translate(text, ",", ""), r"\A(?:0(?=\d))*+(\d+)\z", 1)
+
+    def shortened(count: Column) -> Column:
+        in_units = [
+            F.when(F.length(count) > zeros, F.concat(_in_tenths(count, zeros), F.lit(unit)))
+            for unit, zeros in _UNITS.items()
+        ]
+        return F.coalesce(*in_units, F.when(count != "", count), text)
+
+    return F.transform(F.array(digits), shortened)[0]
+
+
+def _in_tenths(count: Column, zeros: int) -> Column:
+    """Digits divided by a power of ten, rounded half up to one decimal."""
+    kept = F.left(count, F.length(count) - (zeros - 1))
+    # Rounding up raises the last digit that is no nine, and turns the nines after it into zeros.
+    stem = F.rtrim(kept, F.lit("9"))
+    raised = F.concat(
+        F.left(stem, F.length(stem) - 1),
+        F.zeroifnull(F.right(stem, F.lit(1)).try_cast("int")) + 1,
+        F.repeat(F.lit("0"), F.length(kept) - F.length(stem)),
+    )
+    tenths = F.when(F.substring(count, 1 - zeros, 1) >= "5", raised).otherwise(kept)
+    return F.regexp_replace(tenths, r"\d\z", ".$0")

@@ -55,8 +55,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def short_lived(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders that are made inside the block once it has succeeded.
 
-    This keeps an endless stream from filling the shared folder. After a failure they stay, since
-    a table may need its staged rows to recover.
+    This keeps an endless stream from filling the shared folder. After a failure they stay, to be
+    looked at.
     """
     made_here: list[str] = []
     token = _handed_out.set(made_here)

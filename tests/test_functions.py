@@ -31,6 +31,8 @@ TEXT_CASES = {
         "1,234,567": "1.2M",
         "1,249,999,999": "1.2B",
         "12345678901234567890": "12345678901.2B",
+        "1" + "9" * 40: "2" + "0" * 31 + ".0B",
+        "00": "0",
         "1.5M": "1.5M",
         "-5": "-5",
         ",": ",",
