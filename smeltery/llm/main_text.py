@@ -26,6 +26,8 @@ _HEADER_WORDS = frozenset(("header", "masthead"))
 # A class name with one of these words describes the layout around an element, as "has-sidebar".
 _LAYOUT_WORDS = frozenset(("category", "has", "no", "tag", "with", "without"))
 _PROSE = HEADINGS | frozenset(("blockquote", "p", "pre"))
+# How much more a sum counts next to the headline, so that long comments lose to a short article.
+_HEADLINE_WEIGHT = 4
 
 
 def extract_main_text(
@@ -51,11 +53,12 @@ def extract_main_text(
 def main_text(html: str) -> str:
     """The blocks of a page's article in order, joined by spaces, with references decoded.
 
-    Every node gets a density, and the node whose children's densities have the greatest sum (the
-    first on a tie) is the core of the article. The least density on the path from there to the
-    body is the threshold. Parts beside that path are added if they reach it and continue the
-    article, and lists of links inside are cut out if they do not. What the page itself marks as
-    menus, sidebars, notices, adverts, forms or comments adds to no sum and is left out.
+    Every node gets a density, and the node whose children's densities have the greatest sum, with
+    more weight next to the headline and the first on a tie, is the core of the article. The least
+    density on the path from there to the body is the threshold. Parts beside that path are added if
+    they reach it and continue the article, and lists of links inside are cut out if they do not.
+    What the page itself marks as menus, sidebars, notices, adverts, forms or comments adds to no
+    sum and is left out.
     """
     nodes = read_page(html)
     density = {node: _density(node, nodes[0]) for node in nodes}
@@ -63,10 +66,14 @@ def main_text(html: str) -> str:
     sums = dict.fromkeys(content, 0.0)
     for node in content[1:]:
         sums[node.parent] += density[node]
-    path = list(_ancestors([max(content, key=sums.get)]))
+    headline, story = _headline_and_story(content)
+    core = max(content, key=lambda n: sums[n] * (_HEADLINE_WEIGHT if story.holds(n) else 1))
+    path = list(_ancestors([core]))
     threshold = min(density[node] for node in path)
 
     roots = _article_parts(content, path, {n for n in content if density[n] >= threshold})
+    if headline and headline.start < core.start:
+        roots.add(headline)
     selected: set[Node] = set()
     for node in content:
         is_link_list = node.tag is not None and node.tag not in _PROSE and _is_mostly_links(node)
@@ -87,6 +94,17 @@ def _density(node: Node, body: Node) -> float:
     return node.chars / tags * math.log(link_rarity) / math.log(base)
 
 
+def _headline_and_story(content: list[Node]) -> tuple[Node | None, Node]:
+    """The longest top heading, and the least node that has it and a paragraph; else the body."""
+    titles = [node for node in content if node.tag == "h1" and not _is_mostly_links(node)]
+    if not titles:
+        return None, content[0]
+    headline = max(titles, key=lambda node: node.chars)
+    with_prose = set(_ancestors(node for node in content if node.tag == "p"))
+    stories = (n for n in _ancestors([headline]) if n in with_prose and n.tag != "header")
+    return headline, next(stories, content[0])
+
+
 def _article_parts(content: list[Node], path: list[Node], dense: set[Node]) -> set[Node]:
     """The subtrees that make up the article whose core is the first node of the path."""
     core = path[0]

@@ -1,15 +1,16 @@
 """A page as a tree of blocks and runs of text, read as leniently as a browser would."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 # HTML elements by how they are laid out and closed.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio button canvas datalist iframe noembed noframes noscript object script select style svg "
-    "template textarea title video".split()
+    "audio button canvas datalist iframe noembed noframes noscript object select svg template "
+    "video".split()
 )
 _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
@@ -26,6 +27,24 @@ _ENDED_BY = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
+# Once begun, every alternative succeeds, at the latest at the end of the page. So unlike the
+# standard library's parser, reading takes linear time on unclosed tags too.
+_TOKEN = re.compile(
+    r"""
+      <!-- .*? (?: --> | \Z )
+    | <(?P<raw> script | style | textarea | title ) (?=[\s>]) (?![^<>]*/>)
+        .*? (?: </(?P=raw)\s*> | \Z )
+    | <(?P<closing>/)? (?P<tag>[a-z][^\s/>]*+)
+        (?P<attributes> (?: [^>=]++ | =\s*+"[^"]*+"? | =\s*+'[^']*+'? | = )*+ ) >?
+    | <[!?/] [^>]*+ >?
+    | (?P<text> <?[^<]*+ )
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+# Python refuses to convert so many digits; no character has such a number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
+
 
 @dataclass(slots=True, eq=False)
 class Node:
@@ -35,7 +54,7 @@ class Node:
     """
 
     tag: str | None
-    attributes: dict[str, str | None]
+    attributes: dict[str, str]
     parent: "Node | None"
     start: int
     end: int = 0
@@ -58,9 +77,13 @@ class Node:
 def read_page(html: str) -> list[Node]:
     """The nodes that a reader sees, in page order; the first is the body."""
     reader = _Reader()
-    # The standard parser rejects malformed marked sections, which browsers read as comments.
-    reader.feed(html.replace("<![", "<!?["))
-    reader.close()
+    for token in _TOKEN.finditer(_ENDLESS_REFERENCE.sub("\ufffd", html)):
+        if token["text"]:
+            reader.text(unescape(token["text"]))
+        elif token["closing"]:
+            reader.end(token["tag"].lower())
+        elif token["tag"]:
+            reader.start(token["tag"].lower(), token["attributes"])
     for node in reversed(reader.nodes):
         node.end = max(node.end, node.start + 1)
         if parent := node.parent:
@@ -72,9 +95,8 @@ def read_page(html: str) -> list[Node]:
     return reader.nodes
 
 
-class _Reader(HTMLParser):
+class _Reader:
     def __init__(self) -> None:
-        super().__init__()
         self.nodes = [Node("body", {}, None, 0)]
         self._block = self.nodes[0]
         self._open: Counter[str] = Counter()
@@ -83,27 +105,29 @@ class _Reader(HTMLParser):
         # The unseen element that is being skipped, once for each level of nesting.
         self._skipping: list[str] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
+        if tag in _UNSEEN and attributes.endswith("/"):
+            return
         if self._skipping:
             if tag == self._skipping[0]:
                 self._skipping.append(tag)
         elif tag in _VOID:
-            self.handle_data(" " if tag in ("br", "hr") else "")
+            self.text(" " if tag in ("br", "hr") else "")
         elif tag in _UNSEEN:
             self._skipping.append(tag)
         elif tag in _BLOCKS:
             while self._block.tag == "p" or self._block.tag in _ENDED_BY.get(tag, ()):
                 self._end_block()
-            self._block, self._run = self._add(tag, dict(attrs)), None
+            self._block, self._run = self._add(tag, _by_name(attributes)), None
             self._open[tag] += 1
         elif tag not in ("html", "head", "body"):
             run = self._current_run()
             run.tags += 1
             if tag == "a":
-                self._in_link = "href" in dict(attrs)
+                self._in_link = "href" in _by_name(attributes)
                 run.links += self._in_link
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if self._skipping:
             if tag == self._skipping[0]:
                 self._skipping.pop()
@@ -115,9 +139,9 @@ class _Reader(HTMLParser):
         elif tag == "a":
             self._in_link = False
         elif tag in ("p", "br"):
-            self.handle_data(" ")
+            self.text(" ")
 
-    def handle_data(self, data: str) -> None:
+    def text(self, data: str) -> None:
         chars = len(data.strip())
         if not self._skipping and (chars or self._run):
             run = self._current_run()
@@ -125,7 +149,7 @@ class _Reader(HTMLParser):
             run.chars += chars
             run.link_chars += chars * self._in_link
 
-    def _add(self, tag: str | None, attributes: dict[str, str | None]) -> Node:
+    def _add(self, tag: str | None, attributes: dict[str, str]) -> Node:
         self.nodes.append(Node(tag, attributes, self._block, len(self.nodes)))
         return self.nodes[-1]
 
@@ -138,3 +162,7 @@ class _Reader(HTMLParser):
         self._open[ended.tag] -= 1
         self._block, self._run, self._in_link = ended.parent, None, False
         return ended.tag
+
+
+def _by_name(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}

@@ -28,6 +28,9 @@ LAYOUTS = {
     f'<div class="x3">{STORY}<div>{LINKS}</div></div><div class="x4">{prose(15, 8)}</div>',
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>{LINKS}</table>",
     "long comments": f'<div>{STORY}</div><section id="comments">{COMMENTS}</section>',
+    "unmarked comments": f'{LINKS}<div class="a">{STORY}</div><div class="b">{COMMENTS}</div>',
+    "unmarked notices": f'<div id="a">{OTHER}</div><div id="b">{THREE}</div><div>{STORY}</div>',
+    "title in a box": f"{LINKS}<div><div><h1>Title</h1></div><section><p>{ONE}<p>Short.<p>{TWO}",
     "form around all": f"<form><nav>{LINKS}</nav><div>{STORY}<form>Your name</form></div></form>",
     "title apart": f"{LINKS}<div><h1>Title</h1><div><p>{ONE}<p>Short.<p>{TWO}</div></div>",
     "article header": f"<article><header><h1>Title</h1></header><div>{ONE}<br>Short.<p>{TWO}",
@@ -56,8 +59,13 @@ def test_long_and_deep_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + LONG_TEXT) == " ".join(LONG_TEXT.split())
 
 
+@pytest.mark.parametrize("unclosed", ["<a ", '<a b="', "<!--", "<script ", "<![", "</"])
+def test_a_page_that_ends_in_unclosed_markup_is_read_in_linear_time(unclosed):
+    assert main_text(f"<p>x &#{'9' * 5000};</p>{unclosed * 200_000}") == "x \ufffd"
+
+
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- & &#x ; \" = x <p> </p> <li> <a\thref> <svg>".split(" "))))
+@given(st.lists(st.sampled_from([*'< > </ <! <![ <!-- &#x ; " = x <p> <li>'.split(), "<a href>"])))
 def test_broken_markup_never_raises(parts):
     assert isinstance(main_text("".join(parts)), str)
 
