@@ -3,6 +3,7 @@
 import pytest
 
 from smeltery.llm import queries
+from smeltery.llm.__main__ import main
 from smeltery.statements import statement
 from tests.support import assert_same_rows, run_sql
 
@@ -11,3 +12,9 @@ from tests.support import assert_same_rows, run_sql
 def test_query_matches_its_sql(spark, medium_data, name):
     expected = run_sql(medium_data, statement("llm", name))
     assert_same_rows(getattr(queries, name)(spark, medium_data), expected)
+
+
+def test_a_query_is_saved_from_the_command_line(spark, small_data, tmp_path):
+    main(["page_texts", "--source", small_data, "--target", str(tmp_path)])
+    saved = spark.read.parquet(str(tmp_path / "page_texts"))
+    assert_same_rows(saved, queries.page_texts(spark, small_data))
