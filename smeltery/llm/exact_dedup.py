@@ -6,7 +6,6 @@ smaller than any other, and of rows with the same id the one stored last stays,
 of every group is kept. No rows give no rows. Other columns are not read, whatever their names.
 """
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
@@ -55,15 +54,16 @@ class CopyRegister:
     text_column: str = "text"
     digest: Callable[[Column], Column] = sha256
 
-    def catch_up(self) -> Self:
-        """Take in the files that arrived since the last call; one that failed can be repeated."""
+    def catch_up(self, files_per_batch: int = 10_000) -> Self:
+        """Take in the files that arrived since the last call; after a failure, call it again."""
         # A stream refuses the path of a single file, but takes a pattern that matches only it.
         parent, _, name = files.qualified(self.spark, self.source).rpartition("/")
-        pattern = f"{_literal(parent)}/{{{_literal(name)}}}"
-        arrivals = self._fingerprints(self.spark.readStream.schema(self.schema).parquet(pattern))
+        pattern = f"{files.literal(parent)}/{{{files.literal(name)}}}"
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        arrivals = self._fingerprints(reader.schema(self.schema).parquet(pattern))
         self._run(arrivals.writeStream.format("parquet").option("path", self._ledger), "arrivals")
 
-        ledger = self.spark.readStream.schema(arrivals.schema).parquet(self._ledger)
+        ledger = reader.schema(arrivals.schema).parquet(self._ledger)
         with settings(self.spark, _STATE_ON_DISK):
             groups = _groups(ledger, "digest")
             self._run(groups.writeStream.outputMode("update").format("noop"), "digests")
@@ -94,7 +94,7 @@ class CopyRegister:
         checkpointed.trigger(availableNow=True).start().awaitTermination()
 
     def _rows(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(_literal(self.source))
+        return self.spark.read.schema(self.schema).parquet(files.literal(self.source))
 
     def _fingerprints(self, rows: DataFrame) -> DataFrame:
         member = F.struct(rows[self.id_column].alias("id"), _locator(rows).alias("locator"))
@@ -178,8 +178,3 @@ def _groups(members: DataFrame, key: str) -> DataFrame:
 def _locator(rows: DataFrame) -> Column:
     origin = rows.metadataColumn("_metadata")
     return F.struct(origin["file_path"].alias("file"), origin["row_index"].alias("row"))
-
-
-def _literal(path: str) -> str:
-    """A path with the characters escaped that Spark would read as a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -64,7 +64,7 @@ def pack(
 
     schema = StructType([numbered.schema["piece"]])
     packed = (
-        shorter.withColumn("pool", F.pmod("serial", F.lit(pools)))
+        shorter.withColumn("pool", F.pmod(F.xxhash64("serial"), F.lit(pools)))
         .groupBy("pool")
         .applyInArrow(pack_pool, schema.add("sequence_id", LongType()).add("offset", LongType()))
     )

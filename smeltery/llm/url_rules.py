@@ -38,7 +38,8 @@ def judge_urls(
         raise ValueError(f"the default verdict must be one of {VERDICTS}")
     host, path = _host_and_path(pages[url_column])
     addresses = store(pages.select(host.alias("host"), path.alias("path")).distinct())
-    decisions = _deciding_rules(addresses, _canonical(rules))
+    # Stored, the decisions are shuffled anew, which lets Spark split a hot URL in the join.
+    decisions = store(_deciding_rules(addresses, _canonical(rules)))
     judged = pages.join(
         decisions, (host == decisions["host"]) & (path == decisions["path"]), "left"
     )

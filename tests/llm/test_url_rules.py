@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from smeltery.llm.url_rules import RULE_SCHEMA, judge_urls
 from tests.llm.corpus import lowered, with_clashes
-from tests.support import frame, tuples
+from tests.support import final_plan, frame, tuples
 
 PAGE_SCHEMA = "page_id long, url string, host int, verdict int"
 
@@ -51,6 +53,15 @@ def test_nested_rules_decide_as_brute_force_does_across_ranges(spark, configure)
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_url_with_a_third_of_the_pages_is_split_over_tasks(spark):
+    pages = spark.range(30_000).selectExpr(
+        "md5(string(id)) AS html", "'http://a.net/' || if(id % 3 = 0, 0, id) AS url"
+    )
+    rules = frame(spark, RULE_SCHEMA, [("block", "net", "/")])
+    assert "skew=true" in final_plan(judge_urls(pages, rules))
+
+
 def test_no_rules_or_no_pages(spark):
     pages = frame(spark, PAGE_SCHEMA, [(1, "http://a.net/x", 0, 0)])
     rules = frame(spark, RULE_SCHEMA, [("block", "net", "/")])
