@@ -60,8 +60,8 @@ class DimensionScan:
         return _joined(found)
 
     def _column_blocks(self, vectors: Vectors, rotation: np.ndarray) -> list[np.ndarray]:
-        step = self.block_dimensions
-        return [vectors.values @ rotation[:, at : at + step] for at in range(0, len(rotation), step)]
+        cuts = range(self.block_dimensions, len(rotation), self.block_dimensions)
+        return [vectors.values @ columns for columns in np.hsplit(rotation, cuts)]
 
     def _survivors(
         self,

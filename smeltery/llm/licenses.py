@@ -74,10 +74,8 @@ def _read(texts: DataFrame, phrases: list[tuple[str, list]], vocabulary: list[st
     Other words cannot add to a containment, so the blocks are a small fraction of the text.
     """
     blocks = F.split(ascii_lower(F.col("text")), _BLOCK_END)
-    worded = texts.select(
-        "id",
-        F.transform(blocks, lambda block: F.regexp_extract_all(block, F.lit(_WORD), 0)).alias("all"),
-    ).withColumn("words", F.flatten("all"))
+    by_block = F.transform(blocks, lambda block: F.regexp_extract_all(block, F.lit(_WORD), 0))
+    worded = texts.select("id", by_block.alias("all")).withColumn("words", F.flatten("all"))
     places = F.array().cast("array<struct<start: int, label: string>>")
     for label, phrase in phrases:
         places = F.concat(places, _places(F.col("words"), phrase, label))

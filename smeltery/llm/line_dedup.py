@@ -192,7 +192,8 @@ def _probe_at_shards(
         .agg(F.collect_set("number").alias("dropped"))
     )
     keyed = texts.withColumn("document", F.struct("id", _text_key()))
-    return lookup(keyed, dropped, "document").withColumn("dropped", F.coalesce("dropped", F.array()))
+    marked = lookup(keyed, dropped, "document")
+    return marked.withColumn("dropped", F.coalesce("dropped", F.array()))
 
 
 def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:

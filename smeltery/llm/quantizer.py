@@ -61,6 +61,6 @@ def _nearest(vectors: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray
     found = []
     for some in np.split(vectors, range(step, len(vectors), step)):
         excess = squares - 2 * (some - centre) @ targets.T
-        order = excess.argmin(axis=1)[:, None] if count == 1 else excess.argsort(axis=1, stable=True)
+        order = excess.argmin(axis=1, keepdims=True) if count == 1 else excess.argsort(stable=True)
         found.append(order[:, :count].copy())
     return np.concatenate(found)

@@ -26,8 +26,8 @@ def lowered(text: str | None) -> str:
 
 def words(count: int, seed: int) -> list[str]:
     """Random words, hardly any two of them alike."""
-    draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghiklmnoprstué", k=draw.randint(3, 8))) for _ in range(count)]
+    draw, letters = random.Random(seed), "abcdefghiklmnoprstué"
+    return ["".join(draw.choices(letters, k=draw.randint(3, 8))) for _ in range(count)]
 
 
 def prose(count: int, seed: int) -> str:

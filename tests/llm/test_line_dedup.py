@@ -39,7 +39,8 @@ def by_dictionary(rows: list[tuple], min_documents: int) -> Counter:
 def test_both_ways_of_probing_equal_a_dictionary(spark, min_documents, options):
     draw, stock = random.Random(1), [prose(4, seed) for seed in range(400)]
     texts = ["\n".join(["The hot line", *draw.choices(stock, k=3)]) for _ in range(200)]
-    texts += ["123456789\néééééééééé\nééééééééé\nÉÉÉÉÉÉÉÉÉÉ\n", " THE HOT LINE\r\n\x0bthe hot line"] * 2
+    texts += ["123456789\néééééééééé\nééééééééé\nÉÉÉÉÉÉÉÉÉÉ\n"] * 2
+    texts += [" THE HOT LINE\r\n\x0bthe hot line"] * 2
     texts += ["twice in one text\ntwice in one text", "the hot line\xa0"]
     rows = [*enumerate(texts), (None, "the hot line"), *ODD_ROWS]
     given = documents(spark, rows)

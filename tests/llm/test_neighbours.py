@@ -37,7 +37,8 @@ def test_recall_on_shapeless_vectors_and_exact_scores(spark, medium_data):
 def test_probing_every_list_is_exact_with_ties_hot_vectors_and_odd_rows(spark):
     grid = np.random.default_rng(1).integers(1, 4, (200, 5)).astype(float).tolist()
     rows = [*enumerate(grid + [grid[0]] * 100), (7, grid[7]), (500, [1e30] * 5)]
-    unusable = [None, [], [0.0] * 5, [1.0] * 4, *([1.0] * 4 + [x] for x in (None, math.nan, math.inf))]
+    unusable = [None, [], [0.0] * 5, [1.0] * 4]
+    unusable += [[1.0] * 4 + [last] for last in (None, math.nan, math.inf)]
     odd = [*enumerate(unusable, 1000), (None, grid[1])]
     vectors = with_clashes(frame(spark, SCHEMA, rows + odd))
 
@@ -62,7 +63,8 @@ def test_clustered_vectors_need_few_probes():
     random = np.random.default_rng(3)
     noise = random.standard_normal((4000, 32))
     clustered = noise + 10 * random.standard_normal((40, 32))[random.integers(40, size=4000)]
-    assert 5 * Quantizer.fit(clustered, 4000, 0.98, 1).probes < Quantizer.fit(noise, 4000, 0.98, 1).probes
+    few, many = (Quantizer.fit(sample, 4000, 0.98, 1).probes for sample in (clustered, noise))
+    assert 5 * few < many
 
 
 def test_fewer_candidates_than_wanted_and_no_rows(spark):

@@ -59,14 +59,15 @@ def test_a_piece_takes_the_tightest_sequence_that_every_capacity_allows():
 def test_pools_respect_every_capacity_and_carry_other_columns(spark):
     lengths = [*np.random.default_rng(1).integers(1, 70, 600).tolist(), *[1] * 300]
     lengths += [None, 0, 90, 100, 150]
-    rows = [(length, bytes([number % 256]) * (length or 0), 1, 2, 3) for number, length in enumerate(lengths)]
+    rows = [(n, bytes([at % 256]) * (n or 0), 1, 2, 3) for at, n in enumerate(lengths)]
     pieces = frame(spark, "length long, ids binary, serial int, pool int, offset int", rows)
     placed = pack(pieces, Capacity(100, documents=5, attention=0.5), pool_pieces=200)
     assert tuples(placed, *pieces.columns[:4]) == tuples(pieces, *pieces.columns[:4])
 
     sequences = sequences_of(records(placed))
     for held in ([piece["length"] or 0 for piece in pieces] for pieces in sequences.values()):
-        assert len(held) == 1 or (sum(held) <= 100 and len(held) <= 5 and np.dot(held, held) <= 5000)
+        if len(held) > 1:
+            assert sum(held) <= 100 and len(held) <= 5 and np.dot(held, held) <= 5000
     assert dict(tuples(assemble(placed), "sequence_id", "ids")) == {
         number: b"".join(piece["ids"] for piece in pieces) for number, pieces in sequences.items()
     }
