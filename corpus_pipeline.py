@@ -24,7 +24,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the folder's labels rejects; a null text is an empty one."""
+    """Drop what a classifier trained on the folder's labels rejects; a null text is empty."""
     return drop_toxic(docs, toxicity_classifier(spark, sf_dir))
 
 
