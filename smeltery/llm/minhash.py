@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -42,7 +43,7 @@ class MinHash:
         """The length of a signature."""
         return self.bands * self.band_rows
 
-    @property
+    @cached_property
     def least_agreement(self) -> int:
         """In how many places two signatures must agree for their sets to be worth comparing."""
         n, p = self.hashes, Fraction(str(self.threshold))

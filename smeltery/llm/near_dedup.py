@@ -3,18 +3,19 @@
 1. Documents with the same shingle set are tied to the smallest of them, which alone goes on.
 2. Documents that share a band key form a bucket. Its *pivot* is the member with the most
    bucket mates over all bands, which in a family of edited copies is close to the original.
-3. A pivot and the members of its buckets form a *star*. Each member is compared with the pivot,
-   first by signature and then by full sets. That settles most stars in linear time.
-4. Members not yet known to be connected are compared with each other in tiles of bounded size.
-   Nothing is capped, so no two documents that share a band and are near copies stay apart.
+3. A pivot and the members of its buckets form a *star*. Signatures tell which members could be
+   near copies of any other in it, and only those documents get their full shingle sets.
+4. Members are compared with their pivot by full sets, which settles most stars in linear time.
+   Those not yet known to be connected meet each other in tiles of bounded size. Nothing is capped,
+   so no two documents that share a band and are near copies stay apart.
 5. The links, a spanning forest per tile rather than all pairs, are closed into components.
 
 A null or empty text has no shingles and is linked with nothing, and a text of any length is read
 whole. A row with a null id is linked with nothing. Rows that share an id are one document, which
-has the links of all of them. No rows give no rows. Other columns are not read, whatever their names.
+has the links of them all. No rows give no rows. Other columns are not read, whatever their names.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.llm.arrays import lists, matrix, row_lists, stretch_sums
+from smeltery.llm.arrays import bounds_of, lists, matrix, row_lists, stretch_sums
 from smeltery.llm.components import connected_components
 from smeltery.llm.minhash import MinHash
-from smeltery.llm.runtime import prepare_python_tasks, store
+from smeltery.llm.runtime import id_filter, prepare_python_tasks, store
 from smeltery.operators.joins import lookup
 
 # A document weighs at least this many shingles, which bounds the documents in a block.
@@ -49,22 +50,15 @@ def find_near_copies(
     sketches = store(_sketches(texts, method))
     linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
     originals = store(
-        linkable.groupBy("digest").agg(F.min("id").alias("id"), F.first("keys").alias("keys"))
+        linkable.groupBy("digest").agg(
+            F.min("id").alias("id"),
+            *(F.first(name).alias(name) for name in ("n_shingles", "signature", "keys")),
+        )
     )
     copies = lookup(
         linkable.select("digest", F.col("id").alias("copy")), originals, "digest", "inner"
     )
-
-    spokes = store(_stars(originals))
-    involved = spokes.select(F.explode(F.array("pivot", "id")).alias("id")).distinct()
-    sets = store(_full_sets(lookup(texts, involved, "id", "left_semi"), method))
-    tested = store(_compare_with_pivots(spokes, sets, method))
-    links = (
-        copies.select("id", "copy")
-        .union(tested.where("linked").select("pivot", "id"))
-        .union(_compare_in_tiles(_unsettled(tested, block_shingles), sets, method))
-    )
-
+    links = copies.select("id", "copy").union(_links(originals, texts, method, block_shingles))
     components = connected_components(links).toDF("id", "component")
     return lookup(sketches, components, "id").select(
         F.col("id").alias(id_column),
@@ -82,29 +76,65 @@ def drop_near_copies(
 ) -> DataFrame:
     """The rows, with all their columns, of the one document that each component keeps."""
     found = find_near_copies(documents, method, id_column, text_column)
-    dropped = found.where("NOT kept").select(id_column)
+    dropped = id_filter(found.where("NOT kept").select(id_column))
     return documents.join(dropped, documents[id_column] == dropped[id_column], "left_anti")
 
 
+def _links(originals: DataFrame, texts: DataFrame, method: MinHash, block: int) -> DataFrame:
+    """Confirmed links that connect all documents that near copies in a common bucket connect."""
+    spokes = store(_stars(originals))
+    signed = store(
+        lookup(originals.drop("digest", "keys"), _ends(spokes, "pivot", "id"), "id", "left_semi")
+    )
+    spokes = store(_verify_signatures(spokes, signed, method))
+
+    # A member that is promising for some pivot needs its set anyway; the others look for a reason.
+    is_promising = F.bool_or("promising").over(Window.partitionBy("id"))
+    label = F.when(is_promising, F.col("pivot")).otherwise(F.col("id"))
+    members = spokes.select("pivot", "id", label.alias("label"), F.lit(0).alias("n_shingles"))
+    reasons = _in_tiles(members, signed, block, lambda tile: _promising_pairs(tile, method))
+    promising = spokes.where("promising").select("pivot", "id")
+    wanted = id_filter(_ends(promising.union(reasons), "pivot", "id"))
+    sets = store(_full_sets(texts.join(wanted, "id", "left_semi"), method))
+
+    linked = store(_confirm(spokes.where("promising"), sets, method))
+    # Documents that are linked with the same pivot are connected and need no comparing.
+    homes = linked.groupBy("id").agg(F.max(F.struct("pivot_mates", "pivot")).alias("home"))
+    members = (
+        spokes.join(wanted, "id", "left_semi")
+        .join(homes, "id", "left")
+        .select("pivot", "id", F.coalesce("home.pivot", "id").alias("label"), "n_shingles")
+    )
+    further = _in_tiles(members, sets, block, lambda tile: _spanning_links(tile, method))
+    return linked.select("pivot", "id").union(further)
+
+
+def _ends(pairs: DataFrame, *columns: str) -> DataFrame:
+    return pairs.select(F.explode(F.array(*columns)).alias("id")).distinct()
+
+
 def _sketches(texts: DataFrame, method: MinHash) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shingles, bounds = method.shingle_sets(batch["text"])
             digests = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in zip(bounds, bounds[1:])]
+            signatures = method.signatures(shingles, bounds)
             yield pa.record_batch(
                 {
                     "id": batch["id"],
                     "n_shingles": np.diff(bounds),
                     "digest": pa.array(digests, pa.binary()),
-                    "keys": row_lists(method.band_keys(method.signatures(shingles, bounds))),
+                    "signature": _short(signatures),
+                    "keys": row_lists(method.band_keys(signatures)),
                 }
             )
 
-    return texts.mapInArrow(sketch, "id long, n_shingles long, digest binary, keys array<long>")
+    schema = "id long, n_shingles long, digest binary, signature array<byte>, keys array<long>"
+    return texts.mapInArrow(sketch, schema)
 
 
 def _full_sets(texts: DataFrame, method: MinHash) -> DataFrame:
-    """Sets are larger than their texts, so they are made again for just the texts in a star."""
+    """Sets are larger than their texts, so they are made again for just the texts that need one."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,15 +142,20 @@ def _full_sets(texts: DataFrame, method: MinHash) -> DataFrame:
             yield pa.record_batch(
                 {
                     "id": batch["id"],
-                    "signature": row_lists(method.signatures(shingles, bounds).view(np.int32)),
+                    "signature": _short(method.signatures(shingles, bounds)),
                     "shingles": lists(shingles.view(np.int64), bounds),
                 }
             )
 
-    schema = "id long, signature array<int>, shingles array<long>"
+    schema = "id long, signature array<byte>, shingles array<long>"
     return texts.distinct().mapInArrow(expand, schema)
 
 
+def _short(signatures: np.ndarray) -> pa.Array:
+    """The last byte of each minimum; that can only add to an agreement, by 1 place in 256."""
+    return row_lists(signatures.astype(np.int8))
+
+
 def _stars(originals: DataFrame) -> DataFrame:
     """The distinct pairs of a ``pivot`` and the ``id`` of another member of one of its buckets."""
     members = originals.select("id", F.explode("keys").alias("bucket"))
@@ -138,37 +173,58 @@ def _stars(originals: DataFrame) -> DataFrame:
     )
 
 
-def _compare_with_pivots(spokes: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
-    """Add whether each member is ``linked`` with its pivot, and the ``size`` of its set."""
-    pivots = sets.toDF("pivot", "pivot_signature", "pivot_shingles")
+def _verify_signatures(spokes: DataFrame, signed: DataFrame, method: MinHash) -> DataFrame:
+    """Add each member's ``n_shingles``, and whether it is a ``promising`` match for its pivot."""
+    pivots = signed.select("id", "signature").toDF("pivot", "pivot_signature")
     same = F.zip_with("signature", "pivot_signature", lambda own, other: own == other)
-    size, pivot_size, common = (
-        F.size(shingles).cast("long")
-        for shingles in ("shingles", "pivot_shingles", F.array_intersect("shingles", "pivot_shingles"))
-    )
     promising = F.size(F.array_remove(same, False)) >= method.least_agreement
-    linked = promising & method.is_link(common, size, pivot_size)
     return (
-        spokes.join(sets, "id")
+        spokes.join(signed, "id")
         .join(pivots, "pivot")
-        .select(*spokes.columns, size.alias("size"), linked.alias("linked"))
+        .select(*spokes.columns, "n_shingles", promising.alias("promising"))
     )
 
 
-def _unsettled(tested: DataFrame, block_shingles: int) -> DataFrame:
-    """The members of stars that may hide more links, each with its ``block`` and its ``tiles``.
+def _confirm(spokes: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
+    """The spokes whose two full sets reach the threshold."""
+    own, other = F.col("shingles"), F.col("pivot_shingles")
+    sizes = (F.size(found).cast("long") for found in (F.array_intersect(own, other), own, other))
+    return (
+        spokes.join(sets, "id")
+        .join(sets.select("id", "shingles").toDF("pivot", "pivot_shingles"), "pivot")
+        .where(method.is_link(*sizes))
+        .select(*spokes.columns)
+    )
 
-    A document's ``label`` is the most central pivot that it is linked with, so documents with one
-    label are connected. The members with a star's heaviest label are inside and need no comparing
-    with each other. Outside blocks are numbered first, and each meets itself and every later one.
-    """
-    home = F.max(F.when(F.col("linked"), F.struct("pivot_mates", "pivot")))
-    members = tested.select(
-        "pivot",
-        "id",
-        F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight"),
-        F.coalesce(home.over(Window.partitionBy("id"))["pivot"], "id").alias("label"),
+
+def _in_tiles(
+    members: DataFrame,
+    details: DataFrame,
+    block_shingles: int,
+    pairs_of: Callable[[pa.Table], Iterator[tuple[int, int]]],
+) -> DataFrame:
+    """The pairs of ids found in tiles of each star's members, which come with their details."""
+
+    def search_tile(tile: pa.Table) -> pa.Table:
+        pairs = np.array(list(pairs_of(tile)), np.int64).reshape(-1, 2)
+        return pa.table({"id": pairs[:, 0], "other": pairs[:, 1]})
+
+    return (
+        _tiled(members, block_shingles)
+        .join(details, "id")
+        .select("pivot", F.inline("tiles"), "block", "label", *details.columns)
+        .groupBy("pivot", "first", "second")
+        .applyInArrow(search_tile, "id long, other long")
     )
+
+
+def _tiled(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Give members a ``block`` and ``tiles``, so that any two of a star with different labels meet.
+
+    The members with a star's heaviest label are inside and do not meet each other; a star with no
+    others is left out. Outside blocks come first, and each meets itself and every later block.
+    """
+    members = members.withColumn("weight", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
     stars = (
         members.groupBy("pivot", "label")
         .agg(F.sum("weight").alias("weight"))
@@ -197,37 +253,40 @@ def _unsettled(tested: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def _compare_in_tiles(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
-    def link_tile(tile: pa.Table) -> pa.Table:
-        links = np.array(list(_spanning_links(tile, method)), np.int64).reshape(-1, 2)
-        return pa.table({"id": links[:, 0], "other": links[:, 1]})
+def _candidates(
+    tile: pa.Table, labels: np.ndarray, method: MinHash
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows of the first block, each with the rows of the second that its signature agrees with.
+
+    Rows with the same label are passed over, and the caller may merge labels as it goes.
+    """
+    blocks, signatures = tile["block"].to_numpy(), matrix(tile["signature"], method.hashes)
+    waiting, least = blocks == tile["second"][0].as_py(), method.least_agreement
+    for row in np.flatnonzero(blocks == tile["first"][0].as_py()):
+        waiting[row] = False
+        others = np.flatnonzero(waiting & (labels != labels[row]))
+        others = others[(signatures[others] == signatures[row]).sum(axis=1) >= least]
+        if len(others):
+            yield row, others
 
-    return (
-        members.join(sets, "id")
-        .select("pivot", F.inline("tiles"), "block", "label", *sets.columns)
-        .groupBy("pivot", "first", "second")
-        .applyInArrow(link_tile, "id long, other long")
-    )
+
+def _promising_pairs(tile: pa.Table, method: MinHash) -> Iterator[tuple[int, int]]:
+    """Enough pairs with agreeing signatures to name every document that is in any."""
+    ids, named = tile["id"].to_numpy(), np.zeros(len(tile), bool)
+    for row, others in _candidates(tile, tile["label"].to_numpy(), method):
+        yield from ((ids[row], ids[other]) for other in {others[0], *others[~named[others]]})
+        named[others] = True
 
 
 def _spanning_links(tile: pa.Table, method: MinHash) -> Iterator[tuple[int, int]]:
     """Enough links between a tile's two blocks to connect all that its near copies connect."""
-    ids, blocks, labels = (tile[name].to_numpy().copy() for name in ("id", "block", "label"))
-    signatures = matrix(tile["signature"], method.hashes)
+    ids, labels = tile["id"].to_numpy(), tile["label"].to_numpy().copy()
     hashed = tile["shingles"].combine_chunks()
     sizes = hashed.value_lengths().to_numpy().astype(np.int64)
     numbered = hashed.flatten().dictionary_encode()
-    sets = pa.ListArray.from_arrays(hashed.offsets, numbered.indices)
+    sets = lists(numbered.indices.to_numpy(), bounds_of(sizes))
     held = np.zeros(len(numbered.dictionary), bool)
-
-    waiting = blocks == tile["second"][0].as_py()
-    for row in np.flatnonzero(blocks == tile["first"][0].as_py()):
-        waiting[row] = False
-        others = np.flatnonzero(waiting & (labels != labels[row]))
-        agreement = (signatures[others] == signatures[row]).sum(axis=1)
-        others = others[agreement >= method.least_agreement]
-        if not len(others):
-            continue
+    for row, others in _candidates(tile, labels, method):
         own, theirs = sets[row].values.to_numpy(), sets.take(others)
         held[own] = True
         common = stretch_sums(held[theirs.values.to_numpy()], theirs.offsets.to_numpy())

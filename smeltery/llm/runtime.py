@@ -14,6 +14,8 @@ from smeltery.sources.scratch import materialize
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DRAWS = 2**52
+# As a hash table, this many ids take about 100 MB.
+_BROADCAST_IDS = 2_000_000
 
 
 def prepare_python_tasks(spark: SparkSession) -> None:
@@ -49,6 +51,12 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def id_filter(ids: DataFrame) -> DataFrame:
+    """Integer ids to join texts with: broadcast if they are few, so that no text is shuffled."""
+    stored = store(ids)
+    return F.broadcast(stored) if stored.count() <= _BROADCAST_IDS else stored
+
+
 class Lanes(NamedTuple):
     """Rows with the ``lane`` that each was dealt to, and one row per key and ``lane``."""
 

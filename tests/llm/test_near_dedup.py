@@ -6,7 +6,9 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from smeltery.llm import runtime
 from smeltery.llm.components import connected_components
 from smeltery.llm.minhash import MinHash
 from smeltery.llm.near_dedup import find_near_copies
@@ -30,9 +32,9 @@ def smallest_reachable(links: list[tuple]) -> dict[int, int]:
 def by_all_pairs(rows: list[tuple], size: int) -> Counter:
     sets = [(number, shingles(text, size)) for number, text in rows]
     linkable = [(number, found) for number, found in sets if found and number is not None]
-    roots = smallest_reachable(
-        [(a, b) for (a, x), (b, y) in combinations(linkable, 2) if 9 * len(x & y) >= 4 * (len(x) + len(y))]
-    )
+    pairs = combinations(linkable, 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if 9 * len(x & y) >= 4 * (len(x) + len(y))]
+    roots = smallest_reachable(links)
     return Counter((n, len(found), roots.get(n, n), roots.get(n, n) == n) for n, found in sets)
 
 
@@ -48,7 +50,11 @@ def edited_family(size: int, seed: int) -> list[str]:
     return [" ".join(copy) for copy in family]
 
 
-def test_groups_equal_those_of_all_pairs_even_in_tiny_tiles(spark, small_data):
+@pytest.mark.parametrize("broadcast_ids", [0, 10_000])
+def test_groups_equal_those_of_all_pairs_even_in_tiny_tiles(
+    spark, small_data, monkeypatch, broadcast_ids
+):
+    monkeypatch.setattr(runtime, "_BROADCAST_IDS", broadcast_ids)
     base = words(103, 2)
     texts = [row["text"] for row in table(small_data, "documents")] + edited_family(150, 1)
     # 80 of 100 shingles are just enough, and 79 of 99 are not.
@@ -65,7 +71,8 @@ def test_no_rows(spark):
 
 def test_signatures_agree_as_often_as_the_sets_are_similar():
     method, base = MinHash(shingle_words=1), list(map(str, range(90_000)))
-    texts = [" ".join(base[at + shift : at + shift + 90]) for at in range(0, 90_000, 100) for shift in (0, 10)]
+    starts = [at + shift for at in range(0, 90_000, 100) for shift in (0, 10)]
+    texts = [" ".join(base[start : start + 90]) for start in starts]
     signatures = method.signatures(*method.shingle_sets(pa.array(texts)))
     agreement = (signatures[::2] == signatures[1::2]).sum(axis=1)
     assert abs(agreement.mean() / method.hashes - 0.8) < 0.005
