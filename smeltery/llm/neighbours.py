@@ -34,7 +34,7 @@ def build_index(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     sample_values: int = 2**22,
-    target_recall: float = 0.98,
+    target_recall: float = 0.99,
     lane_values: int = 2**18,
     seed: int = 1,
 ) -> VectorIndex:
