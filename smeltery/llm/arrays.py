@@ -12,7 +12,7 @@ class Parts(NamedTuple):
     Text ``i`` consists of ``distinct[code]`` for the ``codes[bounds[i]:bounds[i + 1]]``.
     """
 
-    distinct: pa.Array
+    distinct: list[bytes]
     codes: np.ndarray
     bounds: np.ndarray
 
@@ -64,7 +64,8 @@ def stretch_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def cut(data: np.ndarray, starts: np.ndarray, bounds: np.ndarray) -> Parts:
     """The parts of ``data`` that begin at ``starts``, of which ``bounds`` tell the texts."""
     encoded = binaries(data, np.append(starts, len(data))).dictionary_encode()
-    return Parts(encoded.dictionary, encoded.indices.to_numpy(), bounds)
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return Parts(distinct, encoded.indices.to_numpy(), bounds)
 
 
 def split_words(texts: pa.Array, separators: bytes) -> Parts:

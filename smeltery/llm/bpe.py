@@ -5,26 +5,24 @@ repeated rows, empty tables and other columns make no difference to them.
 """
 
 import base64
-import struct
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from smeltery.llm.arrays import binaries, bounds_of, flat_bytes, lists
-from smeltery.llm.chunks import ChunkEncoder
+from smeltery.llm.chunks import ONE_WORD, ChunkEncoder
 from smeltery.llm.runtime import prepare_python_tasks
 
 # The pieces of a text that are merged separately: English contractions, runs of letters, digits
 # or other signs with the space before them, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHED_PIECES = 100_000
 _NO_RANK = 2**31
 
 
@@ -124,15 +122,11 @@ def _set_leaf(tree: list[int], node: int, value: int) -> None:
 
 
 def _chunk_encoder(ranks: Mapping[bytes, int]) -> ChunkEncoder:
-    pieces_of = regex.compile(SPLIT_PATTERN).findall
+    split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
 
-    @lru_cache(_CACHED_PIECES)
-    def packed_ids(piece: str) -> bytes:
-        ids = merge_pairs(piece.encode(), ranks)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def encode(chunks: list[bytes]) -> Iterator[bytes]:
-        for chunk in chunks:
-            yield b"".join(map(packed_ids, pieces_of(chunk.decode(errors="replace"))))
+    def encode(chunk: bytes) -> list[int]:
+        text = chunk.decode(errors="replace")
+        pieces = [text] if ONE_WORD.fullmatch(text) else [piece for piece, _ in split(text)]
+        return [token for piece in pieces for token in merge_pairs(piece.encode(), ranks)]
 
     return ChunkEncoder(encode)

@@ -1,7 +1,9 @@
 """Encoding a batch of texts at the cost of encoding only the words that are new."""
 
 import os
-from collections.abc import Callable, Iterable
+import re
+import struct
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +13,8 @@ from smeltery.llm.arrays import Parts, cut, flat_bytes
 
 # Token ids are packed as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
+# A chunk that is one piece for every byte-level tokenizer: Latin or Cyrillic letters.
+ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-žА-я]+")
 
 _CACHED_CHUNKS = 500_000
 
@@ -23,32 +27,44 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class ChunkEncoder:
     """Encodes texts chunk by chunk and remembers a bounded number of chunks.
 
-    A chunk ends before each space that follows a visible ASCII character. Byte-level tokenizers
-    never merge across such a place, so a text's ids are those of its chunks end to end. ``encode``
-    turns UTF-8 chunks into their packed ids.
+    A chunk ends where a space or line feed follows a visible character, after a lone line feed,
+    and where an ASCII sign follows an ASCII letter or digit. The split pattern of byte-level
+    tokenizers always ends a piece there, so a text's ids are those of its chunks end to end.
+    ``encode`` turns one UTF-8 chunk into its ids.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]]) -> None:
+    def __init__(self, encode: Callable[[bytes], list[int]]) -> None:
         self._encode = encode
         self._known: dict[bytes, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's; null is empty."""
         chunks = _split(texts)
-        distinct = chunks.distinct.to_pylist()
-        new = [chunk for chunk in distinct if chunk not in self._known]
-        self._known.update(zip(new, self._encode(new), strict=True))
-        packed = [self._known[chunk] for chunk in distinct]
+        packed = [self._known.get(chunk) or self._learn(chunk) for chunk in chunks.distinct]
         if len(self._known) > _CACHED_CHUNKS:
-            self._known = dict(zip(distinct, packed))
+            self._known = dict(zip(chunks.distinct, packed))
         data, bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(chunks.codes))
         return data.view(ID_TYPE), bounds[chunks.bounds] // ID_TYPE.itemsize
 
+    def _learn(self, chunk: bytes) -> bytes:
+        ids = self._encode(chunk)
+        packed = self._known[chunk] = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
 
 def _split(texts: pa.Array) -> Parts:
     data, bounds = flat_bytes(texts)
+    is_ascii, is_space, is_line_feed = data < 128, data == ord(" "), data == ord("\n")
+    is_alphanumeric = ((data | 32) - ord("a") < 26) | (data - ord("0") < 10)
+    is_visible = (data > ord(" ")) & (data <= ord("~"))
+    # Whether the byte ends a character that is no white space; beyond ASCII, only a two-byte one.
+    ends_visible = is_visible.copy()
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+
     begins = np.zeros(len(data) + 1, bool)
-    begins[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+    begins[1:-1] = ends_visible[:-1] & (is_space | is_line_feed)[1:]
+    begins[2:-1] |= begins[1:-2] & is_line_feed[1:-1] & is_visible[2:]
+    begins[1:-1] |= is_alphanumeric[:-1] & (is_ascii & ~is_alphanumeric)[1:]
     begins[bounds] = True
     starts = np.flatnonzero(begins[:-1])
     return cut(data, starts, np.searchsorted(starts, bounds))

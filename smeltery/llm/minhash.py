@@ -62,7 +62,7 @@ class MinHash:
         one shingle of them all, and one without words has none.
         """
         words = split_words(pc.ascii_lower(texts), _WHITE_SPACE)
-        hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.to_pylist()), np.uint64)
+        hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct), np.uint64)
         # Zeros after each text keep shingles from reaching into the next, and pad short texts.
         gap = self.shingle_words - 1
         padded = np.insert(hashed[words.codes], np.repeat(words.bounds[1:], gap), 0)

@@ -1,24 +1,23 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
+import codecs
 import json
 import os
-import struct
 from collections.abc import Callable, Iterator
-from itertools import batched
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from smeltery.llm.arrays import binaries, bounds_of, flat_bytes
-from smeltery.llm.chunks import ID_TYPE, ChunkEncoder
+from smeltery.llm.arrays import binaries, bounds_of
+from smeltery.llm.chunks import ID_TYPE, ONE_WORD, ChunkEncoder
 from smeltery.llm.columns import text_or_empty
 from smeltery.llm.runtime import prepare_python_tasks
 
-_TEXTS_PER_CALL = 1024
-
 
 def cut_pieces(
     documents: DataFrame,
@@ -83,20 +82,32 @@ def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarr
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def packed_ids(texts: list[bytes]) -> Iterator[bytes]:
-        for some in batched((text.decode(errors="replace") for text in texts), _TEXTS_PER_CALL):
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
+    model, alphabet = tokenizer.model, _byte_alphabet()
+
+    def encode_chunk(chunk: bytes) -> list[int]:
+        text = chunk.decode(errors="replace")
+        # Splitting takes most of a tokenizer's time, and one word needs none.
+        if ONE_WORD.fullmatch(text):
+            spelt, _ = codecs.charmap_decode(chunk, "strict", alphabet)
+            return [token.id for token in model.tokenize(spelt)]
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode_whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        packed = packed_ids(texts.cast(pa.large_binary()).to_pylist())
-        data, bounds = flat_bytes(pa.array(packed, pa.large_binary()))
-        return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
+        encoded = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encoded), ID_TYPE)
+        return ids, bounds_of([len(encoding) for encoding in encoded])
+
+    return ChunkEncoder(encode_chunk) if _is_byte_level(json.loads(definition)) else encode_whole
+
 
-    return ChunkEncoder(packed_ids) if _splits_at_spaces(json.loads(definition)) else encode_whole
+def _byte_alphabet() -> str:
+    """The character for each byte in a byte-level vocabulary: itself, or the next spare one."""
+    characters = sorted(ByteLevel.alphabet())
+    spare = (character for character in characters if ord(character) > 255)
+    return "".join(chr(byte) if chr(byte) in characters else next(spare) for byte in range(256))
 
 
-def _splits_at_spaces(definition: dict) -> bool:
+def _is_byte_level(definition: dict) -> bool:
     """Whether it is a plain byte-level tokenizer, whose texts may be encoded chunk by chunk."""
     splitter = definition.get("pre_tokenizer") or {}
     return (

@@ -65,8 +65,7 @@ class Subwords:
     def bags(self, texts: pa.Array) -> Bags:
         """Words are lower-cased runs between ASCII signs and spaces, marked as ``<word>``."""
         words = split_words(pc.utf8_lower(texts), _SEPARATORS)
-        distinct = words.distinct.to_pylist()
-        marked = b"".join(b"<%b>" % word for word in distinct).decode(errors="replace")
+        marked = b"".join(b"<%b>" % word for word in words.distinct).decode(errors="replace")
         letters = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64)
         starts = np.flatnonzero(letters == ord("<"))
         ends = np.flatnonzero(letters == ord(">")) + 1
@@ -75,7 +74,7 @@ class Subwords:
         # A column for whole words and one per length, with the hash that begins at each letter.
         lengths = range(self.shortest, self.longest + 1)
         hashes = np.zeros((len(letters), len(lengths) + 1), np.int32)
-        whole = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)
+        whole = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct), np.uint64)
         hashes[starts, 0] = whole % self.table_rows
         rolling = np.zeros_like(letters)
         for length in range(1, self.longest + 1):
@@ -122,7 +121,7 @@ class SubwordClassifier:
         model = cls(
             subwords,
             np.zeros((subwords.table_rows, subwords.dimensions), np.float32),
-            np.random.default_rng(seed).standard_normal((subwords.dimensions, 2)).astype(np.float32),
+            np.random.default_rng(seed).normal(size=(subwords.dimensions, 2)).astype(np.float32),
             np.log([len(labels) - positives + 1, positives + 0.5], dtype=np.float32),
         )
         if 0 < positives < len(labels):
@@ -152,7 +151,8 @@ class SubwordClassifier:
             direction = self.weights @ _SIGNS
             weights.step(np.outer(by_row @ self.vectors, _SIGNS))
             biases.step(errors.sum() * _SIGNS)
-            vectors.step(np.outer(by_row, direction), np.outer(penalties, strength * abs(direction)))
+            pull = np.outer(penalties, strength * abs(direction))
+            vectors.step(np.outer(by_row, direction), pull)
 
 
 class _Adam:
