@@ -1,5 +1,6 @@
 """Whole Arrow batches of texts and lists as flat NumPy arrays."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -79,6 +80,17 @@ def split_words(texts: pa.Array, separators: bytes) -> Parts:
     return cut(data[inside], np.flatnonzero(begins[inside]), word_bounds)
 
 
+def merge_parts(batches: Iterable[Parts]) -> Parts:
+    """The parts of several batches as those of one."""
+    numbers: dict[bytes, int] = {}
+    codes, sizes = [], []
+    for batch in batches:
+        common = [numbers.setdefault(part, len(numbers)) for part in batch.distinct]
+        codes.append(np.array(common, np.int32)[batch.codes])
+        sizes.append(np.diff(batch.bounds))
+    return Parts(list(numbers), np.concatenate(codes), bounds_of(np.concatenate(sizes)))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread unsigned 64-bit values evenly and one to one, by the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

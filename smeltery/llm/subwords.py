@@ -6,6 +6,7 @@ seen still shares most of its n-grams, and so most of its vector, with the word
 """
 
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -13,9 +14,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from smeltery.llm.arrays import bounds_of, scramble, split_words, stretch_sums
+from smeltery.llm.arrays import bounds_of, merge_parts, scramble, split_words, stretch_sums
 
 _SEPARATORS = bytes(value for value in range(128) if not chr(value).isalnum())
+# So many texts are split, and so many distinct words worked on, at a time.
+_TEXTS_AT_ONCE, _WORDS_AT_ONCE = 512, 16_384
 # Step sizes for the vectors, the softmax weights and its biases. A mean dilutes each vector by
 # the length of the text, so the vectors have much further to go than the rest.
 _RATES = (3.0, 0.02, 0.3)
@@ -27,25 +30,28 @@ class Bags(NamedTuple):
     """The subwords of a batch of texts, in two levels so that each distinct word is split once.
 
     Text ``i`` has the words ``codes[text_bounds[i]:text_bounds[i + 1]]`` and ``sizes[i]`` subwords
-    in all; word ``j`` has the table rows ``rows[word_bounds[j]:word_bounds[j + 1]]``.
+    in all. The words come in ``blocks``: their table rows end to end, and the bounds per word.
     """
 
     codes: np.ndarray
     text_bounds: np.ndarray
-    rows: np.ndarray
-    word_bounds: np.ndarray
+    blocks: list[tuple[np.ndarray, np.ndarray]]
     sizes: np.ndarray
 
     def means(self, values: np.ndarray) -> np.ndarray:
         """For each text, the mean over its subwords of one value per table row; 0 without any."""
-        by_word = stretch_sums(values[self.rows], self.word_bounds)
+        by_word = np.concatenate([stretch_sums(values[rows], at) for rows, at in self.blocks])
         return stretch_sums(by_word[self.codes], self.text_bounds) / self.sizes
 
     def spread(self, values: np.ndarray, table_rows: int) -> np.ndarray:
         """The transpose of ``means``: one value per text, shared out among its table rows."""
-        shares = np.repeat(values / self.sizes, np.diff(self.text_bounds))
-        by_word = np.bincount(self.codes, shares, len(self.word_bounds) - 1)
-        return np.bincount(self.rows, np.repeat(by_word, np.diff(self.word_bounds)), table_rows)
+        shares = np.repeat((values / self.sizes).astype(np.float32), np.diff(self.text_bounds))
+        by_word = np.zeros((len(self.blocks), _WORDS_AT_ONCE), np.float32)
+        np.add.at(by_word.ravel(), self.codes, shares)
+        by_row = np.zeros(table_rows, np.float32)
+        for amounts, (rows, bounds) in zip(by_word, self.blocks):
+            np.add.at(by_row, rows, np.repeat(amounts[: len(bounds) - 1], np.diff(bounds)))
+        return by_row
 
 
 @dataclass(frozen=True)
@@ -64,8 +70,17 @@ class Subwords:
 
     def bags(self, texts: pa.Array) -> Bags:
         """Words are lower-cased runs between ASCII signs and spaces, marked as ``<word>``."""
-        words = split_words(pc.utf8_lower(texts), _SEPARATORS)
-        marked = b"".join(b"<%b>" % word for word in words.distinct).decode(errors="replace")
+        starts = range(0, max(len(texts), 1), _TEXTS_AT_ONCE)
+        lowered = (pc.utf8_lower(texts.slice(start, _TEXTS_AT_ONCE)) for start in starts)
+        words = merge_parts(split_words(some, _SEPARATORS) for some in lowered)
+        groups = list(batched(words.distinct, _WORDS_AT_ONCE)) or [()]
+        blocks = [self._table_rows(group) for group in groups]
+        per_word = np.concatenate([np.diff(bounds) for _, bounds in blocks])
+        sizes = stretch_sums(per_word[words.codes], words.bounds) + self.padding
+        return Bags(words.codes, words.bounds, blocks, np.maximum(sizes, 1))
+
+    def _table_rows(self, words: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
+        marked = b"".join(b"<%b>" % word for word in words).decode(errors="replace")
         letters = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64)
         starts = np.flatnonzero(letters == ord("<"))
         ends = np.flatnonzero(letters == ord(">")) + 1
@@ -74,7 +89,7 @@ class Subwords:
         # A column for whole words and one per length, with the hash that begins at each letter.
         lengths = range(self.shortest, self.longest + 1)
         hashes = np.zeros((len(letters), len(lengths) + 1), np.int32)
-        whole = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct), np.uint64)
+        whole = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
         hashes[starts, 0] = whole % self.table_rows
         rolling = np.zeros_like(letters)
         for length in range(1, self.longest + 1):
@@ -84,8 +99,7 @@ class Subwords:
         fits = np.stack([letters == ord("<"), *(room >= length for length in lengths)], axis=1)
 
         per_word = 1 + sum(np.maximum(ends - starts - length + 1, 0) for length in lengths)
-        sizes = np.maximum(stretch_sums(per_word[words.codes], words.bounds) + self.padding, 1)
-        return Bags(words.codes, words.bounds, hashes[fits], bounds_of(per_word), sizes)
+        return hashes[fits], bounds_of(per_word)
 
 
 @dataclass(frozen=True)
@@ -147,7 +161,7 @@ class SubwordClassifier:
         vectors, weights, biases = map(_Adam, (self.vectors, self.weights, self.biases), _RATES)
         for strength in np.geomspace(_FIRST_SHRINKAGE, 1, steps, dtype=np.float32):
             errors = (self._probabilities(bags) - labels) / count
-            by_row = bags.spread(errors, table_rows).astype(np.float32)
+            by_row = bags.spread(errors, table_rows)
             direction = self.weights @ _SIGNS
             weights.step(np.outer(by_row @ self.vectors, _SIGNS))
             biases.step(errors.sum() * _SIGNS)

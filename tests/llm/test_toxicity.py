@@ -48,10 +48,10 @@ def test_unseen_misspellings_are_caught_through_their_n_grams(classifier):
 
 def test_scores_are_a_softmax_of_the_mean_vector(classifier):
     text = pa.array(["Ab, ab blorgwump"])
-    bags = classifier.subwords.bags(text)
+    ((rows, bounds),) = classifier.subwords.bags(text).blocks
     # "<ab>" is a word, two 3-grams and a 4-gram; the other word has 1 + 9 + 8 + 7 subwords.
-    assert bags.word_bounds.tolist() == [0, 4, 29]
-    mean = classifier.vectors[[*bags.rows[:4], *bags.rows]].sum(axis=0) / (33 + 500)
+    assert bounds.tolist() == [0, 4, 29]
+    mean = classifier.vectors[[*rows[:4], *rows]].sum(axis=0) / (33 + 500)
     odds = np.exp(mean @ classifier.weights + classifier.biases)
     assert classifier.scores(text)[0] == pytest.approx(odds[1] / odds.sum(), rel=1e-4)
 
