@@ -158,7 +158,8 @@ class SubwordClassifier:
         chance = np.sqrt(once * bags.spread(np.full(count, 1 / count), table_rows)) + 3 * once
         penalties = (shrinkage * chance).astype(np.float32)
 
-        vectors, weights, biases = map(_Adam, (self.vectors, self.weights, self.biases), _RATES)
+        trained = zip((self.vectors, self.weights, self.biases), _RATES)
+        vectors, weights, biases = (_Adam(values, rate, steps) for values, rate in trained)
         for strength in np.geomspace(_FIRST_SHRINKAGE, 1, steps, dtype=np.float32):
             errors = (self._probabilities(bags) - labels) / count
             by_row = bags.spread(errors, table_rows)
@@ -170,12 +171,16 @@ class SubwordClassifier:
 
 
 class _Adam:
-    """Updates an array in place. Whole-sample gradients have no noise, so its memory is short."""
+    """Updates an array in place, in steps that shrink over the last quarter so that it settles.
+
+    Gradients of the whole sample have no noise, so its memory of them is short.
+    """
 
     _MEAN_DECAY, _SQUARE_DECAY = 0.8, 0.7
 
-    def __init__(self, values: np.ndarray, rate: float) -> None:
-        self._values, self._rate, self._steps = values, rate, 0
+    def __init__(self, values: np.ndarray, rate: float, steps: int) -> None:
+        self._values, self._steps = values, 0
+        self._rates = (rate * min(1, 4 * left / steps) for left in range(steps, 0, -1))
         self._mean, self._square = np.zeros_like(values), np.zeros_like(values)
 
     def step(self, gradient: np.ndarray, penalty: np.ndarray | float = 0.0) -> None:
@@ -183,6 +188,6 @@ class _Adam:
         self._mean += (1 - self._MEAN_DECAY) * (gradient - self._mean)
         self._square += (1 - self._SQUARE_DECAY) * (gradient**2 - self._square)
         scale = np.sqrt(self._square / (1 - self._SQUARE_DECAY**self._steps))
-        size = self._rate / (scale + 1e-12)
+        size = next(self._rates) / (scale + 1e-12)
         self._values -= size * self._mean / (1 - self._MEAN_DECAY**self._steps)
         self._values -= np.clip(self._values, -size * penalty, size * penalty)
