@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
-def text_or_empty(text: Column | str) -> Column:
-    """The text, with null read as empty."""
-    return F.coalesce(text, F.lit(""))
-
-
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
     # lower() is many times faster than translate(), and the same on pure ASCII.

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from smeltery.llm.columns import ascii_lower, text_or_empty
+from smeltery.functions.text import or_empty
+from smeltery.llm.columns import ascii_lower
 from smeltery.llm.runtime import settings, store
 from smeltery.operators.joins import lookup
 from smeltery.sources import files
@@ -98,7 +99,7 @@ class CopyRegister:
 
     def _fingerprints(self, rows: DataFrame) -> DataFrame:
         member = F.struct(rows[self.id_column].alias("id"), _locator(rows).alias("locator"))
-        content = ascii_lower(text_or_empty(rows[self.text_column]))
+        content = ascii_lower(or_empty(rows[self.text_column]))
         return rows.select(self.digest(content).alias("digest"), member.alias("member"))
 
     def _judged(self) -> DataFrame:
@@ -122,7 +123,7 @@ class CopyRegister:
         """Regroup rows that share a digest by what their texts really are."""
         rows = self._rows()
         texts = rows.select(
-            _locator(rows).alias("locator"), text_or_empty(rows[self.text_column]).alias("text")
+            _locator(rows).alias("locator"), or_empty(rows[self.text_column]).alias("text")
         )
         gone = F.raise_error(F.concat(F.lit("a registered file is gone: "), "member.locator.file"))
         content = ascii_lower(F.coalesce("text", gone)).alias("content")

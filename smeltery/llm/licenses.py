@@ -9,7 +9,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.columns import ascii_lower, constant_table, text_or_empty
+from smeltery.functions.text import or_empty
+from smeltery.llm.columns import ascii_lower, constant_table
 from smeltery.llm.license_texts import PHRASES, TEMPLATES
 from smeltery.llm.runtime import store
 
@@ -48,7 +49,7 @@ def scan_licenses(
     if not sets or not 0 < containment <= 1 or not all(words for _, words in sets + sequences):
         raise ValueError("there must be templates, all with words, and a containment in (0, 1]")
 
-    texts = documents.select(id_column, text_or_empty(text_column)).toDF("id", "text")
+    texts = documents.select(id_column, or_empty(text_column)).toDF("id", "text")
     read = store(_read(texts, sequences, sorted(set().union(*(words for _, words in sets)))))
     blocks = read.select("serial", F.explode("blocks").alias("tokens"))
     found = (

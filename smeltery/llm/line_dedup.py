@@ -21,8 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.text import or_empty
 from smeltery.llm.arrays import lists
-from smeltery.llm.columns import text_or_empty
 from smeltery.llm.perfect_hash import PerfectHash
 from smeltery.llm.runtime import deal_into_lanes, prepare_python_tasks, store
 from smeltery.operators.joins import lookup
@@ -198,7 +198,7 @@ def _probe_at_shards(
 
 def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     prepare_python_tasks(documents.sparkSession)
-    chosen = documents.select(F.col(id_column).cast("long"), text_or_empty(text_column))
+    chosen = documents.select(F.col(id_column).cast("long"), or_empty(text_column))
     return chosen.toDF("id", "text")
 
 

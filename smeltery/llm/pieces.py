@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from smeltery.functions.text import or_empty
 from smeltery.llm.arrays import binaries, bounds_of
 from smeltery.llm.chunks import ID_TYPE, ONE_WORD, ChunkEncoder
-from smeltery.llm.columns import text_or_empty
 from smeltery.llm.runtime import prepare_python_tasks
 
 
@@ -50,7 +50,7 @@ def cut_pieces(
             ended = np.insert(ids, bounds[1:], end_id)
             yield _cut(batch["id"], ended, np.diff(bounds) + 1, max_tokens)
 
-    texts = documents.select(id_column, text_or_empty(text_column)).toDF("id", "text")
+    texts = documents.select(id_column, or_empty(text_column)).toDF("id", "text")
     schema = f"id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
     return texts.mapInArrow(cut_batches, schema).withColumnRenamed("id", id_column)
 

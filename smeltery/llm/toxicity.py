@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltery.llm.columns import text_or_empty
+from smeltery.functions.text import or_empty
 from smeltery.llm.runtime import bounded_sample, prepare_python_tasks, store
 from smeltery.llm.subwords import SubwordClassifier
 
@@ -86,4 +86,4 @@ def drop_toxic(
 
 
 def _valid(text: Column | str) -> Column:
-    return F.make_valid_utf8(text_or_empty(text))
+    return F.make_valid_utf8(or_empty(text))

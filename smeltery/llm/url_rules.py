@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.columns import ascii_lower, text_or_empty
+from smeltery.functions.text import or_empty
+from smeltery.llm.columns import ascii_lower
 from smeltery.llm.prefix_sweep import with_prefix_stacks
 from smeltery.llm.runtime import store
 from smeltery.operators.joins import lookup
@@ -53,7 +54,7 @@ def judge_urls(
 
 
 def _host_and_path(url: Column) -> tuple[Column, Column]:
-    host, path = (F.regexp_extract(text_or_empty(url), _HOST_AND_PATH, group) for group in (1, 2))
+    host, path = (F.regexp_extract(or_empty(url), _HOST_AND_PATH, group) for group in (1, 2))
     return ascii_lower(host), path
 
 
@@ -69,7 +70,7 @@ def _path_key(host_key: Column | str, path: Column | str) -> Column:
 
 def _canonical(rules: DataFrame) -> DataFrame:
     """One row per host and path; of two fitting rules, that with the greater ``claim`` wins."""
-    host, path = ascii_lower(F.col("host")), text_or_empty("path")
+    host, path = ascii_lower(F.col("host")), or_empty("path")
     rule = F.concat(host, path)
     claim = F.struct(
         F.length(rule).alias("length"),
