@@ -4,7 +4,7 @@
 2. Documents that share a band key form a bucket. Its *pivot* is the member with the most
    bucket mates over all bands, which in a family of edited copies is close to the original.
 3. A pivot and the members of its buckets form a *star*. Signatures tell which members could be
-   near copies of any other in it, and only those documents get their full shingle sets.
+   near copies of any other in it, and only the texts of those are fetched.
 4. Members are compared with their pivot by full sets, which settles most stars in linear time.
    Those not yet known to be connected meet each other in tiles of bounded size. Nothing is capped,
    so no two documents that share a band and are near copies stay apart.
@@ -20,17 +20,17 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.llm.arrays import bounds_of, lists, matrix, row_lists, stretch_sums
+from smeltery.llm.arrays import lists, matrix, row_lists, stretch_sums
 from smeltery.llm.components import connected_components
 from smeltery.llm.minhash import MinHash
 from smeltery.llm.runtime import id_filter, prepare_python_tasks, store
 from smeltery.operators.joins import lookup
 
 # A document weighs at least this many shingles, which bounds the documents in a block.
-_LEAST_WEIGHT = 4096
+_LEAST_WEIGHT = 1024
 
 
 def find_near_copies(
@@ -38,7 +38,7 @@ def find_near_copies(
     method: MinHash = MinHash(),
     id_column: str = "doc_id",
     text_column: str = "text",
-    block_shingles: int = 2**20,
+    block_shingles: int = 2**19,
 ) -> DataFrame:
     """Per row: its integer id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -83,21 +83,19 @@ def drop_near_copies(
 def _links(originals: DataFrame, texts: DataFrame, method: MinHash, block: int) -> DataFrame:
     """Confirmed links that connect all documents that near copies in a common bucket connect."""
     spokes = store(_stars(originals))
-    signed = store(
-        lookup(originals.drop("digest", "keys"), _ends(spokes, "pivot", "id"), "id", "left_semi")
-    )
+    signed = store(originals.join(_ends(spokes), "id", "left_semi").drop("digest", "keys"))
     spokes = store(_verify_signatures(spokes, signed, method))
 
-    # A member that is promising for some pivot needs its set anyway; the others look for a reason.
+    # A member that is promising for some pivot is fetched anyway; the others look for a reason.
     is_promising = F.bool_or("promising").over(Window.partitionBy("id"))
     label = F.when(is_promising, F.col("pivot")).otherwise(F.col("id"))
     members = spokes.select("pivot", "id", label.alias("label"), F.lit(0).alias("n_shingles"))
     reasons = _in_tiles(members, signed, block, lambda tile: _promising_pairs(tile, method))
-    promising = spokes.where("promising").select("pivot", "id")
-    wanted = id_filter(_ends(promising.union(reasons), "pivot", "id"))
-    sets = store(_full_sets(texts.join(wanted, "id", "left_semi"), method))
+    wanted = _ends(spokes.where("promising").select("pivot", "id").union(reasons))
+    # A set is twice the size of its text, so texts travel and sets are made on arrival.
+    fetched = store(texts.join(wanted, "id", "left_semi").distinct())
 
-    linked = store(_confirm(spokes.where("promising"), sets, method))
+    linked = store(_confirm(spokes.where("promising"), fetched, method))
     # Documents that are linked with the same pivot are connected and need no comparing.
     homes = linked.groupBy("id").agg(F.max(F.struct("pivot_mates", "pivot")).alias("home"))
     members = (
@@ -105,12 +103,13 @@ def _links(originals: DataFrame, texts: DataFrame, method: MinHash, block: int)
         .join(homes, "id", "left")
         .select("pivot", "id", F.coalesce("home.pivot", "id").alias("label"), "n_shingles")
     )
-    further = _in_tiles(members, sets, block, lambda tile: _spanning_links(tile, method))
+    details = fetched.withColumn("signature", _signatures(method))
+    further = _in_tiles(members, details, block, lambda tile: _spanning_links(tile, method))
     return linked.select("pivot", "id").union(further)
 
 
-def _ends(pairs: DataFrame, *columns: str) -> DataFrame:
-    return pairs.select(F.explode(F.array(*columns)).alias("id")).distinct()
+def _ends(pairs: DataFrame) -> DataFrame:
+    return id_filter(pairs.select(F.explode(F.array("pivot", "id")).alias("id")).distinct())
 
 
 def _sketches(texts: DataFrame, method: MinHash) -> DataFrame:
@@ -133,22 +132,12 @@ def _sketches(texts: DataFrame, method: MinHash) -> DataFrame:
     return texts.mapInArrow(sketch, schema)
 
 
-def _full_sets(texts: DataFrame, method: MinHash) -> DataFrame:
-    """Sets are larger than their texts, so they are made again for just the texts that need one."""
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shingles, bounds = method.shingle_sets(batch["text"])
-            yield pa.record_batch(
-                {
-                    "id": batch["id"],
-                    "signature": _short(method.signatures(shingles, bounds)),
-                    "shingles": lists(shingles.view(np.int64), bounds),
-                }
-            )
+def _signatures(method: MinHash) -> Column:
+    @F.arrow_udf("array<byte>")
+    def signatures(texts: pa.Array) -> pa.Array:
+        return _short(method.signatures(*method.shingle_sets(texts)))
 
-    schema = "id long, signature array<byte>, shingles array<long>"
-    return texts.distinct().mapInArrow(expand, schema)
+    return signatures("text")
 
 
 def _short(signatures: np.ndarray) -> pa.Array:
@@ -185,14 +174,21 @@ def _verify_signatures(spokes: DataFrame, signed: DataFrame, method: MinHash) ->
     )
 
 
-def _confirm(spokes: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
+def _confirm(spokes: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
     """The spokes whose two full sets reach the threshold."""
-    own, other = F.col("shingles"), F.col("pivot_shingles")
-    sizes = (F.size(found).cast("long") for found in (F.array_intersect(own, other), own, other))
+
+    @F.arrow_udf("boolean")
+    def are_near_copies(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        shingles, bounds = method.shingle_sets(pa.concat_arrays([ours, theirs]))
+        sets = np.split(shingles, bounds[1:-1])
+        pairs = zip(sets, sets[len(ours) :])
+        common = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
+        return pa.array(method.is_link(common, *np.diff(bounds).reshape(2, -1)))
+
     return (
-        spokes.join(sets, "id")
-        .join(sets.select("id", "shingles").toDF("pivot", "pivot_shingles"), "pivot")
-        .where(method.is_link(*sizes))
+        spokes.join(texts, "id")
+        .join(texts.toDF("pivot", "pivot_text"), "pivot")
+        .where(are_near_copies("text", "pivot_text"))
         .select(*spokes.columns)
     )
 
@@ -212,17 +208,19 @@ def _in_tiles(
     return (
         _tiled(members, block_shingles)
         .join(details, "id")
-        .select("pivot", F.inline("tiles"), "block", "label", *details.columns)
+        .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
+        .withColumns({"first": F.least("block", "met"), "second": F.greatest("block", "met")})
+        .drop("met", "meets")
         .groupBy("pivot", "first", "second")
         .applyInArrow(search_tile, "id long, other long")
     )
 
 
 def _tiled(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Give members a ``block`` and ``tiles``, so that any two of a star with different labels meet.
+    """Give each member a ``block`` of its star, and say how many of the blocks it ``meets``.
 
     The members with a star's heaviest label are inside and do not meet each other; a star with no
-    others is left out. Outside blocks come first, and each meets itself and every later block.
+    others is left out. Outside blocks come first and meet every block.
     """
     members = members.withColumn("weight", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
     stars = (
@@ -241,15 +239,9 @@ def _tiled(members: DataFrame, block_shingles: int) -> DataFrame:
     is_inside = F.col("label") == F.col("inside_label")
     inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("id")
     block = F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
-    tiles = F.transform(
-        partners,
-        lambda other: F.struct(
-            F.least(block, other).alias("first"), F.greatest(block, other).alias("second")
-        ),
-    )
+    meets = F.when(is_inside, outer).otherwise(outer + inner)
     return lookup(members, stars, "pivot", "inner").select(
-        "pivot", "id", "label", block.alias("block"), tiles.alias("tiles")
+        "pivot", "id", "label", block.alias("block"), meets.alias("meets")
     )
 
 
@@ -281,10 +273,9 @@ def _promising_pairs(tile: pa.Table, method: MinHash) -> Iterator[tuple[int, int
 def _spanning_links(tile: pa.Table, method: MinHash) -> Iterator[tuple[int, int]]:
     """Enough links between a tile's two blocks to connect all that its near copies connect."""
     ids, labels = tile["id"].to_numpy(), tile["label"].to_numpy().copy()
-    hashed = tile["shingles"].combine_chunks()
-    sizes = hashed.value_lengths().to_numpy().astype(np.int64)
-    numbered = hashed.flatten().dictionary_encode()
-    sets = lists(numbered.indices.to_numpy(), bounds_of(sizes))
+    shingles, bounds = method.shingle_sets(tile["text"].combine_chunks())
+    numbered, sizes = pa.array(shingles).dictionary_encode(), np.diff(bounds)
+    sets = lists(numbered.indices.to_numpy(), bounds)
     held = np.zeros(len(numbered.dictionary), bool)
     for row, others in _candidates(tile, labels, method):
         own, theirs = sets[row].values.to_numpy(), sets.take(others)
