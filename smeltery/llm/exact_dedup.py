@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.functions.text import or_empty
 from smeltery.llm.columns import ascii_lower
+from smeltery.llm.locators import locator, rows_at
 from smeltery.llm.runtime import settings, store
 from smeltery.operators.joins import lookup
 from smeltery.sources import files
@@ -84,7 +85,7 @@ class CopyRegister:
         """The rows that stay, with all their columns."""
         kept = self._judged().where(F.col("member") == F.col("keeper")).select("member.locator")
         rows = self._rows()
-        return rows.join(kept, _locator(rows) == kept["locator"], "left_semi")
+        return rows_at(rows, locator(rows), kept)
 
     @property
     def _ledger(self) -> str:
@@ -98,7 +99,7 @@ class CopyRegister:
         return self.spark.read.schema(self.schema).parquet(files.literal(self.source))
 
     def _fingerprints(self, rows: DataFrame) -> DataFrame:
-        member = F.struct(rows[self.id_column].alias("id"), _locator(rows).alias("locator"))
+        member = F.struct(rows[self.id_column].alias("id"), locator(rows).alias("locator"))
         content = ascii_lower(or_empty(rows[self.text_column]))
         return rows.select(self.digest(content).alias("digest"), member.alias("member"))
 
@@ -115,16 +116,17 @@ class CopyRegister:
             .toDF("digest", "keeper", "group_size")
         )
         ledger = self.spark.read.schema(nothing.schema).parquet(self._ledger)
-        hits = lookup(ledger, state.where("group_size > 1"), "digest", "inner")
+        hits = store(lookup(ledger, state.where("group_size > 1"), "digest", "inner"))
         alone = state.where("group_size = 1").withColumn("member", F.col("keeper"))
         return alone.unionByName(self._compare_bytes(hits))
 
     def _compare_bytes(self, hits: DataFrame) -> DataFrame:
-        """Regroup rows that share a digest by what their texts really are."""
+        """Regroup rows that share a digest by their texts, the only ones that have to move."""
         rows = self._rows()
         texts = rows.select(
-            _locator(rows).alias("locator"), or_empty(rows[self.text_column]).alias("text")
+            locator(rows).alias("locator"), or_empty(rows[self.text_column]).alias("text")
         )
+        texts = rows_at(texts, F.col("locator"), hits.select("member.locator"))
         gone = F.raise_error(F.concat(F.lit("a registered file is gone: "), "member.locator.file"))
         content = ascii_lower(F.coalesce("text", gone)).alias("content")
         fetched = store(
@@ -174,8 +176,3 @@ def _groups(members: DataFrame, key: str) -> DataFrame:
     return members.groupBy(key).agg(
         F.max("member").alias("keeper"), F.count("*").alias("group_size")
     )
-
-
-def _locator(rows: DataFrame) -> Column:
-    origin = rows.metadataColumn("_metadata")
-    return F.struct(origin["file_path"].alias("file"), origin["row_index"].alias("row"))
