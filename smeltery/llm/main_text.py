@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.page_tree import HEADINGS, Node, read_page
+from smeltery.llm.page_tree import HEADINGS, Node, is_hidden, read_page
 from smeltery.llm.runtime import prepare_python_tasks
 
 # Tags, ARIA roles and words in class names or ids by which a page marks what is not its article.
@@ -26,6 +26,10 @@ _HEADER_WORDS = frozenset(("header", "masthead"))
 # A class name with one of these words describes the layout around an element, as "has-sidebar".
 _LAYOUT_WORDS = frozenset(("category", "has", "no", "tag", "with", "without"))
 _PROSE = HEADINGS | frozenset(("blockquote", "p", "pre"))
+# Elements that structure a text from within, and so are a part of it rather than all of it.
+_INNER = frozenset("blockquote dd dl figure li ol p pre section table tbody td tr ul".split())
+# From this length on, text outside headings and links is a paragraph even without the tag.
+_PARAGRAPH_CHARS = 150
 # How much more a sum counts next to the headline, so that long comments lose to a short article.
 _HEADLINE_WEIGHT = 4
 
@@ -54,11 +58,11 @@ def main_text(html: str) -> str:
     """The blocks of a page's article in order, joined by spaces, with references decoded.
 
     Every node gets a density, and the node whose children's densities have the greatest sum, with
-    more weight next to the headline and the first on a tie, is the core of the article. The least
-    density on the path from there to the body is the threshold. Parts beside that path are added if
-    they reach it and continue the article, and lists of links inside are cut out if they do not.
-    What the page itself marks as menus, sidebars, notices, adverts, forms or comments adds to no
-    sum and is left out.
+    more weight next to the headline and the first on a tie, is the core of the article; if it is a
+    list, table, quotation or section, the text around it comes along. The least density on the path
+    from there to the body is the threshold. Parts beside that path are added if they reach it and
+    continue the article, and lists of links inside are cut out if they do not. What the page itself
+    marks as menus, sidebars, notices, adverts, forms or comments adds to no sum and is left out.
     """
     nodes = read_page(html)
     density = {node: _density(node, nodes[0]) for node in nodes}
@@ -68,9 +72,9 @@ def main_text(html: str) -> str:
         sums[node.parent] += density[node]
     headline, story = _headline_and_story(content)
     core = max(content, key=lambda n: sums[n] * (_HEADLINE_WEIGHT if story.holds(n) else 1))
-    path = list(_ancestors([core]))
-    threshold = min(density[node] for node in path)
+    threshold = min(density[node] for node in _ancestors([core]))
 
+    path = list(_ancestors([_whole_text(core, story, content)]))
     roots = _article_parts(content, path, {n for n in content if density[n] >= threshold})
     if headline and headline.start < core.start:
         roots.add(headline)
@@ -100,11 +104,23 @@ def _headline_and_story(content: list[Node]) -> tuple[Node | None, Node]:
     if not titles:
         return None, content[0]
     headline = max(titles, key=lambda node: node.chars)
-    with_prose = set(_ancestors(node for node in content if node.tag == "p"))
+    with_prose = set(_ancestors(filter(_is_paragraph, content)))
     stories = (n for n in _ancestors([headline]) if n in with_prose and n.tag != "header")
     return headline, next(stories, content[0])
 
 
+def _whole_text(core: Node, story: Node, content: list[Node]) -> Node:
+    """The core, or the running text of which it is an inner part; never more than the story."""
+    running = {node.parent for node in content if node.tag in _PROSE or _is_paragraph(node)}
+    whole = core
+    for node in _ancestors([core]):
+        if node.tag not in _INNER or node.holds(story):
+            break
+        if node.parent in running or (node.tag == "section" and node.parent.tag != "body"):
+            whole = node.parent
+    return whole
+
+
 def _article_parts(content: list[Node], path: list[Node], dense: set[Node]) -> set[Node]:
     """The subtrees that make up the article whose core is the first node of the path."""
     core = path[0]
@@ -157,8 +173,7 @@ def _is_furniture(node: Node, in_article: bool) -> bool:
     return (
         node.tag in _FURNITURE_TAGS
         or attributes.get("role") in _FURNITURE_ROLES
-        or "hidden" in attributes
-        or "display:none" in (attributes.get("style") or "").replace(" ", "").lower()
+        or is_hidden(attributes)
         or (node.tag not in HEADINGS and bool(words & _FURNITURE_WORDS))
         or (not in_article and bool(words & _HEADER_WORDS))
     )
@@ -178,5 +193,10 @@ def _kind(node: Node) -> tuple[str | None, ...]:
     return node.tag, node.attributes.get("class"), node.attributes.get("id")
 
 
+def _is_paragraph(node: Node) -> bool:
+    is_running_text = node.tag is None and node.parent.tag not in HEADINGS
+    return node.tag == "p" or (is_running_text and node.chars - node.link_chars >= _PARAGRAPH_CHARS)
+
+
 def _is_mostly_links(node: Node) -> bool:
     return 2 * node.link_chars > node.chars

@@ -95,6 +95,12 @@ def read_page(html: str) -> list[Node]:
     return reader.nodes
 
 
+def is_hidden(attributes: dict[str, str]) -> bool:
+    """Whether an element's attributes keep it from being shown."""
+    style = attributes.get("style", "").replace(" ", "").lower()
+    return "hidden" in attributes or "display:none" in style
+
+
 class _Reader:
     def __init__(self) -> None:
         self.nodes = [Node("body", {}, None, 0)]
@@ -104,6 +110,8 @@ class _Reader:
         self._in_link = False
         # The unseen element that is being skipped, once for each level of nesting.
         self._skipping: list[str] = []
+        # The same for a hidden inline element, which ends with its block at the latest.
+        self._hiding: list[str] = []
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _UNSEEN and attributes.endswith("/"):
@@ -121,11 +129,7 @@ class _Reader:
             self._block, self._run = self._add(tag, _by_name(attributes)), None
             self._open[tag] += 1
         elif tag not in ("html", "head", "body"):
-            run = self._current_run()
-            run.tags += 1
-            if tag == "a":
-                self._in_link = "href" in _by_name(attributes)
-                run.links += self._in_link
+            self._start_inline(tag, _by_name(attributes))
 
     def end(self, tag: str) -> None:
         if self._skipping:
@@ -136,6 +140,8 @@ class _Reader:
         elif self._open[tag]:
             while self._end_block() != tag:
                 pass
+        elif tag in self._hiding[:1]:
+            self._hiding.pop()
         elif tag == "a":
             self._in_link = False
         elif tag in ("p", "br"):
@@ -143,12 +149,21 @@ class _Reader:
 
     def text(self, data: str) -> None:
         chars = len(data.strip())
-        if not self._skipping and (chars or self._run):
+        if not self._skipping and not self._hiding and (chars or self._run):
             run = self._current_run()
             run.parts.append(data)
             run.chars += chars
             run.link_chars += chars * self._in_link
 
+    def _start_inline(self, tag: str, attributes: dict[str, str]) -> None:
+        run = self._current_run()
+        run.tags += 1
+        if tag in self._hiding[:1] or (not self._hiding and is_hidden(attributes)):
+            self._hiding.append(tag)
+        elif tag == "a":
+            self._in_link = "href" in attributes
+            run.links += self._in_link
+
     def _add(self, tag: str | None, attributes: dict[str, str]) -> Node:
         self.nodes.append(Node(tag, attributes, self._block, len(self.nodes)))
         return self.nodes[-1]
@@ -161,6 +176,7 @@ class _Reader:
         ended = self._block
         self._open[ended.tag] -= 1
         self._block, self._run, self._in_link = ended.parent, None, False
+        self._hiding.clear()
         return ended.tag
 
 

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from smeltery.llm import queries
 from smeltery.llm.main_text import extract_main_text, main_text
 from tests.llm.corpus import LONG_TEXT, prose, table, with_clashes
+from tests.llm.layouts import MARKINGS, Page
 from tests.support import frame, tuples
 
 ONE, TWO, THREE, OTHER = (prose(60, seed) for seed in range(4))
@@ -44,6 +45,17 @@ def test_the_article_is_found(layout):
     assert main_text(LAYOUTS[layout]) == STORY_TEXT
 
 
+@pytest.mark.parametrize("marking", MARKINGS)
+def test_articles_of_mixed_blocks_are_found_whole_in_random_layouts(marking):
+    pages = {seed: Page(seed, marking) for seed in range(300)}
+    assert [seed for seed, page in pages.items() if main_text(page.html) != page.article] == []
+
+
+def test_hidden_inline_text_is_left_out_up_to_the_end_of_its_block():
+    page = '<p>a <span hidden>x<span>y</span>z</span> b <i style="display: none">open</p><p>c</p>'
+    assert main_text(page) == "a b c"
+
+
 def test_the_threshold_joins_dense_parts_of_an_article_and_no_others():
     part = '<div class="part">{}</div>'.format
     page = LINKS + part(STORY) + part(LINKS) + part(f"<p>{THREE}</p>")
