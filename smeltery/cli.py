@@ -16,7 +16,7 @@ from smeltery.plans.outcomes import FAILED, Outcome
 from smeltery.plans.warehouse import Warehouse
 from smeltery.ratings import bronze as ratings_bronze
 from smeltery.ratings import warehouse as ratings_warehouse
-from smeltery.ratings.refresh import apply_delivery, refresh_reports
+from smeltery.ratings.refresh import apply_delivery, refresh_reports, refresh_silver
 from smeltery.reports import FORMATS, REPORTS, run_report, save_report
 from smeltery.retail import bronze as retail_bronze
 from smeltery.retail import expectations
@@ -167,12 +167,15 @@ def refresh_ratings(
     from_database: bool = False,
     fact_only: bool = False,
 ) -> bool:
-    """Apply one delivery to the rating fact of a built warehouse, and to the reports on it."""
+    """Apply one delivery to a built warehouse: its rating fact, silver ratings and reports."""
     schema = ratings_bronze.SOURCES["ratings"].schema
     delivered = read_csv(spark, [delivery], schema, ratings_bronze.HEADER_ALIASES)
     warehouse = _open(spark, "ratings", source, from_database, target, as_of)
     _show(apply_delivery(warehouse, delivered).orderBy("rating_month"))
-    return fact_only or _report(refresh_reports(warehouse))
+    if fact_only:
+        return True
+    refresh_silver(warehouse)
+    return _report(refresh_reports(warehouse))
 
 
 def export(

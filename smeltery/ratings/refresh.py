@@ -52,6 +52,27 @@ def apply_delivery(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     )
 
 
+def refresh_silver(warehouse: Warehouse) -> None:
+    """Merge the applied deliveries into the stored silver ratings, if there is such a table.
+
+    The table has no partitions, so any change rewrites it; several deliveries can share one call.
+    Rows that do not change keep their load time, and without a change nothing is written.
+    """
+    key, name = list(RATING_KEY), "silver_ratings"
+    table, log = warehouse.table(name), deliveries(warehouse.spark, warehouse.target)
+    if not (table.exists() and log.exists()):
+        return
+    stored, delivered = table.read(), log.read()
+    current = warehouse.stamped(name, clean_ratings(delivered, warehouse.run.as_of))
+    named = stored.join(delivered, key, "semi")
+    changed = materialize(
+        compare(named, current, key, warehouse.models[name].stamps).where("action != 'unchanged'")
+    )
+    if not changed.isEmpty():
+        entering = changed.where("after IS NOT NULL").select("after.*")
+        table.replace(entering.unionByName(stored.join(changed, key, "anti")))
+
+
 def refresh_reports(warehouse: Warehouse) -> list[Outcome]:
     """Rebuild the stored totals, users and KPIs that derive from the fact, and so the views too."""
     return warehouse.rebuild(warehouse.built_from("fact_ratings"))

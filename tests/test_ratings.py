@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from smeltery.plans.outcomes import raise_on_failure
 from smeltery.plans.warehouse import DEFAULT_AS_OF, KPI, SILVER, Warehouse
 from smeltery.ratings import bronze, calendar, genres, movies, queries
-from smeltery.ratings.refresh import apply_delivery, reconciled_refresh, refresh_reports
+from smeltery.ratings.refresh import (
+    apply_delivery,
+    reconciled_refresh,
+    refresh_reports,
+    refresh_silver,
+)
 from smeltery.ratings.warehouse import MODELS, open_warehouse
 from smeltery.sources.tables import Table
 from smeltery.statements import statement
@@ -269,17 +274,38 @@ def test_three_deliveries_in_a_row_equal_a_full_build(spark, tmp_path):
     raise_on_failure(warehouse.build(["movie_360", "dim_users"]))
     for delivery in deliveries:
         apply_delivery(warehouse, frame(spark, schema, delivery))
+    refresh_silver(warehouse)
     raise_on_failure(refresh_reports(warehouse))
 
     assert tuples(warehouse.read("fact_ratings"), "user_id", "rating_value") == [(1, 5), (3, 1)]
     everything = stored | {"ratings": sum(deliveries, stored["ratings"])}
     complete = write_raw(tmp_path / "all", bronze.SOURCES, everything)
     whole = open_warehouse(spark, complete, DEFAULT_AS_OF)
-    for name in ("fact_ratings", "movie_360", "dim_users"):
+    for name in ("silver_ratings", "fact_ratings", "movie_360", "dim_users"):
         assert_same_rows(warehouse.read(name), whole.compute(name))
     assert_same_rows(warehouse.compute("silver_ratings"), whole.compute("silver_ratings"))
 
 
+def test_silver_rows_get_a_new_load_only_when_a_delivery_changes_them(spark, tmp_path):
+    moment, schema = epoch(2024, 9, 1), bronze.SOURCES["ratings"].schema
+    earlier = frame(spark, schema, [(user, 1, 3.0, moment) for user in (1, 2, 3)])
+    built, later, again = (
+        open_warehouse(spark, lambda _: earlier, DEFAULT_AS_OF, str(tmp_path)) for _ in range(3)
+    )
+    raise_on_failure(built.build(["fact_ratings"]))
+    delivery = [(user, 1, rating, moment) for user, rating in enumerate((1.0, 4.0, 9.0, 2.0), 1)]
+    apply_delivery(later, frame(spark, schema, delivery))
+    refresh_silver(later)
+    assert tuples(later.table("silver_ratings").read(), "user_id", "rating", "run_id") == [
+        (1, 3, built.run.run_id),
+        (2, 4, later.run.run_id),
+        (4, 2, later.run.run_id),
+    ]
+    written = set(tmp_path.rglob("part-*"))
+    refresh_silver(again)
+    assert set(tmp_path.rglob("part-*")) == written
+
+
 def test_every_kpi_query_stores_the_table_of_the_full_build(spark, odd, monkeypatch):
     (folder, warehouse), written, replace = odd, {}, Table.replace
 
