@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 from smeltery.functions.text import or_empty
 from smeltery.llm.columns import ascii_lower
 from smeltery.llm.locators import locator, rows_at
-from smeltery.llm.runtime import settings, store
+from smeltery.llm.runtime import store
 from smeltery.operators.joins import lookup
+from smeltery.session import settings
 from smeltery.sources import files
 from smeltery.sources.scratch import new_folder
 

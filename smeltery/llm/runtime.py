@@ -1,13 +1,12 @@
 """Keeping tasks, batches, samples and intermediate results within bounds."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
+from smeltery.session import settings
 from smeltery.shipping import ship_library
 from smeltery.sources.scratch import materialize
 
@@ -29,22 +28,6 @@ def prepare_python_tasks(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "4m")
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and let Spark free the shuffle files that led to them."""
     with settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):

@@ -1,6 +1,7 @@
 """Spark sessions set up for the library's jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,3 +63,19 @@ def prepare_session(spark: SparkSession) -> None:
     if spark.conf.get(_LISTING_TASKS, None) is None:
         cores = spark.sparkContext.defaultParallelism
         spark.conf.set(_LISTING_TASKS, max(cores, _LEAST_LISTING_TASKS))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

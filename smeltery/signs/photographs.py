@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.session import settings
 from smeltery.shipping import ship_library
 from smeltery.signs import pixels
 from smeltery.signs.models import Ranker
@@ -12,6 +13,12 @@ from smeltery.sources.scratch import materialize
 
 SCORED, UNREADABLE = "scored", "unreadable"
 
+# By default Spark counts every file as 4 MB more than it holds, and so starts a task for every 32
+# photographs, however small they are.
+_OPEN_COST, _PHOTOGRAPH_OPEN_COST = "spark.sql.files.openCostInBytes", "64k"
+# The image source would otherwise generate code anew for the single row of every file.
+_INTERPRETED = {"spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+
 
 def decode_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and decoded ``image`` of every file; the image is null if the file is none."""
@@ -40,9 +47,14 @@ def read_photographs(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_photographs(spark: SparkSession, folder: str, model: Ranker) -> DataFrame:
     """Every file in a folder with its ``status`` and, if it is readable, its likeliest sign."""
-    photographs = materialize(read_photographs(spark, folder))
-    readable = photographs.where("pixels IS NOT NULL").select("path", "pixels")
-    best = model.rank(readable).where("score_rank = 1").drop("score_rank")
+    open_cost = spark.conf.get(_OPEN_COST, _PHOTOGRAPH_OPEN_COST)
+    with settings(spark, {_OPEN_COST: open_cost, **_INTERPRETED}):
+        photographs = materialize(read_photographs(spark, folder))
     status = F.when(F.isnull("pixels"), UNREADABLE).otherwise(SCORED).alias("status")
     listed = photographs.select("path", status, "width", "height", "pixels")
-    return listed.join(best, "path", "left")
+    # A model replaces the pixels, so a copy is carried past it and nothing has to be joined back.
+    readable = listed.where("pixels IS NOT NULL").withColumn("grey", F.col("pixels"))
+    best = model.rank(readable).where("score_rank = 1").drop("score_rank")
+    return best.withColumnRenamed("grey", "pixels").unionByName(
+        listed.where("pixels IS NULL"), allowMissingColumns=True
+    )

@@ -11,7 +11,7 @@ from smeltery.signs.hands import find_hands
 from smeltery.signs.models import load_model
 from smeltery.signs.photographs import decode_files, score_photographs
 from smeltery.sources.tables import Table
-from tests.support import frame, records
+from tests.support import final_plan, frame, records
 
 # Colours as blue, green and red.
 RED, BLUE, SKIN = (0, 0, 255), (255, 0, 0), (60, 100, 130)
@@ -42,6 +42,17 @@ def test_photographs_are_scored_and_unreadable_files_reported(spark, tmp_path):
     }
 
 
+def test_small_photographs_share_tasks_and_are_not_shuffled(spark, tmp_path):
+    for number in range(800):
+        write_bitmap(tmp_path / f"in/{number}.bmp", np.array([[RED]]))
+    model = templates.Scorer(frame(spark, "label int, template array<int>", [(0, [0] * 784)]))
+
+    scored = score_photographs(spark, str(tmp_path / "in"), model)
+    assert len(scored.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
+    assert "Exchange" not in final_plan(scored)
+    assert scored.where("letter = 'A'").count() == 800
+
+
 def test_the_hand_is_the_patch_whose_outline_encloses_most(spark, tmp_path):
     def write_frame(name: str, *patches: tuple) -> None:
         colours = np.full((200, 400, 3), BLUE)
