@@ -17,7 +17,7 @@ from tokenizers.pre_tokenizers import Split
 
 from smeltery.llm.arrays import binaries, bounds_of, flat_bytes, lists
 from smeltery.llm.chunks import ONE_WORD, ChunkEncoder
-from smeltery.llm.runtime import prepare_python_tasks
+from smeltery.shipping import prepare_python_tasks
 
 # The pieces of a text that are merged separately: English contractions, runs of letters, digits
 # or other signs with the space before them, and white space.

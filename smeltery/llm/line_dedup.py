@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from smeltery.functions.text import or_empty
 from smeltery.llm.arrays import lists
 from smeltery.llm.perfect_hash import PerfectHash
-from smeltery.llm.runtime import deal_into_lanes, prepare_python_tasks, store
+from smeltery.llm.runtime import deal_into_lanes, store
 from smeltery.operators.joins import lookup
+from smeltery.shipping import prepare_python_tasks
 
 _SHARD_SCHEMA = (
     "shard long, level_words array<int>, bits binary, "

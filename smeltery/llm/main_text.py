@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.page_tree import HEADINGS, Node, is_hidden, read_page
-from smeltery.llm.runtime import prepare_python_tasks
+from smeltery.shipping import prepare_python_tasks
 
 # Tags, ARIA roles and words in class names or ids by which a page marks what is not its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())

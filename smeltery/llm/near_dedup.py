@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from smeltery.llm.arrays import bounds_of, lists, matrix, row_lists, stretch_sums
 from smeltery.llm.components import connected_components
 from smeltery.llm.minhash import MinHash
-from smeltery.llm.runtime import id_filter, prepare_python_tasks, store
+from smeltery.llm.runtime import id_filter, store
 from smeltery.operators.joins import lookup
+from smeltery.shipping import prepare_python_tasks
 
 # A document weighs at least this many shingles, which bounds the documents in a block.
 _LEAST_WEIGHT = 4096

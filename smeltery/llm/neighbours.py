@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from smeltery.llm.arrays import matrix, row_lists
 from smeltery.llm.dimension_scan import DimensionScan, Vectors
 from smeltery.llm.quantizer import Quantizer
-from smeltery.llm.runtime import Lanes, bounded_sample, deal_into_lanes, prepare_python_tasks, store
+from smeltery.llm.runtime import Lanes, bounded_sample, deal_into_lanes, store
+from smeltery.shipping import prepare_python_tasks
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from smeltery.llm.runtime import prepare_python_tasks, store
+from smeltery.llm.runtime import store
+from smeltery.shipping import prepare_python_tasks
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from smeltery.functions.text import or_empty
 from smeltery.llm.arrays import binaries, bounds_of
 from smeltery.llm.chunks import ID_TYPE, ONE_WORD, ChunkEncoder
-from smeltery.llm.runtime import prepare_python_tasks
+from smeltery.shipping import prepare_python_tasks
 
 
 def cut_pieces(

@@ -1,33 +1,20 @@
-"""Keeping tasks, batches, samples and intermediate results within bounds."""
+"""Keeping tasks, samples and intermediate results within bounds."""
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
 from smeltery.session import settings
-from smeltery.shipping import ship_library
 from smeltery.sources.scratch import materialize
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DRAWS = 2**52
 # As a hash table, this many ids take about 100 MB.
 _BROADCAST_IDS = 2_000_000
 
 
-def prepare_python_tasks(spark: SparkSession) -> None:
-    """Ship the library and, unless configured, hand Python about 4 MB of rows at a time.
-
-    The working memory of every text operator is a multiple of its batch, so batches are bounded
-    in bytes and not only in rows. A longer text makes a batch of its own; it is never cut.
-    """
-    ship_library(spark)
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
-
-
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and let Spark free the shuffle files that led to them."""
     with settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):

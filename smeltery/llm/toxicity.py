@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import or_empty
-from smeltery.llm.runtime import bounded_sample, prepare_python_tasks, store
+from smeltery.llm.runtime import bounded_sample, store
 from smeltery.llm.subwords import SubwordClassifier
+from smeltery.shipping import prepare_python_tasks
 
 THRESHOLD = 0.5
 _FOLDS = 5

@@ -12,6 +12,7 @@ from smeltery.sources.scratch import application_folder
 
 _PACKAGE = Path(__file__).parent
 _ARCHIVE = "smeltery-library.zip"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipping = threading.Lock()
 
 
@@ -27,6 +28,17 @@ def ship_library(spark: SparkSession) -> None:
             spark.sparkContext.addPyFile(path)
 
 
+def prepare_python_tasks(spark: SparkSession) -> None:
+    """Ship the library and, unless configured, hand Python about 4 MB of rows at a time.
+
+    The working memory of an operator on texts or images is a multiple of its batch, so batches are
+    bounded in bytes and not only in rows. A longer row makes a batch of its own; it is never cut.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def _zipped_package() -> bytes:
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as zipped:

@@ -53,7 +53,11 @@ def resample(pictures: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.
 
 
 def shrink(
-    data: np.ndarray, heights: np.ndarray, widths: np.ndarray, depths: np.ndarray
+    data: np.ndarray,
+    heights: np.ndarray,
+    widths: np.ndarray,
+    depths: np.ndarray,
+    mirrored: bool = False,
 ) -> np.ndarray:
     """Images of any sizes, their bytes end to end, as grey pictures sampled bilinearly."""
 
@@ -67,7 +71,8 @@ def shrink(
     start, width, depth = (v[:, None, None] for v in (np.cumsum(sizes) - sizes, widths, depths))
     grey = np.zeros((len(sizes), SIDE, SIDE))
     for (rows, down), (columns, across) in product(neighbours(heights), neighbours(widths)):
-        first = start + (rows[:, :, None] * width + columns[:, None, :]) * depth
+        places = widths[:, None] - 1 - columns if mirrored else columns
+        first = start + (rows[:, :, None] * width + places[:, None, :]) * depth
         share = down[:, :, None] * across[:, None, :]
         for channel, weight in enumerate(_GREY_WEIGHTS):
             grey += share * weight * data[first + np.minimum(channel, depth - 1)]

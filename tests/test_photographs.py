@@ -1,13 +1,14 @@
 """Photographs and colour frames, on made-up images with hand-computed results."""
 
 import struct
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from smeltery.signs import images, templates
-from smeltery.signs.hands import find_hands
+from smeltery.signs.hands import _largest_patch, find_hands
 from smeltery.signs.models import load_model
 from smeltery.signs.photographs import decode_files, score_photographs
 from smeltery.sources.tables import Table
@@ -81,3 +82,17 @@ def test_the_hand_is_the_patch_whose_outline_encloses_most(spark, tmp_path):
         "notes": False,
     }
     assert hands["full"]["pixels"] == pytest.approx([104.41 / 255] * 784)
+
+
+def test_patches_are_measured_without_a_number_for_every_pixel():
+    mask = np.zeros((1000, 1000), bool)
+    mask[100:900, 200:700] = True
+    mask[300:500, 300:500] = False
+    # This corner touches the ring only diagonally.
+    mask[900:950, 700:760] = True
+    tracemalloc.start()
+    box = _largest_patch(mask)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert box == (200, 100, 760, 950)
+    assert peak < 4 * mask.size
