@@ -9,6 +9,9 @@ from smeltery.sources.catalog import create_database, quoted
 from smeltery.sources.csv import find_sources, read_csv, source_name
 from smeltery.sources.raw import Reader, Source, folder_reader, require_sources
 
+# The tables consist mostly of hexadecimal ids and keys, which Zstandard halves and Snappy cannot.
+COMPRESSION = "zstd"
+
 SOURCES = {
     "orders": Source(
         "order_id string, customer_id string, order_status string, "
@@ -102,7 +105,8 @@ def load_csv_folder(
         name = feeds.get(table)
         schema = SOURCES[name].schema if name else None
         rows = read_csv(spark, paths[table], schema, single_line=name in single_line)
-        rows.write.saveAsTable(quoted(database, table), format="parquet", mode="append")
+        writer = rows.write.option("compression", COMPRESSION)
+        writer.saveAsTable(quoted(database, table), format="parquet", mode="append")
 
     return run_steps(spark, paths, load)
 

@@ -14,11 +14,15 @@ REVIEWS_PER_ORDER = """(
 
 
 def _mean_scores(table: str, party: str) -> str:
-    """Per product, seller or customer: the mean score over its rows and their orders' reviews."""
+    """Per product, seller or customer: the mean score over its rows and their orders' reviews.
+
+    Grouped by the very key that it is joined on, it needs no further shuffle, and Spark knows that
+    the join repeats no row: a reader who does not ask for the score does not pay for it.
+    """
     return f"""(
         SELECT md5({party}_id) AS {party}_key, sum(stars) / sum(reviews) AS score
         FROM {table} t JOIN {REVIEWS_PER_ORDER} r {on_hot_key("t", "r", "order_id")}
-        GROUP BY {party}_id)"""
+        GROUP BY md5({party}_id))"""
 
 
 # Promised against actual delivery for every delivered order.

@@ -25,8 +25,9 @@ from smeltery.sources.raw import Reader
 from smeltery.sources.scratch import materialize
 from smeltery.sources.tables import Layout
 
-_silver = partial(Model, layer=SILVER, stamps=["loaded_at"], costly=True)
-_gold = partial(Model, layer=GOLD, stamps=["created_at"])
+_layout = partial(Layout, compression=bronze.COMPRESSION)
+_silver = partial(Model, layer=SILVER, layout=_layout(), stamps=["loaded_at"], costly=True)
+_gold = partial(Model, layer=GOLD, layout=_layout(), stamps=["created_at"])
 
 
 def _view(name: str, view: SqlView, rereads: bool = False) -> Model:
@@ -51,7 +52,7 @@ MODELS = (
         "fact_sales",
         facts.sales,
         ["silver_orders", "silver_order_items", "silver_payments"],
-        layout=Layout("order_month"),
+        layout=_layout("order_month"),
     ),
     _gold("fact_payments", facts.payments, ["silver_payments"]),
     _gold("fact_reviews", facts.reviews, ["silver_reviews"]),

@@ -74,6 +74,7 @@ def read_csv(
     return rows.withColumnsRenamed(names).select(*declared.names)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
     """Write, or write anew, a folder of CSV shards, each with a header."""
-    swap_in(rows.sparkSession, path, rows.write.options(**DIALECT, emptyValue="").csv)
+    writer = rows.write.options(**DIALECT, emptyValue="", compression=compression)
+    swap_in(rows.sparkSession, path, writer.csv)

@@ -23,12 +23,13 @@ class Layout:
 
     Each file gets its own range of ``cluster_by``, which should end in a key of the table so that
     a hot value is split over tasks. ``tiny`` partitions, like the days of one month, are never
-    split and get one file each.
+    split and get one file each. Without a ``compression`` the files get the session's.
     """
 
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     tiny: bool = False
+    compression: str | None = None
 
 
 @dataclass(frozen=True)
@@ -117,8 +118,9 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partition = [self.layout.partition_by] if self.layout.partition_by else []
         order = [*partition, *self.layout.cluster_by]
+        options = {"compression": self.layout.compression} if self.layout.compression else {}
         if not order:
-            return rows.write
+            return rows.write.options(**options)
         if self.layout.tiny:
             spread = rows.repartition(self.spark.sparkContext.defaultParallelism, *partition)
         elif not self.layout.cluster_by:
@@ -129,7 +131,7 @@ class Table:
             spread = rows.repartitionByRange(most, *order)
         else:
             spread = rows.repartitionByRange(*order)
-        return spread.sortWithinPartitions(*order).write.partitionBy(*partition)
+        return spread.sortWithinPartitions(*order).write.options(**options).partitionBy(*partition)
 
 
 def output_table(

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -181,3 +182,34 @@ def test_an_order_with_very_many_reviews_is_expanded_by_several_tasks(spark, bui
     counts = [count for _, count in tuples(per_task)]
     assert sum(counts) == 350_000 * tables["fact_sales"].count()
     assert all(count < 350_000 for count in counts)
+
+
+@pytest.fixture(scope="module")
+def stored_empty(spark, tmp_path_factory):
+    raw = write_raw(tmp_path_factory.mktemp("raw"), bronze.SOURCES, {})
+    warehouse = open_warehouse(spark, raw, DEFAULT_AS_OF)
+    raise_on_failure(warehouse.build(model.name for model in MODELS if model.is_stored))
+    return warehouse
+
+
+@pytest.mark.parametrize(
+    ("view", "score"),
+    [
+        ("product_performance", "avg_review_score"),
+        ("seller_performance", "avg_seller_review_score"),
+        ("customer_360", "avg_review_score"),
+    ],
+)
+def test_reviews_are_joined_only_for_a_reader_of_the_score(stored_empty, configure, view, score):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = stored_empty.read(view)
+    assert "review_score" in final_plan(rows)
+    assert "review_score" not in final_plan(rows.drop(score))
+
+
+def test_tables_of_hexadecimal_ids_are_stored_at_little_more_than_half_their_size(spark, tmp_path):
+    table = open_warehouse(spark, None, DEFAULT_AS_OF, str(tmp_path)).table("silver_orders")
+    table.replace(spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS order_id"))
+    (file,) = data_files(table.path)
+    assert pq.read_metadata(file).num_rows == 20_000
+    assert file.stat().st_size < 0.6 * 32 * 20_000
