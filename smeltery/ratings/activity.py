@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.labels import first_match
 from smeltery.functions.numbers import growth, in_units, percentage, rounded_ratio, two_place_mean
+from smeltery.operators.sizing import spread_by
 from smeltery.ratings import calendar, measures
 
 # Each grain's calendar column, and the prefixes of its totals and changes in the daily table.
@@ -21,16 +22,39 @@ _GRAINS = {
 _LEVELS = {"Very High": 150, "High": 120, "Normal": 80, "Low": 50}
 
 
-def daily(ratings: DataFrame) -> DataFrame:
-    """Counts and the mean rating of each day that has ratings."""
-    sentiment = F.col("rating_sentiment")
-    return ratings.groupBy("rating_date").agg(
-        F.count("*").alias("daily_ratings"),
-        F.count_distinct("user_id").alias("daily_active_users"),
-        F.count_distinct("movie_id").alias("daily_unique_movies"),
-        F.count_if(sentiment == "Positive").alias("daily_positive_ratings"),
-        F.count_if(sentiment == "Negative").alias("daily_negative_ratings"),
-        measures.mean_rating(F.sum(measures.tenths()), F.count("*")).alias("daily_avg_rating"),
+def daily(ratings: DataFrame, few_days: bool = False) -> DataFrame:
+    """Counts and the mean rating of each day that has ratings.
+
+    Ratings are grouped by day and user, and by day and movie, in tasks of bounded size; the users'
+    groups carry the sums. Set ``few_days`` if the ratings are a small part of their table, whose
+    size then says nothing about the tasks needed.
+    """
+    sentiment, by_user = F.col("rating_sentiment"), F.col("side") == 0
+    keys = ("rating_date", "side", "party")
+    sides = ratings.select(
+        "rating_date",
+        measures.tenths().alias("tenths"),
+        first_match({1: sentiment == "Positive", -1: sentiment == "Negative"}, 0).alias("leaning"),
+        F.posexplode(F.array("user_id", "movie_id")).alias("side", "party"),
+    )
+    parties = (sides if few_days else spread_by(sides, keys)).groupBy(*keys).agg(
+        F.count("*").alias("ratings"),
+        F.count_if(F.col("leaning") > 0).alias("positive"),
+        F.count_if(F.col("leaning") < 0).alias("negative"),
+        F.sum("tenths").alias("tenths"),
+    )
+
+    def total(name: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(by_user, F.col(name))))
+
+    tenths = F.sum(F.when(by_user, F.col("tenths")))
+    return parties.groupBy("rating_date").agg(
+        total("ratings").alias("daily_ratings"),
+        F.count(F.when(by_user, F.col("party"))).alias("daily_active_users"),
+        F.count(F.when(~by_user, F.col("party"))).alias("daily_unique_movies"),
+        total("positive").alias("daily_positive_ratings"),
+        total("negative").alias("daily_negative_ratings"),
+        measures.mean_rating(tenths, total("ratings")).alias("daily_avg_rating"),
     )
 
 

@@ -10,6 +10,7 @@ from smeltery.functions.dates import from_epoch, last_second, weekday_name
 from smeltery.functions.labels import first_match
 from smeltery.functions.text import trim_white, word_count
 from smeltery.operators.reshape import repeat_rows
+from smeltery.operators.sizing import spread_by
 from smeltery.ratings.catalogue import DECADE_TAG, tag_traits
 
 RATING_KEY = ("user_id", "movie_id", "timestamp_unix")
@@ -39,7 +40,7 @@ def highest(raw: DataFrame) -> DataFrame:
 
 def clean_ratings(raw: DataFrame, as_of: date) -> DataFrame:
     """One row per user, movie and time, with its highest rating; none if that is out of range."""
-    decided = highest(raw.where(has_valid_key(as_of)))
+    decided = highest(spread_by(raw.where(has_valid_key(as_of)), RATING_KEY))
     return with_calendar(decided.where(F.col("rating").between(*RATING_RANGE)))
 
 

@@ -81,7 +81,7 @@ class DailyActivity(RatingUpserter):
         # As literals, at most one per day of the calendar, they let the scan skip other days.
         named = "".join(f", DATE '{day}'" for (day,) in days.collect())
         touched = self._received.read().where(f"rating_date IN (NULL{named})")
-        counted = activity.daily(facts.ratings(_valid(touched))).withColumnsRenamed(
+        counted = activity.daily(facts.ratings(_valid(touched)), few_days=True).withColumnsRenamed(
             {f"daily_{name}": name for name in ("positive_ratings", "negative_ratings")}
         )
         # A day that has lost its last rating gets a row of nulls, which hides its earlier ones.

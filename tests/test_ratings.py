@@ -1,5 +1,6 @@
 """The rating warehouse against the same rules stated in SQL."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -7,9 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from smeltery.operators import sizing
 from smeltery.plans.outcomes import raise_on_failure
 from smeltery.plans.warehouse import DEFAULT_AS_OF, KPI, SILVER, Warehouse
-from smeltery.ratings import bronze, calendar, genres, movies, queries
+from smeltery.ratings import activity, bronze, calendar, events, facts, genres, movies, queries
 from smeltery.ratings.refresh import (
     apply_delivery,
     reconciled_refresh,
@@ -25,6 +27,7 @@ from tests.support import (
     assert_model_matches,
     assert_same_rows,
     data_files,
+    final_plan,
     frame,
     records,
     run_sql,
@@ -358,3 +361,18 @@ def test_classes_change_exactly_at_their_edges(spark, odd):
         (499_999, "Question Marks (High Quality, Low Volume)"),
         (500_000, "Stars (High Quality, High Volume)"),
     ]
+
+
+def test_ratings_are_merged_and_counted_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    given = [(1, 1, 2.0, 10), (1, 1, 5.0, 10), (1, 2, 1.0, 20), (1, 3, 3.0, 30), (2, 1, 4.0, 40)]
+    write_raw(tmp_path, bronze.SOURCES, {"ratings": [*given, (2, 2, 3.5, 86_400)]})
+    size = (tmp_path / "movie_ratings.parquet").stat().st_size
+    monkeypatch.setattr(sizing, "TASK_BYTES", size // 20)
+
+    cleaned = events.clean_ratings(bronze.from_folder(spark, tmp_path)("ratings"), DEFAULT_AS_OF)
+    days = activity.daily(facts.ratings(cleaned))
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", final_plan(days)) == ["20", "20"]
+    assert tuples(days) == [
+        (date(1970, 1, 1), 4, 2, 3, 2, 1, 3.25),
+        (date(1970, 1, 2), 1, 1, 1, 0, 0, 3.5),
+    ]
