@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.llm.memory import release_freed_memory
 from smeltery.operators.joins import lookup
 from smeltery.session import settings
 from smeltery.sources.scratch import materialize
@@ -16,9 +17,11 @@ _BROADCAST_IDS = 2_000_000
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and let Spark free the shuffle files that led to them."""
+    """Write rows to the shared folder and free the shuffle files and memory that led to them."""
     with settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
-        return materialize(rows)
+        stored = materialize(rows)
+    release_freed_memory(rows.sparkSession)
+    return stored
 
 
 def id_filter(ids: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import or_empty
+from smeltery.llm.memory import release_freed_memory
 from smeltery.llm.runtime import bounded_sample, store
 from smeltery.llm.subwords import SubwordClassifier
 from smeltery.shipping import prepare_python_tasks
@@ -61,7 +62,10 @@ def train_classifier(
         .where(F.col("so_far") <= sample_bytes)
         .toArrow()
     )
-    return SubwordClassifier.fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    classifier = SubwordClassifier.fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    del sample
+    release_freed_memory(documents.sparkSession)
+    return classifier
 
 
 def toxicity(spark: SparkSession, classifier: SubwordClassifier, text: Column | str) -> Column:
