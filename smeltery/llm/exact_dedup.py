@@ -24,7 +24,10 @@ from smeltery.session import settings
 from smeltery.sources import files
 from smeltery.sources.scratch import new_folder
 
+# Spark gives every store that it opens a block cache, and does not free it on closing the store.
+_NO_BLOCK_CACHE = {"spark.sql.streaming.stateStore.rocksdb.blockCacheSizeMB": "0"}
 _STATE_ON_DISK = {
+    **_NO_BLOCK_CACHE,
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -110,12 +113,9 @@ class CopyRegister:
         checkpoint = files.child(self.folder, "digests")
         if not files.exists(self.spark, files.child(checkpoint, "state")):
             return _groups(nothing, "digest").withColumn("member", F.col("keeper"))
-        state = store(
-            self.spark.read.format("statestore")
-            .load(checkpoint)
-            .select("key.*", "value.*")
-            .toDF("digest", "keeper", "group_size")
-        )
+        with settings(self.spark, _NO_BLOCK_CACHE):
+            entries = self.spark.read.format("statestore").load(checkpoint)
+            state = store(entries.select("key.*", "value.*").toDF("digest", "keeper", "group_size"))
         ledger = self.spark.read.schema(nothing.schema).parquet(self._ledger)
         hits = store(lookup(ledger, state.where("group_size > 1"), "digest", "inner"))
         alone = state.where("group_size = 1").withColumn("member", F.col("keeper"))

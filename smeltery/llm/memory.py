@@ -1,30 +1,60 @@
 """Handing memory that the application's own processes have freed back to the system.
 
 Allocators keep freed pages for later. After a model is fitted or a large plan compiled, those pages
-would count against the application's memory limit for the rest of a long job.
+would count against the application's memory limit for the rest of a long job. Python workers outlive
+their tasks, so their pages count against an executor's limit in the same way.
 """
 
 import ctypes
 import sys
+from collections.abc import Callable, Iterator
 from contextlib import suppress
+from functools import wraps
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _JVM_COMMANDS = "com.sun.management:type=DiagnosticCommand"
+_SLICE_BYTES = 2**20
+
+type _Task[T] = Callable[[Iterator[T]], Iterator[T]]
 
 
 def release_freed_memory(spark: SparkSession) -> None:
     """Trim the native heaps of this process and of its JVM, where the platform can."""
-    pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
-        library.malloc_trim(0)
+    _trim_own_heaps()
     # Older JVMs do not have the command.
     with suppress(Py4JJavaError):
         _run_jvm_command(spark, "systemTrimNativeHeap")
 
 
+def frugal[T: (pa.Array, pa.RecordBatch)](task: _Task[T]) -> _Task[T]:
+    """Give a task its rows in slices of about 1 MB, and trim its worker's heaps when it ends.
+
+    Splitting texts takes many times their size. A longer row is never cut.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator[T]) -> Iterator[T]:
+        yield from task(_slices(batches))
+        _trim_own_heaps()
+
+    return run
+
+
+def _slices[T: (pa.Array, pa.RecordBatch)](batches: Iterator[T]) -> Iterator[T]:
+    for batch in batches:
+        rows = max(1, len(batch) * _SLICE_BYTES // max(batch.nbytes, 1))
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
+def _trim_own_heaps() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def _run_jvm_command(spark: SparkSession, command: str) -> str:
     """What ``jcmd`` does, from inside; the bean server is callable only through its interface."""
     lang, new_array = spark._jvm.java.lang, spark.sparkContext._gateway.new_array

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import bounds_of, lists, matrix, row_lists, stretch_sums
 from smeltery.llm.components import connected_components
+from smeltery.llm.memory import frugal
 from smeltery.llm.minhash import MinHash
 from smeltery.llm.runtime import id_filter, store
 from smeltery.operators.joins import lookup
@@ -115,6 +116,7 @@ def _ends(pairs: DataFrame, *columns: str) -> DataFrame:
 
 
 def _sketches(texts: DataFrame, method: MinHash) -> DataFrame:
+    @frugal
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shingles, bounds = method.shingle_sets(batch["text"])
@@ -137,6 +139,7 @@ def _sketches(texts: DataFrame, method: MinHash) -> DataFrame:
 def _full_sets(texts: DataFrame, method: MinHash) -> DataFrame:
     """Sets are larger than their texts, so they are made again for just the texts that need one."""
 
+    @frugal
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shingles, bounds = method.shingle_sets(batch["text"])

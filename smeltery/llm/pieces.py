@@ -4,6 +4,7 @@ import codecs
 import json
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from smeltery.functions.text import or_empty
 from smeltery.llm.arrays import binaries, bounds_of
 from smeltery.llm.chunks import ID_TYPE, ONE_WORD, ChunkEncoder
+from smeltery.llm.memory import frugal
 from smeltery.shipping import prepare_python_tasks
 
 
@@ -43,6 +45,7 @@ def cut_pieces(
     prepare_python_tasks(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
+    @frugal
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(definition.value)
         for batch in batches:
@@ -73,15 +76,25 @@ def _cut(names: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: int) -
     )
 
 
-def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """A function from texts to their ids end to end and the bounds of each text's."""
+@lru_cache(maxsize=2)
+def _load(definition: str) -> tuple[Tokenizer, bool]:
+    """The tokenizer that all tasks of a worker share, and whether it is a plain byte-level one.
+
+    A tokenizer that is dropped leaves its word cache of some 5 MB behind, so with one for each
+    task a worker would grow without end.
+    """
     # Spark already runs one task per core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer, _is_byte_level(json.loads(definition))
 
+
+def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to their ids end to end and the bounds of each text's."""
+    tokenizer, is_byte_level = _load(definition)
     model, alphabet = tokenizer.model, _byte_alphabet()
 
     def encode_chunk(chunk: bytes) -> list[int]:
@@ -97,7 +110,7 @@ def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarr
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encoded), ID_TYPE)
         return ids, bounds_of([len(encoding) for encoding in encoded])
 
-    return ChunkEncoder(encode_chunk) if _is_byte_level(json.loads(definition)) else encode_whole
+    return ChunkEncoder(encode_chunk) if is_byte_level else encode_whole
 
 
 def _byte_alphabet() -> str:

@@ -5,12 +5,14 @@ which is low. Every row is scored alone and by its text only, repeated ones too,
 rows. Other columns are carried along, whatever their names.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import or_empty
-from smeltery.llm.memory import release_freed_memory
+from smeltery.llm.memory import frugal, release_freed_memory
 from smeltery.llm.runtime import bounded_sample, store
 from smeltery.llm.subwords import SubwordClassifier
 from smeltery.shipping import prepare_python_tasks
@@ -74,8 +76,9 @@ def toxicity(spark: SparkSession, classifier: SubwordClassifier, text: Column |
     shared = spark.sparkContext.broadcast(classifier)
 
     @F.arrow_udf("double")
-    def toxicity_score(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.scores(texts))
+    @frugal
+    def toxicity_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array(shared.value.scores(texts)) for texts in batches)
 
     return toxicity_score(_valid(text))
 
