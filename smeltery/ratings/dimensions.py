@@ -10,6 +10,7 @@ from smeltery.functions.labels import at_least, at_most, first_match, member_of
 from smeltery.functions.numbers import rounded_ratio
 from smeltery.functions.text import word_count
 from smeltery.ratings.catalogue import DECADE_TAG
+from smeltery.ratings.facts import history_of
 
 # Ways of grouping genres: each column's labels with their genres, and the label for all others.
 _GENRE_GROUPS = {
@@ -170,13 +171,10 @@ def tags(user_tags: DataFrame, genome_tags: DataFrame) -> DataFrame:
     )
 
 
-def users(ratings: DataFrame, as_of: date) -> DataFrame:
+def users(rating_history: DataFrame, as_of: date) -> DataFrame:
     """Everyone who has rated, classed by volume, tenure, recency and cohort."""
-    history = ratings.groupBy("user_id").agg(
-        F.min("rating_date").alias("first_rating_date"),
-        F.max("rating_date").alias("last_rating_date"),
-        F.count("*").alias("lifetime_rating_count"),
-        F.count_distinct("movie_id").alias("lifetime_movies_count"),
+    history = history_of(rating_history, "user_id").withColumnsRenamed(
+        {"ratings": "lifetime_rating_count", "partners": "lifetime_movies_count"}
     )
     count, first_year = F.col("lifetime_rating_count"), F.year("first_rating_date")
     tenure = F.datediff("last_rating_date", "first_rating_date")

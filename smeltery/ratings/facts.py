@@ -44,6 +44,35 @@ def rating_events(fact: DataFrame) -> DataFrame:
     )
 
 
+def rating_history(events: DataFrame) -> DataFrame:
+    """Per user and per movie: its ratings, their first and last day and its distinct ``partners``.
+
+    A user's partners are movies and a movie's are users. Both are counted from the ratings grouped
+    by user and movie, and in one plan they share that scan and shuffle.
+    """
+    pairs = events.groupBy("user_id", "movie_id").agg(
+        F.min("rating_date").alias("first"),
+        F.max("rating_date").alias("last"),
+        F.count("*").alias("ratings"),
+    )
+
+    def per(key: str) -> DataFrame:
+        totals = pairs.groupBy(F.col(key).alias("id")).agg(
+            F.min("first").alias("first_rating_date"),
+            F.max("last").alias("last_rating_date"),
+            F.sum("ratings").alias("ratings"),
+            F.count("*").alias("partners"),
+        )
+        return totals.withColumn("key", F.lit(key))
+
+    return per("user_id").unionByName(per("movie_id"))
+
+
+def history_of(history: DataFrame, key: str) -> DataFrame:
+    """The part of ``rating_history`` that has one row per ``user_id``, or per ``movie_id``."""
+    return history.where(F.col("key") == key).drop("key").withColumnRenamed("id", key)
+
+
 def user_tags(cleaned: DataFrame) -> DataFrame:
     """One row per tag event."""
     complexity = at_most(F.col("tag_word_count"), {"Single Word": 1, "Two Words": 2}, "Multi Word")

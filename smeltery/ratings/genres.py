@@ -91,9 +91,20 @@ def health(movies: DataFrame, movie_totals: DataFrame, as_of: date) -> DataFrame
     )
 
 
-def with_reach(genre_health: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:
+def audiences(movies: DataFrame, pairs: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The number of distinct raters of each primary genre and each pair, told apart by ``scope``.
+
+    Both begin by sending the ratings to their movies. In one plan they share that scan and shuffle.
+    """
+    of_genres = _raters(ratings, _by_primary_genre(movies), "movie_id", ["genre_name"])
+    return of_genres.withColumn("scope", F.lit("genre")).unionByName(
+        _pair_raters(ratings, pairs).withColumn("scope", F.lit("pair")), allowMissingColumns=True
+    )
+
+
+def with_reach(genre_health: DataFrame, genre_audiences: DataFrame) -> DataFrame:
     """Add each genre's number of distinct raters."""
-    raters = _raters(ratings, _by_primary_genre(movies), "movie_id", ["genre_name"])
+    raters = genre_audiences.where("scope = 'genre'").select("genre_name", "unique_users")
     return genre_health.join(raters, "genre_name")
 
 
@@ -148,26 +159,30 @@ def movie_pairs(movies: DataFrame) -> DataFrame:
     )
 
 
+def pair_totals(
+    pairs: DataFrame, movie_totals: DataFrame, as_of: date, min_ratings: int = MIN_PAIR_RATINGS
+) -> DataFrame:
+    """The numbers of movies and the rating sums of each pair of genres with enough ratings."""
+    return (
+        pairs.join(movie_totals, "movie_id")
+        .groupBy(*_PAIR)
+        .agg(*_movie_counts(as_of), *measures.roll_up(F.col("weight")))
+        .where(F.col("total_ratings") >= min_ratings)
+    )
+
+
 def combinations(
-    pairs: DataFrame,
-    movie_totals: DataFrame,
-    ratings: DataFrame,
-    as_of: date,
-    min_ratings: int = MIN_PAIR_RATINGS,
+    sums: DataFrame, pairs: DataFrame, movie_totals: DataFrame, genre_audiences: DataFrame
 ) -> DataFrame:
-    """Ratings, reach, market share and synergy of each pair of genres with enough ratings."""
+    """Ratings, reach, market share and synergy of each pair of genres in ``pair_totals``."""
     count, mean, movies = F.col("total_ratings"), F.col("avg_rating"), F.col("total_movies")
     rated = pairs.join(movie_totals, "movie_id")
-    sums = (
-        rated.groupBy(*_PAIR)
-        .agg(*_movie_counts(as_of), *measures.roll_up(F.col("weight")))
-        .where(count >= min_ratings)
-    )
+    raters = genre_audiences.where("scope = 'pair'").select(*_PAIR, "unique_users")
     score = 0.5 * mean / 5 + 0.3 * log_capped(count, 5) + 0.2 * capped(movies, 50)
     first, second = (genre_group(F.col(name), "genre_super_category") for name in _PAIR)
     return (
         measures.with_statistics(sums)
-        .join(_pair_raters(ratings, pairs.join(sums, _PAIR, "semi")), _PAIR)
+        .join(raters, _PAIR)
         .join(measures.medians(rated, _PAIR, F.col("weight")).drop("total_ratings"), _PAIR)
         .withColumns(
             {

@@ -9,6 +9,7 @@ from smeltery.functions.labels import at_least, first_match
 from smeltery.functions.numbers import log_capped, mean_of_shares, percentage
 from smeltery.operators.dedupe import top_list
 from smeltery.ratings import measures
+from smeltery.ratings.facts import history_of
 from smeltery.ratings.tags import first_tags
 
 RECENT_YEARS = 5
@@ -78,12 +79,13 @@ def rated(movies: DataFrame, movie_totals: DataFrame, how: str = "inner") -> Dat
 def movie_360(
     movies: DataFrame,
     movie_totals: DataFrame,
-    ratings: DataFrame,
+    rating_history: DataFrame,
     user_tags: DataFrame,
     genome_scores: DataFrame,
 ) -> DataFrame:
     """Every movie with its ratings, user tags, most relevant curated tags and an overall score."""
-    raters = ratings.groupBy("movie_id").agg(F.count_distinct("user_id").alias("unique_raters"))
+    history = history_of(rating_history, "movie_id")
+    raters = history.select("movie_id", F.col("partners").alias("unique_raters"))
     tagging = user_tags.groupBy("movie_id").agg(
         F.count("*").alias("total_user_tags"),
         F.count_distinct("user_id").alias("unique_taggers"),

@@ -16,7 +16,12 @@ TOP_GENRES = 10
 
 
 def platform(
-    ratings: DataFrame, movie_totals: DataFrame, rated: DataFrame, genres: DataFrame, as_of: date
+    ratings: DataFrame,
+    raters: DataFrame,
+    movie_totals: DataFrame,
+    rated: DataFrame,
+    genres: DataFrame,
+    as_of: date,
 ) -> DataFrame:
     """Totals, recent activity, the quality of the rated movies and the top genres."""
     overall = movie_totals.agg(
@@ -39,6 +44,7 @@ def platform(
     lifetime = F.datediff("platform_last_date", "platform_start_date")
     return with_totals(
         overall,
+        raters.agg(F.count("*").alias("total_users")),
         _recent_activity(ratings, overall.select("platform_last_date"), as_of),
         content,
         _top_genres(genres, "total_ratings", "top_10_genres_by_volume"),
@@ -79,7 +85,7 @@ def _recent_activity(ratings: DataFrame, last_day: DataFrame, as_of: date) -> Da
     spans = {"30d": within_days(day, as_of, 30), "90d": within_days(day, as_of, 90)}
     spans["latest"] = spans["30d"] & (day == F.col("platform_last_date"))
     per_user = (
-        with_totals(ratings, last_day)
+        with_totals(ratings.where(spans["90d"]), last_day)
         .groupBy("user_id")
         .agg(
             *(F.count_if(inside).alias(f"ratings_{span}") for span, inside in spans.items()),
@@ -94,7 +100,6 @@ def _recent_activity(ratings: DataFrame, last_day: DataFrame, as_of: date) -> Da
         for span in ("30d", "latest")
     )
     return per_user.agg(
-        F.count("*").alias("total_users"),
         F.count_if(F.col("ratings_30d") > 0).alias("active_users_30d"),
         F.count_if(F.col("ratings_90d") > 0).alias("active_users_90d"),
         F.zeroifnull(F.sum("ratings_30d")).alias("ratings_30d"),

@@ -60,7 +60,7 @@ MODELS = (
     _versioned(
         "dim_movies", dimensions.movies, ["silver_movies", "silver_links", "as_of"], costly=True
     ),
-    _versioned("dim_users", dimensions.users, ["rating_events", "as_of"]),
+    _versioned("dim_users", dimensions.users, ["rating_history", "as_of"]),
     _fact(
         "fact_genome_scores",
         facts.genome_scores,
@@ -80,13 +80,14 @@ MODELS = (
         layout=Layout("tagged_date", ("user_id", "movie_id", "tag", "tagged_at")),
     ),
     _step("rating_events", facts.rating_events, ["fact_ratings"], costly=True),
+    _staging("rating_history", facts.rating_history, ["rating_events"]),
     # Movies
     _staging("movie_totals", movies.totals, ["rating_events", "as_of"]),
     _step("rated_movies", movies.rated, ["dim_movies", "movie_totals"]),
     _view(
         "movie_360",
         movies.movie_360,
-        ["dim_movies", "movie_totals", "rating_events", "silver_tags", "fact_genome_scores"],
+        ["dim_movies", "movie_totals", "rating_history", "silver_tags", "fact_genome_scores"],
     ),
     _kpi(
         "kpi_movie_performance", movies.performance, ["movie_360"], layout=Layout("release_period")
@@ -101,8 +102,9 @@ MODELS = (
     ),
     _kpi("kpi_user_engagement", users.with_classes, ["user_engagement", "dim_users"]),
     # Genres
-    _step("genre_health", genres.health, ["dim_movies", "movie_totals", "as_of"], costly=True),
-    _step("genre_reach", genres.with_reach, ["genre_health", "dim_movies", "rating_events"]),
+    _staging("genre_health", genres.health, ["dim_movies", "movie_totals", "as_of"]),
+    _staging("genre_audiences", genres.audiences, ["dim_movies", "genre_pairs", "rating_events"]),
+    _step("genre_reach", genres.with_reach, ["genre_health", "genre_audiences"]),
     _staging("genre_ranking", genres.ranking, ["genre_reach"]),
     _view(
         "genre_analysis",
@@ -112,11 +114,11 @@ MODELS = (
     _view("median_ratings", genres.median_ratings, ["dim_movies", "movie_totals"], rereads=True),
     _kpi("kpi_genre_performance", genres.performance, ["genre_analysis"]),
     _step("genre_pairs", genres.movie_pairs, ["silver_movies"], costly=True),
+    _staging("pair_totals", genres.pair_totals, ["genre_pairs", "movie_totals", "as_of"]),
     _kpi(
         "kpi_genre_combinations",
         genres.combinations,
-        ["genre_pairs", "movie_totals", "rating_events", "as_of"],
-        rereads=True,
+        ["pair_totals", "genre_pairs", "movie_totals", "genre_audiences"],
     ),
     # Tags
     _step(
@@ -142,7 +144,7 @@ MODELS = (
     _step(
         "platform_summary",
         summary.platform,
-        ["rating_events", "movie_totals", "rated_movies", "genre_health", "as_of"],
+        ["rating_events", "dim_users", "movie_totals", "rated_movies", "genre_health", "as_of"],
         rereads=True,
     ),
     _kpi(

@@ -115,6 +115,15 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_read_by(spark: SparkSession, job_group: str) -> int:
+    """The rows that all stages of a finished group of jobs have read or generated."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _close(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, (float, int)):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)

@@ -30,6 +30,7 @@ from tests.support import (
     final_plan,
     frame,
     records,
+    rows_read_by,
     run_sql,
     side_by_side,
     tuples,
@@ -376,3 +377,43 @@ def test_ratings_are_merged_and_counted_in_tasks_of_bounded_size(spark, tmp_path
         (date(1970, 1, 1), 4, 2, 3, 2, 1, 3.25),
         (date(1970, 1, 2), 1, 1, 1, 0, 0, 3.5),
     ]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_reports_share_their_passes_over_the_fact(spark, tmp_path):
+    ratings = [(1 + n % 2, 1 + n % 3, 3.0, n) for n in range(1, 10_001)]
+    films = [(movie, "Title (2001)", "Drama|War") for movie in (1, 2, 3)]
+    raw = write_raw(tmp_path, bronze.SOURCES, {"ratings": ratings, "movies": films})
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", raw)
+    outcomes = open_warehouse(spark, raw, DEFAULT_AS_OF).build()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    raise_on_failure(outcomes)
+    read = rows_read_by(spark, raw) - calendar.dimension(spark, DEFAULT_AS_OF).count()
+    # Three passes lead up to the fact. Days, movie totals, user habits, the rating history and the
+    # audiences of genres then take one each.
+    assert read // len(ratings) == 3 + 5
+
+
+def test_the_summary_reads_only_the_ratings_of_the_last_90_days(odd, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.adaptive.enabled": "false"})
+    plan = final_plan(odd[1].read("platform_summary"))
+    scans = re.findall("FileScan .*/ratings_fact_ratings.*", plan)
+    assert scans and all("GreaterThanOrEqual(rating_date,2024-07-02)" in scan for scan in scans)
+
+
+def test_distinct_counts_skip_repeats_and_null_ids_and_need_no_recent_rating(spark, tmp_path):
+    ratings = [(1, 1, 3.0, 10), (1, 1, 3.0, 10), (1, 1, 4.0, 86_400), (1, 2, 5.0, 20)]
+    ratings += [(2, 1, 1.0, 30), (3, 9, 2.0, 40), (None, 1, 3.0, 50), (4, None, 3.0, 60)]
+    films = [(1, "One (2001)", "Drama|War"), (2, None, None), (None, "Three", "Drama")]
+    _, warehouse = build(spark, tmp_path, {"ratings": ratings, "movies": films * 2})
+
+    def read(name: str, *columns: str) -> list[tuple]:
+        return tuples(warehouse.read(name), *columns)
+
+    counts = read("dim_users", "user_id", "lifetime_rating_count", "lifetime_movies_count")
+    assert counts == [(1, 3, 2), (2, 1, 1), (3, 1, 1)]
+    assert read("movie_360", "movie_id", "unique_raters") == [(1, 2), (2, 1)]
+    assert read("genre_analysis", "genre_name", "unique_users") == [("Drama", 2), ("Unknown", 1)]
+    assert read("kpi_genre_combinations") == []
+    recent = read("kpi_executive_summary", "total_users", "ratings_90d", "latest_daily_ratings")
+    assert recent == [(3, 0, None)]
