@@ -8,8 +8,12 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.session import settings
 from smeltery.sources.files import child, resolve
 
+# With room for more open files than a boolean has values, a task need not sort its rows by it.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 # The folders handed out inside the innermost ``short_lived`` block, if there is one.
 _handed_out: ContextVar[list[str] | None] = ContextVar("handed_out", default=None)
 
@@ -39,15 +43,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute rows once and cut their lineage.
 
     They are written as Parquet, so later steps read only the columns they need and joins are
-    planned on the true size.
+    planned on the true size. The rows are kept apart by the boolean column ``split_by``, if one is
+    given, so that a step which filters on it reads only its own side.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
-    rows.write.parquet(path)
+    with settings(spark, _OPEN_FILES if split_by else {}):
+        rows.write.parquet(path, partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

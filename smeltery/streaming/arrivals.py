@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -48,15 +48,13 @@ def watch_ratings(
 
 def _read_by_header(batch: DataFrame) -> DataFrame:
     columns = StructType.fromDDL(SOURCES["ratings"].schema)
-    # Neither a heading nor a number holds a comma, so quotes need only be trimmed.
-    fields = F.transform(
-        F.split("line", ","), lambda field: F.btrim(field, F.lit(f' "{_BYTE_ORDER_MARK}'))
-    )
-    place = F.struct("block", F.monotonically_increasing_id())
-    lines = materialize(batch.withColumn("place", place)).withColumn("fields", fields)
+    # One shuffle deals the lines to tasks of even size and feeds the search for headers as well.
+    lines = batch.withColumn("serial", F.monotonically_increasing_id()).hint("rebalance", "line")
+    place = F.struct("block", "serial")
     aliases = F.create_map(*(F.lit(name) for pair in HEADER_ALIASES.items() for name in pair))
-    header = F.transform(F.min_by("fields", "place"), lambda name: F.coalesce(aliases[name], name))
-    headers = lines.groupBy("source_file").agg(F.min("place").alias("top"), header.alias("header"))
+    headings = _fields(F.min_by("line", place))
+    header = F.transform(headings, lambda name: F.coalesce(aliases[name], name))
+    headers = lines.groupBy("source_file").agg(F.min(place).alias("top"), header.alias("header"))
 
     is_known = F.sort_array("header") == F.lit(sorted(columns.names))
     by_name = F.when(
@@ -67,14 +65,23 @@ def _read_by_header(batch: DataFrame) -> DataFrame:
     lost = F.array(*((texts[name] != "") & values[name].isNull() for name in texts))
     unreadable = F.when(F.isnull("texts") | F.array_contains(lost, True), F.col("line"))
     return (
-        lookup(lines, headers, "source_file", "inner")
-        .where((F.col("place") != F.col("top")) | ~is_known)
+        # A batch has at most ``files_per_batch`` headers, however long its files are.
+        lookup(lines, F.broadcast(headers), "source_file", "inner")
+        .where((place != F.col("top")) | ~is_known)
+        .withColumn("fields", _fields(F.col("line")))
         .withColumn("texts", by_name)
         .withColumns({**values, "unreadable_line": unreadable})
         .select(*columns.names, "source_file", "unreadable_line")
     )
 
 
+def _fields(line: Column) -> Column:
+    # Neither a heading nor a number holds a comma, so quotes need only be trimmed.
+    return F.transform(
+        F.split(line, ","), lambda field: F.btrim(field, F.lit(f' "{_BYTE_ORDER_MARK}'))
+    )
+
+
 class ArrivalCleaner:
     """Sorts the rows of each file, judged by itself, into ``cleaned`` and ``rejected``.
 
@@ -94,13 +101,14 @@ class ArrivalCleaner:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Clean one batch of whole files."""
         as_of = self._as_of or today()
-        audited = materialize(
-            events.audit_ratings(batch, as_of, within=["source_file"], carried=["unreadable_line"])
+        audited = events.audit_ratings(
+            batch, as_of, within=["source_file"], carried=["unreadable_line"]
         )
         valid = F.col("data_quality_status") == events.VALID
-        kept = audited.where(valid).select("source_file", *events.RATING_KEY, "rating")
+        judged = materialize(audited.withColumn("valid", valid), split_by="valid")
+        kept = judged.where("valid").select("source_file", *events.RATING_KEY, "rating")
         self.cleaned.write(events.with_calendar(kept), batch_id)
-        self.rejected.write(audited.where(~valid).drop("is_duplicate"), batch_id)
+        self.rejected.write(judged.where("NOT valid").drop("is_duplicate", "valid"), batch_id)
 
     def report(self) -> DataFrame:
         """Per file, from the outputs: its clean and rejected rows and the clean ones' span."""

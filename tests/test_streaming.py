@@ -26,6 +26,7 @@ from tests.support import (
     data_files,
     frame,
     records,
+    rows_read_by,
     stored_rows,
     tuples,
 )
@@ -106,6 +107,46 @@ def test_files_are_read_by_their_headers_and_unreadable_lines_are_kept(spark, tm
     ]
 
 
+def test_a_line_is_read_once_to_be_judged_and_once_to_be_stored(spark, tmp_path):
+    rows = [(user, 1, user % 7, JAN) for user in range(1, 101)]
+    land(tmp_path / "landing", "a.csv", rows)
+    cleaner = ArrivalCleaner(spark, str(tmp_path / "out"), DEFAULT_AS_OF)
+    query = cleaner.start(watch_ratings(spark, str(tmp_path / "landing")))
+    query.awaitTermination()
+    assert rows_read_by(spark, query.runId) == 2 * len(rows) + 1
+    assert tuples(cleaner.report(), "rows_clean", "rows_rejected") == [(72, 28)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("files_per_batch", [1, 10])
+def test_empty_files_null_keys_copies_and_repeated_headers(spark, tmp_path, files_per_batch):
+    # These files are made up for the test, and most are malformed on purpose.
+    header, line = "user_id,movie_id,rating,timestamp_unix\n", f"1,1,3.0,{JAN}\n"
+    contents = {
+        "empty.csv": "",
+        "bare.csv": header,
+        "clean.csv": f"\n\n{header}\n{line}",
+        "nulls.csv": f"{header},,,\n,,,\n,1,3.0,{JAN}\n",
+        "copies.csv": f"{header}{line * 3000}{header}1,1,3.00,{JAN}\n",
+    }
+    (tmp_path / "landing").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "landing" / name).write_text(content)
+    cleaner = ArrivalCleaner(spark, str(tmp_path / "out"), DEFAULT_AS_OF)
+    feed = watch_ratings(spark, str(tmp_path / "landing"), files_per_batch)
+    cleaner.start(feed).awaitTermination()
+    report = tuples(cleaner.report(), "source_file", "rows_clean", "rows_rejected")
+    assert {Path(file).name: counts for file, *counts in report} == {
+        "clean.csv": [1, 0],
+        "nulls.csv": [0, 3],
+        "copies.csv": [1, 3001],
+    }
+    rejected = cleaner.rejected.read()
+    ranks = tuples(rejected.where("user_id = 1"), "duplicate_rank")
+    assert ranks == [(rank,) for rank in range(2, 3002)]
+    assert tuples(rejected.select("unreadable_line").dropna()) == [(header.strip(),)]
+
+
 def test_a_small_batch_writes_only_its_own_rows_however_long_the_history(spark, tmp_path):
     job = DailyActivity(spark, str(tmp_path), DEFAULT_AS_OF)
     job.handle(frame(spark, SCHEMA, [(n, 1, 3.0, JAN + 600 * n) for n in range(1, 5000)]), 0)
