@@ -34,11 +34,11 @@ def order_statistics(
     }
     counts = (
         rows.select(*by, value.alias("_value"))
-        # Spelt out like the filters that the join implies, so that both uses share one shuffle.
-        .where(" AND ".join(f"{name} IS NOT NULL" for name in (*by, "_value")))
         .groupBy(*by, "_value")
         .agg(F.count("*").alias("_rows"))
         .withColumn("_bucket", F.shiftright("_value", bucket_bits))
+        # Spelt out like the filters that the join implies, so that both uses share one shuffle.
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in (*by, "_value", "_bucket")))
     )
     group = Window.partitionBy(*by)
     buckets = (

@@ -72,6 +72,14 @@ def test_exact_quantiles_match_numpy_across_buckets(spark):
     )
 
 
+@pytest.mark.parametrize("by", [[], ["g"]])
+def test_exact_quantiles_count_their_values_once(spark, by):
+    rows = spark.range(10).selectExpr("if(id < 9, 'a', NULL) AS g", "nullif(id % 9, 0) AS v")
+    medians = exact_quantiles(rows, F.col("v"), {"median": 0.5}, by)
+    assert final_plan(medians).count("Range (") == 1
+    assert tuples(medians, "median") == [(4.5,)]
+
+
 @pytest.mark.parametrize("few_values", [True, False])
 def test_outlier_fences(spark, few_values):
     assert tuples(outlier_fences(spark.range(1, 5), F.col("id"), few_values)) == [(-0.5, 5.5)]
