@@ -25,6 +25,16 @@ def _mean_scores(table: str, party: str) -> str:
         GROUP BY md5({party}_id))"""
 
 
+def _dimension(party: str, *attributes: str) -> str:
+    """The key, the id and some attributes of every customer, seller or product.
+
+    Cleaning leaves one row per id, so grouping by the key changes nothing. It shows Spark that the
+    join repeats no row: a reader who asks for none of these columns does not pay for it.
+    """
+    columns = ", ".join(f"first({party}_{name}) AS {party}_{name}" for name in ("id", *attributes))
+    return f"(SELECT {party}_key, {columns} FROM $dim_{party} GROUP BY {party}_key)"
+
+
 # Promised against actual delivery for every delivered order.
 DELIVERY_PERFORMANCE = SqlView("""
 SELECT
@@ -50,6 +60,7 @@ FROM $fact_reviews
 
 # One row per sale and review of its order, with customer, seller, product and delivery. Reviews
 # are joined as at most five counts per order and expanded afterwards, very large counts in chunks.
+# First chunks stay where they are and later ones are spread; both come from the same shuffles.
 SALES_ORDERS_WIDE = SqlView(f"""
 WITH per_order AS (
     SELECT order_id, review_score, reviews, total_delivery_days, delivery_status
@@ -58,12 +69,12 @@ WITH per_order AS (
 ), counted AS (
     SELECT s.*, review_score, ifnull(reviews, 1) AS copies, total_delivery_days, delivery_status
     FROM $fact_sales s LEFT JOIN per_order o {on_hot_key("s", "o", "order_id")}
+), cut AS (
+    SELECT *, explode(sequence(1, copies, {COPIES_PER_TASK})) AS first_copy FROM counted
 ), chunks AS (
-    SELECT *, 1L AS first_copy FROM counted WHERE copies <= {COPIES_PER_TASK}
+    SELECT * FROM cut WHERE first_copy = 1
     UNION ALL
-    SELECT /*+ REPARTITION(200, sales_key, first_copy) */ *
-    FROM counted LATERAL VIEW explode(sequence(1, copies, {COPIES_PER_TASK})) c AS first_copy
-    WHERE copies > {COPIES_PER_TASK}
+    SELECT /*+ REPARTITION(200) */ * FROM cut WHERE first_copy > 1
 ), repeated AS (
     SELECT *, explode(sequence(first_copy, least(first_copy + {COPIES_PER_TASK - 1}, copies)))
     FROM chunks
@@ -82,9 +93,9 @@ SELECT
     delivery_status,
     zeroifnull(review_score) AS review_score
 FROM repeated s
-LEFT JOIN $dim_customer c {on_hot_key("s", "c", "customer_key")}
-LEFT JOIN $dim_seller v {on_hot_key("s", "v", "seller_key")}
-LEFT JOIN $dim_product p {on_hot_key("s", "p", "product_key")}
+LEFT JOIN {_dimension("customer", "city", "state")} c {on_hot_key("s", "c", "customer_key")}
+LEFT JOIN {_dimension("seller", "city", "state")} v {on_hot_key("s", "v", "seller_key")}
+LEFT JOIN {_dimension("product")} p {on_hot_key("s", "p", "product_key")}
 """)
 
 # Sales, price, review score and margin of every product; 0 where there is nothing.

@@ -1,5 +1,6 @@
 """The marketplace warehouse against the same rules stated in SQL."""
 
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -18,6 +19,7 @@ from tests.support import (
     assert_same_rows,
     data_files,
     final_plan,
+    frame,
     run_sql,
     side_by_side,
     tuples,
@@ -184,6 +186,23 @@ def test_an_order_with_very_many_reviews_is_expanded_by_several_tasks(spark, bui
     assert all(count < 350_000 for count in counts)
 
 
+def test_wide_sales_keep_null_keys_and_repeated_sales_at_the_edge_of_a_chunk(spark, built):
+    _, warehouse = built
+    tables = {name: warehouse.read(name) for name in views.SALES_ORDERS_WIDE.inputs}
+    sale, chunk = tables["fact_sales"].limit(1), views.COPIES_PER_TASK
+    sold = F.explode(F.array(*map(F.lit, [None, "unreviewed", "full", "over", "over"])))
+    unknown = F.lit(None).cast("string")
+    tables["fact_sales"] = sale.withColumn("order_id", sold).withColumn("customer_key", unknown)
+    reviewed = frame(spark, "order_id string, n int", [(None, 2), ("full", 0), ("over", 1)])
+    tables["fact_reviews"] = reviewed.selectExpr(
+        "order_id", "5 AS review_score", f"explode(sequence(1, {chunk} + n))"
+    )
+    wide = views.SALES_ORDERS_WIDE(*map(materialize, tables.values()))
+    copies = {None: 1, "full": chunk, "over": 2 * (chunk + 1), "unreviewed": 1}
+    expected = [(order, None, count) for order, count in copies.items()] * sale.count()
+    assert tuples(wide.groupBy("order_id", "customer_id").count()) == expected
+
+
 @pytest.fixture(scope="module")
 def stored_empty(spark, tmp_path_factory):
     raw = write_raw(tmp_path_factory.mktemp("raw"), bronze.SOURCES, {})
@@ -207,6 +226,27 @@ def test_reviews_are_joined_only_for_a_reader_of_the_score(stored_empty, configu
     assert "review_score" not in final_plan(rows.drop(score))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_wide_sales_read_each_table_once_and_dimensions_on_demand(spark, tmp_path, configure):
+    twice = {name: rows * 2 for name, rows in odd_rows.RETAIL.items()}
+    raw = write_raw(tmp_path, bronze.SOURCES, twice)
+    warehouse = open_warehouse(spark, raw, DEFAULT_AS_OF)
+    raise_on_failure(warehouse.build(["sales_orders_wide"]))
+    # An adaptive plan would hide a branch that was run but turned out empty.
+    configure({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.adaptive.enabled": "false"})
+    wide = warehouse.read("sales_orders_wide")
+    narrow = wide.select("order_id", "payment_value")
+
+    def scanned(rows) -> list[str]:
+        return sorted(re.findall(r"FileScan .*/gold/retail_(\w+)", final_plan(rows)))
+
+    assert scanned(wide) == sorted(views.SALES_ORDERS_WIDE.inputs)
+    assert scanned(narrow) == ["fact_logistics", "fact_reviews", "fact_sales"]
+    expected = run_sql(raw, statement("retail", "sales_orders_wide"))
+    assert_model_matches(wide, expected)
+    assert_same_rows(narrow, [{name: row[name] for name in narrow.columns} for row in expected])
+
+
 def test_tables_of_hexadecimal_ids_are_stored_at_little_more_than_half_their_size(spark, tmp_path):
     table = open_warehouse(spark, None, DEFAULT_AS_OF, str(tmp_path)).table("silver_orders")
     table.replace(spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS order_id"))
